@@ -1,0 +1,54 @@
+"""Quote-by-quote returns, in which a quote counts only if it is newer than all that arrived before it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from comove.functions.statistics import log_return
+from comove.operators.prices import SERIES
+from comove.runtime import materialize
+
+
+def series_heads(prices: DataFrame, *within: str) -> DataFrame:
+    """What later quotes need to know of a series: its ``newest`` accepted quote and its ``last_seq``."""
+    return prices.groupBy(*SERIES, *within).agg(F.max(_candidate()).alias("newest"), F.max("seq").alias("last_seq"))
+
+
+def judge_quotes(prices: DataFrame, heads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mark each new quote ``accepted`` or not and give its ``ret``; also returns the heads that moved.
+
+    Whether a quote counts depends only on a running maximum, and maxima can be combined. So a
+    busy series is cut into even stretches of arrival order that run in parallel, each starting
+    from the maximum of the stretches before it. A quote whose id is not above those of earlier
+    calls is taken as delivered again.
+    """
+    stretches = materialize(prices.distinct().repartitionByRange(*SERIES, "seq").withColumn("stretch", F.spark_partition_id()))
+    summaries = materialize(series_heads(stretches, "stretch").unionByName(heads.withColumn("stretch", F.lit(-1))))
+    earlier_stretches = _preceding(Window.partitionBy(SERIES).orderBy("stretch"))
+    carried = summaries.select(
+        *SERIES, "stretch", *(F.max(name).over(earlier_stretches).alias(name) for name in ("newest", "last_seq"))
+    )
+
+    earlier_quotes = _preceding(Window.partitionBy(*SERIES, "stretch").orderBy("seq"))
+    judged = (
+        stretches.join(carried, [*SERIES, "stretch"])
+        .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
+        .withColumn("previous", F.greatest(F.max(_candidate()).over(earlier_quotes), "newest"))
+        .select(
+            *prices.columns,
+            (F.col("previous").isNull() | (F.col("ts") > F.col("previous.ts"))).alias("accepted"),
+            log_return(F.col("previous.price"), F.col("price")).alias("ret"),
+        )
+    )
+    moved = summaries.groupBy(SERIES).agg(*(F.max(name).alias(name) for name in ("newest", "last_seq", "stretch")))
+    return judged, moved.where(F.col("stretch") >= 0).drop("stretch")
+
+
+def _candidate() -> Column:
+    """Orders quotes by time, the first to arrive ranking highest among equals."""
+    return F.struct("ts", F.bitwise_not("seq").alias("earliness"), "price")
+
+
+def _preceding(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

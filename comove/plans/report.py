@@ -1,0 +1,64 @@
+"""The correlation report: how every product moves with every future."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comove.operators.causality import pair_tests
+from comove.operators.correlation import MAX_LAG, TOP_PAIRS, cross_correlations, pearson_pairs, spearman_pairs, top_pairs
+from comove.operators.pairs import PAIR
+from comove.operators.panel import Panel
+from comove.operators.rolling import CORRELATION_WINDOW, rolling_correlations
+from comove.sources.matrix_csv import write_matrix
+from comove.sources.workspace import Workspace
+
+# The matrices of a report, and the statistic that each shows.
+_MATRICES = {
+    "corr_pearson": "pearson",
+    "corr_spearman": "spearman",
+    "granger_minp": "granger_min_p",
+    "cointegration_p": "coint_p",
+}
+
+
+class Report(NamedTuple):
+    """The tables of a report, as stored."""
+
+    pairs: DataFrame
+    top: DataFrame
+    rolling: DataFrame
+    cross: DataFrame
+
+
+def write_report(
+    panel: Panel, workspace: Workspace, window: int = CORRELATION_WINDOW, max_lag: int = MAX_LAG, top: int = TOP_PAIRS
+) -> Report:
+    """Write everything under ``report/``.
+
+    That is a table of all pair statistics, a CSV matrix for each of them, the lead-lag table,
+    a JSON summary of the strongest pairs and the rolling correlation of those pairs.
+    """
+    pearson = pearson_pairs(panel).withColumnRenamed("corr", "pearson")
+    spearman = spearman_pairs(panel).select(*PAIR, F.col("corr").alias("spearman"))
+    statistics = pearson.join(spearman.hint("merge"), PAIR).join(pair_tests(panel).hint("merge"), PAIR, "left")
+    pairs = workspace.publish("report/pair_statistics", statistics)
+    for name, statistic in _MATRICES.items():
+        write_matrix(pairs, statistic, panel.futures, workspace.path(f"report/{name}"))
+    strongest = write_summary(pairs.withColumnRenamed("pearson", "corr"), workspace, top)
+    rolling = workspace.publish("report/rolling_corr", rolling_correlations(panel, window, strongest), "csv")
+    return Report(pairs, strongest, rolling, write_cross_correlations(panel, workspace, max_lag))
+
+
+def write_summary(correlations: DataFrame, workspace: Workspace, top: int = TOP_PAIRS) -> DataFrame:
+    """Write one JSON record that lists the ``top`` strongest pairs in rank order, and return its pairs."""
+    listed = F.sort_array(F.collect_list(F.struct("*"))).alias("pearson_top_pairs")
+    summary = workspace.publish("report/corr_summary", top_pairs(correlations, top).agg(listed), "json")
+    return summary.select(F.inline("pearson_top_pairs"))
+
+
+def write_cross_correlations(panel: Panel, workspace: Workspace, max_lag: int = MAX_LAG) -> DataFrame:
+    """Write the correlation of every pair at every lead and lag as CSV."""
+    return workspace.publish("report/crosscorr", cross_correlations(panel, max_lag), "csv")
