@@ -157,6 +157,10 @@ class Calendar:
     def length(self) -> int:
         return max(0, self.last - self.first + 1)
 
+    def including(self, other: Calendar) -> Calendar:
+        """The calendar of this one's data and the other's together."""
+        return Calendar(self.frequency, min(self.first, other.first), max(self.last, other.last))
+
     def dates(self, spark: SparkSession) -> DataFrame:
         """One row ``(t, date)`` per grid point."""
         points = spark.range(self.first, self.first + self.length).toDF("t")

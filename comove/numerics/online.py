@@ -102,12 +102,13 @@ def _descend(
     coef: np.ndarray, intercept: float, z: np.ndarray, y: np.ndarray, updates_done: int
 ) -> tuple[np.ndarray, float, list[float]]:
     """One update per row. Also gives each row's error just before its update."""
-    errors = []
+    coef, errors = coef.copy(), []
     for update, (row, target) in enumerate(zip(z, y.tolist()), updates_done + 1):
         rate = INITIAL_RATE / update**RATE_EXPONENT
         error = float(row.dot(coef)) + intercept - target
-        step = rate * max(-EPSILON, min(EPSILON, error))
-        coef = (1 - ALPHA * rate) * coef - step * row
+        step = rate * (error if -EPSILON <= error <= EPSILON else math.copysign(EPSILON, error))
+        coef *= 1 - ALPHA * rate
+        coef -= step * row
         intercept -= step
         errors.append(error)
     return coef, intercept, errors

@@ -8,10 +8,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from comove.functions.calendars import frequency_named
 from comove.functions.statistics import pearson, strength, tie_key
 from comove.numerics.association import bucketed_rank_correlation, rank_correlation, shifted_correlations
 from comove.operators.pairs import PAIR, lagged_pair_returns, map_pairs, pair_returns, pair_series
-from comove.operators.panel import Panel, build_panel, refill
+from comove.operators.panel import Panel, fill_panel, measure
 from comove.operators.prices import SERIES
 
 # How many of the strongest pairs a report follows, and the furthest lead or lag it tries.
@@ -36,7 +37,7 @@ def spearman_pairs(panel: Panel) -> DataFrame:
     Sorting every pair twice would cost far more than the correlation. Instead each series is
     sorted and graded once, and a pair reads its own ranks off a histogram of those grades.
     """
-    key = tie_key(F.col("ret"))
+    panel, key = panel.by_symbol(), tie_key(F.col("ret"))
     grade = F.when(key.isNotNull(), F.dense_rank().over(Window.partitionBy(SERIES).orderBy(key)))
     graded = replace(panel, rows=panel.rows.withColumn("grade", grade))
     return map_pairs(pair_series(graded, "grade"), rank_correlation, "n bigint, corr double")
@@ -103,12 +104,12 @@ def shortlist(correlations: DataFrame, per_product: int = 3) -> DataFrame:
 
 def fill_sensitivity(prices: DataFrame, frequency: str = "B") -> DataFrame:
     """Each pair's correlation with gaps filled forward, backward, as of each date and not at all."""
-    forward = build_panel(prices, frequency)
+    extent = measure(prices, frequency_named(frequency))
     panels = {
-        "forward": forward,
-        "backward": refill(forward, prices, "bfill", "exact"),
-        "asof": refill(forward, prices, "ffill", "asof"),
-        "unfilled": refill(forward, prices, "none", "exact"),
+        "forward": fill_panel(prices, extent),
+        "backward": fill_panel(prices, extent, fill="bfill"),
+        "asof": fill_panel(prices, extent, align="asof"),
+        "unfilled": fill_panel(prices, extent, fill="none"),
     }
     results = [pearson_pairs(panel).withColumn("method", F.lit(method)) for method, panel in panels.items()]
     wanted = [*(("corr", method) for method in panels), ("n", "unfilled")]

@@ -12,21 +12,20 @@ each, and the wide rows only come into being inside the task that consumes them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comove.functions.calendars import Calendar
 from comove.operators.panel import Panel
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import broadcast_if_small, task_count
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize, task_count
 
 DEFAULT_LAGS = 5
 # The rolling deviation spans the lags and needs two returns.
 MIN_LAGS = 2
 
-_ROW_OVERHEAD_BYTES = 64
-
 
 def feature_count(lags: Column | int, futures: int) -> Column | int:
     return lags + (lags + 3) * futures
@@ -48,19 +47,22 @@ def feature_names(symbol: Column, lags: Column, futures: Sequence[str]) -> Colum
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """What to build features for.
+    """The two compact ingredients of feature rows.
 
-    ``targets`` has one row per model, with ``symbol``, ``lags``, ``steps`` and the product's
-    packed returns. Its other columns are copied onto the feature rows.
+    ``targets`` has one row per model, with ``symbol``, ``lags``, ``steps``, the product's packed
+    returns and the ``reach``: how many rows back no return may be missing. Its other columns
+    are copied onto the feature rows. ``market`` has the futures' features per ``lags`` and ``t``,
+    and is None without futures.
     """
 
     panel: Panel
     targets: DataFrame
-    lag_counts: Sequence[int]
+    market: DataFrame | None
+    market_bytes: int
 
     def rows(self) -> DataFrame:
         """``(t, date, features, y)`` per target and date with complete features; ``y`` may be null."""
-        return self._assemble(self._every_date())
+        return self._assemble(_on_every_date(self.targets, self.panel.calendar))
 
     def labelled_rows(self) -> DataFrame:
         """The rows that can be learned from or scored, because their outcome is known."""
@@ -71,66 +73,44 @@ class FeatureSet:
         newest = self.rows().groupBy("symbol").agg(F.max("t").alias("t"))
         return self._assemble(self.targets.join(newest.hint("merge"), "symbol"))
 
-    def _every_date(self) -> DataFrame:
-        calendar = self.panel.calendar
-        dates = F.sequence(F.col("lags").cast("bigint") + calendar.first, F.lit(calendar.last))
-        return self.targets.where(F.col("lags") < calendar.length).withColumn("t", F.explode(dates))
+    def materialized(self) -> FeatureSet:
+        """The same features for many passes. The ingredients are stored, as they are far smaller than the rows."""
+        market = None if self.market is None else materialize(self.market)
+        return replace(self, targets=materialize(self.targets), market=market)
 
     def _assemble(self, dated: DataFrame) -> DataFrame:
         calendar = self.panel.calendar
         place = F.col("t") - calendar.first
         outcome = F.get("values", (place + F.col("steps")).try_cast("int"))
-        rows = dated.withColumns(
-            {
-                "date": calendar.frequency.point(F.col("t")),
-                "features": _looking_back(place - 1, F.col("lags")),
-                "y": F.nanvl(outcome, F.lit(None)),
-            }
+        rows = (
+            dated.withColumns({"features": _looking_back(place - 1, F.col("reach")), "y": F.nanvl(outcome, F.lit(None))})
+            .where(_is_complete(F.col("features")))
+            .withColumns({"features": F.slice("features", 1, F.col("lags")), "date": calendar.frequency.point(F.col("t"))})
+            .drop("values", "reach")
         )
-        rows = rows.drop("values").where(_is_complete(F.col("features")))
-        if self.panel.size(FUTURE).series == 0:
+        if self.market is None:
             return rows
-        joined = rows.join(self._market(), ["lags", "t"])
+        joined = rows.join(broadcast_if_small(self.market, self.market_bytes), ["lags", "t"])
         return joined.withColumn("features", F.concat("features", "market")).drop("market")
 
-    def _market(self) -> DataFrame:
-        """``(lags, t, market)``: the features of all futures, on the dates where none is missing."""
-        calendar, futures = self.panel.calendar, self.panel.size(FUTURE).series
-        lag_counts = [count for count in self.lag_counts if count < calendar.length]
-        lags, mean, recent = F.col("lags"), F.col("mean"), F.slice("lagged", 1, F.col("lags"))
-        squares = F.aggregate(recent, F.lit(0.0), lambda total, ret: total + (ret - mean) * (ret - mean))
-        deviation = F.when(F.array_min(recent) == F.array_max(recent), 0.0).otherwise(F.sqrt(squares / (lags - 1)))
-        block = F.struct("symbol", F.concat("lagged", F.array(mean, deviation)).alias("features"))
-        market = (
-            self.panel.packed(FUTURE)
-            .withColumn("lags", F.explode(F.lit(lag_counts).cast("array<int>")))
-            .withColumn("t", F.explode(F.sequence(lags.cast("bigint") + calendar.first, F.lit(calendar.last))))
-            .select("symbol", "lags", "t", _looking_back(F.col("t") - calendar.first, lags + 1).alias("lagged"))
-            .where(_is_complete(F.col("lagged")))
-            .withColumn("mean", F.aggregate(recent, F.lit(0.0), lambda total, ret: total + ret) / lags)
-            .groupBy("lags", "t")
-            .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
-            .where(F.size("blocks") == futures)
-            .select("lags", "t", F.flatten("blocks.features").alias("market"))
-        )
-        size = sum((calendar.length - count) * (8 * futures * (count + 3) + _ROW_OVERHEAD_BYTES) for count in lag_counts)
-        return broadcast_if_small(market, size)
-
 
 def for_products(
     panel: Panel, lags: int | Sequence[int] = DEFAULT_LAGS, steps: int = 1, symbols: Sequence[str] | None = None
 ) -> FeatureSet:
-    """Features of every product, or of the listed ``symbols``, for one or several lag counts."""
+    """Features of every product, or of the listed ``symbols``.
+
+    Several lag counts all get rows on the same dates: those that are complete with the most lags.
+    """
     lag_counts = [lags] if isinstance(lags, int) else sorted(set(lags))
-    if min(lag_counts) < MIN_LAGS:
-        raise ValueError(f"lags must be at least {MIN_LAGS}, not {min(lag_counts)}")
+    if lag_counts[0] < MIN_LAGS:
+        raise ValueError(f"lags must be at least {MIN_LAGS}, not {lag_counts[0]}")
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     products = panel.packed(PRODUCT)
     if symbols is not None:
         products = products.where(F.col("symbol").isin(list(symbols)))
     targets = products.withColumn("lags", F.explode(F.lit(lag_counts))).withColumn("steps", F.lit(steps))
-    return FeatureSet(panel, targets, lag_counts)
+    return _feature_set(panel, targets, lag_counts, reach=F.lit(lag_counts[-1]))
 
 
 def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = ()) -> FeatureSet:
@@ -144,7 +124,38 @@ def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = (
     targets = panel.packed(PRODUCT).join(feasible.hint("merge"), "symbol")
     if spread_by:
         targets = targets.repartition(task_count(panel.spark, sum(demand.values()) * panel.calendar.length), *spread_by)
-    return FeatureSet(panel, targets, sorted(demand))
+    return _feature_set(panel, targets, sorted(demand), reach=F.col("lags"))
+
+
+def _feature_set(panel: Panel, targets: DataFrame, lag_counts: list[int], reach: Column) -> FeatureSet:
+    futures, dates = panel.size(FUTURE).series, panel.calendar.length
+    size = sum(max(dates - lags, 0) * (8 * futures * (lags + 3) + ROW_OVERHEAD_BYTES) for lags in lag_counts)
+    return FeatureSet(panel, targets.withColumn("reach", reach), _market(panel, lag_counts, reach) if futures else None, size)
+
+
+def _market(panel: Panel, lag_counts: list[int], reach: Column) -> DataFrame:
+    """``(lags, t, market)``: the features of all futures, on the dates where none is missing."""
+    lags, mean, recent = F.col("lags"), F.col("mean"), F.slice("lagged", 1, F.col("lags"))
+    squares = F.aggregate(recent, F.lit(0.0), lambda total, ret: total + (ret - mean) * (ret - mean))
+    deviation = F.when(F.array_min(recent) == F.array_max(recent), 0.0).otherwise(F.sqrt(squares / (lags - 1)))
+    block = F.concat(F.slice("lagged", 1, lags + 1), F.array(mean, deviation))
+    futures = panel.packed(FUTURE).withColumn("lags", F.explode(F.lit(lag_counts).cast("array<int>")))
+    return (
+        _on_every_date(futures.withColumn("reach", reach), panel.calendar)
+        .select("symbol", "lags", "t", _looking_back(F.col("t") - panel.calendar.first, F.col("reach") + 1).alias("lagged"))
+        .where(_is_complete(F.col("lagged")))
+        .withColumn("mean", F.aggregate(recent, F.lit(0.0), lambda total, ret: total + ret) / lags)
+        .groupBy("lags", "t")
+        .agg(F.sort_array(F.collect_list(F.struct("symbol", block.alias("features")))).alias("blocks"))
+        .where(F.size("blocks") == panel.size(FUTURE).series)
+        .select("lags", "t", F.flatten("blocks.features").alias("market"))
+    )
+
+
+def _on_every_date(packed: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each packed series once per calendar row ``t`` that has ``reach`` rows before it."""
+    dates = F.sequence(F.col("reach").cast("bigint") + calendar.first, F.lit(calendar.last))
+    return packed.where(F.col("reach") < calendar.length).withColumn("t", F.explode(dates))
 
 
 def _looking_back(place: Column, count: Column) -> Column:

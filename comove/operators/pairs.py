@@ -20,12 +20,10 @@ from pyspark.sql.types import StructType
 from comove.numerics.arrays import as_matrix
 from comove.operators.panel import MAX_LISTED_FUTURES, Panel
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import broadcast_if_small
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small
 
 PAIR = ["chem", "future"]
 
-_ROW_OVERHEAD_BYTES = 64
-
 PairStatistic = Callable[[np.ndarray, np.ndarray], Iterable[dict]]
 
 
@@ -42,7 +40,7 @@ def future_returns(panel: Panel) -> DataFrame:
 def futures_side(panel: Panel, futures: DataFrame, copies: int = 1) -> DataFrame:
     """Prepare for a join a frame with up to ``copies`` rows per future and calendar row."""
     size = panel.size(FUTURE)
-    bytes_per_date = size.series * _ROW_OVERHEAD_BYTES + size.symbol_bytes
+    bytes_per_date = size.series * ROW_OVERHEAD_BYTES + size.symbol_bytes
     return broadcast_if_small(futures, bytes_per_date * panel.calendar.length * copies)
 
 

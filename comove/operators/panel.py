@@ -7,8 +7,9 @@ was quoted, so windows and arrays per series are bounded and evenly sized.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from comove.functions.calendars import Calendar, Frequency, frequency_named
 from comove.functions.statistics import log_return
 from comove.operators.prices import FUTURE, PRODUCT, SERIES
-from comove.runtime import task_count
+from comove.runtime import materialize, task_count
 
 FILLS = ("ffill", "bfill", "none")
 ALIGNMENTS = ("exact", "asof", "close")
@@ -26,33 +27,51 @@ PANEL_COLUMNS = ["feed", "symbol", "date", "level", "ret"]
 MAX_LISTED_FUTURES = 100_000
 
 
-@dataclass(frozen=True)
-class FeedSize:
+class FeedSize(NamedTuple):
     """How many series a feed has, and the bytes that their symbols take together."""
 
     series: int = 0
     symbol_bytes: int = 0
 
 
+class Extent(NamedTuple):
+    """What some rows span: their distinct ``(feed, symbol)``, their calendar and the size of each feed."""
+
+    series: DataFrame
+    calendar: Calendar
+    sizes: dict[str, FeedSize]
+
+    @property
+    def series_count(self) -> int:
+        return sum(size.series for size in self.sizes.values())
+
+    @property
+    def row_count(self) -> int:
+        """The rows of a panel that has every series on every date."""
+        return self.series_count * self.calendar.length
+
+
 @dataclass(frozen=True)
 class Panel:
-    """One row per series and calendar date, and the few facts that size the plans built on it.
+    """One row per series and calendar date, and the measured extent that sizes the plans built on it.
 
     ``rows`` has ``(feed, symbol, t, date, level, ret)``, where ``t`` numbers the calendar.
-    ``series`` has ``(feed, symbol)`` and lists the series even if the calendar is empty.
     """
 
     rows: DataFrame
-    series: DataFrame
-    calendar: Calendar
-    sizes: dict[str, FeedSize]
+    extent: Extent
+    is_by_symbol: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def calendar(self) -> Calendar:
+        return self.extent.calendar
+
     def size(self, feed: str) -> FeedSize:
-        return self.sizes.get(feed, FeedSize())
+        return self.extent.sizes.get(feed, FeedSize())
 
     def feed(self, feed: str) -> DataFrame:
         """The rows of one feed."""
@@ -60,7 +79,7 @@ class Panel:
 
     def symbols(self, feed: str) -> DataFrame:
         """The symbols of one feed that have rows."""
-        return self.series.where((F.col("feed") == feed) & F.lit(self.calendar.length > 0)).select("symbol")
+        return self.extent.series.where((F.col("feed") == feed) & F.lit(self.calendar.length > 0)).select("symbol")
 
     @cached_property
     def futures(self) -> list[str]:
@@ -70,10 +89,17 @@ class Panel:
             raise ValueError(f"{count} futures are too many to list in one model or matrix")
         return sorted(row.symbol for row in self.symbols(FUTURE).collect())
 
+    def by_symbol(self) -> Panel:
+        """The same panel with each symbol's rows in one partition, shuffling only if they are not yet."""
+        if self.is_by_symbol:
+            return self
+        return Panel(self.rows.repartition(task_count(self.spark, self.extent.row_count), "symbol"), self.extent, True)
+
     def packed(self, feed: str, column: str = "ret") -> DataFrame:
         """One row per symbol, whose ``values`` hold ``column`` for each date, NaN where it is null."""
         cell = F.struct("t", F.coalesce(F.col(column).cast("double"), F.lit(float("nan"))).alias("value"))
-        return self.feed(feed).groupBy("symbol").agg(F.sort_array(F.collect_list(cell))["value"].alias("values"))
+        values = F.sort_array(F.collect_list(cell))["value"]
+        return self.by_symbol().feed(feed).groupBy("symbol").agg(values.alias("values"))
 
 
 def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", align: str = "exact") -> Panel:
@@ -89,14 +115,7 @@ def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", al
     one (``bfill``) or nothing (``none``). Returns are taken after filling. The rows also tell
     when their level was ``observed_at`` and, unless it was filled, its ``seq``.
     """
-    calendar, sizes = measure(prices, frequency_named(frequency), align)
-    rows = _panel_rows(prices, calendar, sizes, fill, align)
-    return Panel(rows, prices.select(SERIES).distinct(), calendar, sizes)
-
-
-def refill(panel: Panel, prices: DataFrame, fill: str, align: str) -> Panel:
-    """The panel of the same ``prices`` on the same calendar, with gaps handled another way."""
-    return replace(panel, rows=_panel_rows(prices, panel.calendar, panel.sizes, fill, align))
+    return fill_panel(prices, measure(prices, frequency_named(frequency), align), fill, align)
 
 
 def panel_from_rows(rows: DataFrame, frequency: str = "B") -> Panel:
@@ -106,20 +125,21 @@ def panel_from_rows(rows: DataFrame, frequency: str = "B") -> Panel:
     """
     grid = frequency_named(frequency)
     rows = rows.withColumn("t", grid.floor(F.col("date").cast("timestamp_ntz")))
-    calendar, sizes, row_count = _summarize(rows, grid, F.min("t"), F.max("t"))
-    series = rows.select(SERIES).distinct()
-    if row_count < _row_count(calendar, sizes):
-        slots = series.withColumn("t", F.explode(F.sequence(F.lit(calendar.first).cast("bigint"), F.lit(calendar.last))))
+    extent, row_count = _summarize(rows, grid, F.min("t"), F.max("t"))
+    if row_count > extent.row_count:
+        raise ValueError(f"the rows repeat dates or are finer than the frequency {frequency!r}")
+    if row_count < extent.row_count:
+        every_t = F.sequence(F.lit(extent.calendar.first).cast("bigint"), F.lit(extent.calendar.last))
+        slots = extent.series.withColumn("t", F.explode(every_t))
         rows = slots.join(rows.hint("merge"), [*SERIES, "t"], "left").withColumn("date", grid.point(F.col("t")))
-    return Panel(rows, series, calendar, sizes)
+    return Panel(rows, extent)
 
 
-def measure(prices: DataFrame, grid: Frequency, align: str = "exact") -> tuple[Calendar, dict[str, FeedSize]]:
-    """The calendar that spans ``prices`` and the size of each feed."""
+def measure(prices: DataFrame, grid: Frequency, align: str = "exact") -> Extent:
+    """The series of ``prices`` and the calendar that spans them."""
     earliest, latest = F.min("ts"), F.max("ts")
     first, last = (grid.period(earliest), grid.period(latest)) if align == "close" else grid.span(earliest, latest)
-    calendar, sizes, _ = _summarize(prices, grid, first, last)
-    return calendar, sizes
+    return _summarize(prices, grid, first, last)[0]
 
 
 def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> DataFrame:
@@ -138,54 +158,8 @@ def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> Da
     return winners.select(*SERIES, "t", "winner.*")
 
 
-def describe(panel: Panel, records: int = 1) -> DataFrame:
-    """The panel's symbols, frequency, length and date range.
-
-    The symbol lists grow with the products, so they can be dealt over several ``records``.
-    """
-    calendar = panel.calendar
-
-    def listed(feed: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("feed") == feed, F.col("symbol"))))
-
-    def day(t: int) -> Column:
-        return F.when(F.lit(calendar.length > 0), calendar.frequency.point(F.lit(t)).cast("date").cast("string"))
-
-    shares = [F.pmod(F.xxhash64("symbol"), F.lit(records)).alias("share")] if records > 1 else []
-    lists = panel.series.groupBy(*shares).agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
-    return lists.select(
-        "chem_symbols",
-        "fut_symbols",
-        F.lit(calendar.frequency.name).alias("freq"),
-        F.lit(calendar.length).cast("bigint").alias("calendar_rows"),
-        day(calendar.first).alias("start_date"),
-        day(calendar.last).alias("end_date"),
-    )
-
-
-def _summarize(rows: DataFrame, grid: Frequency, first: Column, last: Column) -> tuple[Calendar, dict[str, FeedSize], int]:
-    """Calendar, feed sizes and row count, in one pass that collects one row per feed."""
-    per_series = rows.groupBy(SERIES).agg(first.alias("first"), last.alias("last"), F.count("*").alias("rows"))
-    feeds = per_series.groupBy("feed").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("series"),
-        F.sum(F.octet_length("symbol")).alias("symbol_bytes"),
-    ).collect()
-    if not feeds:
-        return Calendar(grid), {}, 0
-    calendar = Calendar(grid, min(feed.first for feed in feeds), max(feed.last for feed in feeds))
-    sizes = {feed.feed: FeedSize(feed.series, feed.symbol_bytes) for feed in feeds}
-    return calendar, sizes, sum(feed.rows for feed in feeds)
-
-
-def _row_count(calendar: Calendar, sizes: dict[str, FeedSize]) -> int:
-    return calendar.length * sum(size.series for size in sizes.values())
-
-
-def _panel_rows(prices: DataFrame, calendar: Calendar, sizes: dict[str, FeedSize], fill: str, align: str) -> DataFrame:
-    """Expand each observation into the stretch of dates up to its neighbour.
+def fill_panel(prices: DataFrame, extent: Extent, fill: str = "ffill", align: str = "exact") -> Panel:
+    """`build_panel` for prices already measured: each observation expands into the dates up to its neighbour.
 
     Only observations are shuffled and sorted. The filled rows come into being afterwards,
     already partitioned by symbol, which is what every later step groups by.
@@ -195,11 +169,11 @@ def _panel_rows(prices: DataFrame, calendar: Calendar, sizes: dict[str, FeedSize
     if align not in ALIGNMENTS:
         raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
 
-    by_time = Window.partitionBy(SERIES).orderBy("at")
+    calendar, by_time = extent.calendar, Window.partitionBy(SERIES).orderBy("at")
     neighbours = (
         observations(prices, calendar.frequency, align)
         .withColumn("at", F.coalesce("t", F.lit(calendar.first - 1)))
-        .repartition(task_count(prices.sparkSession, _row_count(calendar, sizes)), "symbol")
+        .repartition(task_count(prices.sparkSession, extent.row_count), "symbol")
         .withColumns(
             {
                 "before": F.lag("at").over(by_time),
@@ -220,7 +194,7 @@ def _panel_rows(prices: DataFrame, calendar: Calendar, sizes: dict[str, FeedSize
     stop = F.when(after.isNull(), calendar.last).otherwise(stop)
     stands_still = holds & (F.col("price") > 0) & F.lit(fill != "none")
 
-    return (
+    rows = (
         neighbours.where(start <= stop)
         .withColumn("t", F.explode(F.sequence(start, stop)))
         .select(
@@ -233,3 +207,45 @@ def _panel_rows(prices: DataFrame, calendar: Calendar, sizes: dict[str, FeedSize
             F.when(t == at, F.col("seq")).alias("seq"),
         )
     )
+    return Panel(rows, extent, is_by_symbol=True)
+
+
+def describe(panel: Panel, records: int = 1) -> DataFrame:
+    """The panel's symbols, frequency, length and date range.
+
+    The symbol lists grow with the products, so they can be dealt over several ``records``.
+    """
+    calendar = panel.calendar
+
+    def listed(feed: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("feed") == feed, F.col("symbol"))))
+
+    def day(t: int) -> Column:
+        return F.when(F.lit(calendar.length > 0), calendar.frequency.point(F.lit(t)).cast("date").cast("string"))
+
+    shares = [F.pmod(F.xxhash64("symbol"), F.lit(records)).alias("share")] if records > 1 else []
+    lists = panel.extent.series.groupBy(*shares).agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
+    return lists.select(
+        "chem_symbols",
+        "fut_symbols",
+        F.lit(calendar.frequency.name).alias("freq"),
+        F.lit(calendar.length).cast("bigint").alias("calendar_rows"),
+        day(calendar.first).alias("start_date"),
+        day(calendar.last).alias("end_date"),
+    )
+
+
+def _summarize(rows: DataFrame, grid: Frequency, first: Column, last: Column) -> tuple[Extent, int]:
+    """The extent and the number of ``rows``, in one pass that collects one row per feed."""
+    series = materialize(rows.groupBy(SERIES).agg(first.alias("first"), last.alias("last"), F.count("*").alias("rows")))
+    totals = series.groupBy("feed").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("rows").alias("rows"),
+        F.count("*").alias("series"),
+        F.sum(F.octet_length("symbol")).alias("symbol_bytes"),
+    )
+    feeds = totals.collect()
+    bounds = (min(feed.first for feed in feeds), max(feed.last for feed in feeds)) if feeds else ()
+    sizes = {feed.feed: FeedSize(feed.series, feed.symbol_bytes) for feed in feeds}
+    return Extent(series.select(SERIES), Calendar(grid, *bounds), sizes), sum(feed.rows for feed in feeds)

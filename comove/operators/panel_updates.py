@@ -9,9 +9,7 @@ from comove.functions.calendars import Calendar
 from comove.functions.statistics import log_return
 from comove.operators.panel import observations
 from comove.operators.prices import SERIES
-from comove.runtime import broadcast_if_small, materialize
-
-_ROW_OVERHEAD_BYTES = 64
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 
 def panel_changes(stored: DataFrame, old: Calendar, new: Calendar, prices: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def _stored_context(stored: DataFrame, old: Calendar, arrived: DataFrame) -> Dat
     """The stored rows that the new levels depend on."""
     context = stored.where(F.col("t") == old.last)
     revised = arrived.where(F.col("t") <= old.last).select(SERIES).distinct()
-    size = revised.agg(F.sum(F.octet_length("symbol") + _ROW_OVERHEAD_BYTES)).first()[0]
+    size = revised.agg(F.sum(F.octet_length("symbol") + ROW_OVERHEAD_BYTES)).first()[0]
     if size:
         observed = stored.where(F.col("seq").isNotNull() & (F.col("t") < old.last))
         context = context.unionByName(observed.join(broadcast_if_small(revised, size), SERIES, "semi"))

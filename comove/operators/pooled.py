@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from comove.numerics import huber
 from comove.numerics.arrays import as_matrix
+from comove.operators.features import FeatureSet
 from comove.operators.splits import train_size
 
 _COLUMNS = (
@@ -27,17 +27,13 @@ _COLUMNS = (
 )
 
 
-def pooled_model(rows: DataFrame) -> DataFrame:
+def pooled_model(features: FeatureSet) -> DataFrame:
     """Fit on the oldest four fifths of the dates and test on the rest. One row, or none without training rows."""
-    records = []
+    rows, records = features.materialized().labelled_rows(), []
     dates = sorted(row.t for row in rows.select("t").distinct().collect())
     if train_size(len(dates)):
         is_training = F.col("t") < dates[train_size(len(dates))]
-        training = rows.where(is_training).select("features", "y").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            records.append(_fit_and_test(training, rows.where(~is_training)))
-        finally:
-            training.unpersist()
+        records.append(_fit_and_test(rows.where(is_training), rows.where(~is_training)))
     schema = StructType.fromDDL(_COLUMNS)
     return rows.sparkSession.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

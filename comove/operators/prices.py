@@ -26,14 +26,13 @@ def is_valid_price() -> Column:
 
 
 def _tidy(rows: DataFrame, feed: Column, ts: Column, seq: Column) -> DataFrame:
-    price = F.col("price").cast("double")
-    tidy = rows.select(feed.alias("feed"), "symbol", ts.alias("ts"), price.alias("price"), seq.alias("seq"))
-    return tidy.where(is_valid_price())
+    return rows.select(feed.alias("feed"), "symbol", ts.alias("ts"), F.col("price").cast("double"), seq.alias("seq"))
 
 
 def from_feed(rows: DataFrame, feed: str) -> DataFrame:
     """The valid prices of one feed with the columns ``(seq, date_text, symbol, price)``."""
-    return _tidy(rows, F.lit(feed), evaluated_once(parse_timestamp(F.col("date_text"))), F.col("seq"))
+    ts = evaluated_once(parse_timestamp(F.col("date_text")))
+    return _tidy(rows, F.lit(feed), ts, F.col("seq")).where(is_valid_price())
 
 
 def from_feeds(products: DataFrame, futures: DataFrame) -> DataFrame:
@@ -42,14 +41,14 @@ def from_feeds(products: DataFrame, futures: DataFrame) -> DataFrame:
 
 
 def from_monthly_prices(monthly: DataFrame, futures: DataFrame) -> DataFrame:
-    """Realized prices ``(date, symbol, price)``, stamped 00:00, as products beside a futures feed."""
+    """All realized prices ``(date, symbol, price)``, stamped 00:00, as products beside a futures feed."""
     products = _tidy(monthly, F.lit(PRODUCT), F.col("date").cast("timestamp_ntz"), F.lit(0).cast("bigint"))
     return products.unionByName(from_feed(futures, FUTURE))
 
 
 def from_quotes(quotes: DataFrame) -> DataFrame:
     """The valid intraday quotes, their id serving as ``seq``."""
-    return _tidy(quotes, F.col("feed"), F.col("quoted_at"), F.col("quote_id"))
+    return _tidy(quotes, F.col("feed"), F.col("quoted_at"), F.col("quote_id")).where(is_valid_price())
 
 
 def latest_versions(prices: DataFrame) -> DataFrame:

@@ -206,8 +206,7 @@ def yearly_errors(scored: DataFrame) -> DataFrame:
 def compare_lag_counts(panel: Panel, lag_counts: Sequence[int] = (2, 5, 10), batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Per product, the held-out error ``mae_<lags>`` of each lag count on the same dates, and the ``best_lags``.
 
-    A date that is complete with the most lags is complete with fewer, so those are the shared
-    dates. Ties at twelve decimals go to the fewest lags.
+    Ties at twelve decimals go to the fewest lags.
     """
 
     def fit(sample: Sample) -> dict | None:
@@ -217,8 +216,7 @@ def compare_lag_counts(panel: Panel, lag_counts: Sequence[int] = (2, 5, 10), bat
         blind = online.train(None, sample.x[:split], sample.y[:split], batch_rows)
         return {"train_rows": split, "y": sample.y[split:], "forecast": blind.predict(sample.x[split:])}
 
-    shared_dates = for_products(panel, max(lag_counts)).labelled_rows().select("symbol", "t")
-    rows = for_products(panel, lag_counts).labelled_rows().join(shared_dates.hint("shuffle_hash"), ["symbol", "t"], "semi")
+    rows = for_products(panel, lag_counts).labelled_rows()
     metrics = holdout_metrics(_fit_each(rows, SETTING, fit, _HOLDOUT_FIELDS), ["symbol", "lags"])
     errors = [F.max(F.when(F.col("lags") == lags, F.col("mae"))).alias(f"mae_{lags}") for lags in lag_counts]
     best = F.min_by("lags", F.struct(F.round("mae", 12), "lags")).alias("best_lags")

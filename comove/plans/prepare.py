@@ -47,7 +47,7 @@ def prepare(prices: DataFrame, workspace: Workspace, frequency: str = "B", fill:
 
 def write_metadata(panel: Panel, workspace: Workspace) -> DataFrame:
     """Describe the panel as JSON: one record, or several if the symbols are too many for one."""
-    series = sum(size.series for size in panel.sizes.values())
+    series = panel.extent.series_count
     log.info("the panel has %d series on %d dates", series, panel.calendar.length)
     return workspace.publish("panel_metadata", describe(panel, math.ceil(series / SYMBOLS_PER_METADATA_RECORD)), "json")
 

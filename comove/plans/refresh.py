@@ -15,11 +15,10 @@ from comove.operators import prices as tidy
 from comove.operators.correlation import shortlist
 from comove.operators.panel import Panel
 from comove.operators.pricing import DEFAULT_SINCE
-from comove.operators.training import holdout_metrics, train_with_holdout
-from comove.plans.export import extend_history, restate_history
+from comove.plans.export import update_history
 from comove.plans.prepare import prepare
 from comove.plans.report import write_report
-from comove.plans.train import TrainingOptions, resume_training, train_products
+from comove.plans.train import TrainingOptions, update_models
 from comove.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -66,17 +65,14 @@ def refresh(
         run = finished.batch + 1 if finished else 0
 
     with _stage("export"):
-        if options.restate_months:
-            export = restate_history(headers, lines, workspace, initial_history, options.restate_months, options.since, run)
-        else:
-            export = extend_history(headers, lines, workspace, initial_history, options.since, run)
+        export = update_history(headers, lines, workspace, initial_history, options.restate_months, options.since, run)
     with _stage("prepare"):
-        prices = tidy.from_monthly_prices(export.prices, futures)
+        prices = tidy.from_monthly_prices(export.prices, futures).where(tidy.is_valid_price())
         panel = prepare(prices, workspace, options.frequency, options.fill, options.align)
     with _stage("correlate"):
         report = write_report(panel, workspace)
     with _stage("train"):
-        metrics = _train(panel, workspace, options.training, run)
+        metrics = update_models(panel, workspace, options.training, run)
 
     summary.replace(_summarize(panel, export.prices, report.pairs, metrics), run)
     return summary.read()
@@ -91,15 +87,6 @@ def _stage(name: str) -> Iterator[None]:
         raise StageError(name, error) from error
 
 
-def _train(panel: Panel, workspace: Workspace, options: TrainingOptions, run: int) -> DataFrame:
-    """Stored models have seen the test rows, so the metrics always come from models trained without them."""
-    if workspace.models.table.commit(before=run) is None:
-        return train_products(panel, workspace, options, run)
-    resume_training(panel, workspace, options, run)
-    blind = train_with_holdout(options.features_on(panel), options.batch_rows)
-    return workspace.publish("metrics", holdout_metrics(blind), "json")
-
-
 def _summarize(panel: Panel, history: DataFrame, pairs: DataFrame, metrics: DataFrame) -> DataFrame:
     counts = history.groupBy("symbol").agg(F.count("*").alias("history_rows"), F.count_if("added").alias("added_rows"))
     best = shortlist(pairs.withColumnRenamed("pearson", "corr"), per_product=1).select(

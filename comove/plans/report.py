@@ -12,7 +12,7 @@ from comove.operators.correlation import MAX_LAG, TOP_PAIRS, cross_correlations,
 from comove.operators.pairs import PAIR
 from comove.operators.panel import Panel
 from comove.operators.rolling import CORRELATION_WINDOW, rolling_correlations
-from comove.sources.matrix_csv import write_matrix
+from comove.sources.matrix_csv import write_matrices
 from comove.sources.workspace import Workspace
 
 # The matrices of a report, and the statistic that each shows.
@@ -41,17 +41,21 @@ def write_report(
     That is a table of all pair statistics, a CSV matrix for each of them, the lead-lag table,
     a JSON summary of the strongest pairs and the rolling correlation of those pairs.
     """
-    pearson = pearson_pairs(panel).withColumnRenamed("corr", "pearson")
-    spearman = spearman_pairs(panel).select(*PAIR, F.col("corr").alias("spearman"))
-    statistics = pearson.join(spearman.hint("merge"), PAIR).join(pair_tests(panel).hint("merge"), PAIR, "left")
-    pairs = workspace.publish("report/pair_statistics", statistics)
-    for name, statistic in _MATRICES.items():
-        write_matrix(pairs, statistic, panel.futures, workspace.path(f"report/{name}"))
+    pairs = workspace.publish("report/pair_statistics", pair_statistics(panel))
+    paths = {statistic: workspace.path(f"report/{name}") for name, statistic in _MATRICES.items()}
+    write_matrices(pairs, panel.futures, paths)
     strongest = write_summary(pairs.withColumnRenamed("pearson", "corr"), workspace, top)
     rolling = workspace.publish("report/rolling_corr", rolling_correlations(panel, window, strongest), "csv")
     return Report(pairs, strongest, rolling, write_cross_correlations(panel, workspace, max_lag))
 
 
+def pair_statistics(panel: Panel) -> DataFrame:
+    """Per pair: ``n``, ``pearson``, ``spearman`` and, where it can be tested, ``granger_min_p`` and ``coint_p``."""
+    pearson = pearson_pairs(panel).withColumnRenamed("corr", "pearson")
+    spearman = spearman_pairs(panel).select(*PAIR, F.col("corr").alias("spearman"))
+    return pearson.join(spearman.hint("merge"), PAIR).join(pair_tests(panel).hint("merge"), PAIR, "left")
+
+
 def write_summary(correlations: DataFrame, workspace: Workspace, top: int = TOP_PAIRS) -> DataFrame:
     """Write one JSON record that lists the ``top`` strongest pairs in rank order, and return its pairs."""
     listed = F.sort_array(F.collect_list(F.struct("*"))).alias("pearson_top_pairs")

@@ -81,6 +81,20 @@ def resume_training(
     return changed.unionByName(unchanged.withColumns({"resumed": F.lit(True), "new_rows": F.lit(0)}))
 
 
+def update_models(
+    panel: Panel, workspace: Workspace, options: TrainingOptions = TrainingOptions(), run: int | None = None
+) -> DataFrame:
+    """The routine training run: `train_products` the first time and `resume_training` from then on.
+
+    Stored models have seen the test rows, so ``metrics`` always come from models trained without them.
+    """
+    if workspace.models.table.commit(before=run) is None:
+        return train_products(panel, workspace, options, run)
+    resume_training(panel, workspace, options, run)
+    blind = training.train_with_holdout(options.features_on(panel), options.batch_rows)
+    return workspace.publish("metrics", training.holdout_metrics(blind), "json")
+
+
 def train_requests(panel: Panel, requests: DataFrame, workspace: Workspace) -> DataFrame:
     """Train every valid request into ``requested_models``; write and return ``request_metrics`` for all of them."""
     validated = materialize(validate_requests(requests, panel))
@@ -92,7 +106,7 @@ def train_requests(panel: Panel, requests: DataFrame, workspace: Workspace) -> D
 
 def train_pooled(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
     """Train one model on all products' rows and write it, with its scaler and metrics, to ``pooled_model``."""
-    model = pooled_model(for_products(panel, lags, steps).labelled_rows())
+    model = pooled_model(for_products(panel, lags, steps))
     names = feature_names(F.lit("*"), F.lit(lags), panel.futures)
     settings = {"lags": F.lit(lags), "steps": F.lit(steps), "feature_names": names}
     return workspace.publish("pooled_model", model.withColumns(settings))

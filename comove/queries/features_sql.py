@@ -5,10 +5,10 @@ from __future__ import annotations
 from comove.queries.panels_sql import DAILY_PANEL
 
 
-def feature_rows(settings: str) -> str:
+def feature_rows(settings: str, panel: str = DAILY_PANEL) -> str:
     """Every column of ``settings`` with ``date``, ``features`` and a possibly null ``y``. It may read ``panel``."""
     return f"""
-WITH panel AS (SELECT *, dense_rank() OVER (ORDER BY date) AS t FROM ({DAILY_PANEL})),
+WITH panel AS (SELECT *, dense_rank() OVER (ORDER BY date) AS t FROM ({panel})),
 settings AS ({settings}),
 lag_counts AS (SELECT DISTINCT lags FROM settings WHERE lags < (SELECT max(t) FROM panel)),
 lagged AS (

@@ -8,7 +8,7 @@ from comove.operators import causality, correlation, rolling
 from comove.plans import report
 from comove.queries.feeds import feed_prices
 from comove.queries.panels import daily_panel, hourly_panel, realized_panel
-from comove.sources.matrix_csv import read_matrix, write_matrix
+from comove.sources.matrix_csv import read_matrix, write_matrices
 from comove.sources.workspace import Workspace
 
 
@@ -99,7 +99,7 @@ def export_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the correlations as a CSV matrix and stack it back into one row per cell."""
     panel = daily_panel(spark, data_dir)
     path = Workspace.fresh(spark, "matrix").path("report/corr_pearson")
-    write_matrix(correlation.pearson_pairs(panel), "corr", panel.futures, path)
+    write_matrices(correlation.pearson_pairs(panel), panel.futures, {"corr": path})
     return read_matrix(spark, path).withColumnRenamed("value", "corr")
 
 

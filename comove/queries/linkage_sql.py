@@ -74,12 +74,13 @@ SELECT (row_number() OVER (ORDER BY round(abs(corr), 9) DESC, chem, future))::IN
 FROM ({PEARSON_CORRELATIONS}) WHERE corr IS NOT NULL QUALIFY rank <= 6
 """
 
+ROLLING_CORRELATIONS = _rolling(DAILY_PAIRS)
 ROLLING_TOP_CORRELATIONS = _rolling(f"SELECT * FROM ({DAILY_PAIRS}) SEMI JOIN ({TOP_PAIRS}) USING (chem, future)")
 
 YEARLY_STABILITY = f"""
 SELECT chem, future, year(date)::INTEGER AS year, count(*) AS windows, avg(corr) AS mean_corr,
        min(corr) AS min_corr, max(corr) AS max_corr, arg_max(corr, date) AS last_corr
-FROM ({_rolling(DAILY_PAIRS)}) WHERE corr IS NOT NULL GROUP BY 1, 2, 3
+FROM ({ROLLING_CORRELATIONS}) WHERE corr IS NOT NULL GROUP BY 1, 2, 3
 """
 
 BEST_LAGS = f"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.comove.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# What a narrow row takes in a broadcast table besides its text and arrays.
+ROW_OVERHEAD_BYTES = 64
 
 ROWS_PER_TASK_SETTING = "spark.comove.panelRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from comove.operators.deliveries import column_positions
-from comove.runtime import materialize
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 _LOCATION = r"/([^/]+)/(-?\d+)_([^/]*)\z"
 _SPLIT = ["path", "split"]
@@ -31,28 +31,27 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def split_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``files`` and the ``records`` in freshly scanned lines.
 
-    Headers and line counts are summarized per split. A running total over each file's splits
-    then gives the row numbers, so no file has to pass through one task.
+    Non-empty lines get consecutive ids within their split. A running total over each file's
+    splits turns those into row numbers, so lines are neither sorted nor gathered by file.
     """
-    lines = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
-    has_text = F.col("line") != ""
-    in_split = Window.partitionBy(_SPLIT).orderBy("id")
+    lines = materialize(lines.withColumn("id", F.when(F.col("line") != "", F.monotonically_increasing_id())))
     in_file = Window.partitionBy("path").orderBy("split")
     splits = materialize(
         lines.groupBy(_SPLIT)
-        .agg(F.count_if(has_text).alias("size"), F.min_by("line", F.when(has_text, F.col("id"))).alias("first_line"))
+        .agg(F.count("id").alias("size"), F.max("id").alias("last_id"), F.min_by("line", "id").alias("first_line"))
         .select(
             *_SPLIT,
-            (F.sum("size").over(in_file) - F.col("size")).alias("lines_before"),
+            (F.sum("size").over(in_file) - 1 - F.col("last_id")).alias("id_to_row_no"),
             F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
         )
     )
     files = splits.groupBy("path").agg(F.max("header").alias("header")).select(*_identity(), "path", "header")
-    layout = splits.select(*_SPLIT, *_identity(), "lines_before", column_positions(F.col("header")).alias("positions"))
+
+    layout = splits.select(*_SPLIT, *_identity(), "id_to_row_no", column_positions(F.col("header")).alias("positions"))
+    layout_bytes = splits.agg(F.sum(F.octet_length("path") + ROW_OVERHEAD_BYTES) * 2).first()[0] or 0
     records = (
-        lines.where(has_text)
-        .join(layout.where(F.col("file_id").isNotNull()), _SPLIT)
-        .withColumn("row_no", F.col("lines_before") + F.row_number().over(in_split) - 1)
+        lines.join(broadcast_if_small(layout.where(F.col("file_id").isNotNull()), layout_bytes), _SPLIT)
+        .withColumn("row_no", F.col("id") + F.col("id_to_row_no"))
         .where(F.col("row_no") > 0)
     )
     return files, records.select("file_id", "row_no", "feed", "line", "positions")

@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.operators.prices import FUTURE, PRODUCT
+from comove.runtime import materialize
 from comove.sources.price_csv import in_file_order
 from comove.sources.versioned import READ_OPTIONS, VersionedTable
 
 
-def write_matrix(pairs: DataFrame, value: str, futures: list[str], path: str) -> None:
-    """Write one line ``chem_<symbol>`` per product, in code-point order, and a column ``fut_<symbol>`` per future."""
-    lines = pairs.groupBy("chem").agg(F.map_from_entries(F.collect_list(F.struct("future", value))).alias("cells"))
-    matrix = lines.repartition("chem").orderBy("chem").select(
-        F.concat(F.lit(f"{PRODUCT}_"), "chem").alias("product"),
-        *(F.col("cells")[future].alias(f"{FUTURE}_{future}") for future in futures),
-    )
-    VersionedTable(pairs.sparkSession, path, "csv").replace(matrix)
+def write_matrices(pairs: DataFrame, futures: Sequence[str], paths: Mapping[str, str]) -> None:
+    """Write each statistic named in ``paths`` as a matrix, all from one sort.
+
+    A matrix has a line ``chem_<symbol>`` per product, in code-point order, and a column
+    ``fut_<symbol>`` per future. A null is an empty cell.
+    """
+    cells = F.map_from_entries(F.collect_list(F.struct("future", F.struct(*paths))))
+    # A global sort samples its input first, which would compute the statistics twice.
+    unsorted = materialize(pairs.groupBy("chem").agg(cells.alias("cells")))
+    lines = materialize(unsorted.orderBy("chem"))
+    for statistic, path in paths.items():
+        matrix = lines.select(
+            F.concat(F.lit(f"{PRODUCT}_"), "chem").alias("product"),
+            *(F.col("cells")[future][statistic].alias(f"{FUTURE}_{future}") for future in futures),
+        )
+        VersionedTable(pairs.sparkSession, path, "csv").replace(matrix)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.operators.models import MODEL_COLUMNS
-from comove.operators.numbering import number_runs
 from comove.sources.tables import empty_table
 from comove.sources.versioned import VersionedTable
 
@@ -30,6 +29,6 @@ class ModelStore:
     def add(self, models: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``models`` as their symbols' newest versions and return them as stored."""
         highest = (self.load(batch).agg(F.max("model_id")).first()[0] or 0) if self.table.commit(batch) else 0
-        numbered = number_runs(models.select(MODEL_COLUMNS), [F.spark_partition_id()], "place")
-        self.table.append(numbered.select((F.col("place") + highest).alias("model_id"), *MODEL_COLUMNS), batch)
+        model_id = F.monotonically_increasing_id() + highest + 1
+        self.table.append(models.select(model_id.alias("model_id"), *MODEL_COLUMNS), batch)
         return self.load().where(F.col("model_id") > highest)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +27,9 @@ class PanelStore:
 
         Only a panel built from prices with exact alignment and forward fill is ``updatable``.
         """
-        calendar = panel.calendar
         rows = panel.rows.select([name for name in _STORED_COLUMNS if name in panel.rows.columns])
-        self.table.replace(rows, batch, **_properties(calendar, updatable))
-        stored = self.table.read()
-        series = stored.where(F.col("t") == calendar.last).select(SERIES) if calendar.length else panel.series
-        return replace(panel, rows=stored, series=series)
+        self.table.replace(rows, batch, **_properties(panel.calendar, updatable))
+        return Panel(self.table.read(), panel.extent)
 
     def load(self) -> Panel:
         rows = self.table.read()
@@ -54,8 +49,8 @@ class PanelStore:
         if old.length == 0:
             return self._start(prices, settings["frequency"], batch)
 
-        span, sizes = measure(prices, old.frequency)
-        new = replace(old, first=min(old.first, span.first), last=max(old.last, span.last)) if sizes else old
+        arrived = measure(prices, old.frequency)
+        new = old.including(arrived.calendar) if arrived.series_count else old
         changes = materialize(panel_changes(self.table.read(), old, new, prices))
         self.table.upsert(changes.select(_STORED_COLUMNS), [*SERIES, "t"], batch, **_properties(new, updatable=True))
         return changes.where(F.col("action").isNotNull())

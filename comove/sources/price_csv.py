@@ -11,7 +11,7 @@ from comove.operators.deliveries import PRICE_COLUMNS
 from comove.operators.numbering import number_runs
 from comove.sources import folders
 from comove.sources.tables import empty_table
-from comove.sources.versioned import READ_OPTIONS
+from comove.sources.versioned import READ_OPTIONS, current_files
 
 
 def in_file_order(rows: DataFrame, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def read_feed_csv(spark: SparkSession, path: str, label: str, multi_line: bool =
     ``multi_line`` allows line breaks in quoted fields, but then a file is read by a single task.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    rows = in_file_order(_price_columns(reader.csv(path), f"the {label} feed at {path}"), "seq")
+    rows = in_file_order(_price_columns(reader.csv(current_files(spark, path)), f"the {label} feed at {path}"), "seq")
     return rows.select("seq", F.col("date").alias("date_text"), "symbol", parse_number(F.col("price")).alias("price"))
 
 
@@ -38,7 +38,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     if not folders.exists(spark, path):
         return empty_table(spark, "price_history")
     reader = spark.read.options(enforceSchema=False, **READ_OPTIONS["csv"])
-    rows = in_file_order(_price_columns(reader.csv(path), f"the price history at {path}"), "seq")
+    rows = in_file_order(_price_columns(reader.csv(current_files(spark, path)), f"the price history at {path}"), "seq")
 
     def strictly(name: str, value: Column) -> Column:
         complaint = F.concat(F.lit(f"the price history at {path} has an unreadable {name}: "), F.col(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,13 @@ SCHEMAS = {
 }
 
 
+class Invoices(NamedTuple):
+    """One row per sales document, and one row per line of those documents."""
+
+    headers: DataFrame
+    lines: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -43,9 +52,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
-def read_invoices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Invoice headers and invoice lines."""
-    return read_table(spark, data_dir, "invoice_headers"), read_table(spark, data_dir, "invoice_lines")
+def read_invoices(spark: SparkSession, data_dir: str) -> Invoices:
+    return Invoices(read_table(spark, data_dir, "invoice_headers"), read_table(spark, data_dir, "invoice_lines"))
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

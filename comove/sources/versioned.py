@@ -154,3 +154,9 @@ class VersionedTable:
         schema = StructType.fromJson(commit.schema).add("version", "integer")
         reader = self.spark.read.format(self.file_format).options(basePath=self.path, **READ_OPTIONS[self.file_format])
         return reader.schema(schema).load([f"{self.path}/{version}" for version in versions])
+
+
+def current_files(spark: SparkSession, path: str) -> str:
+    """Where to read ``path``: its current version if it is a table that gets replaced, else the path itself."""
+    table = VersionedTable(spark, path)
+    return table.current_folder() if table.commit() else path

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from comove.sources import folders
-from comove.sources.versioned import VersionedTable
+from comove.sources.versioned import VersionedTable, current_files
 
 COLUMNS_PER_FILE = 256
 
@@ -50,9 +50,7 @@ def read_wide_files(spark: SparkSession, path: str, date_type: str = "date") ->
             for uri in batch["uri"].to_pylist():
                 yield from _read_file(uri, arrow_schema)
 
-    table = VersionedTable(spark, path)
-    location = table.current_folder() if table.commit() else path
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(location)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(current_files(spark, path))
     return files.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(read, schema)
 
 

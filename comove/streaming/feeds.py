@@ -27,9 +27,12 @@ def watch_deliveries(folder: str, workspace: Workspace, schedule: Schedule = Sch
         files, records = split_files(lines)
         rejected.upsert(rejected_files(files.unionByName(zero_byte_files(workspace.spark, folder))), ["path"], batch)
         arrived = latest_delivered(kept_records(records)).drop("row_no")
-        stored = latest.read_or(arrived.limit(0), before=batch).select(*key, F.col("file_id").alias("stored_id"))
-        is_newer = F.col("stored_id").isNull() | (F.col("file_id") > F.col("stored_id"))
-        latest.upsert(arrived.join(stored, key, "left").where(is_newer).select(*key, "price", "file_id"), key, batch)
+        # Only rows of later files can outrank these, and while files come in order there are none.
+        earliest_file = F.lit(files.agg(F.min("file_id")).first()[0])
+        rivals = latest.read_or(arrived.limit(0), before=batch).where(F.col("file_id") > earliest_file)
+        contested = arrived.join(rivals.select(*key, F.col("file_id").alias("rival")), key, "left")
+        winners = contested.where(F.col("rival").isNull() | (F.col("file_id") > F.col("rival")))
+        latest.upsert(winners.select(*key, "price", "file_id"), key, batch)
 
     return schedule.start(scan_lines(schedule.reader(workspace.spark), folder), load, workspace, "deliveries")
 

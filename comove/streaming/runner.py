@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ from comove.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -40,18 +40,29 @@ class Schedule:
         """Start calling ``handle`` with each micro-batch of new or changed rows and its id."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
+        with _stream_defaults(stream.sparkSession):
+            return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
 
     def start_stateful(self, stream: DataFrame, handle: BatchHandler, workspace: Workspace, name: str) -> StreamingQuery:
-        """Like `start` for a stream with state, which is kept off the heap unless the session chooses a store.
-
-        Each micro-batch is computed exactly once, however often ``handle`` reads it.
-        """
-        settings = stream.sparkSession.conf
-        chosen = settings.get(_STATE_STORE_SETTING, None)
-        settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-        try:
-            return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), workspace, name)
-        finally:
-            if chosen is None:
-                settings.unset(_STATE_STORE_SETTING)
+        """Like `start` for a stream with state, which must advance exactly once however often ``handle`` reads."""
+        return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), workspace, name)
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a stream copies as it starts, where the session has none of its own.
+
+    State grows with the data and so is kept off the heap, and new files are not listed with a task each.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
