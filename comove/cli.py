@@ -21,7 +21,7 @@ from comove.operators.rolling import CORRELATION_WINDOW
 from comove.plans import export, ingest, predict, prepare, report, train
 from comove.plans.refresh import RefreshOptions, refresh
 from comove.sources.database import InvoiceDatabase
-from comove.sources.price_csv import read_feed_csv
+from comove.sources.price_csv import CsvDialect, read_feed_csv
 from comove.sources.tables import Invoices, read_invoices, read_table
 from comove.sources.workspace import Workspace
 
@@ -53,7 +53,8 @@ def _ingest(args: Arguments, workspace: Workspace) -> None:
 
 def _prepare(args: Arguments, workspace: Workspace) -> None:
     """Put two CSV price feeds on one calendar and store the panel."""
-    prepare.prepare_from_csv(args.products, args.futures, workspace, args.frequency, args.fill, args.align)
+    dialect = CsvDialect(args.date_format)
+    prepare.prepare_from_csv(args.products, args.futures, workspace, args.frequency, args.fill, args.align, dialect)
 
 
 def _import_wide(args: Arguments, workspace: Workspace) -> None:
@@ -89,8 +90,10 @@ def _predict(args: Arguments, workspace: Workspace) -> None:
 
 def _refresh(args: Arguments, workspace: Workspace) -> None:
     """Export, prepare, report and train in one run."""
-    options = RefreshOptions(args.since, args.restate_months, args.frequency, args.fill, args.align, _training_options(args))
-    futures = read_feed_csv(workspace.spark, args.futures, "futures")
+    options = RefreshOptions(
+        args.since, args.restate_months, args.frequency, args.fill, args.align, _training_options(args)
+    )
+    futures = read_feed_csv(workspace.spark, args.futures, "futures", CsvDialect(args.date_format))
     refresh(*_invoices(args, workspace.spark), futures, workspace, args.history, options)
 
 
@@ -119,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     panel = argparse.ArgumentParser(add_help=False, parents=[frequency])
     panel.add_argument("--futures", required=True, help="CSV futures prices: date, symbol, price")
+    panel.add_argument("--date-format", help="pattern of the CSV dates, such as MM/dd/yyyy, if not ISO 8601")
     panel.add_argument("--fill", choices=FILLS, default="ffill", help="what a date without a price takes")
     panel.add_argument("--align", choices=ALIGNMENTS, default="exact", help="which price a date takes")
 
@@ -136,22 +140,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="comove", description="Link product prices to futures prices.")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
 
-    def add(name: str, job: Callable[[Arguments, Workspace], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(
+        name: str, job: Callable[[Arguments, Workspace], None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         command.add_argument("--output", required=True, help="workspace folder that the jobs share")
         command.set_defaults(job=job)
         return command
 
     add("export", _export, invoices, from_scratch)
-    add("ingest", _ingest).add_argument("--deliveries", required=True, help="folder of <feed>/<file_id>_<name> files")
-    add("prepare", _prepare, panel).add_argument("--products", required=True, help="CSV product prices: date, symbol, price")
-    add("import-wide", _import_wide, frequency).add_argument("--wide", required=True, help="wide Parquet file or folder")
+    command = add("ingest", _ingest)
+    command.add_argument("--deliveries", required=True, help="folder of <feed>/<file_id>_<name> files")
+    command = add("prepare", _prepare, panel)
+    command.add_argument("--products", required=True, help="CSV product prices: date, symbol, price")
+    command = add("import-wide", _import_wide, frequency)
+    command.add_argument("--wide", required=True, help="wide Parquet file or folder")
     add("export-wide", _export_wide)
-    reporting = add("report", _report)
-    reporting.add_argument("--window", type=int, default=CORRELATION_WINDOW, help="rows in a rolling correlation")
-    reporting.add_argument("--max-lag", type=int, default=MAX_LAG, help="furthest lead or lag, in rows")
+    command = add("report", _report)
+    command.add_argument("--window", type=int, default=CORRELATION_WINDOW, help="rows in a rolling correlation")
+    command.add_argument("--max-lag", type=int, default=MAX_LAG, help="furthest lead or lag, in rows")
     add("train", _train, training, from_scratch)
-    add("train-requests", _train_requests).add_argument("--tables", required=True, help="folder with train_requests.parquet")
+    command = add("train-requests", _train_requests)
+    command.add_argument("--tables", required=True, help="folder with train_requests.parquet")
     add("predict", _predict, symbols)
     add("refresh", _refresh, invoices, panel, training)
     return parser

@@ -10,7 +10,7 @@ _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def text_lines(text: Column) -> Column:
     """The non-empty lines of a whole file, without byte-order mark and line ends."""
-    body = F.regexp_replace(F.coalesce(text, F.lit("")), "\\A\ufeff", "")
+    body = F.regexp_replace(F.coalesce(text, F.lit("")), "\\A\N{BYTE ORDER MARK}", "")
     return F.array_remove(F.split(body, r"\r?\n"), "")
 
 

@@ -57,7 +57,8 @@ def minimize(totals_at: Callable[[np.ndarray], np.ndarray], width: int) -> tuple
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         totals = totals_at(weights)
         loss, gradient, curvatures = np.split(totals[1:] / totals[0], [1, 1 + size])
-        return float(loss[0] + penalty @ weights**2 / 2), gradient + penalty * weights, curvatures.reshape(2, size, size)
+        objective = float(loss[0] + penalty @ weights**2 / 2)
+        return objective, gradient + penalty * weights, curvatures.reshape(2, size, size)
 
     weights, damping = np.zeros(size), 1.0
     objective, gradient, curvatures = evaluate(weights)

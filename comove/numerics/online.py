@@ -94,8 +94,8 @@ def learn_batches(model: Model, x: np.ndarray, y: np.ndarray, batch_rows: int) -
 
     slopes = np.array(coefs) / scales
     forecasts = np.einsum("ij,ij->i", x - means[batch_of], slopes[batch_of]) + np.array(intercepts)[batch_of]
-    updated = Model(means[-1], variances[-1], coefs[-1], intercepts[-1], model.n_seen + len(y), model.n_updates + len(y))
-    return updated, forecasts
+    n_seen, n_updates = model.n_seen + len(y), model.n_updates + len(y)
+    return Model(means[-1], variances[-1], coefs[-1], intercepts[-1], n_seen, n_updates), forecasts
 
 
 def _descend(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +12,6 @@ from comove.functions.statistics import pearson, strength, tie_key
 from comove.numerics.association import bucketed_rank_correlation, rank_correlation, shifted_correlations
 from comove.operators.pairs import PAIR, lagged_pair_returns, map_pairs, pair_returns, pair_series
 from comove.operators.panel import Panel, fill_panel, measure
-from comove.operators.prices import SERIES
 
 # How many of the strongest pairs a report follows, and the furthest lead or lag it tries.
 TOP_PAIRS = 6
@@ -37,10 +35,9 @@ def spearman_pairs(panel: Panel) -> DataFrame:
     Sorting every pair twice would cost far more than the correlation. Instead each series is
     sorted and graded once, and a pair reads its own ranks off a histogram of those grades.
     """
-    panel, key = panel.by_symbol(), tie_key(F.col("ret"))
-    grade = F.when(key.isNotNull(), F.dense_rank().over(Window.partitionBy(SERIES).orderBy(key)))
-    graded = replace(panel, rows=panel.rows.withColumn("grade", grade))
-    return map_pairs(pair_series(graded, "grade"), rank_correlation, "n bigint, corr double")
+    key = tie_key(F.col("ret"))
+    grade = F.when(key.isNotNull(), F.dense_rank().over(Window.partitionBy("symbol").orderBy(key)))
+    return map_pairs(pair_series(panel, grade), rank_correlation, "n bigint, corr double")
 
 
 def approximate_spearman_pairs(panel: Panel, tolerance: float = 0.02) -> DataFrame:
@@ -48,7 +45,8 @@ def approximate_spearman_pairs(panel: Panel, tolerance: float = 0.02) -> DataFra
 
     A pair whose buckets are too crowded to guarantee the tolerance is ranked exactly.
     """
-    return map_pairs(pair_series(panel), partial(bucketed_rank_correlation, tolerance=tolerance), "n bigint, corr double")
+    estimate = partial(bucketed_rank_correlation, tolerance=tolerance)
+    return map_pairs(pair_series(panel), estimate, "n bigint, corr double")
 
 
 def cross_correlations(panel: Panel, max_lag: int = MAX_LAG) -> DataFrame:
@@ -59,7 +57,8 @@ def cross_correlations(panel: Panel, max_lag: int = MAX_LAG) -> DataFrame:
     """
     if max_lag < 0:
         raise ValueError(f"max_lag must not be negative, but is {max_lag}")
-    return map_pairs(pair_series(panel), partial(shifted_correlations, max_lag=max_lag), "lag int, n bigint, corr double")
+    at_every_lag = partial(shifted_correlations, max_lag=max_lag)
+    return map_pairs(pair_series(panel), at_every_lag, "lag int, n bigint, corr double")
 
 
 def lead_correlations(panel: Panel, max_lead: int) -> DataFrame:

@@ -41,7 +41,8 @@ def rejected_files(files: DataFrame) -> DataFrame:
     """The files that cannot be loaded: ``unnumbered`` for lack of a ``file_id``, or with the columns they lack."""
     status = F.when(F.col("file_id").isNull(), "unnumbered").otherwise(F.col("status"))
     missing = F.when(F.col("header").isNull(), ",".join(PRICE_COLUMNS)).otherwise(F.col("missing"))
-    return check_headers(files).withColumns({"status": status, "missing": missing}).where("status != 'ok'").drop("header")
+    judged = check_headers(files).withColumns({"status": status, "missing": missing})
+    return judged.where(F.col("status") != "ok").drop("header")
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def feature_names(symbol: Column, lags: Column, futures: Sequence[str]) -> Colum
     """The features' names in order, such as ``lag1_chem_S``, ``lag0_fut_F`` and ``roll_std_fut_F``."""
 
     def lagged(series: Column, first_lag: int) -> Column:
-        return F.transform(F.sequence(F.lit(first_lag), lags), lambda lag: F.concat(F.lit("lag"), lag, F.lit("_"), series))
+        each_lag = F.sequence(F.lit(first_lag), lags)
+        return F.transform(each_lag, lambda lag: F.concat(F.lit("lag"), lag, F.lit("_"), series))
 
     def block(series: Column) -> Column:
         rolling = F.array(F.concat(F.lit("roll_mean_"), series), F.concat(F.lit("roll_std_"), series))
@@ -68,9 +69,10 @@ class FeatureSet:
         """The rows that can be learned from or scored, because their outcome is known."""
         return self.rows().where(F.col("y").isNotNull())
 
-    def latest_rows(self) -> DataFrame:
-        """For targets with distinct symbols, each one's newest row, which is what a forecast starts from."""
-        newest = self.rows().groupBy("symbol").agg(F.max("t").alias("t"))
+    def latest_rows(self, require_label: bool = False) -> DataFrame:
+        """For targets with distinct symbols, each one's newest row, or its newest with a known outcome."""
+        rows = self.labelled_rows() if require_label else self.rows()
+        newest = rows.groupBy("symbol").agg(F.max("t").alias("t"))
         return self._assemble(self.targets.join(newest.hint("merge"), "symbol"))
 
     def materialized(self) -> FeatureSet:
@@ -83,9 +85,11 @@ class FeatureSet:
         place = F.col("t") - calendar.first
         outcome = F.get("values", (place + F.col("steps")).try_cast("int"))
         rows = (
-            dated.withColumns({"features": _looking_back(place - 1, F.col("reach")), "y": F.nanvl(outcome, F.lit(None))})
+            dated.withColumn("y", F.nanvl(outcome, F.lit(None)))
+            .withColumn("features", _looking_back(place - 1, F.col("reach")))
             .where(_is_complete(F.col("features")))
-            .withColumns({"features": F.slice("features", 1, F.col("lags")), "date": calendar.frequency.point(F.col("t"))})
+            .withColumn("features", F.slice("features", 1, F.col("lags")))
+            .withColumn("date", calendar.frequency.point(F.col("t")))
             .drop("values", "reach")
         )
         if self.market is None:
@@ -123,14 +127,16 @@ def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = (
     demand = dict(feasible.groupBy("lags").count().collect())
     targets = panel.packed(PRODUCT).join(feasible.hint("merge"), "symbol")
     if spread_by:
-        targets = targets.repartition(task_count(panel.spark, sum(demand.values()) * panel.calendar.length), *spread_by)
+        tasks = task_count(panel.spark, sum(demand.values()), panel.calendar.length)
+        targets = targets.repartition(tasks, *spread_by)
     return _feature_set(panel, targets, sorted(demand), reach=F.col("lags"))
 
 
 def _feature_set(panel: Panel, targets: DataFrame, lag_counts: list[int], reach: Column) -> FeatureSet:
     futures, dates = panel.size(FUTURE).series, panel.calendar.length
     size = sum(max(dates - lags, 0) * (8 * futures * (lags + 3) + ROW_OVERHEAD_BYTES) for lags in lag_counts)
-    return FeatureSet(panel, targets.withColumn("reach", reach), _market(panel, lag_counts, reach) if futures else None, size)
+    market = _market(panel, lag_counts, reach) if futures else None
+    return FeatureSet(panel, targets.withColumn("reach", reach), market, size)
 
 
 def _market(panel: Panel, lag_counts: list[int], reach: Column) -> DataFrame:
@@ -142,7 +148,7 @@ def _market(panel: Panel, lag_counts: list[int], reach: Column) -> DataFrame:
     futures = panel.packed(FUTURE).withColumn("lags", F.explode(F.lit(lag_counts).cast("array<int>")))
     return (
         _on_every_date(futures.withColumn("reach", reach), panel.calendar)
-        .select("symbol", "lags", "t", _looking_back(F.col("t") - panel.calendar.first, F.col("reach") + 1).alias("lagged"))
+        .withColumn("lagged", _looking_back(F.col("t") - panel.calendar.first, F.col("reach") + 1))
         .where(_is_complete(F.col("lagged")))
         .withColumn("mean", F.aggregate(recent, F.lit(0.0), lambda total, ret: total + ret) / lags)
         .groupBy("lags", "t")

@@ -30,7 +30,8 @@ MODEL_COLUMNS = [
 def current_models(saved: DataFrame) -> DataFrame:
     """Each symbol's model with the highest ``model_id``, and how many ``versions`` the symbol has."""
     newest = F.max_by(F.struct("model_id", *MODEL_COLUMNS), "model_id")
-    return saved.groupBy("symbol").agg(newest.alias("model"), F.count("*").alias("versions")).select("model.*", "versions")
+    counted = saved.groupBy("symbol").agg(newest.alias("model"), F.count("*").alias("versions"))
+    return counted.select("model.*", "versions")
 
 
 def check_models(saved: DataFrame, panel: Panel) -> DataFrame:
@@ -81,9 +82,9 @@ def score_rows(models: DataFrame, panel: Panel) -> DataFrame:
 
     ``y`` is the outcome, null while unknown, and ``unseen`` marks dates after the model's training.
     """
-    unseen = F.col("date") > F.col("last_date")
     rows = _model_features(models, panel).rows()
-    return rows.select("symbol", "t", "date", "model_id", "steps", "y", _forecast().alias("forecast"), unseen.alias("unseen"))
+    scored = rows.withColumns({"forecast": _forecast(), "unseen": F.col("date") > F.col("last_date")})
+    return scored.select("symbol", "t", "date", "model_id", "steps", "y", "forecast", "unseen")
 
 
 def scored_outcomes(models: DataFrame, panel: Panel) -> DataFrame:
@@ -91,9 +92,9 @@ def scored_outcomes(models: DataFrame, panel: Panel) -> DataFrame:
     return score_rows(models, panel).where(F.col("y").isNotNull()).drop("t", "steps")
 
 
-def latest_forecasts(models: DataFrame, panel: Panel) -> DataFrame:
+def latest_forecasts(models: DataFrame, panel: Panel, require_label: bool = False) -> DataFrame:
     """``(symbol, as_of, predicted_next_return)`` from each model's newest date with complete features."""
-    rows = _model_features(models, panel).latest_rows()
+    rows = _model_features(models, panel).latest_rows(require_label)
     return rows.select("symbol", F.col("date").alias("as_of"), _forecast().alias("predicted_next_return"))
 
 
@@ -111,5 +112,5 @@ def error_measures() -> list[Column]:
 def evaluate_models(models: DataFrame, panel: Panel) -> DataFrame:
     """Each model's errors on the newest fifth of its rows, whether or not it has seen them."""
     test_rows = with_split(scored_outcomes(models, panel)).where("is_test")
-    measured = test_rows.groupBy("symbol", "model_id", "train_rows").agg(F.count("*").alias("test_rows"), *error_measures())
-    return measured.drop("rmse")
+    by_model = test_rows.groupBy("symbol", "model_id", "train_rows")
+    return by_model.agg(F.count("*").alias("test_rows"), *error_measures()).drop("rmse")

@@ -7,36 +7,44 @@ from pyspark.sql import functions as F
 
 from comove.functions.statistics import correlation_from_sums
 
-_CENTRED_SUMS = {"sxx": ("x", "x"), "syy": ("y", "y"), "sxy": ("x", "y")}
-
 
 def pair_moments(paired: DataFrame, keys: list[str]) -> DataFrame:
     """Count, means, centred sums and ranges over each group's rows that have both ``y`` and ``x``."""
-    complete = F.col("y").isNotNull() & F.col("x").isNotNull()
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     return paired.groupBy(keys).agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        *(
-            measure(F.when(complete, F.col(side))).alias(f"{name}_{side}")
-            for side in "xy"
-            for name, measure in (("mean", F.avg), ("min", F.min), ("max", F.max))
-        ),
+        F.count(x).alias("n"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.min(x).alias("min_x"),
+        F.max(x).alias("max_x"),
+        F.min(y).alias("min_y"),
+        F.max(y).alias("max_y"),
     )
 
 
 def merge_moments(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Combine each group's summaries of disjoint rows (Chan, Golub and LeVeque 1979)."""
     n, group = F.col("n"), Window.partitionBy(keys)
-    pooled = {f"pooled_{side}": F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(group), F.sum(n).over(group)) for side in "xy"}
-    shift = {side: F.col(f"mean_{side}") - F.col(f"pooled_{side}") for side in "xy"}
-    return parts.withColumns(pooled).groupBy(keys).agg(
+
+    def pooled(mean: str) -> Column:
+        return F.try_divide(F.sum(n * F.col(mean)).over(group), F.sum(n).over(group))
+
+    shift_x, shift_y = F.col("mean_x") - F.col("pooled_x"), F.col("mean_y") - F.col("pooled_y")
+    with_pooled = parts.withColumns({"pooled_x": pooled("mean_x"), "pooled_y": pooled("mean_y")})
+    return with_pooled.groupBy(keys).agg(
         F.sum(n).alias("n"),
-        *(F.sum(F.col(name) + n * shift[a] * shift[b]).alias(name) for name, (a, b) in _CENTRED_SUMS.items()),
-        *(F.max(f"pooled_{side}").alias(f"mean_{side}") for side in "xy"),
-        *(F.min(f"min_{side}").alias(f"min_{side}") for side in "xy"),
-        *(F.max(f"max_{side}").alias(f"max_{side}") for side in "xy"),
+        F.max("pooled_x").alias("mean_x"),
+        F.max("pooled_y").alias("mean_y"),
+        F.sum(F.col("sxx") + n * shift_x * shift_x).alias("sxx"),
+        F.sum(F.col("syy") + n * shift_y * shift_y).alias("syy"),
+        F.sum(F.col("sxy") + n * shift_x * shift_y).alias("sxy"),
+        F.min("min_x").alias("min_x"),
+        F.max("max_x").alias("max_x"),
+        F.min("min_y").alias("min_y"),
+        F.max("max_y").alias("max_y"),
     )
 
 

@@ -8,11 +8,10 @@ Beyond that size the same joins run as shuffles. Products are never paired with
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,20 +69,20 @@ def lagged_pair_returns(panel: Panel, lags: range) -> DataFrame:
     return product_returns(panel).join(futures_side(panel, shifted, len(lags)), "t")
 
 
-def pair_series(panel: Panel, column: str = "ret", pairs: DataFrame | None = None) -> DataFrame:
-    """One row ``(chem, future, y, x)`` per pair, with ``column`` of each side packed into an array.
+def pair_series(panel: Panel, value: Column | str = "ret", pairs: DataFrame | None = None) -> DataFrame:
+    """One row ``(chem, future, y, x)`` per pair, with each side's ``value`` on every date as an array.
 
-    With a table of ``pairs``, only those are built, and other products are dropped before packing.
+    With a table of ``pairs``, only those are built, and other products are dropped before any shuffle.
     """
     if pairs is None and panel.size(FUTURE).series > MAX_LISTED_FUTURES:
         pairs = pair_returns(panel).select(PAIR).distinct()
     if pairs is None:
-        wanted = panel.packed(PRODUCT, column).withColumn("future", F.explode(F.lit(panel.futures).cast("array<string>")))
+        every_future = F.explode(F.lit(panel.futures).cast("array<string>"))
+        wanted = panel.packed(PRODUCT, value).withColumn("future", every_future)
     else:
         listed = pairs.select(F.col("chem").alias("symbol"), "future")
-        involved = replace(panel, rows=panel.feed(PRODUCT).join(listed, "symbol", "semi"))
-        wanted = involved.packed(PRODUCT, column).join(listed.hint("merge"), "symbol")
-    futures = panel.packed(FUTURE, column).select(F.col("symbol").alias("future"), F.col("values").alias("x"))
+        wanted = panel.packed(PRODUCT, value, only=listed).join(listed.hint("merge"), "symbol")
+    futures = panel.packed(FUTURE, value).toDF("future", "x")
     paired = wanted.join(futures_side(panel, futures), "future")
     return paired.select(F.col("symbol").alias("chem"), "future", F.col("values").alias("y"), "x")
 

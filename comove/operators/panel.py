@@ -7,8 +7,9 @@ was quoted, so windows and arrays per series are bounded and evenly sized.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,16 +56,22 @@ class Extent(NamedTuple):
 class Panel:
     """One row per series and calendar date, and the measured extent that sizes the plans built on it.
 
-    ``rows`` has ``(feed, symbol, t, date, level, ret)``, where ``t`` numbers the calendar.
+    ``source`` holds the rows themselves, or sparse observations that ``expand`` fills out once
+    they are partitioned by symbol.
     """
 
-    rows: DataFrame
+    source: DataFrame
     extent: Extent
-    is_by_symbol: bool = False
+    expand: Callable[[DataFrame], DataFrame] | None = None
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """``(feed, symbol, t, date, level, ret)``, where ``t`` numbers the calendar."""
+        return self._by_symbol(self.source, self.extent.series_count) if self.expand else self.source
 
     @property
     def spark(self) -> SparkSession:
-        return self.rows.sparkSession
+        return self.source.sparkSession
 
     @property
     def calendar(self) -> Calendar:
@@ -75,7 +82,8 @@ class Panel:
 
     def feed(self, feed: str) -> DataFrame:
         """The rows of one feed."""
-        return self.rows.where(F.col("feed") == feed)
+        source = self.source.where(F.col("feed") == feed)
+        return self._by_symbol(source, self.size(feed).series) if self.expand else source
 
     def symbols(self, feed: str) -> DataFrame:
         """The symbols of one feed that have rows."""
@@ -89,17 +97,20 @@ class Panel:
             raise ValueError(f"{count} futures are too many to list in one model or matrix")
         return sorted(row.symbol for row in self.symbols(FUTURE).collect())
 
-    def by_symbol(self) -> Panel:
-        """The same panel with each symbol's rows in one partition, shuffling only if they are not yet."""
-        if self.is_by_symbol:
-            return self
-        return Panel(self.rows.repartition(task_count(self.spark, self.extent.row_count), "symbol"), self.extent, True)
+    def packed(self, feed: str, value: Column | str = "ret", only: DataFrame | None = None) -> DataFrame:
+        """One row per symbol, or per symbol in ``only``, with ``values``: ``value`` on each date, NaN for null."""
+        source = self.source.where(F.col("feed") == feed)
+        if only is not None:
+            source = source.join(only, "symbol", "semi")
+        rows = self._by_symbol(source, self.size(feed).series)
+        dated = rows.select("symbol", "t", value).toDF("symbol", "t", "value")
+        cell = F.struct("t", F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("value"))
+        return dated.groupBy("symbol").agg(F.sort_array(F.collect_list(cell))["value"].alias("values"))
 
-    def packed(self, feed: str, column: str = "ret") -> DataFrame:
-        """One row per symbol, whose ``values`` hold ``column`` for each date, NaN where it is null."""
-        cell = F.struct("t", F.coalesce(F.col(column).cast("double"), F.lit(float("nan"))).alias("value"))
-        values = F.sort_array(F.collect_list(cell))["value"]
-        return self.by_symbol().feed(feed).groupBy("symbol").agg(values.alias("values"))
+    def _by_symbol(self, source: DataFrame, series: int) -> DataFrame:
+        """Each feed gets as many partitions as its own size calls for, so the few futures get few."""
+        spread = source.repartition(task_count(self.spark, series, self.calendar.length), "symbol")
+        return self.expand(spread) if self.expand else spread
 
 
 def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", align: str = "exact") -> Panel:
@@ -159,55 +170,13 @@ def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> Da
 
 
 def fill_panel(prices: DataFrame, extent: Extent, fill: str = "ffill", align: str = "exact") -> Panel:
-    """`build_panel` for prices already measured: each observation expands into the dates up to its neighbour.
-
-    Only observations are shuffled and sorted. The filled rows come into being afterwards,
-    already partitioned by symbol, which is what every later step groups by.
-    """
+    """`build_panel` for prices that have already been measured."""
     if fill not in FILLS:
         raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
     if align not in ALIGNMENTS:
         raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
-
-    calendar, by_time = extent.calendar, Window.partitionBy(SERIES).orderBy("at")
-    neighbours = (
-        observations(prices, calendar.frequency, align)
-        .withColumn("at", F.coalesce("t", F.lit(calendar.first - 1)))
-        .repartition(task_count(prices.sparkSession, extent.row_count), "symbol")
-        .withColumns(
-            {
-                "before": F.lag("at").over(by_time),
-                "after": F.lead("at").over(by_time),
-                "move": log_return(F.lag("price").over(by_time), F.col("price")),
-            }
-        )
-    )
-
-    t, at, before, after = F.col("t"), F.col("at"), F.col("before"), F.col("after")
-    if fill == "bfill":
-        start, stop = before + 1, at
-        holds, moves = t <= at, t == F.coalesce(start, F.lit(calendar.first))
-    else:
-        start, stop = at, after - 1
-        holds, moves = (t >= at, t == at) if fill == "ffill" else (t == at, (t == at) & (before == at - 1))
-    start = F.when(before.isNull(), calendar.first).otherwise(start)
-    stop = F.when(after.isNull(), calendar.last).otherwise(stop)
-    stands_still = holds & (F.col("price") > 0) & F.lit(fill != "none")
-
-    rows = (
-        neighbours.where(start <= stop)
-        .withColumn("t", F.explode(F.sequence(start, stop)))
-        .select(
-            *SERIES,
-            "t",
-            calendar.frequency.point(t).alias("date"),
-            F.when(holds, F.col("price")).alias("level"),
-            F.when(moves, F.col("move")).when(stands_still, 0.0).alias("ret"),
-            F.when(holds, F.col("ts")).alias("observed_at"),
-            F.when(t == at, F.col("seq")).alias("seq"),
-        )
-    )
-    return Panel(rows, extent, is_by_symbol=True)
+    observed = observations(prices, extent.calendar.frequency, align)
+    return Panel(observed, extent, partial(_fill_gaps, calendar=extent.calendar, fill=fill))
 
 
 def describe(panel: Panel, records: int = 1) -> DataFrame:
@@ -224,7 +193,8 @@ def describe(panel: Panel, records: int = 1) -> DataFrame:
         return F.when(F.lit(calendar.length > 0), calendar.frequency.point(F.lit(t)).cast("date").cast("string"))
 
     shares = [F.pmod(F.xxhash64("symbol"), F.lit(records)).alias("share")] if records > 1 else []
-    lists = panel.extent.series.groupBy(*shares).agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
+    by_share = panel.extent.series.groupBy(*shares)
+    lists = by_share.agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
     return lists.select(
         "chem_symbols",
         "fut_symbols",
@@ -249,3 +219,46 @@ def _summarize(rows: DataFrame, grid: Frequency, first: Column, last: Column) ->
     bounds = (min(feed.first for feed in feeds), max(feed.last for feed in feeds)) if feeds else ()
     sizes = {feed.feed: FeedSize(feed.series, feed.symbol_bytes) for feed in feeds}
     return Extent(series.select(SERIES), Calendar(grid, *bounds), sizes), sum(feed.rows for feed in feeds)
+
+
+def _fill_gaps(observed: DataFrame, calendar: Calendar, fill: str) -> DataFrame:
+    """Expand each observation into the dates between it and its neighbour.
+
+    Only observations are sorted, and no grid of series and dates is joined. The filled rows
+    come into being already partitioned by symbol, which is what every later step groups by.
+    """
+    by_time = Window.partitionBy(SERIES).orderBy("at")
+    neighbours = observed.withColumn("at", F.coalesce("t", F.lit(calendar.first - 1))).withColumns(
+        {
+            "before": F.lag("at").over(by_time),
+            "after": F.lead("at").over(by_time),
+            "move": log_return(F.lag("price").over(by_time), F.col("price")),
+        }
+    )
+
+    # An observation answers for the dates from start to stop. Its price holds on some of them,
+    # and the move from the previous price shows on at most one.
+    t, at, before, after = F.col("t"), F.col("at"), F.col("before"), F.col("after")
+    if fill == "ffill":
+        start, stop, holds, moves = at, after - 1, t >= at, t == at
+    elif fill == "bfill":
+        start, stop, holds, moves = before + 1, at, t <= at, t == F.coalesce(before + 1, F.lit(calendar.first))
+    else:
+        start, stop, holds, moves = at, after - 1, t == at, (t == at) & (before == at - 1)
+    start = F.when(before.isNull(), calendar.first).otherwise(start)
+    stop = F.when(after.isNull(), calendar.last).otherwise(stop)
+    stands_still = holds & (F.col("price") > 0) & F.lit(fill != "none")
+
+    return (
+        neighbours.where(start <= stop)
+        .withColumn("t", F.explode(F.sequence(start, stop)))
+        .select(
+            *SERIES,
+            "t",
+            calendar.frequency.point(t).alias("date"),
+            F.when(holds, F.col("price")).alias("level"),
+            F.when(moves, F.col("move")).when(stands_still, 0.0).alias("ret"),
+            F.when(holds, F.col("ts")).alias("observed_at"),
+            F.when(t == at, F.col("seq")).alias("seq"),
+        )
+    )

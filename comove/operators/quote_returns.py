@@ -23,7 +23,8 @@ def judge_quotes(prices: DataFrame, heads: DataFrame) -> tuple[DataFrame, DataFr
     from the maximum of the stretches before it. A quote whose id is not above those of earlier
     calls is taken as delivered again.
     """
-    stretches = materialize(prices.distinct().repartitionByRange(*SERIES, "seq").withColumn("stretch", F.spark_partition_id()))
+    ranged = prices.distinct().repartitionByRange(*SERIES, "seq")
+    stretches = materialize(ranged.withColumn("stretch", F.spark_partition_id()))
     summaries = materialize(series_heads(stretches, "stretch").unionByName(heads.withColumn("stretch", F.lit(-1))))
     earlier_stretches = _preceding(Window.partitionBy(SERIES).orderBy("stretch"))
     carried = summaries.select(

@@ -47,21 +47,25 @@ def validate_requests(requests: DataFrame, panel: Panel) -> DataFrame:
     return (
         with_product_flag(filled.withColumn("seconds", parse_horizon(F.col("horizon"))), panel)
         .withColumn("status", status)
-        .select("request_id", "symbol", "status", "lags", "batch_rows", F.when(F.col("status") == OK, steps).alias("steps"))
+        .withColumn("steps", F.when(F.col("status") == OK, steps))
+        .select("request_id", "symbol", "status", "lags", "batch_rows", "steps")
     )
 
 
 def horizon_steps(panel: Panel, horizon: str) -> int:
-    """How many calendar rows ``horizon`` looks ahead. Raises `ValueError` if that is no whole number."""
+    """How many calendar rows ``horizon`` looks ahead. Raises `ValueError` if that is no whole number.
+
+    A calendar too short for any labelled row has no reliable step, and needs none: any horizon passes.
+    """
     base_step = panel.calendar.base_step_seconds(panel.spark)
     duration = parse_horizon(F.lit(horizon))
     seconds, steps = panel.spark.range(1, numPartitions=1).select(duration, _steps(duration, base_step)).first()
     if seconds is None or seconds <= 0:
         raise ValueError(f"horizon {horizon!r} is not a positive duration such as '1D' or '48h'")
-    if base_step is None:
-        raise ValueError("a horizon needs a panel of at least two dates")
+    if panel.calendar.length <= MIN_LAGS + 1:
+        return 1
     if steps is None:
-        raise ValueError(f"horizon {horizon!r} is not a whole multiple of the panel's step of {base_step:.0f} seconds")
+        raise ValueError(f"horizon {horizon!r} is not a whole multiple of the panel's step, {base_step:.0f} seconds")
     return steps
 
 

@@ -38,7 +38,8 @@ def rolling_correlations(panel: Panel, window: int = CORRELATION_WINDOW, pairs:
     """``(chem, future, date, corr)`` for every calendar date, for all pairs or the listed ones."""
     _check_window(window)
     calendar = panel.calendar
-    curves = map_pairs(pair_series(panel, pairs=pairs), partial(windowed_correlations, window=window), "corr array<double>")
+    curve = partial(windowed_correlations, window=window)
+    curves = map_pairs(pair_series(panel, pairs=pairs), curve, "corr array<double>")
     return curves.select(*PAIR, F.posexplode("corr")).select(
         *PAIR,
         calendar.frequency.point(F.col("pos").cast("bigint") + calendar.first).alias("date"),

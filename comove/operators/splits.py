@@ -21,7 +21,8 @@ def with_split(rows: DataFrame) -> DataFrame:
     """Add each row's ``place`` by date within its symbol, the symbol's ``train_rows`` and ``is_test``."""
     by_date = Window.partitionBy("symbol").orderBy("date")
     total = F.count("*").over(by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = rows.withColumns({"place": F.row_number().over(by_date), "train_rows": F.floor(total * TRAIN_PERCENT / 100)})
+    train_rows = F.floor(total * TRAIN_PERCENT / 100)
+    placed = rows.withColumns({"place": F.row_number().over(by_date), "train_rows": train_rows})
     return placed.withColumn("is_test", F.col("place") > F.col("train_rows"))
 
 
@@ -51,7 +52,11 @@ def scaling_stats(rows: DataFrame) -> DataFrame:
         .where(~F.col("is_test"))
         .select("symbol", F.posexplode("features").alias("position", "value"))
         .groupBy("symbol", (F.col("position") + 1).alias("feature_no"))
-        .agg(F.count("*").alias("train_rows"), F.avg("value").alias("mean"), _scale(F.stddev_pop("value")).alias("scale"))
+        .agg(
+            F.count("*").alias("train_rows"),
+            F.avg("value").alias("mean"),
+            _scale(F.stddev_pop("value")).alias("scale"),
+        )
     )
 
 

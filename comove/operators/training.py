@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,8 +82,8 @@ def train_models(features: FeatureSet, batch_rows: int = BATCH_ROWS) -> DataFram
     return _named(_fit_each(features.labelled_rows(), SETTING, fit, _MODEL_FIELDS), features.panel)
 
 
-def train_with_holdout(features: FeatureSet, batch_rows: int | None = BATCH_ROWS) -> DataFrame:
-    """Like `train_models`, adding what `holdout_metrics` needs. None takes ``batch_rows`` from the targets.
+def train_with_holdout(features: FeatureSet, batch_rows: int | Column = BATCH_ROWS) -> DataFrame:
+    """Like `train_models`, adding what `holdout_metrics` needs. ``batch_rows`` may be a column of the targets.
 
     The newest fifth of the rows is forecast by a second model that never saw them. Both models
     go through the same batches up to the split, so that stretch is learned only once.
@@ -93,15 +93,15 @@ def train_with_holdout(features: FeatureSet, batch_rows: int | None = BATCH_ROWS
         x, y, split = sample.x, sample.y, train_size(len(sample.y))
         if split == 0:
             return None
-        batch = sample.key.get("batch_rows", batch_rows)
+        batch = sample.key["batch_rows"]
         shared = online.rows_in_full_batches(split, batch)
         trunk = online.train(None, x[:shared], y[:shared], batch)
         blind = online.train(trunk, x[shared:split], y[shared:split], batch)
         holdout = {"train_rows": split, "y": y[split:], "forecast": blind.predict(x[split:])}
         return _finished(online.train(trunk, x[shared:], y[shared:], batch), sample) | holdout
 
-    keys = SETTING if batch_rows is not None else REQUEST_SETTING
-    return _named(_fit_each(features.labelled_rows(), keys, fit, f"{_MODEL_FIELDS}, {_HOLDOUT_FIELDS}"), features.panel)
+    rows = features.labelled_rows().withColumn("batch_rows", F.lit(batch_rows))
+    return _named(_fit_each(rows, REQUEST_SETTING, fit, f"{_MODEL_FIELDS}, {_HOLDOUT_FIELDS}"), features.panel)
 
 
 def holdout_metrics(trained: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -114,7 +114,7 @@ def holdout_metrics(trained: DataFrame, keys: Sequence[str] = ("symbol",)) -> Da
 def train_settings(validated: DataFrame, panel: Panel) -> DataFrame:
     """`train_with_holdout` once per distinct setting of the valid requests, however often it was asked for."""
     settings = usable(validated).select(REQUEST_SETTING).distinct()
-    return train_with_holdout(for_settings(panel, settings, spread_by=REQUEST_SETTING), batch_rows=None)
+    return train_with_holdout(for_settings(panel, settings, spread_by=REQUEST_SETTING), F.col("batch_rows"))
 
 
 def request_outcomes(validated: DataFrame, trained: DataFrame) -> DataFrame:
@@ -193,7 +193,9 @@ def walk_forward(features: FeatureSet, batch_rows: int = BATCH_ROWS) -> DataFram
         _, forecasts = online.learn_batches(model, sample.x[start:], sample.y[start:], batch_rows)
         return {"date": sample.dates[start:].to_numpy().tolist(), "y": sample.y[start:], "forecast": forecasts}
 
-    scored = _fit_each(features.labelled_rows(), SETTING, fit, "date array<{date}>, y array<double>, forecast array<double>")
+    scored = _fit_each(
+        features.labelled_rows(), SETTING, fit, "date array<{date}>, y array<double>, forecast array<double>"
+    )
     return scored.select("symbol", F.inline(F.arrays_zip("date", "y", "forecast")))
 
 
@@ -234,7 +236,10 @@ def _named(models: DataFrame, panel: Panel) -> DataFrame:
 def _fit_each(
     rows: DataFrame, keys: list[str], fit: Callable[[Sample], dict | None], fields: str, saved: DataFrame | None = None
 ) -> DataFrame:
-    """Call ``fit`` on each group of feature rows and gather the records, with ``fields``, that it returns."""
+    """Call ``fit`` on each group of feature rows and gather the records, with ``fields``, that it returns.
+
+    In ``fields``, ``{date}`` stands for the type of the calendar's dates. ``saved`` holds models to start from.
+    """
     produced = StructType.fromDDL(fields.format(date=dict(rows.dtypes)["date"]))
     schema = StructType([*rows.select(keys).schema.toNullable(), *produced])
     arrow_schema = to_arrow_schema(schema)

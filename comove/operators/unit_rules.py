@@ -46,7 +46,9 @@ def with_gallons_from_table(lines: DataFrame, rules: DataFrame, inline_limit: in
 def _first_rule(lines: DataFrame, rules: DataFrame, column: str, kind: str) -> DataFrame:
     """The first rule of one kind per distinct value, found by looking up the value's substrings."""
     needles = (
-        rules.where(F.col("rule_kind") == kind).groupBy("needle").agg(F.min(F.struct("rule_id", "gallons")).alias("rule"))
+        rules.where(F.col("rule_kind") == kind)
+        .groupBy("needle")
+        .agg(F.min(F.struct("rule_id", "gallons")).alias("rule"))
     )
     longest = needles.agg(F.max(F.length("needle"))).first()[0] or 1
     text = F.col(column)

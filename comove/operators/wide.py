@@ -22,13 +22,11 @@ def wide_columns(panel: Panel) -> DataFrame:
     """``(column_no, column_name, dates, cells)`` per wide column, symbols in code-point order within a block."""
     history = F.sort_array(F.collect_list(F.struct("date", "level", "ret")))
     series = panel.rows.where(F.col("feed").isin(PRODUCT, FUTURE)).groupBy(SERIES).agg(history.alias("history"))
-    kinds = [
-        F.struct(F.lit(is_return).alias("is_return"), F.lit(prefix).alias("prefix"), F.col("history")[field].alias("cells"))
-        for is_return, prefix, field in ((False, LEVEL_PREFIX, "level"), (True, "", "ret"))
-    ]
-    columns = series.select(*SERIES, F.col("history")["date"].alias("dates"), F.inline(F.array(*kinds))).select(
-        "is_return", F.concat("prefix", "feed", F.lit("_"), "symbol").alias("column_name"), "dates", "cells"
-    )
+    name = F.concat("feed", F.lit("_"), "symbol")
+    levels = F.lit(False), F.concat(F.lit(LEVEL_PREFIX), name), F.col("history.level")
+    returns = F.lit(True), name, F.col("history.ret")
+    both = F.stack(F.lit(2), *levels, *returns).alias("is_return", "column_name", "cells")
+    columns = series.select(F.col("history.date").alias("dates"), both)
     return number_sorted(columns, ["is_return", "column_name"], "column_no").drop("is_return")
 
 

@@ -15,18 +15,26 @@ from comove.operators.training import train_models
 from comove.sources.workspace import Workspace
 
 
-def predict(panel: Panel, saved: DataFrame, workspace: Workspace, symbols: Sequence[str] | None = None) -> DataFrame:
+def predict(
+    panel: Panel,
+    saved: DataFrame,
+    workspace: Workspace,
+    symbols: Sequence[str] | None = None,
+    require_label: bool = False,
+) -> DataFrame:
     """Forecast with each symbol's current model, or only those of ``symbols``, and write ``forecasts`` as JSON.
 
     A model that does not match the panel gives no forecast; its ``status`` tells why.
+    ``require_label`` forecasts from the newest date whose outcome is already known, as a check.
     """
     if symbols is not None:
         saved = saved.where(F.col("symbol").isin(list(symbols)))
+        if absent := set(symbols) - {row.symbol for row in saved.select("symbol").distinct().collect()}:
+            raise ValueError(f"there is no saved model for {sorted(absent)}")
     checked = check_models(saved, panel)
-    if symbols is not None and (absent := set(symbols) - {row.symbol for row in checked.select("symbol").collect()}):
-        raise ValueError(f"there is no saved model for {sorted(absent)}")
-    forecasts = latest_forecasts(usable(checked), panel).hint("merge")
-    return workspace.publish("forecasts", checked.select("symbol", "model_id", "status").join(forecasts, "symbol", "left"), "json")
+    forecasts = latest_forecasts(usable(checked), panel, require_label)
+    outcomes = checked.select("symbol", "model_id", "status").join(forecasts.hint("merge"), "symbol", "left")
+    return workspace.publish("forecasts", outcomes, "json")
 
 
 def train_and_predict(panel: Panel, workspace: Workspace) -> DataFrame:

@@ -13,7 +13,7 @@ from comove.operators import prices as tidy
 from comove.operators.panel import Panel, build_panel, describe, panel_from_rows
 from comove.operators.wide import long_rows, wide_columns
 from comove.runtime import materialize
-from comove.sources.price_csv import read_feed_csv
+from comove.sources.price_csv import CsvDialect, read_feed_csv
 from comove.sources.wide_files import read_wide_files, write_wide_files
 from comove.sources.workspace import Workspace
 
@@ -29,15 +29,17 @@ def prepare_from_csv(
     frequency: str = "B",
     fill: str = "ffill",
     align: str = "exact",
-    multi_line: bool = False,
+    dialect: CsvDialect = CsvDialect(),
 ) -> Panel:
     """`prepare` the panel of two CSV feeds. Where a date and symbol repeat, the later row wins."""
-    products = read_feed_csv(workspace.spark, products_csv, "product", multi_line)
-    futures = read_feed_csv(workspace.spark, futures_csv, "futures", multi_line)
+    products = read_feed_csv(workspace.spark, products_csv, "product", dialect)
+    futures = read_feed_csv(workspace.spark, futures_csv, "futures", dialect)
     return prepare(tidy.from_feeds(products, futures), workspace, frequency, fill, align)
 
 
-def prepare(prices: DataFrame, workspace: Workspace, frequency: str = "B", fill: str = "ffill", align: str = "exact") -> Panel:
+def prepare(
+    prices: DataFrame, workspace: Workspace, frequency: str = "B", fill: str = "ffill", align: str = "exact"
+) -> Panel:
     """Replace ``panel`` and ``panel_metadata`` with those of the tidy ``prices``."""
     panel = build_panel(prices, frequency, fill, align)
     stored = workspace.panel.save(panel, updatable=(fill, align) == ("ffill", "exact"))

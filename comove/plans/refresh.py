@@ -92,4 +92,9 @@ def _summarize(panel: Panel, history: DataFrame, pairs: DataFrame, metrics: Data
     best = shortlist(pairs.withColumnRenamed("pearson", "corr"), per_product=1).select(
         F.col("chem").alias("symbol"), F.col("future").alias("best_future"), F.col("corr").alias("best_corr")
     )
-    return panel.symbols(tidy.PRODUCT).join(counts, "symbol").join(best, "symbol", "left").join(metrics, "symbol", "left")
+    return (
+        panel.symbols(tidy.PRODUCT)
+        .join(counts, "symbol")
+        .join(best, "symbol", "left")
+        .join(metrics, "symbol", "left")
+    )

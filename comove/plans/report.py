@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.operators.causality import pair_tests
-from comove.operators.correlation import MAX_LAG, TOP_PAIRS, cross_correlations, pearson_pairs, spearman_pairs, top_pairs
+from comove.operators.correlation import (
+    MAX_LAG,
+    TOP_PAIRS,
+    cross_correlations,
+    pearson_pairs,
+    spearman_pairs,
+    top_pairs,
+)
 from comove.operators.pairs import PAIR
 from comove.operators.panel import Panel
 from comove.operators.rolling import CORRELATION_WINDOW, rolling_correlations

@@ -75,7 +75,8 @@ def resume_training(
         saved = saved.where(F.col("symbol").isin(list(options.symbols)))
     checked = check_models(saved, panel)
     workspace.publish("rejected_models", rejected(checked).select("symbol", "model_id", "status"), "json")
-    changed = materialize(training.continue_training(checked, panel, options.lags, steps, options.batch_rows, options.symbols))
+    learned = training.continue_training(checked, panel, options.lags, steps, options.batch_rows, options.symbols)
+    changed = materialize(learned)
     workspace.models.add(changed, run)
     unchanged = usable(checked).join(changed, "symbol", "left_anti").select(MODEL_COLUMNS)
     return changed.unionByName(unchanged.withColumns({"resumed": F.lit(True), "new_rows": F.lit(0)}))

@@ -28,7 +28,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_requested_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows of every valid request, each with its own lags and horizon."""
     requests = read_table(spark, data_dir, "train_requests")
-    return train.requested_features(daily_panel(spark, data_dir), requests, Workspace.fresh(spark, "requested-features"))
+    return train.requested_features(daily_panel(spark, data_dir), requests, Workspace.fresh(spark, "features"))
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,14 @@ FROM ({feature_rows("SELECT DISTINCT symbol, 5 AS lags, 1 AS steps FROM panel WH
 WHERE y IS NOT NULL
 """
 
-FUTURES_LIST = f"SELECT coalesce(list(DISTINCT symbol ORDER BY symbol), []) AS futures FROM ({DAILY_PANEL}) WHERE feed = 'fut'"
+FUTURES_LIST = f"""
+SELECT coalesce(list(DISTINCT symbol ORDER BY symbol), []) AS futures FROM ({DAILY_PANEL}) WHERE feed = 'fut'
+"""
 
 FEATURE_NAMES = """
 ['lag' || k || '_chem_' || symbol FOR k IN generate_series(1, lags)]
-|| flatten([['lag' || k || '_fut_' || f FOR k IN generate_series(0, lags)] || ['roll_mean_fut_' || f, 'roll_std_fut_' || f]
+|| flatten([['lag' || k || '_fut_' || f FOR k IN generate_series(0, lags)]
+            || ['roll_mean_fut_' || f, 'roll_std_fut_' || f]
             FOR f IN futures])
 """
 
@@ -90,8 +93,12 @@ WITH cells AS (
     SELECT symbol, train_rows, generate_subscripts(features, 1) AS feature_no, unnest(features) AS cell
     FROM ({with_split(FEATURE_ROWS)}) WHERE place <= train_rows
 ),
-moments AS (SELECT symbol, feature_no, train_rows, avg(cell) AS mean, stddev_pop(cell) AS deviation FROM cells GROUP BY ALL),
-named AS (SELECT symbol, {FEATURE_NAMES} AS labels FROM (SELECT DISTINCT symbol, 5 AS lags FROM moments), ({FUTURES_LIST}))
+moments AS (
+    SELECT symbol, feature_no, train_rows, avg(cell) AS mean, stddev_pop(cell) AS deviation FROM cells GROUP BY ALL
+),
+named AS (
+    SELECT symbol, {FEATURE_NAMES} AS labels FROM (SELECT DISTINCT symbol, 5 AS lags FROM moments), ({FUTURES_LIST})
+)
 SELECT symbol, feature_no::INTEGER AS feature_no, labels[feature_no] AS feature_name, train_rows, mean,
        CASE WHEN deviation < 1e-12 THEN 1 ELSE deviation END AS scale
 FROM moments JOIN named USING (symbol)

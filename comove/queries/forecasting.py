@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comove.operators import training
 from comove.operators.features import for_products
-from comove.operators.models import check_models
+from comove.operators.models import check_models, evaluate_models
 from comove.plans import predict, train
 from comove.plans.refresh import refresh
 from comove.queries.panels import daily_panel, realized_panel
@@ -29,6 +29,12 @@ def predict_next_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict.predict(panel, read_table(spark, data_dir, "saved_models"), workspace)
 
 
+def predict_last_known_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `predict_next_return` from the newest date whose outcome is known, so that it can be checked."""
+    saved = read_table(spark, data_dir, "saved_models")
+    return predict.predict(daily_panel(spark, data_dir), saved, Workspace.fresh(spark, "predict"), require_label=True)
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each current saved model forecasts for every past row, beside the actual return."""
     saved = read_table(spark, data_dir, "saved_models")
@@ -47,6 +53,13 @@ def train_product_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_products(workspace.panel.save(daily_panel(spark, data_dir)), workspace)
 
 
+def train_and_score_in_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new model's errors on the newest fifth of the rows it learned from; a gap to held-out errors is overfit."""
+    workspace, panel = Workspace.fresh(spark, "in-sample"), daily_panel(spark, data_dir)
+    models = workspace.models.add(training.train_models(for_products(panel)))
+    return workspace.publish("evaluation", evaluate_models(models, panel).drop("model_id"), "json")
+
+
 def resume_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue each saved model on the rows it has not seen, start the missing ones, and store them."""
     workspace = Workspace.fresh(spark, "resume")

@@ -16,7 +16,8 @@ SELECT symbol, model_id, versions,
             WHEN lags > len(feature_names) THEN 'feature_mismatch'
             WHEN feature_names IS DISTINCT FROM ({FEATURE_NAMES}) THEN 'feature_mismatch'
             WHEN len(list_distinct([len(feature_names), len(feature_mean), len(feature_var), len(coef)])) > 1
-              OR list_bool_or([v IS NULL OR NOT isfinite(v) FOR v IN feature_mean || feature_var || coef || [intercept]])
+              OR list_bool_or([v IS NULL OR NOT isfinite(v)
+                               FOR v IN feature_mean || feature_var || coef || [intercept]])
               OR list_min(feature_var) < 0 THEN 'bad_weights'
             ELSE 'ok' END AS status
 FROM current, ({FUTURES_LIST})
@@ -37,14 +38,21 @@ FROM ({feature_rows(_USABLE_SETTINGS)}) r JOIN saved_models USING (model_id)
 
 SCORED_HISTORY = f"SELECT * FROM ({_FORECASTS}) WHERE y IS NOT NULL"
 
-NEXT_RETURNS = f"""
+
+def _newest(forecasts: str) -> str:
+    return f"""
 SELECT symbol, model_id, status, as_of, predicted_next_return
 FROM ({MODEL_CHECKS})
 LEFT JOIN (
-    SELECT symbol, max(date) AS as_of, arg_max(forecast, date) AS predicted_next_return FROM ({_FORECASTS}) GROUP BY symbol
+    SELECT symbol, max(date) AS as_of, arg_max(forecast, date) AS predicted_next_return
+    FROM ({forecasts}) GROUP BY symbol
 ) USING (symbol)
 """
 
+
+NEXT_RETURNS = _newest(_FORECASTS)
+LAST_KNOWN_RETURNS = _newest(SCORED_HISTORY)
+
 MODEL_EVALUATION = f"""
 SELECT symbol, model_id, train_rows, count(*) AS test_rows,
        CASE WHEN count(*) < 2 THEN NULL

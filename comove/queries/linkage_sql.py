@@ -21,7 +21,7 @@ FROM panel p JOIN panel f USING (date) WHERE p.feed = 'chem' AND f.feed = 'fut'
 
 
 def _pearson(panel: str) -> str:
-    return f"SELECT chem, future, count(y + x) AS n, {correlation()} AS corr FROM ({paired(panel)}) GROUP BY chem, future"
+    return f"SELECT chem, future, count(y + x) AS n, {correlation()} AS corr FROM ({paired(panel)}) GROUP BY 1, 2"
 
 
 def _lagged(panel: str, time: str, first_lag: int, last_lag: int) -> str:

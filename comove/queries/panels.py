@@ -32,7 +32,8 @@ def hourly_panel(spark: SparkSession, data_dir: str) -> Panel:
 def realized_panel(spark: SparkSession, data_dir: str, workspace: Workspace) -> Panel:
     """Monthly realized prices beside each future's last price of the month."""
     monthly = workspace.publish("monthly_prices", monthly_prices(*read_invoices(spark, data_dir)))
-    return build_panel(prices.from_monthly_prices(monthly, read_table(spark, data_dir, "futures_prices")), "ME", align="close")
+    futures = read_table(spark, data_dir, "futures_prices")
+    return build_panel(prices.from_monthly_prices(monthly, futures), "ME", align="close")
 
 
 def panel_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,5 +110,7 @@ ROLLING_RETURN_STATS = f"""
 SELECT feed, symbol, date,
        CASE WHEN list_count(recent) = 5 THEN list_avg(recent) END AS roll_mean,
        CASE WHEN list_count(recent) = 5 THEN list_stddev_samp(recent) END AS roll_std
-FROM (SELECT *, list(ret) OVER (PARTITION BY feed, symbol ORDER BY date ROWS 4 PRECEDING) AS recent FROM ({DAILY_PANEL}))
+FROM (
+    SELECT *, list(ret) OVER (PARTITION BY feed, symbol ORDER BY date ROWS 4 PRECEDING) AS recent FROM ({DAILY_PANEL})
+)
 """

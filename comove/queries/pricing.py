@@ -13,7 +13,8 @@ from comove.sources.workspace import Workspace
 def priced_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipped invoice line with its gallons per unit, price per unit and price per gallon."""
     copied = ["line_id", "item", "site", "uom", "doc_date", "month_end", "unit_price"]
-    return pricing.price_lines(*read_invoices(spark, data_dir)).select(*copied, "gallons", "price_per_uom", "price_per_gallon")
+    priced = pricing.price_lines(*read_invoices(spark, data_dir))
+    return priced.select(*copied, "gallons", "price_per_uom", "price_per_gallon")
 
 
 def export_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:

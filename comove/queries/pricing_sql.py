@@ -15,7 +15,9 @@ def rounded_money(numerator: str, denominator: str) -> str:
 
 MEAN_PRICE = rounded_money(f"sum({millionths('price_per_gallon')})", "count(*)")
 
-_PRICE_PER_GALLON = rounded_money(f"{millionths('ext_price')} * 1000000000000", f"{millionths('qty')} * {millionths('gallons')}")
+_PRICE_PER_GALLON = rounded_money(
+    f"{millionths('ext_price')} * 1000000000000", f"{millionths('qty')} * {millionths('gallons')}"
+)
 
 SHIPPED_LINES = """
 SELECT l.*, h.doc_date, h.posted_at, last_day(h.doc_date) AS month_end

@@ -17,6 +17,8 @@ ROW_OVERHEAD_BYTES = 64
 
 ROWS_PER_TASK_SETTING = "spark.comove.panelRowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+# Beyond this many partitions, scheduling and shuffle blocks cost more than spilling in larger tasks.
+_MAX_TASKS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,10 +58,11 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(frame) if size_bytes <= limit else frame.hint("merge")
 
 
-def task_count(spark: SparkSession, panel_rows: int) -> int:
-    """Partitions for a shuffle whose few input rows will expand into ``panel_rows`` rows.
+def task_count(spark: SparkSession, series: int, dates: int) -> int:
+    """Partitions for shuffling ``series`` series that will each expand into ``dates`` rows.
 
     Adaptive execution sizes partitions by what is shuffled, so it would merge these too far.
     """
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return max(spark.sparkContext.defaultParallelism, math.ceil(panel_rows / per_task))
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(series * dates / per_task))
+    return max(1, min(wanted, series, _MAX_TASKS))

@@ -41,20 +41,13 @@ def split_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.count("id").alias("size"), F.max("id").alias("last_id"), F.min_by("line", "id").alias("first_line"))
         .select(
             *_SPLIT,
+            "size",
             (F.sum("size").over(in_file) - 1 - F.col("last_id")).alias("id_to_row_no"),
             F.first("first_line", ignorenulls=True).over(in_file).alias("header"),
         )
     )
     files = splits.groupBy("path").agg(F.max("header").alias("header")).select(*_identity(), "path", "header")
-
-    layout = splits.select(*_SPLIT, *_identity(), "id_to_row_no", column_positions(F.col("header")).alias("positions"))
-    layout_bytes = splits.agg(F.sum(F.octet_length("path") + ROW_OVERHEAD_BYTES) * 2).first()[0] or 0
-    records = (
-        lines.join(broadcast_if_small(layout.where(F.col("file_id").isNotNull()), layout_bytes), _SPLIT)
-        .withColumn("row_no", F.col("id") + F.col("id_to_row_no"))
-        .where(F.col("row_no") > 0)
-    )
-    return files, records.select("file_id", "row_no", "feed", "line", "positions")
+    return files, _records(lines, splits)
 
 
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +58,20 @@ def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     return unseen.select(*_identity(), "path", F.lit(None).cast("string").alias("header"))
 
 
+def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Give each data line its file's layout. Lines are shuffled only if one split would hold up the parsing."""
+    path_bytes = F.octet_length("path") + ROW_OVERHEAD_BYTES
+    layout_bytes, largest, total = splits.agg(F.sum(path_bytes) * 2, F.max("size"), F.sum("size")).fillna(0).first()
+    layout = splits.select(*_SPLIT, *_identity(), "id_to_row_no", column_positions(F.col("header")).alias("positions"))
+    records = (
+        lines.join(broadcast_if_small(layout.where(F.col("file_id").isNotNull()), layout_bytes), _SPLIT)
+        .select("file_id", (F.col("id") + F.col("id_to_row_no")).alias("row_no"), "feed", "line", "positions")
+        .where(F.col("row_no") > 0)
+    )
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, "file_id", "row_no") if largest > 2 * total / cores else records
+
+
 def _identity() -> list[Column]:
     feed, file_id, name = (F.regexp_extract("path", _LOCATION, group) for group in (1, 2, 3))
 

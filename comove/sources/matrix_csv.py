@@ -40,7 +40,8 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     cells = [f"cell_{number}" for number in range(1, len(header))]
     schema = ", ".join(["row_label string", *(f"{name} double" for name in cells)])
     lines = in_file_order(spark.read.options(**READ_OPTIONS["csv"]).csv(folder, schema), "row_no")
-    stacked = lines.select("row_label", "row_no", F.posexplode(F.array(cells).cast("array<double>")).alias("place", "value"))
+    values = F.array(cells).cast("array<double>")
+    stacked = lines.select("row_label", "row_no", F.posexplode(values).alias("place", "value"))
     return stacked.where(F.col("value").isNotNull()).select(
         "row_label",
         labels[F.col("place")].alias("column_label"),

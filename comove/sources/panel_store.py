@@ -44,7 +44,7 @@ class PanelStore:
         commit = self.table.commit()
         settings = commit.properties if commit else _properties(Calendar(frequency_named(frequency)), updatable=True)
         if not settings["updatable"]:
-            raise ValueError(f"the panel at {self.table.path} is not exactly aligned and forward filled; prepare it again")
+            raise ValueError(f"{self.table.path} is not an exactly aligned, forward-filled panel; prepare it again")
         old = Calendar(frequency_named(settings["frequency"]), settings["first"], settings["last"])
         if old.length == 0:
             return self._start(prices, settings["frequency"], batch)
@@ -66,4 +66,9 @@ class PanelStore:
 
 
 def _properties(calendar: Calendar, updatable: bool) -> dict:
-    return {"frequency": calendar.frequency.name, "first": calendar.first, "last": calendar.last, "updatable": updatable}
+    return {
+        "frequency": calendar.frequency.name,
+        "first": calendar.first,
+        "last": calendar.last,
+        "updatable": updatable,
+    }

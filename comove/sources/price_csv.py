@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from comove.functions.money import MONEY
@@ -14,20 +16,32 @@ from comove.sources.tables import empty_table
 from comove.sources.versioned import READ_OPTIONS, current_files
 
 
+@dataclass(frozen=True)
+class CsvDialect:
+    """How a feed departs from plain CSV with ISO 8601 dates.
+
+    ``date_format`` is a Spark date pattern such as ``MM/dd/yyyy``. ``multi_line`` allows line
+    breaks in quoted fields, but then each file is read by a single task.
+    """
+
+    date_format: str | None = None
+    multi_line: bool = False
+
+
 def in_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file."""
     return number_runs(rows, [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")], name)
 
 
-def read_feed_csv(spark: SparkSession, path: str, label: str, multi_line: bool = False) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, label: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
     """A price feed ``(seq, date_text, symbol, price)`` from a CSV file or a folder of files with one layout.
 
     Columns are found by name and read as text, so symbols such as ``0047`` and ``NA`` survive.
-    ``multi_line`` allows line breaks in quoted fields, but then a file is read by a single task.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    rows = in_file_order(_price_columns(reader.csv(current_files(spark, path)), f"the {label} feed at {path}"), "seq")
-    return rows.select("seq", F.col("date").alias("date_text"), "symbol", parse_number(F.col("price")).alias("price"))
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=dialect.multi_line)
+    rows = _read_price_columns(reader, current_files(spark, path), f"the {label} feed")
+    date = F.try_to_date("date", dialect.date_format).cast("string") if dialect.date_format else F.col("date")
+    return rows.select("seq", date.alias("date_text"), "symbol", parse_number(F.col("price")).alias("price"))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,7 +52,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     if not folders.exists(spark, path):
         return empty_table(spark, "price_history")
     reader = spark.read.options(enforceSchema=False, **READ_OPTIONS["csv"])
-    rows = in_file_order(_price_columns(reader.csv(current_files(spark, path)), f"the price history at {path}"), "seq")
+    rows = _read_price_columns(reader, current_files(spark, path), "the price history")
 
     def strictly(name: str, value: Column) -> Column:
         complaint = F.concat(F.lit(f"the price history at {path} has an unreadable {name}: "), F.col(name))
@@ -52,8 +66,8 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _price_columns(rows: DataFrame, source: str) -> DataFrame:
-    missing = [name for name in PRICE_COLUMNS if name not in rows.columns]
-    if missing:
-        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
-    return rows.select(*PRICE_COLUMNS)
+def _read_price_columns(reader: DataFrameReader, path: str, source: str) -> DataFrame:
+    rows = reader.csv(path)
+    if missing := [name for name in PRICE_COLUMNS if name not in rows.columns]:
+        raise ValueError(f"{source} at {path} lacks the columns {', '.join(missing)}")
+    return in_file_order(rows.select(*PRICE_COLUMNS), "seq")

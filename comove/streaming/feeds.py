@@ -38,7 +38,11 @@ def watch_deliveries(folder: str, workspace: Workspace, schedule: Schedule = Sch
 
 
 def keep_panel_current(
-    products_folder: str, futures_folder: str, workspace: Workspace, frequency: str = "B", schedule: Schedule = Schedule()
+    products_folder: str,
+    futures_folder: str,
+    workspace: Workspace,
+    frequency: str = "B",
+    schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
     """Keep ``panel`` equal to the forward-filled panel of all feed rows so far, late ones and corrections included."""
 

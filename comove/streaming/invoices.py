@@ -14,6 +14,8 @@ from comove.sources.tables import SCHEMAS
 from comove.sources.workspace import Workspace
 from comove.streaming.runner import Schedule
 
+_LATE_LINE_COLUMNS = ["line_id", "item", "month_end", "posted_at", "price_per_gallon"]
+
 
 def track_monthly_prices(
     lines_folder: str,
@@ -54,7 +56,7 @@ def close_months(
     def advance(headers: DataFrame, batch: int) -> None:
         before = still_open.commit(before=batch)
         closed_through = before.properties["closed_through"] if before else None
-        priced = price_lines(headers, lines, since).select("line_id", "item", "month_end", "posted_at", "price_per_gallon")
+        priced = price_lines(headers, lines, since).select(_LATE_LINE_COLUMNS)
         priced = materialize(priced).where(F.col("price_per_gallon").isNotNull())
         on_time = (F.col("posted_at").cast("date") <= F.col("month_end")) & _is_open("month_end", closed_through)
         late.append(priced.where(~on_time.eqNullSafe(True)), batch)

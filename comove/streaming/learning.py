@@ -42,12 +42,14 @@ def keep_learning(
     Changed models become current in ``models``; ``training_progress`` also counts the waiting rows.
     """
     progress = workspace.table("training_progress")
-    settings = {"lags": F.lit(lags), "steps": F.lit(steps), "feature_names": feature_names(F.col("symbol"), F.lit(lags), futures)}
+    names = feature_names(F.col("symbol"), F.lit(lags), futures)
+    settings = {"lags": F.lit(lags), "steps": F.lit(steps), "feature_names": names}
 
     def store(changed: DataFrame, batch: int) -> None:
         changed = changed.withColumn("last_date", F.date_from_unix_date("last_day"))
         workspace.models.add(changed.where("learned").withColumns(settings), batch)
-        progress.upsert(changed.select("symbol", "n_seen", "pending_rows", "last_date", "intercept", "coef"), ["symbol"], batch)
+        standing = changed.select("symbol", "n_seen", "pending_rows", "last_date", "intercept", "coef")
+        progress.upsert(standing, ["symbol"], batch)
 
     learn = partial(_learn, width=feature_count(lags, len(futures)), batch_rows=batch_rows)
     updates = (

@@ -43,7 +43,8 @@ class _RecentDates:
 
     def keep(self, panel: Panel, dates: int, batch: int) -> None:
         last = panel.calendar.last
-        self._table.replace(panel.rows.where(F.col("t") > last - dates).select(PANEL_COLUMNS), batch, last=last)
+        if panel.calendar.length:
+            self._table.replace(panel.rows.where(F.col("t") > last - dates).select(PANEL_COLUMNS), batch, last=last)
 
 
 def track_correlations(
@@ -61,8 +62,6 @@ def track_correlations(
 
     def update(arrived: DataFrame, batch: int) -> None:
         panel, is_new = recent_dates.extend(arrived, batch)
-        if panel.calendar.length == 0:
-            return
         paired, last = pair_returns(panel), panel.calendar.last
         added = pair_moments(paired.where(is_new), PAIR)
         earlier = table.read_or(added.limit(0), before=batch).select(added.columns)
@@ -75,7 +74,8 @@ def track_correlations(
         table.replace(overall.join(recent.hint("merge"), PAIR, "left"), batch)
         recent_dates.keep(panel, window, batch)
 
-    return schedule.start(schedule.arrivals(workspace.spark, panel_folder, PANEL_SCHEMA), update, workspace, "correlations")
+    rows = schedule.arrivals(workspace.spark, panel_folder, PANEL_SCHEMA)
+    return schedule.start(rows, update, workspace, "correlations")
 
 
 def track_forecast_errors(
@@ -86,26 +86,27 @@ def track_forecast_errors(
     A forecast is appended to ``issued_forecasts`` at once and waits in ``open_forecasts`` until
     its outcome arrives. It then enters ``forecast_errors``, under the month it was made in.
     """
-    issued, waiting, errors = (workspace.table(name) for name in ("issued_forecasts", "open_forecasts", "forecast_errors"))
+    issued, waiting, errors = map(workspace.table, ("issued_forecasts", "open_forecasts", "forecast_errors"))
     recent_dates = _RecentDates(workspace, "forecast_dates", frequency)
 
     def update(arrived: DataFrame, batch: int) -> None:
         panel, is_new = recent_dates.extend(arrived, batch)
-        if panel.calendar.length == 0:
-            return
         models = usable(check_models(saved, panel))
         scored = score_rows(models, panel).where(is_new & F.col("unseen"))
-        fresh = materialize(scored.select("symbol", "date", "model_id", "forecast", (F.col("t") + F.col("steps")).alias("due")))
+        due = F.col("t") + F.col("steps")
+        fresh = materialize(scored.select("symbol", "date", "model_id", "forecast", due.alias("due")))
         issued.append(fresh.drop("due"), batch)
 
         pending = fresh.unionByName(waiting.read_or(fresh.limit(0), before=batch))
         outcomes = panel.feed(PRODUCT).select("symbol", F.col("t").alias("due"), F.col("ret").alias("y"))
         settled = _monthly_errors(pending.join(outcomes.where(F.col("y").isNotNull()), ["symbol", "due"]))
-        errors.upsert(_pool_errors(settled, errors.read_or(settled.limit(0), before=batch)), ["symbol", "month_end"], batch)
+        stored = errors.read_or(settled.limit(0), before=batch)
+        errors.upsert(_pool_errors(settled, stored), ["symbol", "month_end"], batch)
         waiting.replace(pending.where(F.col("due") > panel.calendar.last), batch)
         recent_dates.keep(panel, models.agg(F.max("lags")).first()[0] or 1, batch)
 
-    return schedule.start(schedule.arrivals(workspace.spark, panel_folder, PANEL_SCHEMA), update, workspace, "forecast_errors")
+    rows = schedule.arrivals(workspace.spark, panel_folder, PANEL_SCHEMA)
+    return schedule.start(rows, update, workspace, "forecast_errors")
 
 
 def _monthly_errors(settled: DataFrame) -> DataFrame:

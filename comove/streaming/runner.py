@@ -43,7 +43,9 @@ class Schedule:
         with _stream_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
 
-    def start_stateful(self, stream: DataFrame, handle: BatchHandler, workspace: Workspace, name: str) -> StreamingQuery:
+    def start_stateful(
+        self, stream: DataFrame, handle: BatchHandler, workspace: Workspace, name: str
+    ) -> StreamingQuery:
         """Like `start` for a stream with state, which must advance exactly once however often ``handle`` reads."""
         return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), workspace, name)
 

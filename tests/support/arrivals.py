@@ -15,7 +15,9 @@ def land_files(files: pa.Table, folder: Path) -> None:
     """Write each row's ``csv_text`` as ``<feed>/<file_id>_<file_name>``."""
     for file in files.to_pylist():
         (folder / file["feed"]).mkdir(parents=True, exist_ok=True)
-        (folder / file["feed"] / f"{file['file_id']}_{file['file_name']}").write_bytes((file["csv_text"] or "").encode())
+        (folder / file["feed"] / f"{file['file_id']}_{file['file_name']}").write_bytes(
+            (file["csv_text"] or "").encode()
+        )
 
 
 def land_rows(rows: pa.Table, folder: Path) -> None:

@@ -15,7 +15,10 @@ import pyarrow as pa
 def samples(rows: pa.Table, key: str = "symbol") -> dict:
     """``{key: (dates, x, y)}`` from feature rows; ``y`` is NaN where it is unknown."""
     ordered = rows.to_pandas().sort_values("date")
-    return {name: (list(part["date"]), np.stack(part["features"]), part["y"].to_numpy()) for name, part in ordered.groupby(key)}
+    return {
+        name: (list(part["date"]), np.stack(part["features"]), part["y"].to_numpy())
+        for name, part in ordered.groupby(key)
+    }
 
 
 def loss(error: float) -> float:
@@ -80,7 +83,11 @@ def resume(saved: dict, x: np.ndarray, y: np.ndarray) -> Learner:
 
 def holdout(x: np.ndarray, y: np.ndarray, batch: int = 5) -> dict:
     split = len(y) * 4 // 5
-    model, _ = train(x[:split], y[:split], batch)
+    return newest_fifth(train(x[:split], y[:split], batch)[0], x, y)
+
+
+def newest_fifth(model: Learner, x: np.ndarray, y: np.ndarray) -> dict:
+    split = len(y) * 4 // 5
     actual = y[split:]
     errors = np.array([model.forecast(row) for row in x[split:]]) - actual
     if len(actual) < 2:
@@ -103,7 +110,9 @@ def lowest_objective(z: np.ndarray, y: np.ndarray) -> float:
     weights = np.zeros(design.shape[1])
     for _ in range(150):
         root = np.sqrt(0.1 / np.maximum(np.abs(design @ weights - y), 0.1))
-        weights = np.linalg.lstsq(np.vstack([design * root[:, None], ridge]), np.append(y * root, np.zeros(len(ridge))))[0]
+        weights = np.linalg.lstsq(
+            np.vstack([design * root[:, None], ridge]), np.append(y * root, np.zeros(len(ridge)))
+        )[0]
     return objective(z, y, weights[:-1], weights[-1])
 
 
@@ -180,7 +189,7 @@ def pair_arrays(panel: pa.Table, column: str) -> dict[tuple[str, str], tuple[np.
 
 def read_delivery(text: str | None) -> tuple[dict, list[dict]]:
     """A delivered file's verdict and its kept records."""
-    lines = [line for line in re.split(r"\r?\n", (text or "").removeprefix("﻿")) if line]
+    lines = [line for line in re.split(r"\r?\n", (text or "").removeprefix("\N{BYTE ORDER MARK}")) if line]
     if not lines:
         return {"status": "empty"}, []
     header, *records = csv.reader(lines)
@@ -188,7 +197,9 @@ def read_delivery(text: str | None) -> tuple[dict, list[dict]]:
         return {"status": "missing_columns", "missing": ",".join(missing)}, []
     kept = []
     for row_no, record in enumerate(records, 1):
-        date, symbol, price = ((record + [""] * len(header))[header.index(name)] for name in ("date", "symbol", "price"))
+        date, symbol, price = (
+            (record + [""] * len(header))[header.index(name)] for name in ("date", "symbol", "price")
+        )
         try:
             ts, price = dt.datetime.fromisoformat(date.strip(" ")).replace(tzinfo=None), float(price)
         except ValueError:

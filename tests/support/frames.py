@@ -60,7 +60,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-12) -> None:
+def assert_same(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-12
+) -> None:
     """The same columns and rows in any order. Doubles may differ by ``tolerance``, but are never NaN."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     if isinstance(expected, list):
@@ -68,7 +70,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
         expected = pa.Table.from_pylist(expected, pa.schema((field.name, field.type) for field in actual.schema))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    keys = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
+    keys = [
+        (f.name, "ascending")
+        for f in actual.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)
+    ]
     actual, expected = actual.sort_by(keys), expected.sort_by(keys)
     for name in actual.column_names:
         left, right = actual[name], expected[name]

@@ -1,4 +1,4 @@
-"""A small set of all input tables, full of awkward rows. Everything here, the corrupt text too, is made up for the tests."""
+"""All input tables, small and full of awkward rows. Everything, the corrupt text too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ BUSINESS_DAYS = [day for day in DAYS if day.weekday() < 5]
 
 FUTURES = ["OIL", 'gas, "wet"', "oil"]
 # In code-point order the last two come in this order; in UTF-16 order they would be swapped.
-AWKWARD_SYMBOLS = ['a, "b" ', "two\nlines", "Ａ", "\U0001f9ea"]
+AWKWARD_SYMBOLS = ['a, "b" ', "two\nlines", "\N{FULLWIDTH DIGIT ONE}", "\U0001f9ea"]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -52,7 +52,9 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "product_prices": products,
         "futures_prices": futures,
         "intraday_quotes": _quotes(rng),
-        "feed_files": [(3 * i, ("chem", "fut")[i % 2], "p q+%.csv", DAYS[i], text) for i, text in enumerate(_CSV_TEXTS)],
+        "feed_files": [
+            (3 * i, ("chem", "fut")[i % 2], "p q+%.csv", DAYS[i], text) for i, text in enumerate(_CSV_TEXTS)
+        ],
         "train_requests": [(i, *request) for i, request in enumerate(_REQUESTS)],
         "saved_models": _models(rng),
     }
@@ -68,7 +70,14 @@ def _invoices(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     for number in range(260):
         doc_type, date = rng.choice([3, 3, 3, 3, 2, 4]), rng.choice(DAYS)
         posted = dt.datetime.combine(date, dt.time(23, 59)) + dt.timedelta(rng.choice([0, 0, 0, 1, 9, 70, -40]))
-        headers.append((f"D{number}", doc_type, rng.choice([date] * 20 + [None, dt.date(1900, 1, 1)]), rng.choice([posted] * 20 + [None])))
+        headers.append(
+            (
+                f"D{number}",
+                doc_type,
+                rng.choice([date] * 20 + [None, dt.date(1900, 1, 1)]),
+                rng.choice([posted] * 20 + [None]),
+            )
+        )
         for _ in range(rng.randrange(5)):
             qty = rng.choice([Decimal(rng.randrange(1, 90_000)) / 1000] * 12 + [Decimal(0), Decimal(-1), None])
             revenue = rng.choice([Decimal(rng.randrange(10**9)) / 10**6] * 40 + [Decimal(0), Decimal("-7.5"), None])
@@ -91,8 +100,16 @@ def _invoices(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 def _history(rng: random.Random) -> list[tuple]:
     month_ends = [day for day in DAYS[:-100] if (day + dt.timedelta(1)).day == 1]
     symbols = ["HOT", "B-02", "RETIRED", "NA", "", AWKWARD_SYMBOLS[1]]
-    rows = [(date, symbol, Decimal(rng.randrange(1, 9000)) / 1000) for date in month_ends for symbol in symbols if rng.random() < 0.9]
-    by_hand = [(dt.date(2018, 2, 14), "HOT", Decimal(0)), (None, "HOT", Decimal(1)), (dt.date(2018, 9, 12), None, Decimal(2))]
+    rows = [
+        (date, symbol, Decimal(rng.randrange(1, 9000)) / 1000)
+        for date in month_ends
+        for symbol in symbols if rng.random() < 0.9
+    ]
+    by_hand = [
+        (dt.date(2018, 2, 14), "HOT", Decimal(0)),
+        (None, "HOT", Decimal(1)),
+        (dt.date(2018, 9, 12), None, Decimal(2)),
+    ]
     rows = [(month_ends[-1], "HOT", None), *rows, *by_hand, (month_ends[0], "HOT", Decimal(99)), (None, None, None)]
     return [(5 * seq, *row) for seq, row in enumerate(rows)]
 
@@ -106,7 +123,9 @@ def _feeds(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         return [(day, "", symbol, price) for day, price in zip(BUSINESS_DAYS, prices)][keep]
 
     oil = noise(0.02)
-    futures = series("OIL", oil) + series(FUTURES[1], noise(0.01), slice(9, None)) + series("oil", noise(0.03), slice(-75))
+    futures = series("OIL", oil) + series(
+        FUTURES[1], noise(0.01), slice(9, None)
+    ) + series("oil", noise(0.03), slice(-75))
     futures = [row for row in futures if rng.random() < 0.98] + [(BUSINESS_DAYS[40], "", "oil", 0.0)]
 
     products = [
@@ -119,31 +138,55 @@ def _feeds(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         *series("fut_mix", noise(0.02), slice(-60, None)),
         *series("NA", [0.0] * len(BUSINESS_DAYS), slice(0, None, 50)),
         *((day, "", "0047", 3.5) for day in DAYS if day.weekday() == 5),
-        *((BUSINESS_DAYS[i], "", "FOLLOWER", price) for i, price in ((70, -1.0), (150, 9000.0), (151, math.nan), (152, None))),
-        *((dt.date(2018, 3, 11), f" 0{rng.randrange(5)}:{rng.randrange(60):02}:07.{i}", "follower", 1.0 + i) for i in range(450)),
+        *(
+            (BUSINESS_DAYS[i], "", "FOLLOWER", price)
+            for i, price in ((70, -1.0), (150, 9000.0), (151, math.nan), (152, None))
+        ),
+        *(
+            (dt.date(2018, 3, 11), f" 0{rng.randrange(5)}:{rng.randrange(60):02}:07.{i}", "follower", 1.0 + i)
+            for i in range(450)
+        ),
         (BUSINESS_DAYS[3], "", None, 1.0),
         (BUSINESS_DAYS[3], "", "", 1.0),
         (BUSINESS_DAYS[3], "", "only-infinite", math.inf),
-        *((BUSINESS_DAYS[5], suffix, "follower", 777.0) for suffix in ("Z", "T24:00", "T00:00:60", "T", "\n", "T00:00:00.0000001")),
+        *(
+            (BUSINESS_DAYS[5], suffix, "follower", 777.0)
+            for suffix in ("Z", "T24:00", "T00:00:60", "T", "\n", "T00:00:00.0000001")
+        ),
     ]
 
     def as_feed(rows: list[tuple]) -> list[tuple]:
         midnights = ["", "", "", " ", "T00:00", " 00:00:00.000", "T00:00:00-05:00", "T00:00Z"]
         dated = [(f"{day}{suffix or rng.choice(midnights)}", symbol, price, day) for day, suffix, symbol, price in rows]
-        dated += [(text, rows[0][2], 5.0, DAYS[0]) for text in ("2018-02-30", "2018", "2018-1-5", "0000-01-01", "n/a", "", None)]
+        dated += [
+            (text, rows[0][2], 5.0, DAYS[0])
+            for text in ("2018-02-30", "2018", "2018-1-5", "0000-01-01", "n/a", "", None)
+        ]
         delays = [1] * 30 + [20, 400]
-        return [(2 * seq, text, symbol, price, day + dt.timedelta(rng.choice(delays))) for seq, (text, symbol, price, day) in enumerate(dated)]
+        return [
+            (2 * seq, text, symbol, price, day + dt.timedelta(rng.choice(delays)))
+            for seq, (text, symbol, price, day) in enumerate(dated)
+        ]
 
     return as_feed(products), as_feed(futures)
 
 
 def _quotes(rng: random.Random) -> list[tuple]:
     """Two days around a daylight-saving change, with one series holding half of the rows."""
-    series = [("fut", "OIL")] * 6 + [("fut", "oil"), ("chem", "OIL"), ("chem", "P "), ("other", "P"), ("chem", ""), ("chem", None)]
+    series = [("fut", "OIL")] * 6 + [
+        ("fut", "oil"),
+        ("chem", "OIL"),
+        ("chem", "P "),
+        ("other", "P"),
+        ("chem", ""),
+        ("chem", None),
+    ]
     rows = []
     for number in range(500):
         received = dt.datetime(2018, 3, 10, 5) + dt.timedelta(minutes=5 * number)
-        quoted = received - dt.timedelta(minutes=rng.choice([0, 0, 0, 5, 10, 900]), microseconds=rng.choice([0, 0, 1, 250_000]))
+        quoted = received - dt.timedelta(
+            minutes=rng.choice([0, 0, 0, 5, 10, 900]), microseconds=rng.choice([0, 0, 1, 250_000])
+        )
         price = rng.choice([round(rng.uniform(40, 60), 3)] * 30 + [0.0, math.nan, None])
         rows.append((11 * number, *rng.choice(series), rng.choice([quoted] * 40 + [None]), price, received))
     return rows + rng.sample(rows, 40)
@@ -153,7 +196,9 @@ def _models(rng: random.Random) -> list[tuple]:
     def model(symbol: str, lags: int = 5, **changes: object) -> dict:
         names = [f"lag{lag}_chem_{symbol}" for lag in range(1, lags + 1)]
         for future in FUTURES:
-            names += [f"{kind}_fut_{future}" for kind in (*(f"lag{lag}" for lag in range(lags + 1)), "roll_mean", "roll_std")]
+            names += [
+                f"{kind}_fut_{future}" for kind in (*(f"lag{lag}" for lag in range(lags + 1)), "roll_mean", "roll_std")
+            ]
         fields = {
             "symbol": symbol,
             "lags": lags,
@@ -219,14 +264,17 @@ _REQUESTS = [
 
 _CSV_TEXTS = [
     "date,symbol,price\n2018-01-02,0047,1.5\n2018-01-02,NA,2\n2018-01-02,0047,1.75",
-    '﻿"date","symbol","price"\r\n\r\n2018-01-02T23:30:00-05:00,"a, ""b"" ", +1e2 \r\n2018-03-11 02:30,x,.5\r\n',
-    '\n\nprice,note,symbol,date,price\n3,"p, q",0047,2018-01-02,9\n\n"1,204.50",,A,2018-01-03\n4,,A\n \n5.,,A,2018-01-04,1,2',
-    "date,symbol,price\n2018-01-02,,1\n2018-01-02,A,NaN\n2018-01-02,A,1e999\n2018-01-02,A,1d\n2018-01-02,A,0x10\nsoon,A,1\n,,",
+    '\N{BYTE ORDER MARK}"date","symbol","price"\r\n\r\n'
+    + '2018-01-02T23:30:00-05:00,"a, ""b"" ", +1e2 \r\n2018-03-11 02:30,x,.5\r\n',
+    "\n\nprice,note,symbol,date,price\n"
+    + '3,"p, q",0047,2018-01-02,9\n\n"1,204.50",,A,2018-01-03\n4,,A\n \n5.,,A,2018-01-04,1,2',
+    "date,symbol,price\n2018-01-02,,1\n2018-01-02,A,NaN\n"
+    + "2018-01-02,A,1e999\n2018-01-02,A,1d\n2018-01-02,A,0x10\nsoon,A,1\n,,",
     "date,symbol,price\n",
     "Date,symbol, price\n2018-01-02,A,1\n",
     "date;symbol;price\n2018-01-02;A;1\n",
     "The report is not ready.\n",
-    "﻿\r\n\n",
+    "\N{BYTE ORDER MARK}\r\n\n",
     "",
     None,
     "symbol,date,price\n" + "".join(f"S{i % 7},{DAYS[i % 90]},{i}\n" + "\n" * (i % 50 == 0) for i in range(900)),

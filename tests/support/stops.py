@@ -21,5 +21,7 @@ def stop_before_commit(table: str) -> Iterator[pytest.ExceptionInfo]:
             raise OSError("stopped by the test")
         write_marker(spark, path, content)
 
-    with mock.patch.object(folders, "write_marker", failing), pytest.raises(Exception, match="stopped by the test") as stop:
+    with mock.patch.object(folders, "write_marker", failing), pytest.raises(
+        Exception, match="stopped by the test"
+    ) as stop:
         yield stop

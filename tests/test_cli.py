@@ -20,7 +20,17 @@ def test_from_invoices_to_a_forecast_one_job_at_a_time(odd_dir, futures_csv, wor
         main([*arguments, "--output", workspace.root])
 
     run("export", "--tables", odd_dir)
-    run("prepare", "--products", workspace.path("price_history"), "--futures", futures_csv, "--frequency", "ME", "--align", "close")
+    run(
+        "prepare",
+        "--products",
+        workspace.path("price_history"),
+        "--futures",
+        futures_csv,
+        "--frequency",
+        "ME",
+        "--align",
+        "close",
+    )
     run("report", "--window", "4", "--max-lag", "1")
     run("train", "--symbols", "HOT", "--horizon", "2", "--lags", "3")
     run("predict")

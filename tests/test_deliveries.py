@@ -11,7 +11,11 @@ from tests.support.arrivals import land_files
 from tests.support.frames import assert_same, run_sql, tuples
 from tests.support.session import settings
 
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 10, BROADCAST_LIMIT_SETTING: 0}
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 1500,
+    "spark.sql.files.openCostInBytes": 10,
+    BROADCAST_LIMIT_SETTING: 0,
+}
 
 
 @pytest.mark.parametrize("scan_settings", [{}, TINY_SPLITS], ids=["whole files", "tiny splits"])

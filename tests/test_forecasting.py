@@ -22,7 +22,9 @@ from tests.support.stops import stop_before_commit
 def planted_panel(spark, days: int):
     """The product ``led`` repeats most of yesterday's move of the future; ``flat`` never moves."""
     future, noise = np.random.default_rng(8).normal(0, 0.01, (2, 400))[:, :days]
-    return returns_panel(spark, {"led": [None, *(0.9 * future[:-1] + 0.1 * noise[1:])], "flat": [0.0] * days}, {"F": future})
+    return returns_panel(
+        spark, {"led": [None, *(0.9 * future[:-1] + 0.1 * noise[1:])], "flat": [0.0] * days}, {"F": future}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,15 @@ def test_a_two_day_horizon_labels_each_row_with_the_return_two_rows_ahead(spark)
         (day("2024-01-04"), [2, 1, 13, 12, 11, 12.5, math.sqrt(0.5)], 5),
     ]
     names = rows.select(feature_names(F.col("symbol"), F.col("lags"), panel.futures)).first()[0]
-    assert names == ["lag1_chem_X", "lag2_chem_X", "lag0_fut_F", "lag1_fut_F", "lag2_fut_F", "roll_mean_fut_F", "roll_std_fut_F"]
+    assert names == [
+        "lag1_chem_X",
+        "lag2_chem_X",
+        "lag0_fut_F",
+        "lag1_fut_F",
+        "lag2_fut_F",
+        "roll_mean_fut_F",
+        "roll_std_fut_F",
+    ]
 
 
 def test_without_futures_a_product_has_only_its_own_lags(spark):
@@ -48,7 +58,9 @@ def test_without_futures_a_product_has_only_its_own_lags(spark):
 
 def test_batches_and_split_of_212_rows(spark):
     rows = spark.range(212).select(F.lit("A").alias("symbol"), F.col("id").alias("date"))
-    assert tuples(splits.batch_schedule(rows), "batch_no", "row_count", "test_rows") == [(0, 200, 31), (1, 5, 5), (2, 5, 5), (3, 2, 2)]
+    assert tuples(
+        splits.batch_schedule(rows), "batch_no", "row_count", "test_rows"
+    ) == [(0, 200, 31), (1, 5, 5), (2, 5, 5), (3, 2, 2)]
 
 
 def test_a_planted_lead_is_forecast_on_held_out_rows_and_from_the_store(panel, workspace):
@@ -58,7 +70,13 @@ def test_a_planted_lead_is_forecast_on_held_out_rows_and_from_the_store(panel, w
 
     _, last_move = tuples(panel.feed("fut"), "date", "ret")[-1]
     forecasts = predict(panel, workspace.models.load(), workspace)
-    assert tuples(forecasts, "symbol", "predicted_next_return") == [("flat", 0), ("led", pytest.approx(0.9 * last_move, abs=0.003))]
+    assert tuples(forecasts, "symbol", "predicted_next_return") == [
+        ("flat", 0),
+        ("led", pytest.approx(0.9 * last_move, abs=0.003)),
+    ]
+    assert set(tuples(forecasts, "as_of")) == {(day("2025-02-03"),)}
+    checkable = predict(panel, workspace.models.load(), workspace, ["led"], require_label=True)
+    assert tuples(checkable, "symbol", "as_of") == [("led", day("2025-02-02"))]
     with pytest.raises(ValueError, match=r"no saved model for \['other'\]"):
         predict(panel, workspace.models.load(), workspace, ["led", "other"])
 
@@ -80,8 +98,14 @@ def test_invalid_training_options_are_errors(panel, workspace, options, complain
         train_products(panel, workspace, TrainingOptions(**options))
 
 
+def test_a_panel_of_one_date_trains_nothing(spark, workspace):
+    assert train_products(planted_panel(spark, 1), workspace).count() == 0
+
+
 def test_resuming_after_a_stop_equals_training_in_one_go(spark, panel, workspace):
-    assert tuples(resume_training(planted_panel(spark, 257), workspace), "symbol", "resumed", "n_seen")[1] == ("led", False, 250)
+    assert tuples(
+        resume_training(planted_panel(spark, 257), workspace), "symbol", "resumed", "n_seen"
+    )[1] == ("led", False, 250)
     with stop_before_commit("models"):
         resume_training(panel, workspace)
     assert workspace.models.load().count() == 2
@@ -114,7 +138,9 @@ def test_every_kind_of_broken_model_is_rejected_and_left_alone(spark, workspace)
         return tuple((dict(zip(MODEL_COLUMNS, sound)) | changes).values())
 
     panel = returns_panel(spark, {symbol: [0.1] * 6 for symbol in flaws}, {})
-    saved = frame(spark, "saved_models", [(i, *model(symbol, changes)) for i, (symbol, (changes, _)) in enumerate(flaws.items())])
+    saved = frame(
+        spark, "saved_models", [(i, *model(symbol, changes)) for i, (symbol, (changes, _)) in enumerate(flaws.items())]
+    )
     statuses = {symbol: status for symbol, (_, status) in flaws.items()}
     assert dict(tuples(check_models(saved, panel), "symbol", "status")) == statuses
 

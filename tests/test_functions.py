@@ -29,7 +29,17 @@ def test_timestamps_keep_the_wall_clock_and_reject_loose_forms(spark):
         "2016-02-29T00:00:01.25+09:00": time("2016-02-29 00:00:01.25"),
         "2018-03-11 02:30": time("2018-03-11 02:30"),
     }
-    unreadable = ["2016", "2016-1-4", "2015-02-29", "2016-01-04Z", "2016-01-04T24:00", "2016-01-04T07", "\t2016-01-04", "", None]
+    unreadable = [
+        "2016",
+        "2016-1-4",
+        "2015-02-29",
+        "2016-01-04Z",
+        "2016-01-04T24:00",
+        "2016-01-04T07",
+        "\t2016-01-04",
+        "",
+        None,
+    ]
     assert parsed(spark, parse_timestamp, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -40,7 +50,14 @@ def test_numbers_are_plain_decimals(spark):
 
 
 def test_horizons_ignore_case_and_spaces(spark):
-    readable = {"1D": 86_400, " 48 H": 172_800, "+1w": 604_800, "90min": 5_400, "-1d": -86_400, "999999W": 604_799_395_200}
+    readable = {
+        "1D": 86_400,
+        " 48 H": 172_800,
+        "+1w": 604_800,
+        "90min": 5_400,
+        "-1d": -86_400,
+        "999999W": 604_799_395_200,
+    }
     unreadable = ["1", "D", "1.5D", "1m", "1234567D", "soon", "", None]
     assert parsed(spark, parse_horizon, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
@@ -53,7 +70,10 @@ def test_grid_points_agree_with_pandas_on_both_sides_of_the_epoch(spark, name):
     times = [point.to_pydatetime() + nudge for point in rng.choices(points[1:-1], k=30) for nudge in nudges]
     times += [time("1969-01-01") + dt.timedelta(minutes=rng.randrange(1_500_000)) for _ in range(100)]
     ts = F.col("ts")
-    found = frame(spark, "ts timestamp_ntz", zip(times)).select(ts, grid.point(grid.floor(ts)), grid.point(grid.ceil(ts)))
+    found = (
+        frame(spark, "ts timestamp_ntz", zip(times))
+        .select(ts, grid.point(grid.floor(ts)), grid.point(grid.ceil(ts)))
+    )
     for moment, floor, ceil in tuples(found):
         assert (pd.Timestamp(floor), pd.Timestamp(ceil)) == (points[points <= moment][-1], points[points >= moment][0])
 
@@ -74,9 +94,13 @@ def test_ratios_are_rounded_exactly(spark):
     def amount() -> Decimal:
         return rng.randrange(1, 10 ** rng.randrange(1, 19)) * millionth
 
-    cases = [(amount() * rng.choice([1, -1]), amount(), rng.choice([Decimal(1), Decimal(55), amount()])) for _ in range(3000)]
+    cases = [
+        (amount() * rng.choice([1, -1]), amount(), rng.choice([Decimal(1), Decimal(55), amount()])) for _ in range(3000)
+    ]
     halves = [(rng.randrange(-(10**9), 10**9) * 2 + 1, rng.randrange(1, 10**7)) for _ in range(500)]
-    cases += [((odd * size + nudge) * millionth, Decimal(size), Decimal(2)) for odd, size in halves for nudge in (-1, 0, 1)]
+    cases += [
+        ((odd * size + nudge) * millionth, Decimal(size), Decimal(2)) for odd, size in halves for nudge in (-1, 0, 1)
+    ]
 
     def exactly(a: Decimal, b: Decimal, c: Decimal) -> Decimal | None:
         whole = int(abs(Fraction(a) / Fraction(b) / Fraction(c)) * 10**6 + Fraction(1, 2))

@@ -32,7 +32,9 @@ def test_correlations_use_common_dates_and_share_tied_ranks(spark):
 def test_a_leading_future_shows_at_a_negative_lag(spark):
     moves = [1, -2, 3, 0, -1, 4, -3, 2]
     cross = correlation.cross_correlations(returns_panel(spark, {"P": [0, 0, *moves[:-2]]}, {"F": moves}), max_lag=2)
-    assert [corr for _, corr in tuples(cross, "lag", "corr")] == pytest.approx([1, -0.773241, 0.24842, 0.464812, -0.912565], abs=1e-6)
+    assert [corr for _, corr in tuples(cross, "lag", "corr")] == pytest.approx(
+        [1, -0.773241, 0.24842, 0.464812, -0.912565], abs=1e-6
+    )
     assert tuples(correlation.best_lags(cross), "best_lag", "leader") == [(-2, "future")]
 
 
@@ -45,7 +47,13 @@ def test_every_lag_has_a_row_even_beyond_the_calendar(spark):
 
 
 def test_rankings_ignore_noise_beyond_nine_decimals(spark):
-    rows = [("b", "F", 1, 0.5 + 1e-12), ("b", "F", -1, -0.5), ("b", "F", -2, 0.5), ("B", "F", 0, 0.5), ("a", "F", 0, None)]
+    rows = [
+        ("b", "F", 1, 0.5 + 1e-12),
+        ("b", "F", -1, -0.5),
+        ("b", "F", -2, 0.5),
+        ("B", "F", 0, 0.5),
+        ("a", "F", 0, None),
+    ]
     correlations = frame(spark, "chem string, future string, lag int, corr double", rows).withColumn("n", F.lit(9))
     best = correlation.best_lags(correlations)
     assert tuples(best, "chem", "best_lag", "leader") == [("B", 0, "neither"), ("b", -1, "future")]
@@ -75,7 +83,9 @@ def test_report_files(spark, panel, odd_dir, workspace):
     report = write_report(panel, workspace)
 
     def text(name: str) -> str:
-        return "".join(part.read_text() for part in sorted(Path(workspace.table(f"report/{name}").current_folder()).glob("part-*")))
+        return "".join(
+            part.read_text() for part in sorted(Path(workspace.table(f"report/{name}").current_folder()).glob("part-*"))
+        )
 
     header, *lines = csv.reader(text("corr_spearman").splitlines(keepends=True))
     assert header == ["product", "fut_OIL", 'fut_gas, "wet"', "fut_oil"]

@@ -63,10 +63,14 @@ def test_bucketed_ranks_stay_within_their_tolerance(seed, length):
 @pytest.mark.parametrize("df", [1, 2, 17, 1000, 100_000])
 @pytest.mark.parametrize("f_stat", [0.0, 1e-9, 0.3, 1.0, 4.0, 80.0, 600.0])
 def test_f_tail_matches_its_closed_form_for_two_degrees_of_freedom(f_stat, df):
-    assert f_upper_tail(f_stat, 2, df) == pytest.approx(math.exp(-df / 2 * math.log1p(2 * f_stat / df)), rel=1e-9, abs=0)
+    assert f_upper_tail(f_stat, 2, df) == pytest.approx(
+        math.exp(-df / 2 * math.log1p(2 * f_stat / df)), rel=1e-9, abs=0
+    )
 
 
-@pytest.mark.parametrize(("critical_value", "p", "df"), [(161.448, 1, 1), (4.9646, 1, 10), (3.0984, 3, 20), (2.2899, 5, 120)])
+@pytest.mark.parametrize(
+    ("critical_value", "p", "df"), [(161.448, 1, 1), (4.9646, 1, 10), (3.0984, 3, 20), (2.2899, 5, 120)]
+)
 def test_f_tail_matches_the_published_five_percent_points(critical_value, p, df):
     assert f_upper_tail(critical_value, p, df) == pytest.approx(0.05, abs=1e-5)
 

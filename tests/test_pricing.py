@@ -46,7 +46,12 @@ def sales(spark):
 def test_export_writes_an_ordered_csv_of_unweighted_means(sales, workspace):
     result = export.export_prices(*sales, workspace)
     assert (result.total_rows, result.added_rows) == (3, 3)
-    assert history_text(workspace) == "date,symbol,price\n2024-01-31,A,9.500000\n2024-02-29,A,4.000000\n2024-02-29,B,7.000000\n"
+    assert history_text(workspace).splitlines() == [
+        "date,symbol,price",
+        "2024-01-31,A,9.500000",
+        "2024-02-29,A,4.000000",
+        "2024-02-29,B,7.000000",
+    ]
     assert export.export_prices(*sales, workspace, since=day("2024-02-02")).total_rows == 1
 
 
@@ -62,7 +67,9 @@ def test_extending_keeps_stored_prices_and_adds_nothing_the_second_time(sales, w
 
 
 def test_a_mark_from_a_row_set_aside_still_holds_on_the_next_run(spark, sales, workspace):
-    initial = frame(spark, "price_history", [(1, day("2023-12-31"), "A", Decimal(1)), (2, day("2024-03-15"), None, None)])
+    initial = frame(
+        spark, "price_history", [(1, day("2023-12-31"), "A", Decimal(1)), (2, day("2024-03-15"), None, None)]
+    )
     assert [export.extend_history(*sales, workspace, initial).added_rows for _ in range(2)] == [0, 0]
 
 
@@ -99,7 +106,11 @@ def test_a_stop_while_writing_leaves_the_old_history_and_a_rerun_completes(spark
 def test_restating_takes_late_invoices_into_the_chosen_months_only(spark, sales, workspace):
     export.export_prices(*invoices(spark, ("2024-01-01", "A", 2), ("2024-02-01", "A", 3)), workspace)
     restated = export.restate_history(*sales, workspace, months=1).prices
-    assert tuples(restated, "symbol", "price", "action") == [("A", 2, "kept"), ("A", 4, "updated"), ("B", 7, "inserted")]
+    assert tuples(restated, "symbol", "price", "action") == [
+        ("A", 2, "kept"),
+        ("A", 4, "updated"),
+        ("B", 7, "inserted"),
+    ]
     assert set(tuples(export.restate_history(*sales, workspace, months=1).prices, "action")) == {("kept",)}
 
 
@@ -110,7 +121,9 @@ def test_insert_only_merge_prefers_the_stored_row_even_without_a_price(spark):
     assert tuples(history.insert_new(stored, new), "symbol", "price") == [("A", 3.0), ("B", None), ("C", 9.0)]
 
 
-@pytest.mark.parametrize(("mark", "months"), [("2024-01-30", 2), ("2024-01-31", 1), ("2024-02-01", 1), ("9999-12-31", 0)])
+@pytest.mark.parametrize(
+    ("mark", "months"), [("2024-01-30", 2), ("2024-01-31", 1), ("2024-02-01", 1), ("9999-12-31", 0)]
+)
 def test_only_months_ending_after_the_mark_are_read(sales, mark, months):
     assert pricing.monthly_prices(*sales, after=day(mark)).select("date").distinct().count() == months
 
@@ -123,7 +136,9 @@ def test_long_rule_tables_match_like_short_ones(spark, odd_dir):
 def test_unusable_rules_are_reported(spark, odd_dir, workspace):
     export.price_with_rules(*read_invoices(spark, odd_dir), read_table(spark, odd_dir, "unit_rules"), workspace)
     problems = ["bad_gallons", "bad_gallons", "unknown_kind", "unknown_kind", "no_needle", "no_needle"]
-    assert tuples(workspace.table("unusable_rules", "json").read(), "rule_id", "problem") == list(enumerate(problems, -6))
+    assert tuples(
+        workspace.table("unusable_rules", "json").read(), "rule_id", "problem"
+    ) == list(enumerate(problems, -6))
 
 
 def test_sketches_hold_their_accuracy_on_a_busy_item(spark):
@@ -135,7 +150,9 @@ def test_sketches_hold_their_accuracy_on_a_busy_item(spark):
         (F.col("id") * 7919 % count).cast("decimal(18,6)").alias("price_per_gallon"),
     )
     quantiles = pricing.price_quantiles(priced).first()
-    assert [float(quantiles[name]) / count for name in ("p05", "p50", "p95")] == pytest.approx([0.05, 0.5, 0.95], abs=0.002)
+    assert [
+        float(quantiles[name]) / count for name in ("p05", "p50", "p95")
+    ] == pytest.approx([0.05, 0.5, 0.95], abs=0.002)
     assert pricing.monthly_coverage(priced).first().invoices == pytest.approx(90_000, rel=0.03)
 
 

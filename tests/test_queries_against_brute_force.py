@@ -24,7 +24,10 @@ def all_rows(data_dir: str, lags: int = 5, panel: str = panels_sql.DAILY_PANEL)
 
 def labelled(rows: dict, at_least: int = 1) -> dict:
     known = {name: ~np.isnan(y) for name, (_, _, y) in rows.items()}
-    return {name: tuple(np.array(part)[known[name]] for part in rows[name]) for name in rows if known[name].sum() >= at_least}
+    return {
+        name: tuple(np.array(part)[known[name]] for part in rows[name])
+        for name in rows if known[name].sum() >= at_least
+    }
 
 
 def pairs(data_dir: str, column: str) -> dict:
@@ -53,7 +56,8 @@ def test_price_quantiles_are_real_prices_near_the_right_place(spark, odd_dir):
         prices = expected[row.symbol, row.year]
         assert row.line_count == len(prices)
         for q, estimate in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
-            assert estimate in prices[max(math.floor((q - 0.01) * len(prices)), 1) - 1 : math.ceil((q + 0.01) * len(prices))]
+            lowest, highest = math.floor((q - 0.01) * len(prices)), math.ceil((q + 0.01) * len(prices))
+            assert estimate in prices[max(lowest, 1) - 1 : highest]
 
 
 def test_coverage_estimates_are_close(spark, odd_dir):
@@ -93,7 +97,9 @@ def test_granger_tests(spark, odd_dir):
     assert_same(linkage.granger_min_p(spark, odd_dir), smallest.to_dict("records"), LOOSE)
 
 
-@pytest.mark.parametrize(("query", "column"), [(linkage.cointegration_returns, "ret"), (linkage.cointegration_levels, "level")])
+@pytest.mark.parametrize(
+    ("query", "column"), [(linkage.cointegration_returns, "ret"), (linkage.cointegration_levels, "level")]
+)
 def test_cointegration(spark, odd_dir, query, column):
     expected = [
         {"chem": chem, "future": future} | brute_force.cointegration(y, x)
@@ -103,7 +109,8 @@ def test_cointegration(spark, odd_dir, query, column):
 
 
 def test_screening_changes_no_test_result(spark, odd_dir):
-    shortlist = f"""SELECT chem, row_number() OVER (PARTITION BY chem ORDER BY round(abs(corr), 9) DESC, future) AS rank,
+    shortlist = f"""SELECT chem,
+                           row_number() OVER (PARTITION BY chem ORDER BY round(abs(corr), 9) DESC, future) AS rank,
                            future, best_lag, corr
                     FROM ({linkage_sql.BEST_LAGS}) QUALIFY rank <= 3"""
     returns, levels = pairs(odd_dir, "ret"), pairs(odd_dir, "level")
@@ -116,7 +123,8 @@ def test_screening_changes_no_test_result(spark, odd_dir):
 
 def test_correlation_report(spark, odd_dir):
     both = f"""SELECT chem, future, p.n, p.corr AS pearson, s.corr AS spearman
-               FROM ({linkage_sql.PEARSON_CORRELATIONS}) p JOIN ({linkage_sql.SPEARMAN_CORRELATIONS}) s USING (chem, future)"""
+               FROM ({linkage_sql.PEARSON_CORRELATIONS}) p
+               JOIN ({linkage_sql.SPEARMAN_CORRELATIONS}) s USING (chem, future)"""
     returns, expected = pairs(odd_dir, "ret"), run_sql(odd_dir, both).to_pylist()
     for row in expected:
         row["granger_min_p"] = smallest_granger_p(*returns[row["chem"], row["future"]])
@@ -129,15 +137,27 @@ def test_warmup_models(spark, odd_dir):
     expected = []
     for symbol, (_, x, y) in labelled(all_rows(odd_dir)).items():
         model, seen = brute_force.train(x[:200], y[:200])[0], min(len(y), 200)
-        expected.append({"symbol": symbol, "n_seen": seen, "epochs": model.updates // seen, "intercept": model.b, "coef": model.w})
+        expected.append(
+            {"symbol": symbol, "n_seen": seen, "epochs": model.updates // seen, "intercept": model.b, "coef": model.w}
+        )
     assert_same(forecasting.fit_warmup_models(spark, odd_dir), expected, LOOSE)
 
 
 def test_product_models(spark, odd_dir):
-    expected = [{"symbol": symbol} | brute_force.holdout(x, y) for symbol, (_, x, y) in labelled(all_rows(odd_dir), 2).items()]
+    expected = [
+        {"symbol": symbol} | brute_force.holdout(x, y) for symbol, (_, x, y) in labelled(all_rows(odd_dir), 2).items()
+    ]
     assert_same(forecasting.train_product_models(spark, odd_dir), expected, LOOSE)
 
 
+def test_in_sample_scores(spark, odd_dir):
+    expected = []
+    for symbol, (_, x, y) in labelled(all_rows(odd_dir), 2).items():
+        metrics = brute_force.newest_fifth(brute_force.train(x, y)[0], x, y)
+        expected.append({"symbol": symbol, "baseline_mae": np.abs(y[metrics["train_rows"] :]).mean()} | metrics)
+    assert_same(forecasting.train_and_score_in_sample(spark, odd_dir), expected, LOOSE)
+
+
 def test_requested_models(spark, odd_dir):
     rows = labelled(brute_force.samples(run_sql(odd_dir, features_sql.REQUESTED_FEATURE_ROWS), "request_id"), 2)
     expected = []
@@ -152,12 +172,17 @@ def test_requested_models(spark, odd_dir):
 
 
 def test_resumed_training(spark, odd_dir):
-    usable = f"saved_models WHERE model_id IN (SELECT model_id FROM ({forecasting_sql.MODEL_CHECKS}) WHERE status = 'ok')"
+    usable = f"saved_models SEMI JOIN (FROM ({forecasting_sql.MODEL_CHECKS}) WHERE status = 'ok') USING (model_id)"
     own_rows = features_sql.feature_rows(f"SELECT symbol, lags, steps, last_date FROM {usable}")
     unseen = labelled(brute_force.samples(run_sql(odd_dir, f"SELECT * FROM ({own_rows}) WHERE date > last_date")))
 
     def state(symbol, model, earlier_rows, new_rows, last_date):
-        counts = {"resumed": earlier_rows > 0, "new_rows": new_rows, "n_seen": earlier_rows + new_rows, "n_updates": model.updates}
+        counts = {
+            "resumed": earlier_rows > 0,
+            "new_rows": new_rows,
+            "n_seen": earlier_rows + new_rows,
+            "n_updates": model.updates,
+        }
         return {"symbol": symbol, "last_date": last_date, "intercept": model.b, "coef": model.w} | counts
 
     expected = []
@@ -197,7 +222,11 @@ def test_walk_forward_backtest(spark, odd_dir):
     for symbol, (dates, x, y) in labelled(all_rows(odd_dir), 201).items():
         scored = pd.DataFrame({"y": y[200:], "error": brute_force.train(x, y)[1] - y[200:]}).abs()
         for year, part in scored.groupby(np.array([date.year for date in dates[200:]])):
-            errors = {"mae": part["error"].mean(), "rmse": math.sqrt((part["error"] ** 2).mean()), "baseline_mae": part["y"].mean()}
+            errors = {
+                "mae": part["error"].mean(),
+                "rmse": math.sqrt((part["error"] ** 2).mean()),
+                "baseline_mae": part["y"].mean(),
+            }
             expected.append({"symbol": symbol, "year": year, "scored_rows": len(part)} | errors)
     assert_same(forecasting.walk_forward_backtest(spark, odd_dir), expected, LOOSE)
 
@@ -213,21 +242,29 @@ def test_lag_count_selection(spark, odd_dir):
             dates, x, y = by_symbol[symbol]
             kept = [date in shared for date in dates]
             metrics = brute_force.holdout(x[kept], y[kept])
-            record |= {"train_rows": metrics["train_rows"], "test_rows": metrics["test_rows"], f"mae_{lags}": metrics["mae"]}
+            record |= {
+                "train_rows": metrics["train_rows"],
+                "test_rows": metrics["test_rows"],
+                f"mae_{lags}": metrics["mae"],
+            }
         expected.append(record | {"best_lags": min((round(record[f"mae_{lags}"], 12), lags) for lags in rows)[1]})
     assert_same(forecasting.select_lag_count(spark, odd_dir), expected, LOOSE)
 
 
 def assert_optimal(model, x: np.ndarray, y: np.ndarray) -> None:
     z = (x - x.mean(axis=0)) / brute_force.scales(x.var(axis=0))
-    assert model.objective == pytest.approx(brute_force.objective(z, y, np.array(model.coef), model.intercept), rel=LOOSE, abs=1e-18)
+    assert model.objective == pytest.approx(
+        brute_force.objective(z, y, np.array(model.coef), model.intercept), rel=LOOSE, abs=1e-18
+    )
     assert model.objective <= brute_force.lowest_objective(z, y) * (1 + 1e-6) + 1e-15
 
 
 def test_full_batch_models_reach_the_optimum(spark, odd_dir):
     rows = labelled(all_rows(odd_dir))
     models = forecasting.fit_full_batch_models(spark, odd_dir).collect()
-    assert sorted((model.symbol, model.n) for model in models) == sorted((symbol, len(y)) for symbol, (_, _, y) in rows.items())
+    assert sorted((model.symbol, model.n) for model in models) == sorted(
+        (symbol, len(y)) for symbol, (_, _, y) in rows.items()
+    )
     for model in models:
         assert_optimal(model, *rows[model.symbol][1:])
 
@@ -246,14 +283,16 @@ def test_pooled_model_reaches_the_optimum_without_the_test_rows(spark, odd_dir):
 
 def test_refresh_all_stages(spark, odd_dir):
     history = f"""SELECT *, false AS added FROM ({pricing_sql.STORED_PRICES})
-                  UNION ALL SELECT *, true FROM ({pricing_sql.MONTHLY_PRICES}) WHERE date > {pricing_sql.HISTORY_MARK}"""
+                  UNION ALL
+                  SELECT *, true FROM ({pricing_sql.MONTHLY_PRICES}) WHERE date > {pricing_sql.HISTORY_MARK}"""
 
     def on_history(sql: str) -> str:
-        feed = f"SELECT 0 AS seq, date::VARCHAR AS date_text, symbol, price::DOUBLE AS price, date AS loaded_on FROM ({history})"
-        return f"WITH product_prices AS ({feed}) SELECT * FROM ({sql})"
+        columns = "0 AS seq, date::VARCHAR AS date_text, symbol, price::DOUBLE AS price, date AS loaded_on"
+        return f"WITH product_prices AS (SELECT {columns} FROM ({history})) SELECT * FROM ({sql})"
 
     summary = f"""
-        SELECT symbol, count(*) AS history_rows, count(*) FILTER (added) AS added_rows, future AS best_future, corr AS best_corr
+        SELECT symbol, count(*) AS history_rows, count(*) FILTER (added) AS added_rows,
+               future AS best_future, corr AS best_corr
         FROM ({history})
         JOIN (SELECT chem AS symbol, CASE WHEN corr IS NOT NULL THEN future END AS future, corr
               FROM ({on_history(linkage_sql.PEARSON_CORRELATIONS)})

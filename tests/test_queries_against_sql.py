@@ -58,6 +58,7 @@ STATED = {
     features.training_batches: features_sql.BATCH_SCHEDULE,
     forecasting.check_saved_models: forecasting_sql.MODEL_CHECKS,
     forecasting.predict_next_return: forecasting_sql.NEXT_RETURNS,
+    forecasting.predict_last_known_return: forecasting_sql.LAST_KNOWN_RETURNS,
     forecasting.score_history: forecasting_sql.SCORED_HISTORY,
     forecasting.evaluate_saved_models: forecasting_sql.MODEL_EVALUATION,
 }

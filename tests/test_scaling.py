@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 from unittest import mock
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.calendars import frequency_named
+from comove.functions.money import MONEY
 from comove.operators import correlation, pricing, training
 from comove.operators.features import for_products
 from comove.operators.numbering import number_sorted
@@ -67,10 +69,9 @@ def test_futures_too_large_to_broadcast_give_the_same_results(spark, panel, plan
         assert_same(shuffled, expected)
 
 
-def test_partitions_follow_the_size_of_the_filled_panel(spark, odd_dir):
+def test_partitions_follow_the_filled_size_of_each_feed(spark, panel):
     with settings(spark, {ROWS_PER_TASK_SETTING: len(BUSINESS_DAYS)}):
-        panel = daily_panel(spark, odd_dir)
-    assert (panel.calendar.length, panel.rows.rdd.getNumPartitions()) == (len(BUSINESS_DAYS), panel.extent.series_count)
+        assert [panel.feed(feed).rdd.getNumPartitions() for feed in ("chem", "fut")] == [9, 3]
 
 
 @pytest.mark.parametrize("align", ["exact", "asof"])
@@ -88,6 +89,25 @@ def test_a_busy_series_shrinks_to_the_calendar_before_any_window(spark, align):
     assert tuples(reduced.where("t < 28"), "price") == [(3600 * hour,) for hour in range(28)]
 
 
+def test_a_document_with_a_third_of_all_lines_is_split_over_tasks(spark, plan):
+    is_hot = F.col("id") % 3 == 0
+    invoice = {"doc_type": F.lit(3), "doc_no": F.col("id").cast("string")}
+    headers = spark.range(60_000).withColumns(invoice | {"doc_date": F.lit(day("2024-01-02"))}).drop("id")
+    pail = {"item": F.lit("A"), "uom": F.lit("PAIL5"), "qty": F.lit(Decimal(1)), "ext_price": F.col("id").cast(MONEY)}
+    lines = spark.range(60_000, numPartitions=12).withColumns(invoice | pail)
+    lines = lines.withColumn("doc_no", F.when(is_hot, "0").otherwise(F.col("doc_no")))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 64,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, scaled_down):
+        monthly = pricing.monthly_prices(headers, lines)
+        assert [row.price for row in monthly.collect()] == [Decimal("5999.9")]
+    assert "skew=true" in plan(monthly)
+
+
 def test_sorted_rows_are_numbered_across_partitions(spark):
     rows = spark.range(5000, numPartitions=5).select((F.col("id") * 7 % 5000).alias("value"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -59,11 +59,17 @@ def test_months_close_once_and_late_lines_are_set_aside(spark, odd_dir, sql, inb
     closed = f"""SELECT month_end AS date, item AS symbol, {pricing_sql.MEAN_PRICE} AS price, count(*) AS line_count
                  FROM {priced} AND {on_time} GROUP BY 1, 2"""
     assert_same(workspace.table("closed_months").read(), sql(closed))
-    assert_same(workspace.table("late_lines").read().select("line_id"), sql(f"SELECT line_id FROM {priced} AND NOT {on_time}"))
+    assert_same(
+        workspace.table("late_lines").read().select("line_id"), sql(f"SELECT line_id FROM {priced} AND NOT {on_time}")
+    )
 
 
 def test_a_month_waits_for_its_end_and_is_never_reopened(spark, inbox, workspace):
-    lines = frame(spark, "invoice_lines", [(i, 3, str(i), "A", "N", "PAIL5", Decimal(1), Decimal(5 * i), None, None) for i in (1, 2)])
+    lines = frame(
+        spark,
+        "invoice_lines",
+        [(i, 3, str(i), "A", "N", "PAIL5", Decimal(1), Decimal(5 * i), None, None) for i in (1, 2)],
+    )
 
     def post(document: str, posted_at: str) -> None:
         land_rows(frame(spark, "invoice_headers", [(document, 3, day("2024-01-10"), time(posted_at))]).toArrow(), inbox)
@@ -82,7 +88,14 @@ def test_a_month_waits_for_its_end_and_is_never_reopened(spark, inbox, workspace
 def test_the_latest_file_wins_whenever_it_arrives(sql, inbox, workspace):
     files = sql("FROM feed_files ORDER BY file_id = 0, file_id DESC")
     deliver(thirds(files), inbox, lambda: feeds.watch_deliveries(str(inbox), workspace), "latest_prices", land_files)
-    stale = pa.table({"file_id": [-1], "feed": ["fut"], "file_name": ["old.csv"], "csv_text": ["date,symbol,price\n2017-10-01,S0,-5"]})
+    stale = pa.table(
+        {
+            "file_id": [-1],
+            "feed": ["fut"],
+            "file_name": ["old.csv"],
+            "csv_text": ["date,symbol,price\n2017-10-01,S0,-5"],
+        }
+    )
     land_files(stale, inbox)
     feeds.watch_deliveries(str(inbox), workspace).awaitTermination()
     assert_same(workspace.table("latest_prices").read(), brute_force.latest_delivered(files))
@@ -95,12 +108,23 @@ def test_the_panel_follows_both_feeds(sql, inbox, workspace):
             land_rows(part, folder / name)
 
     parts = zip(thirds(sql("FROM product_prices ORDER BY seq")), thirds(sql("FROM futures_prices ORDER BY loaded_on")))
-    deliver(parts, inbox, lambda: feeds.keep_panel_current(f"{inbox}/products", f"{inbox}/futures", workspace), "panel", land)
+    deliver(
+        parts,
+        inbox,
+        lambda: feeds.keep_panel_current(f"{inbox}/products", f"{inbox}/futures", workspace),
+        "panel",
+        land,
+    )
     assert_same(workspace.panel.load().rows.select(PANEL_COLUMNS), sql(panels_sql.DAILY_PANEL))
 
 
 def test_hourly_closes_count_each_quote_once(sql, inbox, workspace):
-    deliver(thirds(sql("FROM intraday_quotes")), inbox, lambda: quotes.track_hourly_closes(str(inbox), workspace), "hourly_closes")
+    deliver(
+        thirds(sql("FROM intraday_quotes")),
+        inbox,
+        lambda: quotes.track_hourly_closes(str(inbox), workspace),
+        "hourly_closes",
+    )
     closes = {}
     for quote in sql(f"{feeds_sql.VALID_QUOTES} ORDER BY quoted_at, quote_id").to_pylist():
         key = quote["feed"], quote["symbol"], quote["quoted_at"].replace(minute=0, second=0, microsecond=0)
