@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from comove.numerics.online import BATCH_ROWS
 from comove.operators.correlation import MAX_LAG
 from comove.operators.features import DEFAULT_LAGS
+from comove.operators.history import first_day_needed
 from comove.operators.panel import ALIGNMENTS, FILLS
 from comove.operators.pricing import DEFAULT_SINCE
 from comove.operators.requests import DEFAULT_HORIZON
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _export(args: Arguments, workspace: Workspace) -> None:
     """Add the invoices' new months to the monthly price history."""
-    headers, lines = _invoices(args, workspace.spark)
+    headers, lines = _invoices(args, workspace)
     if args.from_scratch:
         export.export_prices(headers, lines, workspace, args.since)
     else:
@@ -94,13 +95,15 @@ def _refresh(args: Arguments, workspace: Workspace) -> None:
         args.since, args.restate_months, args.frequency, args.fill, args.align, _training_options(args)
     )
     futures = read_feed_csv(workspace.spark, args.futures, "futures", CsvDialect(args.date_format))
-    refresh(*_invoices(args, workspace.spark), futures, workspace, args.history, options)
+    refresh(*_invoices(args, workspace), futures, workspace, args.history, options)
 
 
-def _invoices(args: Arguments, spark: SparkSession) -> Invoices:
-    if args.database:
-        return InvoiceDatabase(**json.loads(args.database.read_text())).read(spark)
-    return read_invoices(spark, args.tables)
+def _invoices(args: Arguments, workspace: Workspace) -> Invoices:
+    if args.tables:
+        return read_invoices(workspace.spark, args.tables)
+    mark = None if getattr(args, "from_scratch", False) else workspace.history(args.history).load().mark
+    earliest = first_day_needed(args.since, mark, max(args.restate_months, 1))
+    return InvoiceDatabase(**json.loads(args.database.read_text())).read(workspace.spark, earliest)
 
 
 def _training_options(args: Arguments) -> train.TrainingOptions:

@@ -43,12 +43,14 @@ def insert_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(MONTH_AND_ITEM).agg(F.min_by("price", "is_new").alias("price"))
 
 
-def restatement_start(mark: dt.date, months: int) -> dt.date:
-    """The first day of the last ``months`` months up to and including the mark's."""
+def first_day_needed(since: dt.date, mark: dt.date | None, months: int) -> dt.date:
+    """From when on invoices are needed to price the last ``months`` months up to the mark's, and all later ones."""
     if months < 1:
         raise ValueError(f"months must be at least 1, not {months}")
+    if mark is None:
+        return since
     year, month = divmod(mark.year * 12 + mark.month - months, 12)
-    return dt.date(year, month + 1, 1) if year >= dt.MINYEAR else dt.date.min
+    return max(since, dt.date(year, month + 1, 1)) if year >= since.year else since
 
 
 def _side_by_side(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

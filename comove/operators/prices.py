@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.functions.calendars import frequency_named
 from comove.functions.parsing import evaluated_once, parse_timestamp
 from comove.functions.statistics import is_finite
 
@@ -56,17 +55,3 @@ def latest_versions(prices: DataFrame) -> DataFrame:
     return prices.groupBy(*SERIES, "ts").agg(
         F.max_by("price", "seq").alias("price"), F.max("seq").alias("seq"), F.count("*").alias("versions")
     )
-
-
-def hourly_closes(prices: DataFrame) -> DataFrame:
-    """Per series and clock hour, the number of distinct quotes and the last of them.
-
-    Works on a stream as well as on a table.
-    """
-    hours = frequency_named("h")
-    last = F.max(F.struct("ts", "seq", "price"))
-    return (
-        prices.dropDuplicates(["seq"])
-        .groupBy(*SERIES, hours.point(hours.floor(F.col("ts"))).alias("hour_start"))
-        .agg(F.count("*").alias("quotes"), last["ts"].alias("closed_at"), last["price"].alias("close"))
-    )

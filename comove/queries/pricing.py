@@ -42,7 +42,7 @@ def restate_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after recomputing its last three months and adding newer ones, with what changed."""
     history = read_table(spark, data_dir, "price_history")
     restated = export.restate_history(*read_invoices(spark, data_dir), Workspace.fresh(spark, "restate"), history)
-    return restated.prices.drop("added")
+    return restated.actions
 
 
 def audit_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

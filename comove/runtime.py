@@ -21,6 +21,10 @@ DEFAULT_ROWS_PER_TASK = 500_000
 _MAX_TASKS = 200_000
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -29,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="comove-")
     if context.getCheckpointDir() is None:

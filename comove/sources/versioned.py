@@ -39,6 +39,7 @@ class Commit:
     """One state of a table: the version folders that make it up, oldest first."""
 
     versions: list[str]
+    file_format: str
     schema: dict[str, Any]
     keys: list[str]
     batch: int | None
@@ -50,7 +51,8 @@ class VersionedTable:
     """A folder of Parquet, CSV or JSON files with atomic replace, append and upsert.
 
     A write may carry a ``batch`` number, such as a micro-batch id. A batch that the table
-    already holds is skipped, so replaying it after a stop changes nothing.
+    already holds is skipped, so replaying it after a stop changes nothing. ``file_format`` and
+    ``partition_by`` matter for writing only.
     """
 
     spark: SparkSession
@@ -86,7 +88,7 @@ class VersionedTable:
 
     def replace_files(self, write: Callable[[str], None]) -> None:
         """Replace the content with files of no common schema, which ``write`` puts in the folder it is given."""
-        commit = Commit([self._next_version()], StructType().jsonValue(), [], None, {})
+        commit = Commit([self._next_version()], self.file_format, StructType().jsonValue(), [], None, {})
         write(self.folder_of(commit))
         self._publish(commit)
 
@@ -100,10 +102,15 @@ class VersionedTable:
         Only the changed rows are written, so the cost follows the change and not the table.
         """
         last = self.commit()
-        kept = last.versions if last else []
-        if len(kept) > COMPACT_AFTER:
-            rows, kept = self._rows(last).join(rows, list(keys), "left_anti").unionByName(rows), []
-        self._write(last, rows, kept, list(keys), batch, properties)
+        if last and len(last.versions) > COMPACT_AFTER:
+            last = self.compact()
+        self._write(last, rows, last.versions if last else [], list(keys), batch, properties)
+
+    def compact(self) -> Commit:
+        """Rewrite the same rows as one version. Worth doing now and then for a table that a stream appends to."""
+        last = self._required()
+        self._write(last, self._rows(last), [], last.keys, None, last.properties)
+        return self._required()
 
     def _versions(self) -> list[str]:
         return [name for name in folders.child_names(self.spark, self.path) if re.fullmatch(r"version=\d{8}", name)]
@@ -128,7 +135,8 @@ class VersionedTable:
             batch = last_batch
         elif last_batch is not None and last_batch >= batch:
             return
-        commit = Commit([*kept, self._next_version()], rows.schema.jsonValue(), keys, batch, properties)
+        versions = [*kept, self._next_version()]
+        commit = Commit(versions, self.file_format, rows.schema.jsonValue(), keys, batch, properties)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save(self.folder_of(commit))
         self._publish(commit)
@@ -152,8 +160,8 @@ class VersionedTable:
 
     def _scan(self, commit: Commit, versions: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("version", "integer")
-        reader = self.spark.read.format(self.file_format).options(basePath=self.path, **READ_OPTIONS[self.file_format])
-        return reader.schema(schema).load([f"{self.path}/{version}" for version in versions])
+        reader = self.spark.read.format(commit.file_format).options(**READ_OPTIONS[commit.file_format])
+        return reader.schema(schema).load([f"{self.path}/{version}" for version in versions], basePath=self.path)
 
 
 def current_files(spark: SparkSession, path: str) -> str:

@@ -2,5 +2,6 @@
 
 Each job keeps its checkpoint and its tables in a workspace of its own. Tables are written
 under the micro-batch's id and read as that micro-batch first found them, so a batch that is
-replayed after a stop neither loses nor doubles rows.
+replayed after a stop neither loses nor doubles rows. As for any file stream, a file must be
+complete when it appears in the watched folder.
 """

@@ -26,7 +26,7 @@ def track_monthly_prices(
 ) -> StreamingQuery:
     """Upsert ``monthly_prices`` as invoice lines arrive. No line is too late: it revises its month.
 
-    The state is one sum and one count per month and item.
+    A line counts if its header is there when it arrives. The state is a sum and a count per month and item.
     """
     table = workspace.table("monthly_prices")
 

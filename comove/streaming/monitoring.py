@@ -20,6 +20,7 @@ from comove.operators.prices import PRODUCT
 from comove.operators.rolling import CORRELATION_WINDOW
 from comove.runtime import materialize
 from comove.sources.workspace import Workspace
+from comove.streaming.accumulate import accumulate
 from comove.streaming.runner import Schedule
 
 PANEL_SCHEMA = "feed string, symbol string, date date, level double, ret double"
@@ -100,8 +101,7 @@ def track_forecast_errors(
         pending = fresh.unionByName(waiting.read_or(fresh.limit(0), before=batch))
         outcomes = panel.feed(PRODUCT).select("symbol", F.col("t").alias("due"), F.col("ret").alias("y"))
         settled = _monthly_errors(pending.join(outcomes.where(F.col("y").isNotNull()), ["symbol", "due"]))
-        stored = errors.read_or(settled.limit(0), before=batch)
-        errors.upsert(_pool_errors(settled, stored), ["symbol", "month_end"], batch)
+        accumulate(errors, settled, ["symbol"], "month_end", _pooled_errors(), batch)
         waiting.replace(pending.where(F.col("due") > panel.calendar.last), batch)
         recent_dates.keep(panel, models.agg(F.max("lags")).first()[0] or 1, batch)
 
@@ -117,18 +117,8 @@ def _monthly_errors(settled: DataFrame) -> DataFrame:
     )
 
 
-def _pool_errors(settled: DataFrame, stored: DataFrame) -> DataFrame:
-    """The months that have newly settled forecasts, with their stored errors averaged in."""
+def _pooled_errors() -> list[Column]:
+    """Aggregates that combine the errors of disjoint sets of forecasts."""
     count = F.col("forecasts")
-    return (
-        settled.withColumn("changed", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("symbol", "month_end")
-        .agg(
-            F.sum(count).alias("forecasts"),
-            *((F.sum(count * F.col(name)) / F.sum(count)).alias(name) for name in ("mae", "baseline_mae")),
-            F.bool_or("changed").alias("changed"),
-        )
-        .where("changed")
-        .drop("changed")
-    )
+    means = [(F.sum(count * F.col(name)) / F.sum(count)).alias(name) for name in ("mae", "baseline_mae")]
+    return [F.sum(count).alias("forecasts"), *means]

@@ -6,27 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comove.operators.prices import SERIES, from_quotes, hourly_closes
-from comove.operators.quote_returns import judge_quotes, series_heads
+from comove.operators.prices import SERIES, from_quotes
+from comove.operators.quotes import hourly_closes, judge_quotes, merged_close, series_heads
 from comove.runtime import materialize
 from comove.sources.tables import SCHEMAS
+from comove.sources.versioned import VersionedTable
 from comove.sources.workspace import Workspace
+from comove.streaming.accumulate import accumulate
 from comove.streaming.runner import Schedule
 
 
 def track_hourly_closes(quotes_folder: str, workspace: Workspace, schedule: Schedule = Schedule()) -> StreamingQuery:
-    """Upsert ``hourly_closes`` as quotes arrive in any order.
+    """Upsert ``hourly_closes`` as quotes arrive in any order. A quote counts once, however often or late it comes."""
+    closes, seen = workspace.table("hourly_closes"), workspace.table("closed_quote_ids")
 
-    A quote counts once however often and however late it is delivered, so there is no
-    watermark and every quote id stays in the state store.
-    """
-    table = workspace.table("hourly_closes")
-
-    def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, [*SERIES, "hour_start"], batch)
+    def revise(prices: DataFrame, batch: int) -> None:
+        arrived = hourly_closes(_first_deliveries(prices, seen, batch))
+        accumulate(closes, arrived, SERIES, "hour_start", merged_close(), batch)
 
     quotes = schedule.arrivals(workspace.spark, quotes_folder, SCHEMAS["intraday_quotes"])
-    return schedule.start_stateful(hourly_closes(from_quotes(quotes)), store, workspace, "hourly_closes")
+    return schedule.start(from_quotes(quotes), revise, workspace, "hourly_closes")
 
 
 def emit_quote_returns(quotes_folder: str, workspace: Workspace, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -35,15 +34,30 @@ def emit_quote_returns(quotes_folder: str, workspace: Workspace, schedule: Sched
     A quote no newer than one already seen in its series goes to ``late_quotes`` instead, so
     that no emitted row is ever revised.
     """
-    returns, late, heads = (workspace.table(name) for name in ("quote_returns", "late_quotes", "series_heads"))
+    returns, late = workspace.table("quote_returns"), workspace.table("late_quotes")
+    heads, seen = workspace.table("series_heads"), workspace.table("judged_quote_ids")
     columns = [F.col("seq").alias("quote_id"), *SERIES, F.col("ts").alias("quoted_at"), "price"]
 
     def emit(prices: DataFrame, batch: int) -> None:
-        judged, moved = judge_quotes(prices, heads.read_or(series_heads(prices.limit(0)), before=batch))
-        judged = materialize(judged)
+        earlier = heads.read_or(series_heads(prices.limit(0)), before=batch)
+        judged = materialize(judge_quotes(_first_deliveries(prices, seen, batch), earlier))
         returns.append(judged.where("accepted").select(*columns, "ret"), batch)
         late.append(judged.where("NOT accepted").select(columns), batch)
-        heads.upsert(moved, SERIES, batch)
+        heads.upsert(series_heads(judged.where("accepted")), SERIES, batch)
 
     quotes = schedule.arrivals(workspace.spark, quotes_folder, SCHEMAS["intraday_quotes"])
     return schedule.start(from_quotes(quotes), emit, workspace, "quote_returns")
+
+
+def _first_deliveries(prices: DataFrame, seen: VersionedTable, batch: int) -> DataFrame:
+    """One copy of each quote that no earlier micro-batch had; their ids are added to ``seen``.
+
+    A stream's own ``dropDuplicates`` would send all copies of a quote to one task and, without
+    a watermark, hold every id on the executors. Here copies collapse before the shuffle, and
+    stored ids below this batch's lowest are skipped in the scan.
+    """
+    lowest = F.lit(prices.agg(F.min("seq")).first()[0])
+    earlier = seen.read_or(prices.select("seq").limit(0), before=batch).where(F.col("seq") >= lowest)
+    fresh = materialize(prices.distinct().join(earlier, "seq", "left_anti"))
+    seen.append(fresh.select("seq"), batch)
+    return fresh

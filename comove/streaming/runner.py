@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from comove.runtime import materialize
+from comove.runtime import is_single_machine, materialize
 from comove.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SPARK_DEFAULT_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,18 @@ class Schedule:
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream copies as it starts, where the session has none of its own.
 
-    State grows with the data and so is kept off the heap, and new files are not listed with a task each.
+    State grows with the data, so it is kept off the heap and a commit saves only its changes.
+    The number of state partitions can never be adapted later, so it follows the cores, with
+    Spark's default as the floor on a cluster that may still grow. New files are listed in as
+    many tasks, not in one each.
     """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = str(cores if is_single_machine(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS))
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

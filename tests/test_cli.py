@@ -35,9 +35,9 @@ def test_from_invoices_to_a_forecast_one_job_at_a_time(odd_dir, futures_csv, wor
     run("train", "--symbols", "HOT", "--horizon", "2", "--lags", "3")
     run("predict")
 
-    assert set(tuples(workspace.table("report/crosscorr", "csv").read(), "lag")) == {(-1,), (0,), (1,)}
+    assert set(tuples(workspace.table("report/crosscorr").read(), "lag")) == {(-1,), (0,), (1,)}
     assert tuples(current_models(workspace.models.load()), "symbol", "lags", "steps") == [("HOT", 3, 2)]
-    (forecast,) = workspace.table("forecasts", "json").read().collect()
+    (forecast,) = workspace.table("forecasts").read().collect()
     assert (forecast.symbol, forecast.status, str(forecast.as_of)) == ("HOT", "ok", "2018-12-31")
 
 

@@ -146,7 +146,7 @@ def test_every_kind_of_broken_model_is_rejected_and_left_alone(spark, workspace)
 
     workspace.models.adopt(saved)
     assert tuples(resume_training(panel, workspace), "symbol") == [("sound",)]
-    assert workspace.table("rejected_models", "json").read().count() == len(flaws) - 1
+    assert workspace.table("rejected_models").read().count() == len(flaws) - 1
     assert workspace.models.load().count() == len(flaws) + 1
 
 
@@ -156,7 +156,7 @@ def test_requests_get_a_model_each_and_rejected_ones_a_reason(spark, panel, work
     models = workspace.table("requested_models").read().withColumn("width", F.size("feature_names"))
     assert tuples(models, "request_id", "lags", "steps", "width", "n_seen") == [(1, 3, 2, 9, 394), (2, 3, 2, 9, 394)]
     requested_features(panel, requests, workspace)
-    assert tuples(workspace.table("rejected_requests", "json").read()) == [(3, "led", "uneven_horizon")]
+    assert tuples(workspace.table("rejected_requests").read()) == [(3, "led", "uneven_horizon")]
 
 
 def test_a_stopped_refresh_names_its_stage_and_a_restart_gives_the_same_rows(spark, odd_dir, workspace, tmp_path):

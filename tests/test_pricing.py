@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import uuid
 from decimal import Decimal
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from comove.cli import main
 from comove.operators import history, pricing
 from comove.operators.unit_rules import with_gallons_from_table
 from comove.plans import export
@@ -105,13 +107,13 @@ def test_a_stop_while_writing_leaves_the_old_history_and_a_rerun_completes(spark
 
 def test_restating_takes_late_invoices_into_the_chosen_months_only(spark, sales, workspace):
     export.export_prices(*invoices(spark, ("2024-01-01", "A", 2), ("2024-02-01", "A", 3)), workspace)
-    restated = export.restate_history(*sales, workspace, months=1).prices
+    restated = export.restate_history(*sales, workspace, months=1).actions
     assert tuples(restated, "symbol", "price", "action") == [
         ("A", 2, "kept"),
         ("A", 4, "updated"),
         ("B", 7, "inserted"),
     ]
-    assert set(tuples(export.restate_history(*sales, workspace, months=1).prices, "action")) == {("kept",)}
+    assert set(tuples(export.restate_history(*sales, workspace, months=1).actions, "action")) == {("kept",)}
 
 
 def test_insert_only_merge_prefers_the_stored_row_even_without_a_price(spark):
@@ -137,7 +139,7 @@ def test_unusable_rules_are_reported(spark, odd_dir, workspace):
     export.price_with_rules(*read_invoices(spark, odd_dir), read_table(spark, odd_dir, "unit_rules"), workspace)
     problems = ["bad_gallons", "bad_gallons", "unknown_kind", "unknown_kind", "no_needle", "no_needle"]
     assert tuples(
-        workspace.table("unusable_rules", "json").read(), "rule_id", "problem"
+        workspace.table("unusable_rules").read(), "rule_id", "problem"
     ) == list(enumerate(problems, -6))
 
 
@@ -162,7 +164,8 @@ def connection(spark, odd_dir) -> dict[str, str]:
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     options = {"url": f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"}
     for name in ("invoice_headers", "invoice_lines"):
-        read_table(spark, odd_dir, name).write.format("jdbc").options(dbtable=name, **options).save()
+        writer = read_table(spark, odd_dir, name).write.option("createTableColumnTypes", "doc_no VARCHAR(20)")
+        writer.jdbc(options["url"], name)
     return options
 
 
@@ -174,6 +177,22 @@ def test_database_extract_is_whole_however_it_is_divided_or_repeated(connection,
         assert_same(export.extract_invoices(database, workspace, after=day("2018-02-14")), run_sql(odd_dir, expected))
 
 
+def test_lines_of_earlier_documents_never_leave_the_database(spark, connection, odd_dir):
+    recent = """SELECT line_id FROM invoice_lines l SEMI JOIN invoice_headers h
+                ON h.doc_type = l.doc_type AND h.doc_no = rtrim(l.doc_no) AND h.doc_date >= DATE '2018-11-01'"""
+    _, lines = InvoiceDatabase(connection).read(spark, earliest=day("2018-11-01"))
+    assert_same(lines.select("line_id"), run_sql(odd_dir, recent))
+
+
+def test_the_command_line_exports_from_a_database(connection, odd_dir, workspace, tmp_path):
+    (tmp_path / "database.json").write_text(json.dumps({"connection": connection, "parallel_reads": 2}))
+    (tmp_path / "history.csv").write_text("date,symbol,price\n2018-06-30,,\n")
+    sources = ["--database", str(tmp_path / "database.json"), "--history", str(tmp_path / "history.csv")]
+    main(["export", *sources, "--restate-months", "2", "--output", workspace.root])
+    expected = f"FROM ({pricing_sql.MONTHLY_PRICES}) WHERE date >= DATE '2018-05-01'"
+    assert_same(workspace.history().table.read(), run_sql(odd_dir, expected))
+
+
 def test_database_credentials_are_not_printed():
     # This password is made up for the test.
     assert "hunter2" not in repr(InvoiceDatabase({"url": "jdbc:derby:memory:none", "password": "hunter2"}))

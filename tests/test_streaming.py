@@ -128,7 +128,7 @@ def test_hourly_closes_count_each_quote_once(sql, inbox, workspace):
     closes = {}
     for quote in sql(f"{feeds_sql.VALID_QUOTES} ORDER BY quoted_at, quote_id").to_pylist():
         key = quote["feed"], quote["symbol"], quote["quoted_at"].replace(minute=0, second=0, microsecond=0)
-        closes[key] = (closes.get(key, [0])[0] + 1, quote["quoted_at"], quote["price"])
+        closes[key] = (closes.get(key, [0])[0] + 1, quote["quoted_at"], quote["price"], quote["quote_id"])
     assert tuples(workspace.table("hourly_closes").read()) == sorted(key + close for key, close in closes.items())
 
 
