@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from comove.numerics.online import BATCH_ROWS
 from comove.operators.correlation import MAX_LAG
+from comove.operators.deliveries import delivered_prices
 from comove.operators.features import DEFAULT_LAGS
 from comove.operators.history import first_day_needed
 from comove.operators.panel import ALIGNMENTS, FILLS
@@ -49,7 +50,9 @@ def _export(args: Arguments, workspace: Workspace) -> None:
 
 def _ingest(args: Arguments, workspace: Workspace) -> None:
     """Load a landing folder of delivered CSV price files."""
-    ingest.ingest_deliveries(args.deliveries, workspace)
+    records = ingest.ingest_deliveries(args.deliveries, workspace)
+    if args.prepare:
+        prepare.prepare(delivered_prices(records), workspace, args.frequency, args.fill, args.align)
 
 
 def _prepare(args: Arguments, workspace: Workspace) -> None:
@@ -124,11 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     frequency.add_argument("--frequency", default="B", help="B, D, W-FRI, ME, MS, h, 15min, ...")
 
     panel = argparse.ArgumentParser(add_help=False, parents=[frequency])
-    panel.add_argument("--futures", required=True, help="CSV futures prices: date, symbol, price")
-    panel.add_argument("--date-format", help="pattern of the CSV dates, such as MM/dd/yyyy, if not ISO 8601")
     panel.add_argument("--fill", choices=FILLS, default="ffill", help="what a date without a price takes")
     panel.add_argument("--align", choices=ALIGNMENTS, default="exact", help="which price a date takes")
 
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("--futures", required=True, help="CSV futures prices: date, symbol, price")
+    feeds.add_argument("--date-format", help="pattern of the CSV dates, such as MM/dd/yyyy, if not ISO 8601")
+
     symbols = argparse.ArgumentParser(add_help=False)
     symbols.add_argument("--symbols", nargs="+", help="products to include; all if left out")
 
@@ -152,9 +157,10 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("export", _export, invoices, from_scratch)
-    command = add("ingest", _ingest)
+    command = add("ingest", _ingest, panel)
     command.add_argument("--deliveries", required=True, help="folder of <feed>/<file_id>_<name> files")
-    command = add("prepare", _prepare, panel)
+    command.add_argument("--prepare", action="store_true", help="also store the panel of the loaded prices")
+    command = add("prepare", _prepare, feeds, panel)
     command.add_argument("--products", required=True, help="CSV product prices: date, symbol, price")
     command = add("import-wide", _import_wide, frequency)
     command.add_argument("--wide", required=True, help="wide Parquet file or folder")
@@ -166,5 +172,5 @@ def _parser() -> argparse.ArgumentParser:
     command = add("train-requests", _train_requests)
     command.add_argument("--tables", required=True, help="folder with train_requests.parquet")
     add("predict", _predict, symbols)
-    add("refresh", _refresh, invoices, panel, training)
+    add("refresh", _refresh, invoices, feeds, panel, training)
     return parser

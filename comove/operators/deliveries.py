@@ -90,3 +90,8 @@ def latest_delivered(records: DataFrame) -> DataFrame:
     """Per series and time, the last record of the last file to have arrived."""
     last = F.max(F.struct("file_id", "row_no", "price"))
     return records.groupBy("feed", "symbol", "ts").agg(last.alias("last")).select("feed", "symbol", "ts", "last.*")
+
+
+def delivered_prices(records: DataFrame) -> DataFrame:
+    """Kept records as tidy prices, ready for a panel."""
+    return latest_delivered(records).select("feed", "symbol", "ts", "price", F.col("file_id").alias("seq"))

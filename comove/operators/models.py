@@ -73,7 +73,8 @@ def _model_features(models: DataFrame, panel: Panel) -> FeatureSet:
 
 
 def _forecast() -> Column:
-    terms = F.transform("features", lambda value, i: (value - F.col("feature_mean")[i]) * F.col("slopes")[i])
+    centred = F.zip_with("features", "feature_mean", lambda value, mean: value - mean)
+    terms = F.zip_with(centred, "slopes", lambda value, slope: value * slope)
     return F.aggregate(terms, F.col("intercept"), lambda total, term: total + term)
 
 

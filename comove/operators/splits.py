@@ -50,10 +50,11 @@ def scaling_stats(rows: DataFrame) -> DataFrame:
     return (
         with_split(rows)
         .where(~F.col("is_test"))
-        .select("symbol", F.posexplode("features").alias("position", "value"))
+        .select("symbol", "date", F.posexplode("features").alias("position", "value"))
         .groupBy("symbol", (F.col("position") + 1).alias("feature_no"))
         .agg(
             F.count("*").alias("train_rows"),
+            F.max("date").alias("trained_through"),
             F.avg("value").alias("mean"),
             _scale(F.stddev_pop("value")).alias("scale"),
         )
@@ -63,6 +64,14 @@ def scaling_stats(rows: DataFrame) -> DataFrame:
 def standardize(rows: DataFrame) -> DataFrame:
     """Add ``is_test`` and the z-scores ``z``, scaled by the symbol's training rows so that tests stay unseen."""
     scaler = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale")))
-    scalers = scaling_stats(rows).groupBy("symbol").agg(scaler["mean"].alias("mean"), scaler["scale"].alias("scale"))
-    z = F.transform("features", lambda value, i: (value - F.col("mean")[i]) / F.col("scale")[i])
-    return with_split(rows).join(scalers.hint("merge"), "symbol").select(*rows.columns, "is_test", z.alias("z"))
+    scalers = (
+        scaling_stats(rows)
+        .groupBy("symbol", "trained_through")
+        .agg(scaler["mean"].alias("mean"), scaler["scale"].alias("scale"))
+    )
+    centred = F.zip_with("features", "mean", lambda value, mean: value - mean)
+    return rows.join(scalers.hint("shuffle_hash"), "symbol").select(
+        *rows.columns,
+        (F.col("date") > F.col("trained_through")).alias("is_test"),
+        F.zip_with(centred, "scale", lambda value, scale: value / scale).alias("z"),
+    )

@@ -150,7 +150,7 @@ class VersionedTable:
         folders.write_marker(self.spark, f"{self.folder_of(commit)}/_COMMIT", asdict(commit))
 
     def _rows(self, commit: Commit) -> DataFrame:
-        columns = StructType.fromJson(commit.schema).names
+        columns = ["`" + name.replace("`", "``") + "`" for name in StructType.fromJson(commit.schema).names]
         if not commit.keys or len(commit.versions) == 1:
             return self._scan(commit, commit.versions).select(columns)
         changes = self._scan(commit, commit.versions[1:])

@@ -17,7 +17,7 @@ from comove.sources.tables import SCHEMAS
 DAYS = [dt.date(2017, 10, 1) + dt.timedelta(offset) for offset in range(455)]
 BUSINESS_DAYS = [day for day in DAYS if day.weekday() < 5]
 
-FUTURES = ["OIL", 'gas, "wet"', "oil"]
+FUTURES = ["OIL", 'gas.`2`, "wet" ', "oil"]
 # In code-point order the last two come in this order; in UTF-16 order they would be swapped.
 AWKWARD_SYMBOLS = ['a, "b" ', "two\nlines", "\N{FULLWIDTH DIGIT ONE}", "\U0001f9ea"]
 

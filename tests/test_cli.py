@@ -5,7 +5,9 @@ import pytest
 
 from comove.cli import main
 from comove.operators.models import current_models
-from tests.support.frames import run_sql, tuples
+from comove.operators.panel import PANEL_COLUMNS
+from tests.support.arrivals import land_files
+from tests.support.frames import day, run_sql, tuples
 
 
 @pytest.fixture
@@ -41,6 +43,18 @@ def test_from_invoices_to_a_forecast_one_job_at_a_time(odd_dir, futures_csv, wor
     assert (forecast.symbol, forecast.status, str(forecast.as_of)) == ("HOT", "ok", "2018-12-31")
 
 
+def test_from_delivered_files_to_a_wide_panel_and_back(odd_dir, workspace, tmp_path):
+    land_files(run_sql(odd_dir, "FROM feed_files"), tmp_path / "in")
+    main(["ingest", "--deliveries", str(tmp_path / "in"), "--prepare", "--frequency", "D", "--output", workspace.root])
+    prepared = tuples(workspace.table("panel").read(), *PANEL_COLUMNS)
+    assert ("chem", "0047", day("2018-01-02"), 3.0, None) in prepared
+
+    main(["export-wide", "--output", workspace.root])
+    main(["import-wide", "--wide", workspace.path("wide_panel"), "--frequency", "D", "--output", workspace.root])
+    assert "seq" not in workspace.table("panel").read().columns
+    assert tuples(workspace.table("panel").read(), *PANEL_COLUMNS) == prepared
+
+
 def test_a_job_needs_exactly_one_invoice_source(capsys):
     with pytest.raises(SystemExit):
         main(["export", "--output", "unused"])

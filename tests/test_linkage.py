@@ -88,7 +88,7 @@ def test_report_files(spark, panel, odd_dir, workspace):
         )
 
     header, *lines = csv.reader(text("corr_spearman").splitlines(keepends=True))
-    assert header == ["product", "fut_OIL", 'fut_gas, "wet"', "fut_oil"]
+    assert header == ["product", "fut_OIL", 'fut_gas.`2`, "wet" ', "fut_oil"]
     assert [line[0] for line in lines] == [f"chem_{symbol}" for (symbol,) in tuples(panel.symbols("chem"))]
     assert lines[0] == ["chem_0047", "", "", ""]
     for name, statistic in (("granger_minp", "granger_min_p"), ("cointegration_p", "coint_p")):

@@ -132,7 +132,7 @@ def test_hourly_closes_count_each_quote_once(sql, inbox, workspace):
     assert tuples(workspace.table("hourly_closes").read()) == sorted(key + close for key, close in closes.items())
 
 
-def test_a_running_stream_takes_one_file_per_batch(spark, sql, inbox, workspace):
+def test_a_running_stream_takes_one_file_per_batch_and_leaves_the_session_as_it_was(spark, sql, inbox, workspace):
     for part in thirds(sql("FROM intraday_quotes")):
         land_rows(part, inbox)
     query = quotes.track_hourly_closes(str(inbox), workspace, Schedule(interval="100 milliseconds", max_files=1))
@@ -143,11 +143,12 @@ def test_a_running_stream_takes_one_file_per_batch(spark, sql, inbox, workspace)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_quote_returns_skip_late_and_repeated_quotes(sql, inbox, workspace):
-    first, second, third = thirds(sql("FROM intraday_quotes ORDER BY quote_id"))
-    parts = [first, pa.concat_tables([first[-20:], second]), third]
+def test_quote_returns_skip_repeats_and_set_late_quotes_aside(sql, inbox, workspace):
+    straggler = f"quote_id = (SELECT min(quote_id) FROM ({feeds_sql.VALID_QUOTES}))"
+    first, second, third = thirds(sql(f"FROM intraday_quotes ORDER BY {straggler}, quote_id"))
+    parts = [first, pa.concat_tables([first[-20:], second, *[second[:1]] * 100]), third]
     deliver(parts, inbox, lambda: quotes.emit_quote_returns(str(inbox), workspace), "series_heads")
-    accepted, late = brute_force.quote_returns(sql(f"{feeds_sql.VALID_QUOTES} ORDER BY quote_id"))
+    accepted, late = brute_force.quote_returns(sql(f"FROM ({feeds_sql.VALID_QUOTES}) ORDER BY {straggler}, quote_id"))
     assert_same(workspace.table("quote_returns").read(), accepted)
     assert_same(workspace.table("late_quotes").read(), late)
 
