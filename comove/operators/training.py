@@ -157,29 +157,29 @@ def continue_training(
 
 
 def warmup_models(features: FeatureSet) -> DataFrame:
-    """Each product's first model, from its oldest rows only, and the ``epochs`` that it took."""
+    """Each product's first model, from repeated passes over its oldest rows only."""
 
     def fit(sample: Sample) -> dict:
         return _finished(online.warm_up(sample.x, sample.y), sample)
 
     place = F.row_number().over(Window.partitionBy(SETTING).orderBy("t"))
     oldest = features.labelled_rows().withColumn("place", place).where(F.col("place") <= online.WARMUP_ROWS)
-    fitted = _named(_fit_each(oldest, SETTING, fit, _MODEL_FIELDS), features.panel)
-    return fitted.withColumn("epochs", (F.col("n_updates") / F.col("n_seen")).cast("int"))
+    return _named(_fit_each(oldest, SETTING, fit, _MODEL_FIELDS), features.panel)
 
 
 def converged_models(features: FeatureSet) -> DataFrame:
-    """Each product's robust regression solved on all its rows, with the ``objective`` reached."""
+    """Each product's robust regression solved on all its rows, with its ``feature_scale`` and ``objective``."""
 
     def fit(sample: Sample) -> dict:
         mean, variance = sample.x.mean(axis=0), sample.x.var(axis=0)
-        z = (sample.x - mean) / huber.scale_of(variance)
+        scale = huber.scale_of(variance)
+        z = (sample.x - mean) / scale
         weights, objective = huber.minimize(lambda at: huber.loss_totals(z, sample.y, at), z.shape[1])
         model = Model(mean, variance, weights[:-1], weights[-1], n_seen=len(z), n_updates=len(z))
-        return _finished(model, sample) | {"objective": objective}
+        return _finished(model, sample) | {"feature_scale": scale, "objective": objective}
 
-    fitted = _fit_each(features.labelled_rows(), SETTING, fit, f"{_MODEL_FIELDS}, objective double")
-    return _named(fitted, features.panel)
+    fields = f"{_MODEL_FIELDS}, feature_scale array<double>, objective double"
+    return _named(_fit_each(features.labelled_rows(), SETTING, fit, fields), features.panel)
 
 
 def walk_forward(features: FeatureSet, batch_rows: int = BATCH_ROWS) -> DataFrame:

@@ -105,6 +105,17 @@ def train_requests(panel: Panel, requests: DataFrame, workspace: Workspace) -> D
     return workspace.publish("request_metrics", training.request_outcomes(validated, trained), "json")
 
 
+def train_warmups(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
+    """Add to ``models`` a first model per product for `resume_training` to go on from; returns them with ``epochs``."""
+    stored = workspace.models.add(training.warmup_models(for_products(panel, lags, steps)))
+    return stored.withColumn("epochs", (F.col("n_updates") / F.col("n_seen")).cast("int"))
+
+
+def train_to_convergence(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
+    """Write ``converged_models``, the exact fits that online training approaches. They can be added to ``models``."""
+    return workspace.publish("converged_models", training.converged_models(for_products(panel, lags, steps)))
+
+
 def train_pooled(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
     """Train one model on all products' rows and write it, with its scaler and metrics, to ``pooled_model``."""
     model = pooled_model(for_products(panel, lags, steps))

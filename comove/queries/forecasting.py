@@ -11,7 +11,6 @@ from comove.operators.models import check_models, evaluate_models
 from comove.plans import predict, train
 from comove.plans.refresh import refresh
 from comove.queries.panels import daily_panel, realized_panel
-from comove.runtime import materialize
 from comove.sources.tables import read_invoices, read_table
 from comove.sources.workspace import Workspace
 
@@ -76,15 +75,13 @@ def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_warmup_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every product's first model, from repeated passes over its oldest 200 rows."""
-    models = materialize(training.warmup_models(for_products(daily_panel(spark, data_dir))))
-    Workspace.fresh(spark, "warmup").models.add(models)
+    models = train.train_warmups(daily_panel(spark, data_dir), Workspace.fresh(spark, "warmup"))
     return models.select("symbol", "n_seen", "epochs", "intercept", "coef")
 
 
 def fit_full_batch_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every product's robust regression, solved to convergence on all its rows."""
-    models = materialize(training.converged_models(for_products(daily_panel(spark, data_dir))))
-    Workspace.fresh(spark, "full-fit").models.add(models)
+    models = train.train_to_convergence(daily_panel(spark, data_dir), Workspace.fresh(spark, "full-fit"))
     return models.select("symbol", F.col("n_seen").alias("n"), "objective", "intercept", "coef")
 
 

@@ -47,8 +47,7 @@ def restate_recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices that today's invoices contradict, and past months that the history lacks."""
-    history = Workspace.fresh(spark, "audit").history(read_table(spark, data_dir, "price_history")).load()
-    return export.audit_history(*read_invoices(spark, data_dir), history)
+    return export.audit_history(*read_invoices(spark, data_dir), read_table(spark, data_dir, "price_history"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
