@@ -19,15 +19,22 @@ _COLUMN_NAME = rf"(?s)\A({LEVEL_PREFIX})?({PRODUCT}|{FUTURE})_(.*)\z"
 
 
 def wide_columns(panel: Panel) -> DataFrame:
-    """``(column_no, column_name, dates, cells)`` per wide column, symbols in code-point order within a block."""
+    """``(column_no, column_name, dates, cells)`` per wide column, symbols in code-point order within a block.
+
+    Only the names are sorted. The cells are shuffled once, by whoever groups them into files.
+    """
+    places = number_sorted(panel.extent.series.where(F.col("feed").isin(PRODUCT, FUTURE)), SERIES, "place")
     history = F.sort_array(F.collect_list(F.struct("date", "level", "ret")))
-    series = panel.rows.where(F.col("feed").isin(PRODUCT, FUTURE)).groupBy(SERIES).agg(history.alias("history"))
-    name = F.concat("feed", F.lit("_"), "symbol")
-    levels = F.lit(False), F.concat(F.lit(LEVEL_PREFIX), name), F.col("history.level")
-    returns = F.lit(True), name, F.col("history.ret")
-    both = F.stack(F.lit(2), *levels, *returns).alias("is_return", "column_name", "cells")
-    columns = series.select(F.col("history.date").alias("dates"), both)
-    return number_sorted(columns, ["is_return", "column_name"], "column_no").drop("is_return")
+    name, place = F.concat("feed", F.lit("_"), "symbol"), F.col("place")
+    levels = place, F.concat(F.lit(LEVEL_PREFIX), name), F.col("history.level")
+    returns = place + panel.size(PRODUCT).series + panel.size(FUTURE).series, name, F.col("history.ret")
+
+    def placed(feed: str) -> DataFrame:
+        series = panel.feed(feed).groupBy("symbol").agg(history.alias("history"))
+        return series.join(places.where(F.col("feed") == feed).hint("merge"), "symbol")
+
+    both = F.stack(F.lit(2), *levels, *returns).alias("column_no", "column_name", "cells")
+    return placed(PRODUCT).unionByName(placed(FUTURE)).select(F.col("history.date").alias("dates"), both)
 
 
 def long_rows(columns: DataFrame) -> DataFrame:

@@ -56,6 +56,16 @@ def test_without_futures_a_product_has_only_its_own_lags(spark):
     assert tuples(rows, "features", "y") == [([2, 1], 4)]
 
 
+def test_equal_returns_have_a_deviation_of_exactly_zero(spark):
+    rows = for_products(returns_panel(spark, {"X": range(4)}, {"F": [0.1] * 4}), lags=3).rows()
+    assert [features[-1] for (features,) in tuples(rows, "features")] == [0]
+
+
+def test_a_constant_feature_is_stored_without_rounding_noise_for_a_variance(spark):
+    panel = returns_panel(spark, {"X": [0.1] * 30}, {})
+    assert tuples(train_models(for_products(panel, lags=2)), "feature_var") == [([0, 0],)]
+
+
 def test_batches_and_split_of_212_rows(spark):
     rows = spark.range(212).select(F.lit("A").alias("symbol"), F.col("id").alias("date"))
     assert tuples(

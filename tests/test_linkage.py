@@ -29,6 +29,12 @@ def test_correlations_use_common_dates_and_share_tied_ranks(spark):
         assert tuples(measure(panel)) == [("P", "F", 5, pytest.approx(expected, abs=1e-6)), ("flat", "F", 6, None)]
 
 
+def test_returns_that_agree_to_twelve_decimals_tie(spark):
+    panel = returns_panel(spark, {"apart": [0.1, 0.1 + 2e-12], "tied": [0.1, 0.1 + 2e-14]}, {"F": [1, 2]})
+    for measure in (correlation.spearman_pairs, correlation.approximate_spearman_pairs):
+        assert tuples(measure(panel), "chem", "corr") == [("apart", 1), ("tied", None)]
+
+
 def test_a_leading_future_shows_at_a_negative_lag(spark):
     moves = [1, -2, 3, 0, -1, 4, -3, 2]
     cross = correlation.cross_correlations(returns_panel(spark, {"P": [0, 0, *moves[:-2]]}, {"F": moves}), max_lag=2)
@@ -60,6 +66,12 @@ def test_rankings_ignore_noise_beyond_nine_decimals(spark):
     assert tuples(correlation.top_pairs(best), "rank", "chem", "corr") == [(1, "B", 0.5), (2, "b", -0.5)]
 
 
+def test_rankings_per_product_keep_the_three_strongest(spark):
+    rows = [("P", future, corr) for future, corr in zip("ABCDE", [0.2, -0.9, None, 0.5, -0.2])] + [("Q", "A", 0.0)]
+    chosen = correlation.shortlist(frame(spark, "chem string, future string, corr double", rows))
+    assert tuples(chosen, "chem", "rank", "future") == [("P", 1, "B"), ("P", 2, "D"), ("P", 3, "A"), ("Q", 1, "A")]
+
+
 def test_rolling_windows_must_be_full_and_varied(spark):
     panel = returns_panel(spark, {"P": [1, 2, 4, 3, None, 5]}, {"F": [0.1, 0.1, 0.1, 1, 2, 3]})
     rolling = [corr for _, corr in tuples(rolling_correlations(panel, window=3), "date", "corr")]
