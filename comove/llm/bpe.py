@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comove.functions.parsing import evaluated_once
 from comove.llm.arrays import flat_bytes, offsets_of, pack, ranges, unpack
 from comove.llm.batches import BATCH_BYTES, use_small_batches
-from comove.llm.columns import text_or_empty, with_results
+from comove.llm.columns import text_or_empty
 from comove.llm.merges import TOKEN_ID, MergeTable
 from comove.llm.pieces import PieceFinder
 
@@ -32,7 +33,9 @@ def encode(docs: DataFrame, table: MergeTable) -> DataFrame:
     """
     use_small_batches(docs.sparkSession)
     ids = F.arrow_udf(lambda texts: encode_texts(texts, table), "binary")(F.make_valid_utf8(text_or_empty()))
-    return with_results(docs, docs, token_ids=ids, n_tokens=(F.octet_length(ids) / 4).cast("long"))
+    # Spark would otherwise encode again for each Python function that reads the ids.
+    encoded = docs.withColumn("token_ids", evaluated_once(ids))
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
@@ -41,8 +44,7 @@ def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
     Null or no ids give the empty text. Unknown ids are skipped, and broken characters become U+FFFD.
     """
     use_small_batches(encoded.sparkSession)
-    decoded = F.arrow_udf(lambda ids: decode_ids(ids, table), "string")("token_ids")
-    return with_results(encoded, encoded, decoded=decoded)
+    return encoded.withColumn("decoded", F.arrow_udf(lambda ids: decode_ids(ids, table), "string")("token_ids"))
 
 
 class StreamEncoder:

@@ -2,6 +2,7 @@
 
 Large-star and small-star steps (Kiveris et al., 2014) rewire the edges until each component is a star
 around its smallest node. Every step is an aggregate and a join, so no node's neighbours are ever gathered.
+Aggregates are stored before they are joined back, which lets adaptive execution split a busy key.
 """
 
 from __future__ import annotations
@@ -16,20 +17,21 @@ from pyspark.sql import functions as F
 from comove.llm.arrays import numpy_columns
 from comove.llm.batches import pools
 from comove.llm.columns import LAST_RANK
-from comove.llm.scratch import Scratch
+from comove.runtime import materialize
 
-_CONTRACTED_BYTES = 16 * 1024 * 1024
+_EDGES_PER_POOL = 500_000
+_EDGE_BYTES = 16
 
 
-def label_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id that a node can reach, and ``leads``, true once per component.
 
     ``nodes`` has ``node``, the ``rank`` of its id and a ``digest`` that breaks ties. ``edges`` has ``node``
     and ``root``, in any direction. A component in which every id is null gets a null ``component_id``.
     """
-    rooted = nodes.join(_stars(edges, scratch), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = nodes.join(_stars(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     order = F.struct("rank", "digest")
-    leaders = scratch.table(rooted.groupBy("root").agg(F.min(order).alias("leader")))
+    leaders = materialize(rooted.groupBy("root").agg(F.min(order).alias("leader")))
     return rooted.join(leaders, "root").select(
         *nodes.columns,
         F.nullif("leader.rank", F.lit(LAST_RANK)).alias("component_id"),
@@ -50,29 +52,31 @@ def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return roots
 
 
-def _stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _stars(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node that is not the smallest of its component."""
     edges = edges.where("node != root").select("node", "root")
     while True:
-        edges = scratch.table(edges.hint("rebalance", "node").mapInArrow(_contract, "node long, root long"))
+        pooled = edges.coalesce(edges.count() // _EDGES_PER_POOL + 1)
+        edges = materialize(pooled.mapInArrow(_contract, "node long, root long"))
         neighbours = edges.union(edges.select("root", "node"))
         nearest = neighbours.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("degree"))
         if nearest.where("smallest < node AND degree > 1").count() == 0:
             return edges
-        lowered = edges.join(scratch.table(nearest).withColumnRenamed("node", "root"), "root")
-        edges = _small_star(scratch.table(lowered.select("node", F.least("root", "smallest").alias("root"))))
+        lowered = edges.join(materialize(nearest).withColumnRenamed("node", "root"), "root")
+        large_star = materialize(lowered.select("node", F.least("root", "smallest").alias("root")))
+        edges = materialize(_small_star(large_star))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    nearest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    nearest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
     siblings = edges.join(nearest, "node").where("root != smallest").select("root", "smallest").distinct()
     return nearest.union(siblings).toDF("node", "root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded pool of edges by stars that connect the same nodes, which saves whole steps."""
-    for edges in pools(batches, _CONTRACTED_BYTES):
+    for edges in pools(batches, _EDGES_PER_POOL * _EDGE_BYTES):
         nodes, ends = np.unique(np.stack(numpy_columns(edges, "node", "root")), return_inverse=True)
         roots = nodes[smallest_reachable(len(nodes), *ends)]
         moved = roots != nodes

@@ -73,8 +73,8 @@ def near_duplicate_vectors(
             .agg(F.min(rank_of("vec_id")).alias("rank"), F.count("*").alias("copies"))
             .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")})
         )
-        found = scratch.table(_search(distinct, threshold, options, scratch))
-        classes = label_components(distinct.select("node", "digest", "rank", "copies"), found, scratch)
+        found = materialize(_search(distinct, threshold, options, scratch))
+        classes = label_components(distinct.select("node", "digest", "rank", "copies"), found)
         classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         classes = materialize(classes.select("digest", "component_id", links.alias("n_links")))
@@ -111,7 +111,7 @@ def _search(distinct: DataFrame, threshold: float, options: IndexOptions, scratc
     distinct = distinct.drop("digest")
     schema = f"{distinct.schema.toDDL()}, home long, code binary, error float, probes array<long>"
     indexed = scratch.table(distinct.mapInArrow(index, schema))
-    tiles = _tiles(indexed, options.tile_rows, scratch).groupBy(*_LIST, "member_part", "query_part")
+    tiles = _tiles(indexed, options.tile_rows).groupBy(*_LIST, "member_part", "query_part")
     return tiles.applyInArrow(link, "node long, root long, links long")
 
 
@@ -127,7 +127,7 @@ def _fit(distinct: DataFrame, options: IndexOptions) -> Quantiser:
     return Quantiser.fit(_unit_points(sample, width), max(wanted, 1))
 
 
-def _tiles(indexed: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
+def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     """Cut each list's members and queries into parts, and send every part to meet each of the other side."""
     is_member = F.col("is_member")
 
@@ -140,7 +140,7 @@ def _tiles(indexed: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
         F.ceil(F.count_if(is_member) / tile_rows).alias("member_parts"),
         F.ceil(F.count_if(~is_member) / tile_rows).alias("query_parts"),
     )
-    tiles = entries.join(scratch.table(sizes.where("member_parts > 0")), _LIST)
+    tiles = entries.join(materialize(sizes.where("member_parts > 0")), _LIST)
     for side, on_side in (("member", is_member), ("query", ~is_member)):
         parts = F.col(f"{side}_parts")
         entered = F.when(on_side, F.array(F.pmod(F.xxhash64("node"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))

@@ -83,17 +83,16 @@ def _classify_texts(docs: DataFrame, similarity: Similarity, count_links: bool)
     use_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         texts = scratch.table(_distinct_texts(docs))
-        sets = scratch.table(shared_shingles(texts, similarity.width, similarity.ratio))
-        nodes = texts.select("node", "digest", "rank", "copies").join(sets.select("node", "size"), "node")
-        sets = sets.where("prefix > 0")
+        texts = scratch.table(shared_shingles(texts, similarity.width, similarity.ratio))
+        sets = texts.where("prefix > 0")
 
         members = _block_members(sets, scratch)
-        attached = members.where(F.lit(False)) if count_links else _attached(members, sets, similarity, scratch)
+        attached = members.where(F.lit(False)) if count_links else _attached(members, sets, similarity)
         attached = attached.select("leader", "node")
-        found = scratch.table(_multiply(_tiles(members, attached, similarity, scratch), sets, similarity))
+        found = materialize(_multiply(_tiles(members, attached, similarity), sets, similarity))
 
-        edges = found.select("node", "root").union(attached)
-        classes = label_components(scratch.table(nodes), edges, scratch).withColumnRenamed("size", "n_shingles")
+        nodes = texts.select("node", "digest", "rank", "copies", F.col("size").alias("n_shingles"))
+        classes = label_components(nodes, found.select("node", "root").union(attached))
         if count_links:
             classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             classes = classes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -127,8 +126,8 @@ def _block_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
     leader = F.min(F.struct("own", "node")).node.alias("leader")
     leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("texts"))
-    leaders = scratch.table(leaders.where("texts > 1").drop("texts"))
-    return scratch.table(postings.join(leaders, "shingle").select("leader", "node", "weight").distinct())
+    leaders = materialize(leaders.where("texts > 1").drop("texts"))
+    return materialize(postings.join(leaders, "shingle").select("leader", "node", "weight").distinct())
 
 
 def _parts(weight: Column, similarity: Similarity) -> Column:
@@ -139,21 +138,21 @@ def _part(parts: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(parts))
 
 
-def _attached(members: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _attached(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of large blocks that are connected to their leader within one part of the block.
 
     This takes one tile per part, and leaves few members of a group of near copies to be compared in full.
     """
     blocks = members.groupBy("leader").agg(_parts(F.col("weight"), similarity).alias("parts"))
-    large = members.join(scratch.table(blocks.where("parts > 1")), "leader")
+    large = members.join(materialize(blocks.where("parts > 1")), "leader")
     parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
     part = F.col("part")
     tiles = large.withColumn("part", F.explode(parts.otherwise(F.array(_part("parts")))))
     tiles = tiles.select("leader", "node", part, part.alias("low"), part.alias("high"))
-    return scratch.table(_multiply(tiles, sets, similarity).where("root = leader").select("leader", "node").distinct())
+    return materialize(_multiply(tiles, sets, similarity).where("root = leader").select("leader", "node").distinct())
 
 
-def _tiles(members: DataFrame, attached: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+def _tiles(members: DataFrame, attached: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member's ``part`` of its block, and the tiles of parts ``low`` and ``high`` that it enters.
 
     Loose members fill the first parts and meet all parts. Attached ones need not meet each other.
@@ -167,7 +166,7 @@ def _tiles(members: DataFrame, attached: DataFrame, similarity: Similarity, scra
     part = F.when(loose, _part("loose_parts")).otherwise(F.col("loose_parts") + _part("attached_parts"))
     partners = F.col("loose_parts") + F.when(loose, F.col("attached_parts")).otherwise(0)
     return (
-        members.join(scratch.table(blocks.where("loose_parts > 0")), "leader")
+        members.join(materialize(blocks.where("loose_parts > 0")), "leader")
         .select("leader", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )

@@ -54,14 +54,13 @@ def row_block(node: Column, text_bytes: Column) -> Column:
 
 
 def shared_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``node``, ``copies``, set ``size``, ``shingles`` and ``prefix`` of every text.
+    """Replace ``row_block``, ``bytes`` and ``text`` of stored, distinct texts by ``size``, ``shingles`` and ``prefix``.
 
-    ``texts`` is a stored table of distinct texts with ``node``, ``copies``, ``row_block``, ``bytes`` and ``text``.
     ``shingles`` leaves out those of this text alone, which add to no overlap, and lists the rarest first.
     Two similar texts have a shingle in common among the first ``prefix`` of each (Bayardo et al., 2007).
     A text that shares too few shingles to be similar to any other lists none.
     """
-    spark = texts.sparkSession
+    spark, carried = texts.sparkSession, texts.drop("row_block", "bytes", "text").columns
     total_bytes = texts.agg(F.sum("bytes")).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     column_blocks = max(partitions, math.ceil(total_bytes / _TEXT_BYTES_PER_COLUMN_BLOCK))
@@ -86,13 +85,13 @@ def shared_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFr
         reply = pc.index_in(counter_of(shingles), pa.array(counters)).fill_null(-1).to_numpy()
         frequency = np.append(unpack(replies["counts"], _SMALL)[0], 1)[reply]
         sets = _rarest_first(shingles, offsets, frequency, threshold)
-        return pa.table({"node": rows["node"], "copies": rows["copies"], **sets})
+        return pa.table({name: rows[name] for name in carried} | sets)
 
     messages = texts.select("row_block", "text").mapInArrow(announce, _MESSAGE)
     replies = messages.groupBy("column_block").applyInArrow(_reply_with_totals, _MESSAGE)
-    rows = texts.select("row_block", "node", "copies", "text")
-    blocks = rows.groupBy("row_block").cogroup(replies.groupBy("row_block"))
-    return blocks.applyInArrow(reduce_rows, "node long, copies long, size long, shingles array<long>, prefix int")
+    blocks = texts.groupBy("row_block").cogroup(replies.groupBy("row_block"))
+    schema = f"{texts.select(carried).schema.toDDL()}, size long, shingles array<long>, prefix int"
+    return blocks.applyInArrow(reduce_rows, schema)
 
 
 def _messages(

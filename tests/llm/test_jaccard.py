@@ -4,11 +4,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from comove.llm import components, jaccard
 from comove.llm.jaccard import Similarity, drop_near_duplicates, overlap_counts, similarity_classes
-from comove.llm.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, documents, edited, in_order, jaccard_classes, prose, shingles
 from tests.support import session
 from tests.support.frames import frame, tuples
@@ -78,11 +76,11 @@ def test_overlap_counts_are_sizes_of_intersections(left, right):
 
 
 def test_components_of_a_long_chain_that_no_task_sees_whole(spark, rng, monkeypatch):
-    monkeypatch.setattr(components, "_CONTRACTED_BYTES", 1)
+    monkeypatch.setattr(components, "_EDGES_PER_POOL", 4)
     chain = rng.sample(range(60), 60)
     edges = frame(spark, "node long, root long", [*zip(chain, chain[1:]), (61, 62), (62, 61)])
-    nodes = spark.range(63).select(F.col("id").alias("node"), (100 - F.col("id")).alias("rank"), F.lit(0).alias("digest"))
-    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}), Scratch(spark, "t") as scratch:
-        labelled = tuples(components.label_components(nodes, edges, scratch), "node", "component_id", "leads")
+    nodes = spark.range(63).selectExpr("id AS node", "100 - id AS rank", "0 AS digest")
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        labelled = tuples(components.label_components(nodes, edges), "node", "component_id", "leads")
     assert [component for _, component, _ in labelled] == [41] * 60 + [40, 38, 38]
     assert [node for node, _, leads in labelled if leads] == [59, 60, 62]
