@@ -20,10 +20,11 @@ from comove.operators.panel import ALIGNMENTS, FILLS
 from comove.operators.pricing import DEFAULT_SINCE
 from comove.operators.requests import DEFAULT_HORIZON
 from comove.operators.rolling import CORRELATION_WINDOW
-from comove.plans import export, ingest, predict, prepare, report, train
+from comove.plans import correlate, export, ingest, predict, prepare, train
 from comove.plans.refresh import RefreshOptions, refresh
 from comove.sources.database import InvoiceDatabase
-from comove.sources.price_csv import CsvDialect, read_feed_csv
+from comove.sources.model_store import read_models
+from comove.sources.price_csv import read_feed_csv
 from comove.sources.tables import Invoices, read_invoices, read_table
 from comove.sources.workspace import Workspace
 
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("comove").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("comove").getOrCreate()
-    args.job(args, Workspace(spark, args.output))
+    args.job(args, Workspace(spark, args.output, args.panel, args.models))
 
 
 def _export(args: Arguments, workspace: Workspace) -> None:
@@ -57,8 +58,13 @@ def _ingest(args: Arguments, workspace: Workspace) -> None:
 
 def _prepare(args: Arguments, workspace: Workspace) -> None:
     """Put two CSV price feeds on one calendar and store the panel."""
-    dialect = CsvDialect(args.date_format)
-    prepare.prepare_from_csv(args.products, args.futures, workspace, args.frequency, args.fill, args.align, dialect)
+    formats = _date_formats(args)
+    prepare.prepare_from_csv(args.products, args.futures, workspace, args.frequency, args.fill, args.align, formats)
+
+
+def _ingest_feeds(args: Arguments, workspace: Workspace) -> None:
+    """Load two CSV price feeds into a typed table and count the rows that are dropped."""
+    ingest.ingest_feeds(args.products, args.futures, workspace, _date_formats(args))
 
 
 def _import_wide(args: Arguments, workspace: Workspace) -> None:
@@ -71,13 +77,13 @@ def _export_wide(args: Arguments, workspace: Workspace) -> None:
     prepare.export_wide(workspace.panel.load(), workspace)
 
 
-def _report(args: Arguments, workspace: Workspace) -> None:
+def _correlate(args: Arguments, workspace: Workspace) -> None:
     """Write correlations, lead-lag tables and causality tests for the stored panel."""
-    report.write_report(workspace.panel.load(), workspace, args.window, args.max_lag)
+    correlate.write_suite(workspace.panel.load(), workspace, args.window, args.max_lag)
 
 
 def _train(args: Arguments, workspace: Workspace) -> None:
-    """Continue the stored models on the stored panel, start missing ones, and write held-out metrics."""
+    """Continue the stored models on the stored panel, replace unfit or missing ones, and write held-out metrics."""
     job = train.train_products if args.from_scratch else train.update_models
     job(workspace.panel.load(), workspace, _training_options(args))
 
@@ -89,15 +95,30 @@ def _train_requests(args: Arguments, workspace: Workspace) -> None:
 
 def _predict(args: Arguments, workspace: Workspace) -> None:
     """Forecast the next return with the stored models."""
-    predict.predict(workspace.panel.load(), workspace.models.load(), workspace, args.symbols).show(truncate=False)
+    models = read_models(workspace.spark, args.models or workspace.path("models"))
+    predict.predict(workspace.panel.load(), models, workspace, args.symbols).show(truncate=False)
+
+
+def _update_models(args: Arguments, workspace: Workspace) -> None:
+    """Train, then forecast with the models as they are stored."""
+    panel = workspace.panel.load()
+    train.update_models(panel, workspace, _training_options(args))
+    predict.predict(panel, workspace.models.load(), workspace, args.symbols)
+
+
+def _predict_requests(args: Arguments, workspace: Workspace) -> None:
+    """Forecast with the models that train-requests stored."""
+    path = args.models or workspace.table("requested_models").current_folder()
+    models = read_models(workspace.spark, path)
+    predict.predict_requests(workspace.panel.load(), models, workspace, args.requests).show(truncate=False)
 
 
 def _refresh(args: Arguments, workspace: Workspace) -> None:
-    """Export, prepare, report and train in one run."""
+    """Export, prepare, correlate and train in one run."""
     options = RefreshOptions(
         args.since, args.restate_months, args.frequency, args.fill, args.align, _training_options(args)
     )
-    futures = read_feed_csv(workspace.spark, args.futures, "futures", CsvDialect(args.date_format))
+    futures = read_feed_csv(workspace.spark, args.futures, "futures", _date_formats(args).futures)
     refresh(*_invoices(args, workspace), futures, workspace, args.history, options)
 
 
@@ -109,6 +130,10 @@ def _invoices(args: Arguments, workspace: Workspace) -> Invoices:
     return InvoiceDatabase(**json.loads(args.database.read_text())).read(workspace.spark, earliest)
 
 
+def _date_formats(args: Arguments) -> ingest.DateFormats:
+    return ingest.DateFormats(args.date_format, args.futures_date_format or args.date_format)
+
+
 def _training_options(args: Arguments) -> train.TrainingOptions:
     horizon = int(args.horizon) if args.horizon.isdigit() else args.horizon
     return train.TrainingOptions(args.symbols, horizon, args.lags, args.batch_rows)
@@ -132,7 +157,11 @@ def _parser() -> argparse.ArgumentParser:
 
     feeds = argparse.ArgumentParser(add_help=False)
     feeds.add_argument("--futures", required=True, help="CSV futures prices: date, symbol, price")
-    feeds.add_argument("--date-format", help="pattern of the CSV dates, such as MM/dd/yyyy, if not ISO 8601")
+    feeds.add_argument("--date-format", help="pattern of the CSV dates, such as 'MM/dd/yyyy HH:mm', if not ISO 8601")
+    feeds.add_argument("--futures-date-format", help="pattern of the futures' dates, if it is another")
+
+    both_feeds = argparse.ArgumentParser(add_help=False, parents=[feeds])
+    both_feeds.add_argument("--products", required=True, help="CSV product prices: date, symbol, price")
 
     symbols = argparse.ArgumentParser(add_help=False)
     symbols.add_argument("--symbols", nargs="+", help="products to include; all if left out")
@@ -153,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     ) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         command.add_argument("--output", required=True, help="workspace folder that the jobs share")
+        command.add_argument("--panel", help="stored panel to use instead of the workspace's own")
+        command.add_argument("--models", help="model store to use instead, or a Parquet table of models to start from")
         command.set_defaults(job=job)
         return command
 
@@ -160,17 +191,20 @@ def _parser() -> argparse.ArgumentParser:
     command = add("ingest", _ingest, panel)
     command.add_argument("--deliveries", required=True, help="folder of <feed>/<file_id>_<name> files")
     command.add_argument("--prepare", action="store_true", help="also store the panel of the loaded prices")
-    command = add("prepare", _prepare, feeds, panel)
-    command.add_argument("--products", required=True, help="CSV product prices: date, symbol, price")
+    add("ingest-feeds", _ingest_feeds, both_feeds)
+    add("prepare", _prepare, both_feeds, panel)
     command = add("import-wide", _import_wide, frequency)
     command.add_argument("--wide", required=True, help="wide Parquet file or folder")
     add("export-wide", _export_wide)
-    command = add("report", _report)
+    command = add("correlate", _correlate)
     command.add_argument("--window", type=int, default=CORRELATION_WINDOW, help="rows in a rolling correlation")
     command.add_argument("--max-lag", type=int, default=MAX_LAG, help="furthest lead or lag, in rows")
     add("train", _train, training, from_scratch)
     command = add("train-requests", _train_requests)
     command.add_argument("--tables", required=True, help="folder with train_requests.parquet")
     add("predict", _predict, symbols)
+    add("update-models", _update_models, training)
+    command = add("predict-requests", _predict_requests)
+    command.add_argument("--requests", type=int, nargs="+", help="request ids to include; all if left out")
     add("refresh", _refresh, invoices, feeds, panel, training)
     return parser

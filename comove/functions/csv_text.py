@@ -14,6 +14,11 @@ def text_lines(text: Column) -> Column:
     return F.array_remove(F.split(body, r"\r?\n"), "")
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line has an odd number of quotes, as it does if a quoted field goes on in the next line."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def raw_fields(line: Column) -> Column:
     """The comma-separated fields of a line, quotes still on."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

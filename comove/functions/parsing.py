@@ -31,6 +31,15 @@ def parse_timestamp(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _WALL_CLOCK, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
+def parse_with_pattern(text: Column, pattern: str) -> Column:
+    """The wall-clock time of text in a Spark datetime pattern, or null if it is unreadable.
+
+    Only the zoned parser has a form that gives null, but its result depends on the session's time zone.
+    """
+    text, form = F.trim(text), F.lit(pattern)
+    return F.when(F.try_to_timestamp(text, form).isNotNull(), F.to_timestamp_ntz(text, form))
+
+
 def parse_number(text: Column) -> Column:
     """A decimal number with optional sign and exponent, or null for any other text."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

@@ -63,6 +63,11 @@ def rank_correlation(y_grades: np.ndarray, x_grades: np.ndarray) -> list[dict]:
     return [{"n": len(y), "corr": correlation(_mid_ranks(y), _mid_ranks(x))}]
 
 
+def exact_ranks(returns: np.ndarray) -> np.ndarray:
+    """Ranks of complete returns, those that agree to twelve decimals sharing their mean rank."""
+    return _mid_ranks(np.unique(np.rint(returns * 1e12), return_inverse=True)[1])
+
+
 def bucketed_rank_correlation(y: np.ndarray, x: np.ndarray, tolerance: float) -> list[dict]:
     """Spearman's correlation of returns, to within ``tolerance``.
 
@@ -84,7 +89,7 @@ def _bucketed_ranks(returns: np.ndarray, max_angle: float) -> np.ndarray:
     hidden = sizes * sizes * sizes - sizes
     kept = float(len(keys)) ** 3 - len(keys) - hidden.sum()
     if hidden.sum() - hidden[zero_bucket] > kept * math.tan(max_angle) ** 2:
-        grades = np.unique(keys, return_inverse=True)[1]
+        return exact_ranks(returns)
     return _mid_ranks(grades)
 
 

@@ -1,12 +1,13 @@
-"""Stochastic gradient descent on the robust objective, for the rows of one model in date order.
+"""Stochastic gradient descent on the robust objective, with each model's rows in date order.
 
 Rows are never shuffled, so a model depends only on its rows: training in one go, resuming
-from a saved state and learning from a stream all give the same weights.
+from a saved state and learning from a stream all give the same weights. A model's updates are
+sequential, so several models of one width take theirs in lockstep, as the rows of one matrix.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,9 @@ PATIENCE = 5
 
 BATCH_ROWS = 5
 
+# The features and the labels of one model.
+Rows = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -52,63 +56,108 @@ def rows_in_full_batches(rows: int, batch_rows: int) -> int:
 
 
 def train(model: Model | None, x: np.ndarray, y: np.ndarray, batch_rows: int) -> Model | None:
-    """Learn the rows, starting with a warm-up if there is no model yet. No rows change nothing."""
-    if model is None and len(y):
-        size = warmup_size(batch_rows)
-        model, x, y = warm_up(x[:size], y[:size]), x[size:], y[size:]
-    return learn_batches(model, x, y, batch_rows)[0] if len(y) else model
-
-
-def warm_up(x: np.ndarray, y: np.ndarray) -> Model:
-    """A first model, from repeated passes over the rows until the loss stops improving."""
-    mean, variance = x.mean(axis=0), x.var(axis=0)
-    z = (x - mean) / scale_of(variance)
-    coef, intercept, epochs, failures, best = np.zeros(x.shape[1]), 0.0, 0, 0, math.inf
-    while failures < PATIENCE and epochs < MAX_EPOCHS:
-        coef, intercept, errors = _descend(coef, intercept, z, y, epochs * len(y))
-        loss = huber_loss(np.array(errors)).mean()
-        failures = 0 if loss <= best - TOLERANCE else failures + 1
-        best, epochs = min(best, loss), epochs + 1
-    return Model(mean, variance, coef, intercept, len(y), epochs * len(y))
-
-
-def learn_batches(model: Model, x: np.ndarray, y: np.ndarray, batch_rows: int) -> tuple[Model, np.ndarray]:
-    """Per batch, update the scaler and then the weights. Also gives the forecasts made before each batch."""
-    starts = np.arange(0, len(y), batch_rows)
-    batch_of = np.arange(len(y)) // batch_rows
-    seen = model.n_seen + np.minimum(starts + batch_rows, len(y))[:, None]
-    centred = x - model.mean
-    drifts = np.add.reduceat(centred, starts).cumsum(axis=0) / seen
-    squares = model.variance * model.n_seen + np.add.reduceat(centred * centred, starts).cumsum(axis=0)
-    means = np.vstack([model.mean, model.mean + drifts])
-    variances = np.vstack([model.variance, np.maximum(squares / seen - drifts * drifts, 0.0)])
-    scales = scale_of(variances)
-    z = (x - means[batch_of + 1]) / scales[batch_of + 1]
-
-    coefs, intercepts = [model.coef], [model.intercept]
-    for start in starts.tolist():
-        batch = slice(start, start + batch_rows)
-        coef, intercept, _ = _descend(coefs[-1], intercepts[-1], z[batch], y[batch], model.n_updates + start)
-        coefs.append(coef)
-        intercepts.append(intercept)
-
-    slopes = np.array(coefs) / scales
-    forecasts = np.einsum("ij,ij->i", x - means[batch_of], slopes[batch_of]) + np.array(intercepts)[batch_of]
-    n_seen, n_updates = model.n_seen + len(y), model.n_updates + len(y)
-    return Model(means[-1], variances[-1], coefs[-1], intercepts[-1], n_seen, n_updates), forecasts
-
-
-def _descend(
-    coef: np.ndarray, intercept: float, z: np.ndarray, y: np.ndarray, updates_done: int
-) -> tuple[np.ndarray, float, list[float]]:
-    """One update per row. Also gives each row's error just before its update."""
-    coef, errors = coef.copy(), []
-    for update, (row, target) in enumerate(zip(z, y.tolist()), updates_done + 1):
-        rate = INITIAL_RATE / update**RATE_EXPONENT
-        error = float(row.dot(coef)) + intercept - target
-        step = rate * (error if -EPSILON <= error <= EPSILON else math.copysign(EPSILON, error))
-        coef *= 1 - ALPHA * rate
-        coef -= step * row
-        intercept -= step
-        errors.append(error)
-    return coef, intercept, errors
+    """`train_all` for one model."""
+    return train_all([model], [(x, y)], [batch_rows])[0]
+
+
+def train_all(models: Sequence[Model | None], rows: Sequence[Rows], batch_rows: Sequence[int]) -> list[Model | None]:
+    """Let each model learn its rows, starting with a warm-up where there is none yet. No rows change nothing."""
+    models, rows = list(models), list(rows)
+    new = {i: warmup_size(batch_rows[i]) for i, model in enumerate(models) if model is None and len(rows[i][1])}
+    for (i, size), model in zip(new.items(), warm_up([(rows[i][0][:n], rows[i][1][:n]) for i, n in new.items()])):
+        models[i], rows[i] = model, (rows[i][0][size:], rows[i][1][size:])
+    going = [i for i, (_, y) in enumerate(rows) if len(y)]
+    for i, model in zip(going, _learn_batches(*([each[i] for i in going] for each in (models, rows, batch_rows)))):
+        models[i] = model
+    return models
+
+
+def warm_up(rows: Sequence[Rows]) -> list[Model]:
+    """First models, each from repeated passes over its rows until its loss stops improving."""
+    if not rows:
+        return []
+    scalers = [(x.mean(axis=0), x.var(axis=0)) for x, _ in rows]
+    descent = _Descent([((x - mean) / scale_of(variance), y) for (x, y), (mean, variance) in zip(rows, scalers)])
+    counts, (epochs, failures), best = descent.counts, np.zeros((2, len(rows)), int), np.full(len(rows), np.inf)
+    while (going := (failures < PATIENCE) & (epochs < MAX_EPOCHS)).any():
+        loss = huber_loss(descent.run(epochs * counts, going)).sum(axis=0) / counts
+        failures = np.where(going & (loss <= best - TOLERANCE), 0, failures + 1)
+        best, epochs = np.minimum(best, loss), epochs + going
+    fitted = zip(scalers, descent.coef, descent.intercept.tolist(), counts.tolist(), (epochs * counts).tolist())
+    return [Model(*scaler, *rest) for scaler, *rest in fitted]
+
+
+def walk_forward(models: Sequence[Model], rows: Sequence[Rows], batch_rows: int) -> list[np.ndarray]:
+    """Each row's forecast, made just before its batch is learned."""
+    if not models:
+        return []
+    descent, scalers = _scaled_descent(models, rows, [batch_rows] * len(models))
+    updates, coefs, intercepts = np.array([model.n_updates for model in models]), [], []
+    for start in range(0, descent.counts.max(), batch_rows):
+        coefs.append(descent.coef.copy())
+        intercepts.append(descent.intercept.copy())
+        descent.run(updates, rows=slice(start, start + batch_rows))
+    forecasts = []
+    for (x, y), (means, variances), coef, intercept in zip(rows, scalers, np.stack(coefs, 1), np.stack(intercepts, 1)):
+        batch = np.arange(len(y)) // batch_rows
+        z = (x - means[batch]) / scale_of(variances)[batch]
+        forecasts.append(np.einsum("ij,ij->i", z, coef[batch]) + intercept[batch])
+    return forecasts
+
+
+def _learn_batches(models: Sequence[Model], rows: Sequence[Rows], batch_rows: Sequence[int]) -> list[Model]:
+    if not models:
+        return []
+    descent, scalers = _scaled_descent(models, rows, batch_rows)
+    descent.run(np.array([model.n_updates for model in models]))
+    learned = zip(models, scalers, descent.coef, descent.intercept.tolist(), descent.counts.tolist())
+    return [
+        Model(means[-1], variances[-1], coef, intercept, model.n_seen + count, model.n_updates + count)
+        for model, (means, variances), coef, intercept, count in learned
+    ]
+
+
+def _scaled_descent(
+    models: Sequence[Model], rows: Sequence[Rows], batch_rows: Sequence[int]
+) -> tuple[_Descent, list[tuple[np.ndarray, np.ndarray]]]:
+    """Each batch updates the scaler before it is scaled. Also gives means and variances around every batch."""
+    scaled, scalers = [], []
+    for model, (x, y), size in zip(models, rows, batch_rows):
+        starts, after = np.arange(0, len(y), size), np.arange(len(y)) // size + 1
+        seen = model.n_seen + np.minimum(starts + size, len(y))[:, None]
+        centred = x - model.mean
+        drifts = np.add.reduceat(centred, starts).cumsum(axis=0) / seen
+        squares = model.variance * model.n_seen + np.add.reduceat(centred * centred, starts).cumsum(axis=0)
+        means = np.vstack([model.mean, model.mean + drifts])
+        variances = np.vstack([model.variance, np.maximum(squares / seen - drifts * drifts, 0.0)])
+        scalers.append((means, variances))
+        scaled.append(((x - means[after]) / scale_of(variances)[after], y))
+    descent = _Descent(scaled)
+    descent.coef[:], descent.intercept[:] = [model.coef for model in models], [model.intercept for model in models]
+    return descent, scalers
+
+
+class _Descent:
+    """The weights of several models, and their scaled rows padded to one length."""
+
+    def __init__(self, scaled: Sequence[Rows]) -> None:
+        self.counts = np.array([len(y) for _, y in scaled])
+        self._y = np.zeros((self.counts.max(), len(scaled)))
+        self._z = np.zeros((*self._y.shape, scaled[0][0].shape[1]))
+        for model, (z, y) in enumerate(scaled):
+            self._z[: len(y), model], self._y[: len(y), model] = z, y
+        self.coef, self.intercept = np.zeros(self._z.shape[1:]), np.zeros(len(scaled))
+
+    def run(self, updates_done: np.ndarray, going: np.ndarray | bool = True, rows: slice = slice(None)) -> np.ndarray:
+        """One update per row for the models that are ``going``. Gives each row's error just before its update."""
+        places = np.arange(len(self._y))[rows, None]
+        active = (places < self.counts) & going
+        rates = active * INITIAL_RATE / (updates_done + places + 1) ** RATE_EXPONENT
+        errors = np.empty(rates.shape)
+        for error, z, y, rate, decay in zip(errors, self._z[rows], self._y[rows], rates, 1 - ALPHA * rates):
+            error[:] = np.einsum("ij,ij->i", z, self.coef) + self.intercept - y
+            step = rate * np.minimum(np.maximum(error, -EPSILON), EPSILON)
+            self.coef *= decay[:, None]
+            self.coef -= step[:, None] * z
+            self.intercept -= step
+        return errors * active

@@ -8,8 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comove.numerics.arrays import common_rows
+from comove.numerics.association import correlation, exact_ranks, shifted_correlations
 from comove.numerics.econometrics import engle_granger, granger
-from comove.operators.correlation import best_lags, cross_correlations, shortlist
+from comove.operators.correlation import MAX_LAG, best_lags, cross_correlations, shortlist
+from comove.operators.discoveries import with_q_values
 from comove.operators.pairs import PAIR, map_pairs, pair_series
 from comove.operators.panel import Panel
 from comove.runtime import materialize
@@ -45,14 +48,32 @@ def cointegration(panel: Panel, on: str = "ret", pairs: DataFrame | None = None)
     return map_pairs(pair_series(panel, on, pairs), engle_granger, columns)
 
 
-def pair_tests(panel: Panel) -> DataFrame:
-    """``granger_min_p`` and ``coint_p`` on returns, in one pass, for the pairs that can be tested for causality."""
+def significant_pairs(panel: Panel, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Per testable pair: ``pair_p``, corrected for the lags tried, and ``q_value``, corrected for all pairs."""
+    pair_p = F.least(GRANGER_LAGS * F.col("granger_min_p"), F.lit(1.0)).alias("pair_p")
+    corrected = with_q_values(smallest_p(granger_by_lag(panel)).select(*PAIR, pair_p), "pair_p")
+    return corrected.withColumn("significant", F.col("q_value") <= false_discovery_rate)
 
-    def both_tests(y: np.ndarray, x: np.ndarray) -> list[dict]:
-        p_values = [test["p_value"] for test in granger(y, x, GRANGER_LAGS)]
-        return [{"granger_min_p": min(p_values), "coint_p": engle_granger(y, x)[0].get("p_value")}] if p_values else []
 
-    return map_pairs(pair_series(panel), both_tests, "granger_min_p double, coint_p double")
+def pair_statistics(panel: Panel, max_lag: int = MAX_LAG) -> DataFrame:
+    """All of a pair's statistics on returns, from one pass over the packed series.
+
+    These are ``n``, ``pearson``, ``spearman``, the ``lags`` of `cross_correlations` and, where the pair
+    can be tested for causality, ``granger_min_p`` and ``coint_p``.
+    """
+    if max_lag < 0:
+        raise ValueError(f"max_lag must not be negative, but is {max_lag}")
+
+    def statistics(y: np.ndarray, x: np.ndarray) -> list[dict]:
+        common = common_rows(y, x)
+        record = {"n": len(common[0]), "lags": shifted_correlations(y, x, max_lag)}
+        record |= {"pearson": correlation(*common), "spearman": correlation(*map(exact_ranks, common))}
+        if p_values := [test["p_value"] for test in granger(y, x, GRANGER_LAGS)]:
+            record |= {"granger_min_p": min(p_values), "coint_p": engle_granger(y, x)[0].get("p_value")}
+        return [record]
+
+    columns = "n bigint, pearson double, spearman double, granger_min_p double, coint_p double"
+    return map_pairs(pair_series(panel), statistics, f"{columns}, lags array<struct<lag:int, n:bigint, corr:double>>")
 
 
 def screen_and_test(panel: Panel, per_product: int = 3) -> DataFrame:

@@ -7,13 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.functions.calendars import frequency_named
 from comove.functions.statistics import pearson, strength, tie_key
 from comove.numerics.association import bucketed_rank_correlation, rank_correlation, shifted_correlations
 from comove.operators.pairs import PAIR, lagged_pair_returns, map_pairs, pair_returns, pair_series
-from comove.operators.panel import Panel, fill_panel, measure
+from comove.operators.panel import Panel, build_panel, refilled
 
-# How many of the strongest pairs a report follows, and the furthest lead or lag it tries.
+# How many of the strongest pairs the suite follows, and the furthest lead or lag it tries.
 TOP_PAIRS = 6
 MAX_LAG = 10
 
@@ -103,12 +102,12 @@ def shortlist(correlations: DataFrame, per_product: int = 3) -> DataFrame:
 
 def fill_sensitivity(prices: DataFrame, frequency: str = "B") -> DataFrame:
     """Each pair's correlation with gaps filled forward, backward, as of each date and not at all."""
-    extent = measure(prices, frequency_named(frequency))
+    forward = build_panel(prices, frequency)
     panels = {
-        "forward": fill_panel(prices, extent),
-        "backward": fill_panel(prices, extent, fill="bfill"),
-        "asof": fill_panel(prices, extent, align="asof"),
-        "unfilled": fill_panel(prices, extent, fill="none"),
+        "forward": forward,
+        "backward": refilled(forward, "bfill"),
+        "asof": build_panel(prices, frequency, align="asof"),
+        "unfilled": refilled(forward, "none"),
     }
     results = [pearson_pairs(panel).withColumn("method", F.lit(method)) for method, panel in panels.items()]
     wanted = [*(("corr", method) for method in panels), ("n", "unfilled")]

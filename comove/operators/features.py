@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from comove.functions.calendars import Calendar
 from comove.operators.panel import Panel
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize, task_count
+from comove.runtime import ROW_OVERHEAD_BYTES, join_shared, materialize, task_count
 
 DEFAULT_LAGS = 5
 # The rolling deviation spans the lags and needs two returns.
@@ -53,13 +53,14 @@ class FeatureSet:
     ``targets`` has one row per model, with ``symbol``, ``lags``, ``steps``, the product's packed
     returns and the ``reach``: how many rows back no return may be missing. Its other columns
     are copied onto the feature rows. ``market`` has the futures' features per ``lags`` and ``t``,
-    and is None without futures.
+    and is None without futures. ``market_bytes`` and ``target_count`` are upper bounds.
     """
 
     panel: Panel
     targets: DataFrame
     market: DataFrame | None
     market_bytes: int
+    target_count: int
 
     def rows(self) -> DataFrame:
         """``(t, date, features, y)`` per target and date with complete features; ``y`` may be null."""
@@ -70,10 +71,23 @@ class FeatureSet:
         return self.rows().where(F.col("y").isNotNull())
 
     def latest_rows(self, require_label: bool = False) -> DataFrame:
-        """For targets with distinct symbols, each one's newest row, or its newest with a known outcome."""
-        rows = self.labelled_rows() if require_label else self.rows()
-        newest = rows.groupBy("symbol").agg(F.max("t").alias("t"))
-        return self._assemble(self.targets.join(newest.hint("merge"), "symbol"))
+        """Each target's newest row, or its newest with a known outcome. No other row is built."""
+        calendar, features = self.panel.calendar, self
+        if self.market is None:
+            dates = F.sequence(F.lit(calendar.last).cast("bigint"), F.col("reach") + F.lit(calendar.first))
+            targets = self.targets.where(F.col("reach") < calendar.length).withColumn("dates", dates)
+        else:
+            features = replace(self, market=materialize(self.market))
+            dates = features.market.groupBy("lags").agg(F.sort_array(F.collect_list("t"), asc=False).alias("dates"))
+            targets = join_shared(self.targets, dates, ["lags"], self.market_bytes, "symbol", self.panel.salts(1))
+
+        def first_complete(found: Column, t: Column) -> Column:
+            place = t - calendar.first
+            known = _outcome(place).isNotNull() if require_label else F.lit(True)
+            return F.coalesce(found, F.when(known & _is_complete(_looking_back(place - 1, F.col("reach"))), t))
+
+        newest = F.aggregate("dates", F.lit(None).cast("bigint"), first_complete)
+        return features._assemble(targets.withColumn("t", F.explode(F.array_compact(F.array(newest)))).drop("dates"))
 
     def materialized(self) -> FeatureSet:
         """The same features for many passes. The ingredients are stored, as they are far smaller than the rows."""
@@ -83,9 +97,8 @@ class FeatureSet:
     def _assemble(self, dated: DataFrame) -> DataFrame:
         calendar = self.panel.calendar
         place = F.col("t") - calendar.first
-        outcome = F.get("values", (place + F.col("steps")).try_cast("int"))
         rows = (
-            dated.withColumn("y", F.nanvl(outcome, F.lit(None)))
+            dated.withColumn("y", _outcome(place))
             .withColumn("features", _looking_back(place - 1, F.col("reach")))
             .where(_is_complete(F.col("features")))
             .withColumn("features", F.slice("features", 1, F.col("lags")))
@@ -94,7 +107,8 @@ class FeatureSet:
         )
         if self.market is None:
             return rows
-        joined = rows.join(broadcast_if_small(self.market, self.market_bytes), ["lags", "t"])
+        salts = self.panel.salts(calendar.length)
+        joined = join_shared(rows, self.market, ["lags", "t"], self.market_bytes, "symbol", salts)
         return joined.withColumn("features", F.concat("features", "market")).drop("market")
 
 
@@ -114,7 +128,8 @@ def for_products(
     if symbols is not None:
         products = products.where(F.col("symbol").isin(list(symbols)))
     targets = products.withColumn("lags", F.explode(F.lit(lag_counts))).withColumn("steps", F.lit(steps))
-    return _feature_set(panel, targets, lag_counts, reach=F.lit(lag_counts[-1]))
+    demand = dict.fromkeys(lag_counts, panel.size(PRODUCT).series)
+    return _feature_set(panel, targets, demand, reach=F.lit(lag_counts[-1]))
 
 
 def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = ()) -> FeatureSet:
@@ -129,14 +144,15 @@ def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = (
     if spread_by:
         tasks = task_count(panel.spark, sum(demand.values()), panel.calendar.length)
         targets = targets.repartition(tasks, *spread_by)
-    return _feature_set(panel, targets, sorted(demand), reach=F.col("lags"))
+    return _feature_set(panel, targets, demand, reach=F.col("lags"))
 
 
-def _feature_set(panel: Panel, targets: DataFrame, lag_counts: list[int], reach: Column) -> FeatureSet:
-    futures, dates = panel.size(FUTURE).series, panel.calendar.length
+def _feature_set(panel: Panel, targets: DataFrame, demand: dict[int, int], reach: Column) -> FeatureSet:
+    """``demand`` tells how many targets have each lag count."""
+    futures, dates, lag_counts = panel.size(FUTURE).series, panel.calendar.length, sorted(demand)
     size = sum(max(dates - lags, 0) * (8 * futures * (lags + 3) + ROW_OVERHEAD_BYTES) for lags in lag_counts)
     market = _market(panel, lag_counts, reach) if futures else None
-    return FeatureSet(panel, targets.withColumn("reach", reach), market, size)
+    return FeatureSet(panel, targets.withColumn("reach", reach), market, size, sum(demand.values()))
 
 
 def _market(panel: Panel, lag_counts: list[int], reach: Column) -> DataFrame:
@@ -164,6 +180,11 @@ def _on_every_date(packed: DataFrame, calendar: Calendar) -> DataFrame:
     return packed.where(F.col("reach") < calendar.length).withColumn("t", F.explode(dates))
 
 
+def _outcome(place: Column) -> Column:
+    """The return ``steps`` after the zero-based ``place``, or null."""
+    return F.nanvl(F.get("values", (place + F.col("steps")).try_cast("int")), F.lit(None))
+
+
 def _looking_back(place: Column, count: Column) -> Column:
     """``count`` packed values from the zero-based ``place`` backwards."""
     return F.reverse(F.slice("values", (place - count + 2).cast("int"), count))

@@ -39,6 +39,11 @@ def check_models(saved: DataFrame, panel: Panel) -> DataFrame:
 
     An older version never stands in for a rejected one, since that would hide the problem.
     """
+    return with_status(current_models(saved), panel)
+
+
+def with_status(models: DataFrame, panel: Panel) -> DataFrame:
+    """Add to every model its ``status``: ok, or the first reason why it does not fit the panel."""
     lags, width = F.col("lags"), F.size("feature_names")
     sane = (lags >= MIN_LAGS) & (F.col("steps") >= 1) & (F.col("n_seen") >= 1) & (F.col("n_updates") >= 0)
     sound = is_finite(F.col("intercept")) & (F.array_min("feature_var") >= 0)
@@ -52,7 +57,7 @@ def check_models(saved: DataFrame, panel: Panel) -> DataFrame:
         .when(~sound, "bad_weights")
         .otherwise(OK)
     )
-    return materialize(with_product_flag(current_models(saved), panel).withColumn("status", status).drop("is_product"))
+    return materialize(with_product_flag(models, panel).withColumn("status", status).drop("is_product"))
 
 
 def usable(checked: DataFrame) -> DataFrame:
@@ -93,10 +98,10 @@ def scored_outcomes(models: DataFrame, panel: Panel) -> DataFrame:
     return score_rows(models, panel).where(F.col("y").isNotNull()).drop("t", "steps")
 
 
-def latest_forecasts(models: DataFrame, panel: Panel, require_label: bool = False) -> DataFrame:
-    """``(symbol, as_of, predicted_next_return)`` from each model's newest date with complete features."""
+def latest_forecasts(models: DataFrame, panel: Panel, require_label: bool = False, key: str = "symbol") -> DataFrame:
+    """``symbol`` or ``model_id``, ``as_of`` and ``predicted_next_return`` from each model's newest complete date."""
     rows = _model_features(models, panel).latest_rows(require_label)
-    return rows.select("symbol", F.col("date").alias("as_of"), _forecast().alias("predicted_next_return"))
+    return rows.select(key, F.col("date").alias("as_of"), _forecast().alias("predicted_next_return"))
 
 
 def error_measures() -> list[Column]:

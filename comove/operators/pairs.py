@@ -2,7 +2,7 @@
 
 Products are many and futures are few. The futures' side is broadcast when its measured size
 allows, so products stay where they are and statistics per pair need no further shuffle.
-Beyond that size the same joins run as shuffles. Products are never paired with each other.
+Beyond that size the joins are salted by product. Products are never paired with each other.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from comove.numerics.arrays import as_matrix
-from comove.operators.panel import MAX_LISTED_FUTURES, Panel
+from comove.operators.panel import Panel
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, join_shared
 
 PAIR = ["chem", "future"]
 
@@ -36,16 +36,21 @@ def future_returns(panel: Panel) -> DataFrame:
     return panel.feed(FUTURE).select(F.col("symbol").alias("future"), "t", F.col("ret").alias("x"))
 
 
-def futures_side(panel: Panel, futures: DataFrame, copies: int = 1) -> DataFrame:
-    """Prepare for a join a frame with up to ``copies`` rows per future and calendar row."""
+def _futures_bytes(panel: Panel, rows_each: int, values_per_row: int = 0) -> int:
     size = panel.size(FUTURE)
-    bytes_per_date = size.series * ROW_OVERHEAD_BYTES + size.symbol_bytes
-    return broadcast_if_small(futures, bytes_per_date * panel.calendar.length * copies)
+    return rows_each * (size.series * (ROW_OVERHEAD_BYTES + 8 * values_per_row) + size.symbol_bytes)
+
+
+def _match_by_date(panel: Panel, futures: DataFrame, copies: int = 1) -> DataFrame:
+    """Join product returns to a frame with up to ``copies`` rows per future and calendar row."""
+    dates = panel.calendar.length
+    size = _futures_bytes(panel, dates * copies)
+    return join_shared(product_returns(panel), futures, ["t"], size, "chem", panel.salts(dates))
 
 
 def pair_returns(panel: Panel) -> DataFrame:
     """``(chem, future, t, date, y, x)`` for every pair and calendar row, missing returns included."""
-    return product_returns(panel).join(futures_side(panel, future_returns(panel)), "t")
+    return _match_by_date(panel, future_returns(panel))
 
 
 def lagged_pair_returns(panel: Panel, lags: range) -> DataFrame:
@@ -66,7 +71,7 @@ def lagged_pair_returns(panel: Panel, lags: range) -> DataFrame:
             F.when(target.between(first, last), F.col("x")).alias("x"),
         )
     )
-    return product_returns(panel).join(futures_side(panel, shifted, len(lags)), "t")
+    return _match_by_date(panel, shifted, len(lags))
 
 
 def pair_series(panel: Panel, value: Column | str = "ret", pairs: DataFrame | None = None) -> DataFrame:
@@ -74,16 +79,15 @@ def pair_series(panel: Panel, value: Column | str = "ret", pairs: DataFrame | No
 
     With a table of ``pairs``, only those are built, and other products are dropped before any shuffle.
     """
-    if pairs is None and panel.size(FUTURE).series > MAX_LISTED_FUTURES:
-        pairs = pair_returns(panel).select(PAIR).distinct()
+    futures, size = panel.packed(FUTURE, value).toDF("future", "x"), _futures_bytes(panel, 1, panel.calendar.length)
     if pairs is None:
-        every_future = F.explode(F.lit(panel.futures).cast("array<string>"))
-        wanted = panel.packed(PRODUCT, value).withColumn("future", every_future)
+        paired = join_shared(panel.packed(PRODUCT, value), futures, [], size, "symbol", panel.salts(1))
     else:
         listed = pairs.select(F.col("chem").alias("symbol"), "future")
-        wanted = panel.packed(PRODUCT, value, only=listed).join(listed.hint("merge"), "symbol")
-    futures = panel.packed(FUTURE, value).toDF("future", "x")
-    paired = wanted.join(futures_side(panel, futures), "future")
+        listed_bytes = listed.agg(F.sum(F.octet_length(F.concat(*listed.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
+        listed = broadcast_if_small(listed, listed_bytes or 0)
+        wanted = panel.packed(PRODUCT, value, only=listed).join(listed, "symbol")
+        paired = join_shared(wanted, futures, ["future"], size, "symbol", panel.salts(panel.size(FUTURE).series))
     return paired.select(F.col("symbol").alias("chem"), "future", F.col("values").alias("y"), "x")
 
 

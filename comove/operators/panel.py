@@ -7,8 +7,9 @@ was quoted, so windows and arrays per series are bounded and evenly sized.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
@@ -24,9 +25,6 @@ FILLS = ("ffill", "bfill", "none")
 ALIGNMENTS = ("exact", "asof", "close")
 PANEL_COLUMNS = ["feed", "symbol", "date", "level", "ret"]
 
-# Feature names and matrix headers spell out every future, so those need the list in one place.
-MAX_LISTED_FUTURES = 100_000
-
 
 class FeedSize(NamedTuple):
     """How many series a feed has, and the bytes that their symbols take together."""
@@ -91,12 +89,13 @@ class Panel:
 
     @cached_property
     def futures(self) -> list[str]:
-        """The futures' symbols in code-point order."""
-        count = self.size(FUTURE).series
-        if count > MAX_LISTED_FUTURES:
-            raise ValueError(f"{count} futures are too many to list in one model or matrix")
+        """The futures' symbols in code-point order. Any one model or matrix header spells them all out too."""
         return sorted(row.symbol for row in self.symbols(FUTURE).collect())
 
+    def salts(self, keys: int) -> int:
+        """Into how many groups the products must be dealt for a join on so many keys to occupy all their tasks."""
+        return math.ceil(4 * task_count(self.spark, self.size(PRODUCT).series, self.calendar.length) / max(keys, 1))
+
     def packed(self, feed: str, value: Column | str = "ret", only: DataFrame | None = None) -> DataFrame:
         """One row per symbol, or per symbol in ``only``, with ``values``: ``value`` on each date, NaN for null."""
         source = self.source.where(F.col("feed") == feed)
@@ -125,8 +124,21 @@ def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", al
     ``fill`` says what a date without a price takes: the previous level (``ffill``), the next
     one (``bfill``) or nothing (``none``). Returns are taken after filling. The rows also tell
     when their level was ``observed_at`` and, unless it was filled, its ``seq``.
+
+    The prices are read once, here. All later work starts from their stored reduction.
     """
-    return fill_panel(prices, measure(prices, frequency_named(frequency), align), fill, align)
+    if align not in ALIGNMENTS:
+        raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
+    grid = frequency_named(frequency)
+    observed = materialize(observations(prices, grid, align))
+    return refilled(Panel(observed.drop("earliest", "latest"), measure(observed, grid, align)), fill)
+
+
+def refilled(panel: Panel, fill: str) -> Panel:
+    """The result of `build_panel` with its gaps filled in another way."""
+    if fill not in FILLS:
+        raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
+    return replace(panel, expand=partial(_fill_gaps, calendar=panel.calendar, fill=fill))
 
 
 def panel_from_rows(rows: DataFrame, frequency: str = "B") -> Panel:
@@ -146,44 +158,33 @@ def panel_from_rows(rows: DataFrame, frequency: str = "B") -> Panel:
     return Panel(rows, extent)
 
 
-def measure(prices: DataFrame, grid: Frequency, align: str = "exact") -> Extent:
-    """The series of ``prices`` and the calendar that spans them."""
-    earliest, latest = F.min("ts"), F.max("ts")
+def measure(observed: DataFrame, grid: Frequency, align: str = "exact") -> Extent:
+    """The series of some `observations` and the calendar that spans the prices behind them."""
+    earliest, latest = F.min("earliest"), F.max("latest")
     first, last = (grid.period(earliest), grid.period(latest)) if align == "close" else grid.span(earliest, latest)
-    return _summarize(prices, grid, first, last)[0]
+    return _summarize(observed, grid, first, last)[0]
 
 
 def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> DataFrame:
     """The winning price per series and calendar row: ``(feed, symbol, t, ts, seq, price)``.
 
-    A series' off-grid prices collapse into one row of nulls, which keeps the series known.
+    ``earliest`` and ``latest`` bound the times of all prices that competed. A series' off-grid
+    prices collapse into one row without a winner, which keeps the series and its span known.
     """
     ts = F.col("ts")
+    span = [F.min(ts).alias("earliest"), F.max(ts).alias("latest")]
     if align == "exact":
-        slotted = prices.withColumn("t", F.when(grid.floor(ts) == grid.ceil(ts), grid.floor(ts)))
+        slots = prices.withColumn("t", F.when(grid.floor(ts) == grid.ceil(ts), grid.floor(ts))).groupBy(*SERIES, "t")
         seq = F.when(F.col("t").isNotNull(), F.col("seq"))
-        winners = slotted.groupBy(*SERIES, "t").agg(F.max(seq).alias("seq"), F.max_by("price", seq).alias("price"))
+        winners = slots.agg(F.max(seq).alias("seq"), F.max_by("price", seq).alias("price"), *span)
         return winners.withColumn("ts", grid.point(F.col("t")).cast("timestamp_ntz"))
     t = grid.ceil(ts) if align == "asof" else grid.period(ts)
-    winners = prices.groupBy(*SERIES, t.alias("t")).agg(F.max(F.struct("ts", "seq", "price")).alias("winner"))
-    return winners.select(*SERIES, "t", "winner.*")
+    winners = prices.groupBy(*SERIES, t.alias("t")).agg(F.max(F.struct("ts", "seq", "price")).alias("winner"), *span)
+    return winners.select(*SERIES, "t", "winner.*", "earliest", "latest")
 
 
-def fill_panel(prices: DataFrame, extent: Extent, fill: str = "ffill", align: str = "exact") -> Panel:
-    """`build_panel` for prices that have already been measured."""
-    if fill not in FILLS:
-        raise ValueError(f"fill must be one of {FILLS}, not {fill!r}")
-    if align not in ALIGNMENTS:
-        raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
-    observed = observations(prices, extent.calendar.frequency, align)
-    return Panel(observed, extent, partial(_fill_gaps, calendar=extent.calendar, fill=fill))
-
-
-def describe(panel: Panel, records: int = 1) -> DataFrame:
-    """The panel's symbols, frequency, length and date range.
-
-    The symbol lists grow with the products, so they can be dealt over several ``records``.
-    """
+def describe(panel: Panel) -> DataFrame:
+    """One record of the panel's symbols, frequency, length and date range."""
     calendar = panel.calendar
 
     def listed(feed: str) -> Column:
@@ -192,9 +193,7 @@ def describe(panel: Panel, records: int = 1) -> DataFrame:
     def day(t: int) -> Column:
         return F.when(F.lit(calendar.length > 0), calendar.frequency.point(F.lit(t)).cast("date").cast("string"))
 
-    shares = [F.pmod(F.xxhash64("symbol"), F.lit(records)).alias("share")] if records > 1 else []
-    by_share = panel.extent.series.groupBy(*shares)
-    lists = by_share.agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
+    lists = panel.extent.series.agg(listed(PRODUCT).alias("chem_symbols"), listed(FUTURE).alias("fut_symbols"))
     return lists.select(
         "chem_symbols",
         "fut_symbols",

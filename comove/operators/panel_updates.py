@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from comove.functions.calendars import Calendar
 from comove.functions.statistics import log_return
-from comove.operators.panel import observations
+from comove.operators.key_ranges import near_keys_of
 from comove.operators.prices import SERIES
-from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small
 
 
-def panel_changes(stored: DataFrame, old: Calendar, new: Calendar, prices: DataFrame) -> DataFrame:
-    """The panel rows to upsert when ``prices`` arrive and the calendar grows from ``old`` to ``new``.
+def panel_changes(stored: DataFrame, old: Calendar, new: Calendar, arrived: DataFrame) -> DataFrame:
+    """The panel rows to upsert when observations have ``arrived`` and the calendar grows from ``old`` to ``new``.
 
     ``action`` is ``inserted`` for a new date or series and ``updated`` where the level, or the
     level before it, changed from ``old_level``. It is null where a price was only sent again:
     such a row still has to record its higher ``seq``.
 
-    Of the stored panel, only its last date is shuffled, plus the unfilled rows of those series
-    that received a late price or a correction.
+    Of the stored panel, only the last date is read, which lies in the partition ``newest``, plus the
+    unfilled rows of those series that received a late price or a correction.
     """
-    arrived = materialize(observations(prices, new.frequency).select(*SERIES, "t", "seq", "price"))
+    arrived = arrived.select(*SERIES, "t", "seq", "price")
     merged = (
         _stored_context(stored, old, arrived)
         .unionByName(arrived, allowMissingColumns=True)
@@ -78,11 +78,11 @@ def panel_changes(stored: DataFrame, old: Calendar, new: Calendar, prices: DataF
 
 def _stored_context(stored: DataFrame, old: Calendar, arrived: DataFrame) -> DataFrame:
     """The stored rows that the new levels depend on."""
-    context = stored.where(F.col("t") == old.last)
+    context = stored.where(F.col("newest") & (F.col("t") == old.last))
     revised = arrived.where(F.col("t") <= old.last).select(SERIES).distinct()
     size = revised.agg(F.sum(F.octet_length("symbol") + ROW_OVERHEAD_BYTES)).first()[0]
     if size:
-        observed = stored.where(F.col("seq").isNotNull() & (F.col("t") < old.last))
+        observed = stored.where(F.col("seq").isNotNull() & (F.col("t") < old.last) & near_keys_of(revised, "symbol"))
         context = context.unionByName(observed.join(broadcast_if_small(revised, size), SERIES, "semi"))
     return context.select(
         *SERIES,

@@ -39,6 +39,21 @@ def from_feeds(products: DataFrame, futures: DataFrame) -> DataFrame:
     return from_feed(products, PRODUCT).unionByName(from_feed(futures, FUTURE))
 
 
+def feed_counts(products: DataFrame, futures: DataFrame) -> DataFrame:
+    """Per feed, the ``rows_read`` and how many of them `from_feeds` drops for a ``bad_date`` or as ``bad_other``."""
+    dated, valid = F.col("ts").isNotNull(), is_valid_price().eqNullSafe(True)
+    products, futures = (
+        rows.withColumn("ts", parse_timestamp(F.col("date_text"))).agg(
+            F.lit(feed).alias("feed"),
+            F.count("*").alias("rows_read"),
+            F.count_if(~dated).alias("bad_date"),
+            F.count_if(dated & ~valid).alias("bad_other"),
+        )
+        for feed, rows in ((PRODUCT, products), (FUTURE, futures))
+    )
+    return products.union(futures)
+
+
 def from_monthly_prices(monthly: DataFrame, futures: DataFrame) -> DataFrame:
     """All realized prices ``(date, symbol, price)``, stamped 00:00, as products beside a futures feed."""
     products = _tidy(monthly, F.lit(PRODUCT), F.col("date").cast("timestamp_ntz"), F.lit(0).cast("bigint"))

@@ -44,12 +44,17 @@ def dated_invoices(headers: DataFrame, since: dt.date = DEFAULT_SINCE, after: dt
     return headers.where(wanted)
 
 
+def is_shipped() -> Column:
+    """Whether a line is one of an invoice and shipped something."""
+    return (F.col("doc_type") == INVOICE) & (F.col("qty") > 0)
+
+
 def shipped_lines(
     headers: DataFrame, lines: DataFrame, since: dt.date = DEFAULT_SINCE, after: dt.date | None = None
 ) -> DataFrame:
     """Invoice lines that shipped something, with their header's columns and ``month_end``."""
     return (
-        lines.where((F.col("doc_type") == INVOICE) & (F.col("qty") > 0))
+        lines.where(is_shipped())
         .join(dated_invoices(headers, since, after), DOCUMENT)
         .withColumn("month_end", F.last_day("doc_date"))
     )
@@ -91,6 +96,11 @@ def monthly_totals(priced: DataFrame) -> DataFrame:
     return priced.groupBy(*_month_and_item()).agg(*_price_totals())
 
 
+def added_totals() -> list[Column]:
+    """Aggregates that add up several `monthly_totals`."""
+    return [F.sum(name).alias(name) for name in ("price_sum", "line_count")]
+
+
 def mean_prices(totals: DataFrame) -> DataFrame:
     """Turn totals into the unweighted mean ``price``, leaving out groups without a priced line.
 

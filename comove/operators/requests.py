@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comove.functions.calendars import Calendar
 from comove.functions.parsing import parse_horizon
 from comove.numerics.online import BATCH_ROWS
 from comove.operators.features import DEFAULT_LAGS, MIN_LAGS
@@ -55,15 +56,14 @@ def validate_requests(requests: DataFrame, panel: Panel) -> DataFrame:
 def horizon_steps(panel: Panel, horizon: str) -> int:
     """How many calendar rows ``horizon`` looks ahead. Raises `ValueError` if that is no whole number.
 
-    A calendar too short for any labelled row has no reliable step, and needs none: any horizon passes.
+    A calendar without any gap to measure is held to the step of its frequency.
     """
-    base_step = panel.calendar.base_step_seconds(panel.spark)
+    ordinary = Calendar(panel.calendar.frequency, 0, 12)
+    base_step = panel.calendar.base_step_seconds(panel.spark) or ordinary.base_step_seconds(panel.spark)
     duration = parse_horizon(F.lit(horizon))
     seconds, steps = panel.spark.range(1, numPartitions=1).select(duration, _steps(duration, base_step)).first()
     if seconds is None or seconds <= 0:
         raise ValueError(f"horizon {horizon!r} is not a positive duration such as '1D' or '48h'")
-    if panel.calendar.length <= MIN_LAGS + 1:
-        return 1
     if steps is None:
         raise ValueError(f"horizon {horizon!r} is not a whole multiple of the panel's step, {base_step:.0f} seconds")
     return steps
@@ -75,4 +75,4 @@ def require_products(panel: Panel, symbols: Sequence[str]) -> None:
     unknown = set(symbols) - {row.symbol for row in products.where(F.col("symbol").isin(list(symbols))).collect()}
     if unknown:
         examples = [row.symbol for row in products.orderBy("symbol").take(_SYMBOLS_IN_ERROR)]
-        raise ValueError(f"unknown products {sorted(unknown)}; those of the panel start with {examples}")
+        raise ValueError(f"unknown products {sorted(unknown)}; the panel's {products.count()} start with {examples}")

@@ -1,24 +1,22 @@
 """Training one model per product or request, all in one job.
 
-Gradient descent is sequential, so the parallelism is across models. A group holds the feature
-rows of one model: at most one per calendar date, however often the product was quoted.
+Gradient descent is sequential, so the parallelism is across models. A model has at most one
+row per calendar date, however often its product was quoted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from comove.numerics import huber, online
-from comove.numerics.arrays import as_matrix
 from comove.numerics.online import BATCH_ROWS, Model
+from comove.operators.cohorts import Sample, fit_cohorts
 from comove.operators.features import DEFAULT_LAGS, FeatureSet, feature_names, for_products, for_settings
 from comove.operators.models import error_measures, usable
 from comove.operators.panel import Panel
@@ -39,18 +37,10 @@ _WEIGHT_TYPES = {
 }
 WEIGHT_NAMES = list(_WEIGHT_TYPES)
 WEIGHT_FIELDS = ", ".join(f"{name} {kind}" for name, kind in _WEIGHT_TYPES.items())
-_MODEL_FIELDS = WEIGHT_FIELDS + ", last_date {date}"
+_MODEL_FIELDS = WEIGHT_FIELDS + ", last_t bigint"
 _HOLDOUT_FIELDS = "train_rows bigint, y array<double>, forecast array<double>"
-
-
-class Sample(NamedTuple):
-    """The feature rows of one model in date order, its grouping columns and its saved state, if any."""
-
-    key: dict[str, Any]
-    dates: pa.ChunkedArray
-    x: np.ndarray
-    y: np.ndarray
-    saved: Model | None
+# With fewer rows a new model would have none to be trained on and tested with.
+_MIN_ROWS = 2
 
 
 def model_to_record(model: Model) -> dict[str, Any]:
@@ -74,12 +64,11 @@ def model_from_record(record: Mapping[str, Any]) -> Model:
 def train_models(features: FeatureSet, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """One online model per product with at least two rows, learned from all of them."""
 
-    def fit(sample: Sample) -> dict | None:
-        if len(sample.y) < 2:
-            return None
-        return _finished(online.train(None, sample.x, sample.y, batch_rows), sample)
+    def fit(samples: list[Sample]) -> list[dict]:
+        return list(map(_finished, _learn(samples), samples))
 
-    return _named(_fit_each(features.labelled_rows(), SETTING, fit, _MODEL_FIELDS), features.panel)
+    fitted = fit_cohorts(_in_batches(features, batch_rows), SETTING, fit, _MODEL_FIELDS, _MIN_ROWS)
+    return _named(fitted, features.panel)
 
 
 def train_with_holdout(features: FeatureSet, batch_rows: int | Column = BATCH_ROWS) -> DataFrame:
@@ -89,19 +78,17 @@ def train_with_holdout(features: FeatureSet, batch_rows: int | Column = BATCH_RO
     go through the same batches up to the split, so that stretch is learned only once.
     """
 
-    def fit(sample: Sample) -> dict | None:
-        x, y, split = sample.x, sample.y, train_size(len(sample.y))
-        if split == 0:
-            return None
-        batch = sample.key["batch_rows"]
-        shared = online.rows_in_full_batches(split, batch)
-        trunk = online.train(None, x[:shared], y[:shared], batch)
-        blind = online.train(trunk, x[shared:split], y[shared:split], batch)
-        holdout = {"train_rows": split, "y": y[split:], "forecast": blind.predict(x[split:])}
-        return _finished(online.train(trunk, x[shared:], y[shared:], batch), sample) | holdout
+    def fit(samples: list[Sample]) -> list[dict]:
+        splits = [train_size(len(sample.y)) for sample in samples]
+        shared = [online.rows_in_full_batches(n, sample.target["batch_rows"]) for sample, n in zip(samples, splits)]
+        trunks = _learn([sample.part(stop=n) for sample, n in zip(samples, shared)])
+        blind = _learn(list(map(Sample.part, samples, shared, splits)), trunks)
+        full = _learn(list(map(Sample.part, samples, shared)), trunks)
+        return [_finished(saved, sample) | _held_out(test, sample) for sample, saved, test in zip(samples, full, blind)]
 
-    rows = features.labelled_rows().withColumn("batch_rows", F.lit(batch_rows))
-    return _named(_fit_each(rows, REQUEST_SETTING, fit, f"{_MODEL_FIELDS}, {_HOLDOUT_FIELDS}"), features.panel)
+    fields = f"{_MODEL_FIELDS}, {_HOLDOUT_FIELDS}"
+    fitted = fit_cohorts(_in_batches(features, batch_rows), REQUEST_SETTING, fit, fields, _MIN_ROWS)
+    return _named(fitted, features.panel)
 
 
 def holdout_metrics(trained: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -138,39 +125,50 @@ def continue_training(
     A usable model keeps its own settings and learns the rows after its ``last_date``. A product
     without any model gets a fresh one with ``lags`` and ``steps``. Rejected models are left alone.
     """
-
-    def fit(sample: Sample) -> dict | None:
-        if sample.saved is None and len(sample.y) < 2:
-            return None
-        model = online.train(sample.saved, sample.x, sample.y, batch_rows)
-        return _finished(model, sample) | {"resumed": sample.saved is not None, "new_rows": len(sample.y)}
-
     newcomers = panel.symbols(PRODUCT).join(checked, "symbol", "left_anti")
-    settings = usable(checked).select(*SETTING, "last_date")
-    settings = settings.unionByName(newcomers.withColumns({"lags": F.lit(lags), "steps": F.lit(steps)}), True)
+    models = usable(checked).unionByName(newcomers.withColumns({"lags": F.lit(lags), "steps": F.lit(steps)}), True)
     if symbols is not None:
-        settings = settings.where(F.col("symbol").isin(list(symbols)))
-    rows = for_settings(panel, settings).labelled_rows()
-    unseen = rows.where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
-    fields = f"{_MODEL_FIELDS}, resumed boolean, new_rows bigint"
-    return _named(_fit_each(unseen, SETTING, fit, fields, usable(checked)), panel)
+        models = models.where(F.col("symbol").isin(list(symbols)))
+    return learn_new_rows(models, panel, batch_rows)
+
+
+def learn_new_rows(models: DataFrame, panel: Panel, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """`continue_training` for exactly these models. One that has settings but no weights starts afresh."""
+
+    def unseen(sample: Sample) -> Sample:
+        if sample.target["coef"] is None:
+            return sample if len(sample.y) >= _MIN_ROWS else sample.part(stop=0)
+        return sample.part(np.searchsorted(sample.t, sample.target["seen_t"], "right"))
+
+    def fit(samples: list[Sample]) -> list[dict]:
+        samples = list(map(unseen, samples))
+        saved = [None if sample.target["coef"] is None else model_from_record(sample.target) for sample in samples]
+        return [
+            _finished(model, rows) | {"resumed": start is not None, "new_rows": len(rows.y)} if len(rows.y) else {}
+            for rows, start, model in zip(samples, saved, _learn(samples, saved))
+        ]
+
+    calendar = panel.calendar
+    seen_t = F.coalesce(calendar.frequency.floor(F.col("last_date").cast("timestamp_ntz")), F.lit(calendar.first - 1))
+    settings = models.select(*SETTING, *WEIGHT_NAMES, seen_t.alias("seen_t"))
+    features = _in_batches(for_settings(panel, settings), batch_rows)
+    return _named(fit_cohorts(features, SETTING, fit, f"{_MODEL_FIELDS}, resumed boolean, new_rows bigint"), panel)
 
 
 def warmup_models(features: FeatureSet) -> DataFrame:
     """Each product's first model, from repeated passes over its oldest rows only."""
 
-    def fit(sample: Sample) -> dict:
-        return _finished(online.warm_up(sample.x, sample.y), sample)
+    def fit(samples: list[Sample]) -> list[dict]:
+        oldest = [sample.part(stop=online.WARMUP_ROWS) for sample in samples]
+        return list(map(_finished, online.warm_up(_rows(oldest)), oldest))
 
-    place = F.row_number().over(Window.partitionBy(SETTING).orderBy("t"))
-    oldest = features.labelled_rows().withColumn("place", place).where(F.col("place") <= online.WARMUP_ROWS)
-    return _named(_fit_each(oldest, SETTING, fit, _MODEL_FIELDS), features.panel)
+    return _named(fit_cohorts(features, SETTING, fit, _MODEL_FIELDS), features.panel)
 
 
 def converged_models(features: FeatureSet) -> DataFrame:
     """Each product's robust regression solved on all its rows, with its ``feature_scale`` and ``objective``."""
 
-    def fit(sample: Sample) -> dict:
+    def solve(sample: Sample) -> dict:
         mean, variance = sample.x.mean(axis=0), sample.x.var(axis=0)
         scale = huber.scale_of(variance)
         z = (sample.x - mean) / scale
@@ -179,24 +177,22 @@ def converged_models(features: FeatureSet) -> DataFrame:
         return _finished(model, sample) | {"feature_scale": scale, "objective": objective}
 
     fields = f"{_MODEL_FIELDS}, feature_scale array<double>, objective double"
-    return _named(_fit_each(features.labelled_rows(), SETTING, fit, fields), features.panel)
+    return _named(fit_cohorts(features, SETTING, lambda samples: list(map(solve, samples)), fields), features.panel)
 
 
 def walk_forward(features: FeatureSet, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``(symbol, date, y, forecast)`` for each row after the warm-up, forecast before its batch was learned."""
     start = online.warmup_size(batch_rows)
 
-    def fit(sample: Sample) -> dict | None:
-        if len(sample.y) <= start:
-            return None
-        model = online.warm_up(sample.x[:start], sample.y[:start])
-        _, forecasts = online.learn_batches(model, sample.x[start:], sample.y[start:], batch_rows)
-        return {"date": sample.dates[start:].to_numpy().tolist(), "y": sample.y[start:], "forecast": forecasts}
+    def fit(samples: list[Sample]) -> list[dict]:
+        models = online.warm_up(_rows([sample.part(stop=start) for sample in samples]))
+        later = [sample.part(start) for sample in samples]
+        forecasts = online.walk_forward(models, _rows(later), batch_rows)
+        return [{"t": sample.t, "y": sample.y, "forecast": forecast} for sample, forecast in zip(later, forecasts)]
 
-    scored = _fit_each(
-        features.labelled_rows(), SETTING, fit, "date array<{date}>, y array<double>, forecast array<double>"
-    )
-    return scored.select("symbol", F.inline(F.arrays_zip("date", "y", "forecast")))
+    scored = fit_cohorts(features, SETTING, fit, "t array<bigint>, y array<double>, forecast array<double>", start + 1)
+    rows = scored.select("symbol", F.inline(F.arrays_zip("t", "y", "forecast")))
+    return rows.select("symbol", features.panel.calendar.frequency.point(F.col("t")).alias("date"), "y", "forecast")
 
 
 def yearly_errors(scored: DataFrame) -> DataFrame:
@@ -211,51 +207,40 @@ def compare_lag_counts(panel: Panel, lag_counts: Sequence[int] = (2, 5, 10), bat
     Ties at twelve decimals go to the fewest lags.
     """
 
-    def fit(sample: Sample) -> dict | None:
-        split = train_size(len(sample.y))
-        if split == 0:
-            return None
-        blind = online.train(None, sample.x[:split], sample.y[:split], batch_rows)
-        return {"train_rows": split, "y": sample.y[split:], "forecast": blind.predict(sample.x[split:])}
+    def fit(samples: list[Sample]) -> list[dict]:
+        blind = _learn([sample.part(stop=train_size(len(sample.y))) for sample in samples])
+        return list(map(_held_out, blind, samples))
 
-    rows = for_products(panel, lag_counts).labelled_rows()
-    metrics = holdout_metrics(_fit_each(rows, SETTING, fit, _HOLDOUT_FIELDS), ["symbol", "lags"])
+    features = _in_batches(for_products(panel, lag_counts), batch_rows)
+    metrics = holdout_metrics(fit_cohorts(features, SETTING, fit, _HOLDOUT_FIELDS, _MIN_ROWS), ["symbol", "lags"])
     errors = [F.max(F.when(F.col("lags") == lags, F.col("mae"))).alias(f"mae_{lags}") for lags in lag_counts]
     best = F.min_by("lags", F.struct(F.round("mae", 12), "lags")).alias("best_lags")
     return metrics.groupBy("symbol", "train_rows", "test_rows").agg(*errors, best)
 
 
-def _finished(model: Model, sample: Sample) -> dict[str, Any]:
-    return model_to_record(model) | {"last_date": sample.dates[-1].as_py()}
+def _in_batches(features: FeatureSet, batch_rows: int | Column) -> FeatureSet:
+    return replace(features, targets=features.targets.withColumn("batch_rows", F.lit(batch_rows)))
 
 
-def _named(models: DataFrame, panel: Panel) -> DataFrame:
-    return models.withColumn("feature_names", feature_names(F.col("symbol"), F.col("lags"), panel.futures))
+def _rows(samples: list[Sample]) -> list[online.Rows]:
+    return [(sample.x, sample.y) for sample in samples]
 
 
-def _fit_each(
-    rows: DataFrame, keys: list[str], fit: Callable[[Sample], dict | None], fields: str, saved: DataFrame | None = None
-) -> DataFrame:
-    """Call ``fit`` on each group of feature rows and gather the records, with ``fields``, that it returns.
+def _learn(samples: list[Sample], models: list[Model | None] | None = None) -> list[Model | None]:
+    batch_rows = [sample.target["batch_rows"] for sample in samples]
+    return online.train_all(models or [None] * len(samples), _rows(samples), batch_rows)
 
-    In ``fields``, ``{date}`` stands for the type of the calendar's dates. ``saved`` holds models to start from.
-    """
-    produced = StructType.fromDDL(fields.format(date=dict(rows.dtypes)["date"]))
-    schema = StructType([*rows.select(keys).schema.toNullable(), *produced])
-    arrow_schema = to_arrow_schema(schema)
-
-    def resume(group: pa.Table, state: pa.Table) -> pa.Table:
-        record = None
-        if group.num_rows:
-            group = group.sort_by("date")
-            key = {name: group[name][0].as_py() for name in keys}
-            model = model_from_record(state.to_pylist()[0]) if state.num_rows else None
-            record = fit(Sample(key, group["date"], as_matrix(group["features"]), group["y"].to_numpy(), model))
-        return pa.Table.from_pylist([key | record] if record else [], arrow_schema)
-
-    groups = rows.select(*keys, "date", "features", "y").groupBy(keys)
-    if saved is None:
-        return groups.applyInArrow(lambda group: resume(group, pa.table({})), schema)
-    # The aliases tell these columns apart from the same ones on the feature rows.
-    states = saved.select(*(F.col(name).alias(name) for name in keys), *WEIGHT_NAMES)
-    return groups.cogroup(states.groupBy(keys)).applyInArrow(resume, schema)
+
+def _finished(model: Model, sample: Sample) -> dict[str, Any]:
+    return model_to_record(model) | {"last_t": int(sample.t[-1])}
+
+
+def _held_out(blind: Model, sample: Sample) -> dict[str, Any]:
+    split = train_size(len(sample.y))
+    return {"train_rows": split, "y": sample.y[split:], "forecast": blind.predict(sample.x[split:])}
+
+
+def _named(models: DataFrame, panel: Panel) -> DataFrame:
+    names = feature_names(F.col("symbol"), F.col("lags"), panel.futures)
+    dated = models.withColumns({"last_t": panel.calendar.frequency.point(F.col("last_t")), "feature_names": names})
+    return dated.withColumnRenamed("last_t", "last_date")

@@ -1,13 +1,47 @@
-"""The job that loads delivered price files."""
+"""Jobs that load CSV price feeds and delivered price files."""
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
+from comove.operators import prices as tidy
 from comove.operators.deliveries import kept_records, rejected_files
-from comove.sources.delivery_folder import scan_lines, split_files, zero_byte_files
+from comove.sources.delivery_folder import listed_files, scan_lines, split_files, with_zero_byte_files
+from comove.sources.price_csv import read_feed_csv
 from comove.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
+
+class DateFormats(NamedTuple):
+    """The Spark datetime pattern of each feed that does not write ISO 8601."""
+
+    products: str | None = None
+    futures: str | None = None
+
+
+def load_feeds(
+    products_csv: str, futures_csv: str, workspace: Workspace, formats: DateFormats = DateFormats()
+) -> DataFrame:
+    """The valid, tidy prices of two CSV feeds. What each feed lost is logged and written to ``feed_counts``."""
+    products = read_feed_csv(workspace.spark, products_csv, "product", formats.products)
+    futures = read_feed_csv(workspace.spark, futures_csv, "futures", formats.futures)
+    for counts in workspace.publish("feed_counts", tidy.feed_counts(products, futures), "json").collect():
+        level = logging.WARNING if counts.bad_date or counts.bad_other else logging.INFO
+        log.log(level, "feed %s: %d rows read, %d dropped for their date and %d for their symbol or price", *counts)
+    return tidy.from_feeds(products, futures)
+
+
+def ingest_feeds(
+    products_csv: str, futures_csv: str, workspace: Workspace, formats: DateFormats = DateFormats()
+) -> DataFrame:
+    """Replace ``feed_prices`` with the last valid price per series and time of two CSV feeds."""
+    prices = load_feeds(products_csv, futures_csv, workspace, formats)
+    return workspace.publish("feed_prices", tidy.latest_versions(prices).drop("seq"))
+
 
 def ingest_deliveries(folder: str, workspace: Workspace) -> DataFrame:
     """Load the valid rows of all files in a landing folder into ``delivered_prices``, replacing an earlier load.
@@ -16,5 +50,5 @@ def ingest_deliveries(folder: str, workspace: Workspace) -> DataFrame:
     """
     spark = workspace.spark
     files, records = split_files(scan_lines(spark.read, folder))
-    workspace.publish("rejected_files", rejected_files(files.unionByName(zero_byte_files(spark, folder))))
+    workspace.publish("rejected_files", rejected_files(with_zero_byte_files(files, listed_files(spark, folder))))
     return workspace.publish("delivered_prices", kept_records(records))

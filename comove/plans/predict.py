@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.operators.features import for_products
-from comove.operators.models import check_models, evaluate_models, latest_forecasts, scored_outcomes, usable
+from comove.operators.models import (
+    check_models,
+    evaluate_models,
+    latest_forecasts,
+    scored_outcomes,
+    usable,
+    with_status,
+)
 from comove.operators.panel import Panel
 from comove.operators.prices import PRODUCT
 from comove.operators.training import train_models
@@ -27,16 +34,23 @@ def predict(
     A model that does not match the panel gives no forecast; its ``status`` tells why.
     ``require_label`` forecasts from the newest date whose outcome is already known, as a check.
     """
-    if symbols is not None:
-        saved = saved.where(F.col("symbol").isin(list(symbols)))
-        if absent := set(symbols) - {row.symbol for row in saved.select("symbol").distinct().collect()}:
-            raise ValueError(f"there is no saved model for {sorted(absent)}")
-    checked = check_models(saved, panel)
+    checked = check_models(_chosen(saved, "symbol", symbols), panel)
     forecasts = latest_forecasts(usable(checked), panel, require_label)
     outcomes = checked.select("symbol", "model_id", "status").join(forecasts.hint("merge"), "symbol", "left")
     return workspace.publish("forecasts", outcomes, "json")
 
 
+def predict_requests(
+    panel: Panel, requested: DataFrame, workspace: Workspace, request_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Like `predict` with the own model of every request, or of the listed ones; writes ``request_forecasts``."""
+    checked = with_status(_chosen(requested, "request_id", request_ids), panel)
+    forecasts = latest_forecasts(usable(checked), panel, key="model_id")
+    models = checked.select("request_id", "model_id", "symbol", "status", "lags", "steps", "n_seen")
+    outcomes = models.join(forecasts.hint("merge"), "model_id", "left").drop("model_id")
+    return workspace.publish("request_forecasts", outcomes, "json")
+
+
 def train_and_predict(panel: Panel, workspace: Workspace) -> DataFrame:
     """Train every product on all its rows, store the models, and forecast one row ahead with them as stored."""
     return workspace.publish("forecasts", _fresh_forecasts(panel, workspace), "json")
@@ -61,6 +75,15 @@ def evaluate(panel: Panel, saved: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.publish("evaluation", evaluate_models(usable(check_models(saved, panel)), panel), "json")
 
 
+def _chosen(models: DataFrame, key: str, wanted: Sequence | None) -> DataFrame:
+    if wanted is None:
+        return models
+    models = models.where(F.col(key).isin(list(wanted)))
+    if absent := set(wanted) - {row[key] for row in models.select(key).distinct().collect()}:
+        raise ValueError(f"there is no saved model for {sorted(absent)}")
+    return models
+
+
 def _fresh_forecasts(panel: Panel, workspace: Workspace) -> DataFrame:
     models = workspace.models.add(train_models(for_products(panel)))
     trained = models.select("symbol", "n_seen", F.col("last_date").alias("trained_through"))

@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.calendars import frequency_named
-from comove.operators import prices as tidy
 from comove.operators.panel import Panel, build_panel, describe, panel_from_rows
 from comove.operators.wide import long_rows, wide_columns
+from comove.plans.ingest import DateFormats, load_feeds
 from comove.runtime import materialize
-from comove.sources.price_csv import CsvDialect, read_feed_csv
 from comove.sources.wide_files import read_wide_files, write_wide_files
 from comove.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-SYMBOLS_PER_METADATA_RECORD = 1_000_000
-
 
 def prepare_from_csv(
     products_csv: str,
@@ -29,12 +25,10 @@ def prepare_from_csv(
     frequency: str = "B",
     fill: str = "ffill",
     align: str = "exact",
-    dialect: CsvDialect = CsvDialect(),
+    formats: DateFormats = DateFormats(),
 ) -> Panel:
     """`prepare` the panel of two CSV feeds. Where a date and symbol repeat, the later row wins."""
-    products = read_feed_csv(workspace.spark, products_csv, "product", dialect)
-    futures = read_feed_csv(workspace.spark, futures_csv, "futures", dialect)
-    return prepare(tidy.from_feeds(products, futures), workspace, frequency, fill, align)
+    return prepare(load_feeds(products_csv, futures_csv, workspace, formats), workspace, frequency, fill, align)
 
 
 def prepare(
@@ -48,10 +42,10 @@ def prepare(
 
 
 def write_metadata(panel: Panel, workspace: Workspace) -> DataFrame:
-    """Describe the panel as JSON: one record, or several if the symbols are too many for one."""
-    series = panel.extent.series_count
-    log.info("the panel has %d series on %d dates", series, panel.calendar.length)
-    return workspace.publish("panel_metadata", describe(panel, math.ceil(series / SYMBOLS_PER_METADATA_RECORD)), "json")
+    """Describe the panel in one JSON record, and list its series in ``panel_symbols`` for jobs to join with."""
+    log.info("the panel has %d series on %d dates", panel.extent.series_count, panel.calendar.length)
+    workspace.table("panel_symbols").replace(panel.extent.series)
+    return workspace.publish("panel_metadata", describe(panel), "json")
 
 
 def export_wide(panel: Panel, workspace: Workspace) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,9 +15,9 @@ from comove.operators import prices as tidy
 from comove.operators.correlation import shortlist
 from comove.operators.panel import Panel
 from comove.operators.pricing import DEFAULT_SINCE
-from comove.plans.export import update_history
+from comove.plans.correlate import write_suite
+from comove.plans.export import Export, update_history
 from comove.plans.prepare import prepare
-from comove.plans.report import write_report
 from comove.plans.train import TrainingOptions, update_models
 from comove.sources.workspace import Workspace
 
@@ -53,28 +53,38 @@ def refresh(
     options: RefreshOptions = RefreshOptions(),
     run: int | None = None,
 ) -> DataFrame:
-    """Bring history, panel, report and models up to date, and write and return a ``summary`` per product.
+    """Bring history, panel, correlations and models up to date, and write and return a ``summary`` per product.
 
     Runs are numbered, and a number is used up only when its summary is written. So calling
     again after a stop repeats the same run: it starts from the same history and models, skips
     the writes to them that went through, and gives the same rows.
     """
-    summary = workspace.table("summary")
     if run is None:
-        finished = summary.commit()
+        finished = workspace.table("summary").commit()
         run = finished.batch + 1 if finished else 0
 
+    def export_prices() -> Export:
+        return update_history(headers, lines, workspace, initial_history, options.restate_months, options.since, run)
+
+    return run_stages(export_prices, futures, workspace, options, run)
+
+
+def run_stages(
+    export_prices: Callable[[], Export], futures: DataFrame, workspace: Workspace, options: RefreshOptions, run: int
+) -> DataFrame:
+    """`refresh` with the caller's own way of bringing the history up to date."""
     with _stage("export"):
-        export = update_history(headers, lines, workspace, initial_history, options.restate_months, options.since, run)
+        export = export_prices()
     with _stage("prepare"):
         prices = tidy.from_monthly_prices(export.prices, futures).where(tidy.is_valid_price())
         panel = prepare(prices, workspace, options.frequency, options.fill, options.align)
     with _stage("correlate"):
-        report = write_report(panel, workspace)
+        suite = write_suite(panel, workspace)
     with _stage("train"):
         metrics = update_models(panel, workspace, options.training, run)
 
-    summary.replace(_summarize(panel, export.prices, report.pairs, metrics), run)
+    summary = workspace.table("summary")
+    summary.replace(_summarize(panel, export.prices, suite.pairs, metrics), run)
     return summary.read()
 
 

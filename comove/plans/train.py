@@ -15,7 +15,7 @@ from comove.operators.models import MODEL_COLUMNS, check_models, rejected, usabl
 from comove.operators.panel import Panel
 from comove.operators.pooled import pooled_model
 from comove.operators.prices import PRODUCT
-from comove.operators.requests import DEFAULT_HORIZON, horizon_steps, require_products, validate_requests
+from comove.operators.requests import DEFAULT_HORIZON, OK, horizon_steps, require_products, validate_requests
 from comove.runtime import materialize
 from comove.sources.workspace import Workspace
 
@@ -85,15 +85,35 @@ def resume_training(
 def update_models(
     panel: Panel, workspace: Workspace, options: TrainingOptions = TrainingOptions(), run: int | None = None
 ) -> DataFrame:
-    """The routine training run: `train_products` the first time and `resume_training` from then on.
+    """The routine training run, after which every trainable product has a usable model with these options.
 
-    Stored models have seen the test rows, so ``metrics`` always come from models trained without them.
+    A model that has them learns its new rows. Any other is superseded by a fresh one, and listed in
+    ``replaced_models``. Stored models have seen the test rows, so ``metrics`` come from models trained without
+    them. Returns those with ``new_rows`` and ``prior_status``: ok, no_model, other_settings or why it was rejected.
     """
+    trained = materialize(training.train_with_holdout(options.features_on(panel), options.batch_rows))
+    fresh = trained.select(*MODEL_COLUMNS, F.col("n_seen").alias("new_rows"))
     if workspace.models.table.commit(before=run) is None:
-        return train_products(panel, workspace, options, run)
-    resume_training(panel, workspace, options, run)
-    blind = training.train_with_holdout(options.features_on(panel), options.batch_rows)
-    return workspace.publish("metrics", training.holdout_metrics(blind), "json")
+        priors, changed = trained.select("symbol", F.lit("no_model").alias("prior_status")), fresh
+    else:
+        checked = check_models(workspace.models.load(before=run), panel)
+        priors = materialize(_prior_statuses(checked, trained))
+        replaced = priors.where(~F.col("prior_status").isin(OK, "no_model"))
+        workspace.table("replaced_models", "json").replace(replaced)
+        sound = priors.where(F.col("prior_status") == OK)
+        resumed = training.learn_new_rows(checked.join(sound, "symbol", "semi"), panel, options.batch_rows)
+        changed = materialize(fresh.join(sound, "symbol", "anti").unionByName(resumed.select(fresh.columns)))
+    workspace.models.add(changed, run)
+    metrics = workspace.publish("metrics", training.holdout_metrics(trained), "json")
+    outcomes = priors.select("symbol", "prior_status").join(changed.select("symbol", "new_rows"), "symbol", "left")
+    return metrics.join(outcomes.fillna({"new_rows": 0}), "symbol")
+
+
+def _prior_statuses(checked: DataFrame, trained: DataFrame) -> DataFrame:
+    settings = F.struct("lags", "steps")
+    other = F.when((F.col("status") == OK) & (settings != F.col("wanted")), "other_settings")
+    matched = trained.select("symbol", settings.alias("wanted")).join(checked, "symbol", "left")
+    return matched.select("symbol", "model_id", F.coalesce(other, "status", F.lit("no_model")).alias("prior_status"))
 
 
 def train_requests(panel: Panel, requests: DataFrame, workspace: Workspace) -> DataFrame:
@@ -101,7 +121,8 @@ def train_requests(panel: Panel, requests: DataFrame, workspace: Workspace) -> D
     validated = materialize(validate_requests(requests, panel))
     trained = materialize(training.train_settings(validated, panel))
     models = usable(validated).join(trained.hint("merge"), training.REQUEST_SETTING)
-    workspace.publish("requested_models", models.select("request_id", "batch_rows", *MODEL_COLUMNS))
+    model_id = F.col("request_id").alias("model_id")
+    workspace.publish("requested_models", models.select("request_id", "batch_rows", model_id, *MODEL_COLUMNS))
     return workspace.publish("request_metrics", training.request_outcomes(validated, trained), "json")
 
 

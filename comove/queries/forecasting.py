@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from comove.operators import training
 from comove.operators.features import for_products
-from comove.operators.models import check_models, evaluate_models
+from comove.operators.models import check_models, current_models, evaluate_models
 from comove.plans import predict, train
 from comove.plans.refresh import refresh
 from comove.queries.panels import daily_panel, realized_panel
@@ -67,12 +67,32 @@ def resume_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.select("symbol", "resumed", "new_rows", "n_seen", "n_updates", "last_date", "intercept", "coef")
 
 
+def update_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the saved models, replacing those that no longer fit, and forecast with what is then stored."""
+    workspace, panel = Workspace.fresh(spark, "update"), daily_panel(spark, data_dir)
+    workspace.models.adopt(read_table(spark, data_dir, "saved_models"))
+    outcomes = train.update_models(panel, workspace)
+    stored = workspace.models.load()
+    updated = outcomes.join(current_models(stored), "symbol").join(predict.predict(panel, stored, workspace), "symbol")
+    measures = ["r2", "mae", "as_of", "predicted_next_return"]
+    return updated.select("symbol", "prior_status", "new_rows", "n_seen", "last_date", *measures)
+
+
 def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store all models on the user's list; returns each request's outcome and metrics."""
     requests = read_table(spark, data_dir, "train_requests")
     return train.train_requests(daily_panel(spark, data_dir), requests, Workspace.fresh(spark, "requests"))
 
 
+def predict_requested_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store all models on the user's list, then forecast with each at its own horizon."""
+    workspace, panel = Workspace.fresh(spark, "request-forecasts"), daily_panel(spark, data_dir)
+    outcomes = train.train_requests(panel, read_table(spark, data_dir, "train_requests"), workspace)
+    forecasts = predict.predict_requests(panel, workspace.table("requested_models").read(), workspace)
+    requests = outcomes.select("request_id", "symbol", "status")
+    return requests.join(forecasts.drop("symbol", "status"), "request_id", "left")
+
+
 def fit_warmup_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store every product's first model, from repeated passes over its oldest 200 rows."""
     models = train.train_warmups(daily_panel(spark, data_dir), Workspace.fresh(spark, "warmup"))
@@ -115,4 +135,5 @@ def select_lag_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export, prepare, correlate and train in one job; returns a summary per product."""
     futures, history = (read_table(spark, data_dir, name) for name in ("futures_prices", "price_history"))
-    return refresh(*read_invoices(spark, data_dir), futures, Workspace.fresh(spark, "refresh"), history)
+    summary = refresh(*read_invoices(spark, data_dir), futures, Workspace.fresh(spark, "refresh"), history)
+    return summary.drop("prior_status", "new_rows")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.operators import causality, correlation, rolling
-from comove.plans import report
+from comove.plans import correlate
 from comove.queries.feeds import feed_prices
 from comove.queries.panels import daily_panel, hourly_panel, realized_panel
 from comove.sources.matrix_csv import read_matrix, write_matrices
@@ -29,13 +29,13 @@ def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six pairs that move together most, written as a JSON summary."""
-    return report.write_summary(pearson_correlation(spark, data_dir), Workspace.fresh(spark, "top-pairs"))
+    return correlate.write_summary(pearson_correlation(spark, data_dir), Workspace.fresh(spark, "top-pairs"))
 
 
 def rolling_correlation_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 60-day correlation of the six strongest pairs on every date."""
     panel = daily_panel(spark, data_dir)
-    strongest = report.write_summary(correlation.pearson_pairs(panel), Workspace.fresh(spark, "rolling"))
+    strongest = correlate.write_summary(correlation.pearson_pairs(panel), Workspace.fresh(spark, "rolling"))
     return rolling.rolling_correlations(panel, pairs=strongest)
 
 
@@ -46,7 +46,7 @@ def rolling_correlation_stability(spark: SparkSession, data_dir: str) -> DataFra
 
 def cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's correlation at leads and lags of up to ten business days, written as CSV."""
-    return report.write_cross_correlations(daily_panel(spark, data_dir), Workspace.fresh(spark, "cross"))
+    return correlate.write_cross_correlations(daily_panel(spark, data_dir), Workspace.fresh(spark, "cross"))
 
 
 def best_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +80,13 @@ def granger_min_p(spark: SparkSession, data_dir: str) -> DataFrame:
     return causality.smallest_p(granger_tests(spark, data_dir))
 
 
+def significant_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which futures help predict which products, at a false discovery rate of 5% over all pairs."""
+    return causality.significant_pairs(daily_panel(spark, data_dir))
+
+
 def cointegration_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Engle-Granger test on every pair's returns, as in the correlation report."""
+    """The Engle-Granger test on every pair's returns, as in the correlation suite."""
     return causality.cointegration(daily_panel(spark, data_dir), on="ret")
 
 
@@ -98,12 +103,12 @@ def screen_then_test_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the correlations as a CSV matrix and stack it back into one row per cell."""
     panel = daily_panel(spark, data_dir)
-    path = Workspace.fresh(spark, "matrix").path("report/corr_pearson")
+    path = Workspace.fresh(spark, "matrix").path("correlations/corr_pearson")
     write_matrices(correlation.pearson_pairs(panel), panel.futures, {"corr": path})
     return read_matrix(spark, path).withColumnRenamed("value", "corr")
 
 
-def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the whole report and return each pair's correlations and test results."""
-    workspace = Workspace.fresh(spark, "report")
-    return report.write_report(workspace.panel.save(daily_panel(spark, data_dir)), workspace).pairs
+def correlation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole suite and return each pair's correlations and test results."""
+    workspace = Workspace.fresh(spark, "suite")
+    return correlate.write_suite(workspace.panel.save(daily_panel(spark, data_dir)), workspace).pairs

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import math
 import re
+import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +31,7 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -36,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="comove-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,14 +56,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
     """Hint a broadcast join if ``size_bytes`` is within the limit, else a sort-merge join.
 
     Callers derive the size from exact row counts. Catalyst's own estimate is no substitute,
     because it ignores the rows that ``explode`` adds.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(frame) if size_bytes <= limit else frame.hint("merge")
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, size_bytes) else frame.hint("merge")
+
+
+def join_shared(
+    rows: DataFrame, shared: DataFrame, keys: Sequence[str], size_bytes: int, owner: str, salts: int
+) -> DataFrame:
+    """Join ``rows`` to a table whose few ``keys`` the rows of every ``owner`` have.
+
+    The table is broadcast if ``size_bytes`` allows. Otherwise the owners are dealt into ``salts``
+    groups and each group meets its own copy of the table, so that no key holds them all.
+    """
+    small = fits_broadcast(rows.sparkSession, size_bytes)
+    if small and keys:
+        return rows.join(F.broadcast(shared), list(keys))
+    salts = 1 if small else salts
+    salted = rows.withColumn("salt", F.pmod(F.hash(owner), F.lit(salts)))
+    copies = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(broadcast_if_small(copies, size_bytes), [*keys, "salt"]).drop("salt")
 
 
 def task_count(spark: SparkSession, series: int, dates: int) -> int:

@@ -50,12 +50,16 @@ def split_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, _records(lines, splits)
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that are listed in the folder but that no scan ever shows, in the shape of ``files``."""
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file in the folder, from the index that Spark builds to scan it."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(listing.inputFiles(), pa.string())}))
-    unseen = listed.join(listing.select(F.input_file_name().alias("path")), "path", "left_anti")
-    return unseen.select(*_identity(), "path", F.lit(None).cast("string").alias("header"))
+    return spark.createDataFrame(pa.table({"path": pa.array(listing.inputFiles(), pa.string())}))
+
+
+def with_zero_byte_files(files: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add to the scanned ``files`` those that are ``listed`` but that no scan ever shows."""
+    unseen = listed.join(files, "path", "left_anti")
+    return files.unionByName(unseen.select(*_identity(), "path"), allowMissingColumns=True)
 
 
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:

@@ -10,36 +10,46 @@ from pyspark.sql import functions as F
 from comove.operators.prices import FUTURE, PRODUCT
 from comove.runtime import materialize
 from comove.sources.price_csv import in_file_order
-from comove.sources.versioned import READ_OPTIONS, VersionedTable
+from comove.sources.versioned import VersionedTable, csv_reader
 
 
-def write_matrices(pairs: DataFrame, futures: Sequence[str], paths: Mapping[str, str]) -> None:
+def write_matrices(
+    pairs: DataFrame, futures: Sequence[str], paths: Mapping[str, str], sparse: Sequence[str] = ()
+) -> None:
     """Write each statistic named in ``paths`` as a matrix, all from one sort.
 
     A matrix has a line ``chem_<symbol>`` per product, in code-point order, and a column
-    ``fut_<symbol>`` per future. A null is an empty cell.
+    ``fut_<symbol>`` per future. A null is an empty cell. A ``sparse`` statistic leaves out its wholly
+    empty lines and columns. Without any value it is not written, and an earlier matrix of it is emptied.
     """
     cells = F.map_from_entries(F.collect_list(F.struct("future", F.struct(*paths))))
     # A global sort samples its input first, which would compute the statistics twice.
     unsorted = materialize(pairs.groupBy("chem").agg(cells.alias("cells")))
     lines = materialize(unsorted.orderBy("chem"))
+    tested = [F.collect_set(F.when(F.col(name).isNotNull(), F.col("future"))).alias(name) for name in sparse]
+    filled = pairs.agg(*tested).first().asDict() if sparse else {}
     for statistic, path in paths.items():
-        matrix = lines.select(
+        table, shown = VersionedTable(pairs.sparkSession, path, "csv"), sorted(filled.get(statistic, futures))
+        if statistic in sparse and not shown and table.commit() is None:
+            continue
+        values = [F.col("cells")[future][statistic] for future in shown]
+        matrix = lines.where(F.coalesce(*values, F.lit(None)).isNotNull() | F.lit(statistic not in sparse)).select(
             F.concat(F.lit(f"{PRODUCT}_"), "chem").alias("product"),
-            *(F.col("cells")[future][statistic].alias(f"{FUTURE}_{future}") for future in futures),
+            *(value.alias(f"{FUTURE}_{future}") for future, value in zip(shown, values)),
         )
-        VersionedTable(pairs.sparkSession, path, "csv").replace(matrix)
+        table.replace(matrix)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Stack a matrix into ``(row_label, column_label, row_no, column_no, value)`` for its non-empty cells."""
     folder = VersionedTable(spark, path, "csv").current_folder()
+    reader = csv_reader(spark, folder)
     # The labels are read as data, because Spark renames headers that differ only in case.
-    header = spark.read.options(**READ_OPTIONS["csv"]).csv(folder, header=False).first() or ["product"]
+    header = reader.csv(folder, header=False).first() or ["product"]
     labels = F.lit(list(header[1:])).cast("array<string>")
     cells = [f"cell_{number}" for number in range(1, len(header))]
     schema = ", ".join(["row_label string", *(f"{name} double" for name in cells)])
-    lines = in_file_order(spark.read.options(**READ_OPTIONS["csv"]).csv(folder, schema), "row_no")
+    lines = in_file_order(reader.csv(folder, schema, header=True), "row_no")
     values = F.array(cells).cast("array<double>")
     stacked = lines.select("row_label", "row_no", F.posexplode(values).alias("place", "value"))
     return stacked.where(F.col("value").isNotNull()).select(

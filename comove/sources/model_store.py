@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.operators.models import MODEL_COLUMNS
+from comove.operators.numbering import number_runs
+from comove.sources import folders
 from comove.sources.tables import empty_table
 from comove.sources.versioned import VersionedTable
 
@@ -29,6 +31,16 @@ class ModelStore:
     def add(self, models: DataFrame, batch: int | None = None) -> DataFrame:
         """Store ``models`` as their symbols' newest versions and return them as stored."""
         highest = (self.load(batch).agg(F.max("model_id")).first()[0] or 0) if self.table.commit(batch) else 0
-        model_id = F.monotonically_increasing_id() + highest + 1
-        self.table.append(models.select(model_id.alias("model_id"), *MODEL_COLUMNS), batch)
+        numbered = number_runs(models.select(MODEL_COLUMNS), [F.spark_partition_id()], "place")
+        self.table.append(numbered.select((F.col("place") + highest).alias("model_id"), *MODEL_COLUMNS), batch)
         return self.load().where(F.col("model_id") > highest)
+
+
+def is_plain_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a Parquet file or a folder of them, rather than a store or nothing."""
+    return any(not name.startswith(("version=", "_", ".")) for name in folders.child_names(spark, path))
+
+
+def read_models(spark: SparkSession, path: str) -> DataFrame:
+    """The models in a store, or in a plain Parquet table with the same fields."""
+    return spark.read.parquet(path) if is_plain_table(spark, path) else ModelStore(spark, path).load()

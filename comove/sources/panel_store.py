@@ -1,4 +1,7 @@
-"""The panel on disk: Parquet, partitioned by feed, with its calendar and settings in the commit."""
+"""The panel on disk: Parquet, partitioned by feed, with its calendar and settings in the commit.
+
+An updatable panel keeps the date that was its last at each write in a partition of its own, ``newest``.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.functions.calendars import Calendar, frequency_named
-from comove.operators.panel import Panel, build_panel, measure, panel_from_rows
+from comove.operators.panel import Panel, build_panel, measure, observations, panel_from_rows
 from comove.operators.panel_updates import panel_changes
 from comove.operators.prices import SERIES
 from comove.runtime import materialize
@@ -19,7 +22,7 @@ class PanelStore:
     """The panel at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, partition_by=["feed"])
+        self.table = VersionedTable(spark, path, partition_by=["feed", "newest"])
         self._unplaced = VersionedTable(spark, f"{path}/_unplaced")
 
     def save(self, panel: Panel, updatable: bool = False, batch: int | None = None) -> Panel:
@@ -28,11 +31,12 @@ class PanelStore:
         Only a panel built from prices with exact alignment and forward fill is ``updatable``.
         """
         rows = panel.rows.select([name for name in _STORED_COLUMNS if name in panel.rows.columns])
+        rows = rows.withColumn("newest", (F.col("t") == panel.calendar.last) & F.lit(updatable))
         self.table.replace(rows, batch, **_properties(panel.calendar, updatable))
-        return Panel(self.table.read(), panel.extent)
+        return Panel(self.table.read().drop("newest"), panel.extent)
 
     def load(self) -> Panel:
-        rows = self.table.read()
+        rows = self.table.read().drop("newest")
         return panel_from_rows(rows, self.table.commit().properties["frequency"])
 
     def update(self, prices: DataFrame, frequency: str = "B", batch: int | None = None) -> DataFrame:
@@ -49,10 +53,15 @@ class PanelStore:
         if old.length == 0:
             return self._start(prices, settings["frequency"], batch)
 
-        arrived = measure(prices, old.frequency)
+        if "newest" not in self.table.read().columns:
+            # A panel stored without that partition is rewritten once.
+            self.save(self.load(), updatable=True)
+        observed = materialize(observations(prices, old.frequency))
+        arrived = measure(observed, old.frequency)
         new = old.including(arrived.calendar) if arrived.series_count else old
-        changes = materialize(panel_changes(self.table.read(), old, new, prices))
-        self.table.upsert(changes.select(_STORED_COLUMNS), [*SERIES, "t"], batch, **_properties(new, updatable=True))
+        changes = materialize(panel_changes(self.table.read(), old, new, observed))
+        rows = changes.select(*_STORED_COLUMNS, (F.col("t") == new.last).alias("newest"))
+        self.table.upsert(rows, [*SERIES, "t"], batch, **_properties(new, updatable=True))
         return changes.where(F.col("action").isNotNull())
 
     def _start(self, prices: DataFrame, frequency: str, batch: int | None) -> DataFrame:

@@ -2,45 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comove.functions.csv_text import leaves_quote_open
 from comove.functions.money import MONEY
-from comove.functions.parsing import parse_number, parse_timestamp
+from comove.functions.parsing import parse_number, parse_timestamp, parse_with_pattern
 from comove.operators.deliveries import PRICE_COLUMNS
 from comove.operators.numbering import number_runs
 from comove.sources import folders
 from comove.sources.tables import empty_table
-from comove.sources.versioned import READ_OPTIONS, current_files
+from comove.sources.versioned import CSV_READ_OPTIONS, current_files
 
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How a feed departs from plain CSV with ISO 8601 dates.
-
-    ``date_format`` is a Spark date pattern such as ``MM/dd/yyyy``. ``multi_line`` allows line
-    breaks in quoted fields, but then each file is read by a single task.
-    """
-
-    date_format: str | None = None
-    multi_line: bool = False
+_SPLIT = ["file_path", "file_block_start"]
 
 
 def in_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and then by place in the file."""
-    return number_runs(rows, [F.col("_metadata.file_path"), F.col("_metadata.file_block_start")], name)
+    return number_runs(rows, [F.col("_metadata")[part] for part in _SPLIT], name)
 
 
-def read_feed_csv(spark: SparkSession, path: str, label: str, dialect: CsvDialect = CsvDialect()) -> DataFrame:
-    """A price feed ``(seq, date_text, symbol, price)`` from a CSV file or a folder of files with one layout.
+def read_feed_csv(spark: SparkSession, path: str, label: str, date_format: str | None = None) -> DataFrame:
+    """A price feed ``(seq, date_text, symbol, price)`` from a CSV file or a folder of them.
 
-    Columns are found by name and read as text, so symbols such as ``0047`` and ``NA`` survive.
+    Columns are found by name in each file and read as text, so symbols such as ``0047`` and ``NA`` survive.
+    Dates are ISO 8601, unless ``date_format`` gives a Spark pattern such as ``MM/dd/yyyy HH:mm``.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=dialect.multi_line)
-    rows = _read_price_columns(reader, current_files(spark, path), f"the {label} feed")
-    date = F.try_to_date("date", dialect.date_format).cast("string") if dialect.date_format else F.col("date")
+    rows = _read_price_columns(spark, path, {"header": True, "escape": '"'}, f"the {label} feed")
+    date = parse_with_pattern(F.col("date"), date_format).cast("string") if date_format else F.col("date")
     return rows.select("seq", date.alias("date_text"), "symbol", parse_number(F.col("price")).alias("price"))
 
 
@@ -51,8 +45,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not folders.exists(spark, path):
         return empty_table(spark, "price_history")
-    reader = spark.read.options(enforceSchema=False, **READ_OPTIONS["csv"])
-    rows = _read_price_columns(reader, current_files(spark, path), "the price history")
+    rows = _read_price_columns(spark, path, CSV_READ_OPTIONS, "the price history")
 
     def strictly(name: str, value: Column) -> Column:
         complaint = F.concat(F.lit(f"the price history at {path} has an unreadable {name}: "), F.col(name))
@@ -66,8 +59,30 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_price_columns(reader: DataFrameReader, path: str, source: str) -> DataFrame:
-    rows = reader.csv(path)
-    if missing := [name for name in PRICE_COLUMNS if name not in rows.columns]:
-        raise ValueError(f"{source} at {path} lacks the columns {', '.join(missing)}")
-    return in_file_order(rows.select(*PRICE_COLUMNS), "seq")
+def _read_price_columns(spark: SparkSession, path: str, options: dict, source: str) -> DataFrame:
+    path, scans = current_files(spark, path), []
+    for files, spans_lines in _layouts(spark, path):
+        rows = spark.read.options(enforceSchema=False, multiLine=spans_lines, **options).csv(files)
+        if missing := [name for name in PRICE_COLUMNS if name not in rows.columns]:
+            raise ValueError(f"{source} at {files[0]} lacks the columns {', '.join(missing)}")
+        scans.append(rows.select(*PRICE_COLUMNS, *(f"_metadata.{part}" for part in _SPLIT)))
+    return number_runs(reduce(DataFrame.union, scans), [F.col(part) for part in _SPLIT], "seq").drop(*_SPLIT)
+
+
+def _layouts(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files that can be read together: those with one header that all have, or all lack, quoted line breaks.
+
+    Only a file with such breaks must be read by a single task.
+    """
+    line = F.col("value")
+    place = F.when((F.col("_metadata.file_block_start") == 0) & (F.trim(line) != ""), F.monotonically_increasing_id())
+    files = spark.read.text(path).select("_metadata.file_path", line, place.alias("place")).groupBy("file_path")
+    files = files.agg(F.min_by(line, "place").alias("header"), F.bool_or(leaves_quote_open(line)).alias("spans_lines"))
+    files = files.where(F.col("header").isNotNull())
+    kinds = files.select("header", "spans_lines").distinct().take(2)
+    if len(kinds) < 2:
+        return [([path], any(kind.spans_lines for kind in kinds))]
+    groups = defaultdict(list)
+    for file, *kind in files.toLocalIterator():
+        groups[tuple(kind)].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)))
+    return [(members, spans_lines) for (_, spans_lines), members in groups.items()]

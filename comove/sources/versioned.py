@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from comove.functions.csv_text import leaves_quote_open
 from comove.sources import folders
 
-# Readers merge the upserts since the last full version; after this many, the table is rewritten.
+# Readers combine the folders of all appends and upserts; after this many, folders are merged.
 COMPACT_AFTER = 32
 
 # Standard CSV quoting, with outer spaces, line breaks and empty text all surviving.
@@ -27,11 +28,7 @@ _WRITE_OPTIONS = {
     "json": {"ignoreNullFields": False},
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-READ_OPTIONS = {
-    "parquet": {},
-    "json": {"mode": "FAILFAST"},
-    "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"},
-}
+CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
@@ -46,7 +43,7 @@ class Commit:
     properties: dict[str, Any]
 
 
-@dataclass(frozen=True)
+@dataclass
 class VersionedTable:
     """A folder of Parquet, CSV or JSON files with atomic replace, append and upsert.
 
@@ -59,11 +56,12 @@ class VersionedTable:
     path: str
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    _last_written: int = field(default=0, init=False, repr=False)
 
     def commit(self, before: int | None = None) -> Commit | None:
         """The current state, or the state that batch ``before`` started from; None if there is none."""
-        for version in reversed(self._versions()):
-            marker = folders.read_marker(self.spark, f"{self.path}/{version}/_COMMIT")
+        for number in range(self._highest_version(), 0, -1):
+            marker = folders.read_marker(self.spark, f"{self.path}/{_folder_name(number)}/_COMMIT")
             if marker and (before is None or marker["batch"] is None or marker["batch"] < before):
                 return Commit(**marker)
         return None
@@ -94,6 +92,8 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: int | None = None, **properties: Any) -> None:
         last = self.commit()
+        if last and len(last.versions) > COMPACT_AFTER:
+            last = self._merge_recent(last)
         self._write(last, rows, last.versions if last else [], [], batch, properties)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None, **properties: Any) -> None:
@@ -107,13 +107,34 @@ class VersionedTable:
         self._write(last, rows, last.versions if last else [], list(keys), batch, properties)
 
     def compact(self) -> Commit:
-        """Rewrite the same rows as one version. Worth doing now and then for a table that a stream appends to."""
+        """Rewrite the same rows as one version."""
         last = self._required()
         self._write(last, self._rows(last), [], last.keys, None, last.properties)
         return self._required()
 
-    def _versions(self) -> list[str]:
-        return [name for name in folders.child_names(self.spark, self.path) if re.fullmatch(r"version=\d{8}", name)]
+    def _merge_recent(self, last: Commit) -> Commit:
+        """Merge appended folders, except old ones that outweigh all later ones. So a row is seldom rewritten."""
+        ends = [0, *map(_number, last.versions)]
+        kept = 0
+        while kept < len(last.versions) - 2 and ends[kept + 1] - ends[kept] > ends[-1] - ends[kept + 1]:
+            kept += 1
+        recent = replace(last, versions=last.versions[kept:])
+        self._write(last, self._rows(recent), last.versions[:kept], [], None, last.properties)
+        return self._required()
+
+    def _highest_version(self) -> int:
+        """A writer counts on from its own last write, so a running stream does not list all earlier folders."""
+
+        def exists(number: int) -> bool:
+            return folders.exists(self.spark, f"{self.path}/{_folder_name(number)}")
+
+        highest = self._last_written
+        if not highest or not exists(highest):
+            names = folders.child_names(self.spark, self.path)
+            highest = max((_number(name) for name in names if re.fullmatch(r"version=\d{8}", name)), default=0)
+        while exists(highest + 1):
+            highest += 1
+        return highest
 
     def _required(self) -> Commit:
         commit = self.commit()
@@ -143,11 +164,11 @@ class VersionedTable:
 
     def _next_version(self) -> str:
         """Folders that a stopped write left behind keep their number."""
-        highest = max((int(name.removeprefix("version=")) for name in self._versions()), default=0)
-        return f"version={highest + 1:08d}"
+        return _folder_name(self._highest_version() + 1)
 
     def _publish(self, commit: Commit) -> None:
         folders.write_marker(self.spark, f"{self.folder_of(commit)}/_COMMIT", asdict(commit))
+        self._last_written = _number(commit.versions[-1])
 
     def _rows(self, commit: Commit) -> DataFrame:
         columns = ["`" + name.replace("`", "``") + "`" for name in StructType.fromJson(commit.schema).names]
@@ -160,8 +181,23 @@ class VersionedTable:
 
     def _scan(self, commit: Commit, versions: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add("version", "integer")
-        reader = self.spark.read.format(commit.file_format).options(**READ_OPTIONS[commit.file_format])
-        return reader.schema(schema).load([f"{self.path}/{version}" for version in versions], basePath=self.path)
+        paths = [f"{self.path}/{version}" for version in versions]
+        reader = csv_reader(self.spark, paths) if commit.file_format == "csv" else self.spark.read
+        return reader.load(paths, commit.file_format, schema, basePath=self.path, mode="FAILFAST")
+
+
+def _folder_name(number: int) -> str:
+    return f"version={number:08d}"
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.removeprefix("version="))
+
+
+def csv_reader(spark: SparkSession, paths: str | list[str]) -> DataFrameReader:
+    """A reader for CSV as tables write it. It cuts files into splits, unless a field really spans lines."""
+    spans_lines = spark.read.text(paths).where(leaves_quote_open(F.col("value"))).count() > 0
+    return spark.read.options(multiLine=spans_lines, **CSV_READ_OPTIONS)
 
 
 def current_files(spark: SparkSession, path: str) -> str:

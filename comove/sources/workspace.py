@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comove.runtime import run_folder
 from comove.sources.history_store import HistoryStore
-from comove.sources.model_store import ModelStore
+from comove.sources.model_store import ModelStore, is_plain_table
 from comove.sources.panel_store import PanelStore
 from comove.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder on shared storage. A job picks up there what earlier jobs and earlier runs left."""
+    """A folder on shared storage. A job picks up there what earlier jobs and earlier runs left.
+
+    ``panel_path`` and ``models_path`` name a panel and a model store that lie elsewhere.
+    """
 
     spark: SparkSession
     root: str
+    panel_path: str | None = None
+    models_path: str | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
@@ -40,10 +46,16 @@ class Workspace:
     def history(self, initial: DataFrame | str | None = None) -> HistoryStore:
         return HistoryStore(self.spark, self.path("price_history"), initial)
 
-    @property
+    @cached_property
     def panel(self) -> PanelStore:
-        return PanelStore(self.spark, self.path("panel"))
+        return PanelStore(self.spark, self.panel_path or self.path("panel"))
 
-    @property
+    @cached_property
     def models(self) -> ModelStore:
-        return ModelStore(self.spark, self.path("models"))
+        """A plain Parquet table at ``models_path`` is never written to: the workspace's own store starts from it."""
+        if self.models_path and not is_plain_table(self.spark, self.models_path):
+            return ModelStore(self.spark, self.models_path)
+        store = ModelStore(self.spark, self.path("models"))
+        if self.models_path:
+            store.adopt(self.spark.read.parquet(self.models_path))
+        return store

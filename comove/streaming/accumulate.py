@@ -5,21 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from comove.operators.key_ranges import near_keys_of
 from comove.runtime import materialize
 from comove.sources.versioned import VersionedTable
 
 
 def accumulate(
     table: VersionedTable, arrived: DataFrame, keys: Sequence[str], period: str, combined: Sequence[Column], batch: int
-) -> None:
-    """Upsert, per ``keys`` and ``period``, the ``combined`` aggregates of the arrived and the stored row.
+) -> DataFrame:
+    """Upsert and return, per ``keys`` and ``period``, the ``combined`` aggregates of the arrived and the stored row.
 
-    Stored periods before the earliest that arrived are skipped in the scan.
+    Stored periods in which nothing arrived are skipped in the scan, as far as a few ranges can tell.
     """
     arrived, group = materialize(arrived), [*keys, period]
-    earliest = arrived.agg(F.min(period).cast("string")).first()[0]
-    is_recent = F.col(period) >= F.lit(earliest).cast(arrived.schema[period].dataType)
-    touched = table.read_or(arrived.limit(0), before=batch).where(is_recent).join(arrived, group, "semi")
-    table.upsert(arrived.unionByName(touched).groupBy(group).agg(*combined), group, batch)
+    if table.commit(before=batch):
+        stored = table.read_or(arrived, before=batch).where(near_keys_of(arrived, period))
+        touched = stored.join(arrived, group, "semi")
+        arrived = materialize(arrived.unionByName(touched).groupBy(group).agg(*combined))
+    else:
+        arrived = arrived.groupBy(group).agg(*combined)
+    table.upsert(arrived, group, batch)
+    return arrived

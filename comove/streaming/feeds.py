@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from comove.operators import prices as tidy
 from comove.operators.deliveries import kept_records, latest_delivered, rejected_files
 from comove.operators.prices import SERIES
-from comove.sources.delivery_folder import scan_lines, split_files, zero_byte_files
+from comove.sources.delivery_folder import scan_lines, split_files, with_zero_byte_files
 from comove.sources.tables import SCHEMAS
 from comove.sources.workspace import Workspace
-from comove.streaming.runner import Schedule
+from comove.streaming.runner import Schedule, files_of_batch
 
 
 def watch_deliveries(folder: str, workspace: Workspace, schedule: Schedule = Schedule()) -> StreamingQuery:
@@ -25,7 +25,8 @@ def watch_deliveries(folder: str, workspace: Workspace, schedule: Schedule = Sch
 
     def load(lines: DataFrame, batch: int) -> None:
         files, records = split_files(lines)
-        rejected.upsert(rejected_files(files.unionByName(zero_byte_files(workspace.spark, folder))), ["path"], batch)
+        listed = files_of_batch(workspace, "deliveries", batch)
+        rejected.upsert(rejected_files(with_zero_byte_files(files, listed)), ["path"], batch)
         arrived = latest_delivered(kept_records(records)).drop("row_no")
         # Only rows of later files can outrank these, and while files come in order there are none.
         earliest_file = F.lit(files.agg(F.min("file_id")).first()[0])

@@ -8,12 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comove.operators.pricing import DEFAULT_SINCE, MONTH_AND_ITEM, mean_prices, monthly_totals, price_lines
+from comove.operators.key_ranges import near_keys_of
+from comove.operators.pricing import (
+    DEFAULT_SINCE,
+    MONTH_AND_ITEM,
+    added_totals,
+    mean_prices,
+    monthly_totals,
+    price_lines,
+)
 from comove.runtime import materialize
 from comove.sources.tables import SCHEMAS
 from comove.sources.workspace import Workspace
+from comove.streaming.accumulate import accumulate
 from comove.streaming.runner import Schedule
 
+# A micro-batch reads every column that its stream has, so streams keep only what prices need.
+PRICED_COLUMNS = ["doc_type", "doc_no", "item", "uom", "qty", "ext_price"]
 _LATE_LINE_COLUMNS = ["line_id", "item", "month_end", "posted_at", "price_per_gallon"]
 
 
@@ -26,16 +37,18 @@ def track_monthly_prices(
 ) -> StreamingQuery:
     """Upsert ``monthly_prices`` as invoice lines arrive. No line is too late: it revises its month.
 
-    A line counts if its header is there when it arrives. The state is a sum and a count per month and item.
+    A line counts if its header is there when it arrives. The state is a sum and a count per month and item,
+    kept in ``monthly_totals``: with Spark's own state, adaptive execution could not split a large document.
     """
-    table = workspace.table("monthly_prices")
+    totals, prices = workspace.table("monthly_totals"), workspace.table("monthly_prices")
 
-    def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, MONTH_AND_ITEM, batch)
+    def revise(lines: DataFrame, batch: int) -> None:
+        arrived = monthly_totals(price_lines(headers.where(near_keys_of(lines, "doc_no")), lines, since))
+        changed = accumulate(totals, arrived, ["symbol"], "date", added_totals(), batch)
+        prices.upsert(mean_prices(changed).select(*MONTH_AND_ITEM, "price", "line_count"), MONTH_AND_ITEM, batch)
 
-    lines = schedule.arrivals(workspace.spark, lines_folder, SCHEMAS["invoice_lines"])
-    prices = mean_prices(monthly_totals(price_lines(headers, lines, since)))
-    return schedule.start_stateful(prices, store, workspace, "monthly_prices")
+    lines = schedule.arrivals(workspace.spark, lines_folder, SCHEMAS["invoice_lines"]).select(PRICED_COLUMNS)
+    return schedule.start(lines, revise, workspace, "monthly_totals")
 
 
 def close_months(
@@ -56,14 +69,14 @@ def close_months(
     def advance(headers: DataFrame, batch: int) -> None:
         before = still_open.commit(before=batch)
         closed_through = before.properties["closed_through"] if before else None
-        priced = price_lines(headers, lines, since).select(_LATE_LINE_COLUMNS)
+        priced = price_lines(headers, lines.where(near_keys_of(headers, "doc_no")), since).select(_LATE_LINE_COLUMNS)
         priced = materialize(priced).where(F.col("price_per_gallon").isNotNull())
         on_time = (F.col("posted_at").cast("date") <= F.col("month_end")) & _is_open("month_end", closed_through)
         late.append(priced.where(~on_time.eqNullSafe(True)), batch)
 
         arrived = monthly_totals(priced.where(on_time))
         parts = arrived.unionByName(still_open.read_or(arrived.limit(0), before=batch))
-        totals = parts.groupBy(MONTH_AND_ITEM).agg(*(F.sum(name).alias(name) for name in ("price_sum", "line_count")))
+        totals = parts.groupBy(MONTH_AND_ITEM).agg(*added_totals())
         closed_through = _latest_day(headers, F.date_sub(F.col("posted_at").cast("date"), 1), closed_through)
         closed.append(mean_prices(totals.where(~_is_open("date", closed_through))), batch)
         still_open.replace(totals.where(_is_open("date", closed_through)), batch, closed_through=closed_through)

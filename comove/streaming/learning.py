@@ -82,5 +82,5 @@ def _learn(
         last_day, waiting = int(waiting[ready - 1, 0]), waiting[ready:]
 
     state.update((waiting.tobytes(), last_day, *(weights[name] for name in WEIGHT_NAMES)))
-    report = {"symbol": key[0], "learned": ready > 0, "pending_rows": len(waiting), "last_day": last_day}
-    yield pd.DataFrame([report | weights | {"n_seen": weights["n_seen"] or 0}])
+    standing = {"symbol": key[0], "learned": ready > 0, "pending_rows": len(waiting), "last_day": last_day}
+    yield pd.DataFrame([standing | weights | {"n_seen": weights["n_seen"] or 0}])

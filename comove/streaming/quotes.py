@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from comove.operators.key_ranges import near_keys_of
 from comove.operators.prices import SERIES, from_quotes
 from comove.operators.quotes import hourly_closes, judge_quotes, merged_close, series_heads
 from comove.runtime import materialize
@@ -54,10 +55,11 @@ def _first_deliveries(prices: DataFrame, seen: VersionedTable, batch: int) -> Da
 
     A stream's own ``dropDuplicates`` would send all copies of a quote to one task and, without
     a watermark, hold every id on the executors. Here copies collapse before the shuffle, and
-    stored ids below this batch's lowest are skipped in the scan.
+    only the stored ids near those of this batch are read.
     """
-    lowest = F.lit(prices.agg(F.min("seq")).first()[0])
-    earlier = seen.read_or(prices.select("seq").limit(0), before=batch).where(F.col("seq") >= lowest)
+    earlier = prices.select("seq").limit(0)
+    if seen.commit(before=batch):
+        earlier = seen.read_or(earlier, before=batch).where(near_keys_of(prices, "seq"))
     fresh = materialize(prices.distinct().join(earlier, "seq", "left_anti"))
-    seen.append(fresh.select("seq"), batch)
+    seen.append(fresh.select("seq").sortWithinPartitions("seq"), batch)
     return fresh

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from comove.plans.export import RESTATED_MONTHS
-from comove.plans.refresh import RefreshOptions, refresh
+from comove.operators import pricing
+from comove.operators.key_ranges import near_keys_of
+from comove.plans.export import Export, restate_prices
+from comove.plans.refresh import RefreshOptions, run_stages
 from comove.sources.tables import SCHEMAS
 from comove.sources.workspace import Workspace
+from comove.streaming.accumulate import accumulate
+from comove.streaming.invoices import PRICED_COLUMNS
 from comove.streaming.runner import Schedule
 
 
@@ -21,27 +25,41 @@ def keep_refreshing(
     futures_folder: str,
     workspace: Workspace,
     initial_history: DataFrame | str | None = None,
-    options: RefreshOptions = RefreshOptions(restate_months=RESTATED_MONTHS),
+    options: RefreshOptions = RefreshOptions(),
     schedule: Schedule = Schedule(),
 ) -> StreamingQuery:
-    """Run `refresh` once per micro-batch, on everything received so far, continuing the stored models.
+    """Refresh once per micro-batch, continuing the stored models.
 
-    Arrivals are first appended to tables under ``received/``, so a line and its header may
-    come at different times. A micro-batch can end in the middle of a month, which is why
-    recent months are restated by default.
+    Every month and item that a batch touches is restated, however old, from a running sum and count.
+    So the history does not depend on how the invoices were delivered, and ``options.restate_months`` plays
+    no part. The stream must bring all invoices dated from ``options.since`` on; earlier months keep the
+    prices of ``initial_history``. A line is stored only for as long as its header has not arrived.
     """
-    folders = {"invoice_headers": headers_folder, "invoice_lines": lines_folder, "futures_prices": futures_folder}
-    received = {name: workspace.table(f"received/{name}") for name in folders}
+    headers, futures = workspace.table("received/invoice_headers"), workspace.table("received/futures_prices")
+    waiting, totals = workspace.table("received/waiting_lines"), workspace.table("received/monthly_totals")
+
+    def export_prices(new_headers: DataFrame, lines: DataFrame, batch: int) -> Export:
+        earlier = headers.read_or(new_headers.limit(0), before=batch).where(near_keys_of(lines, "doc_no"))
+        known = new_headers.unionByName(earlier)
+        lines = lines.unionByName(waiting.read_or(lines.limit(0), before=batch))
+        arrived = pricing.monthly_totals(pricing.price_lines(known, lines, options.since))
+        changed = accumulate(totals, arrived, ["symbol"], "date", pricing.added_totals(), batch)
+        waiting.replace(lines.join(known, pricing.DOCUMENT, "anti"), batch)
+        old = workspace.history(initial_history).load(before=batch)
+        return restate_prices(old, pricing.mean_prices(changed).drop("line_count"), workspace, batch).export
 
     def run(arrived: DataFrame, batch: int) -> None:
-        for name, table in received.items():
-            table.append(arrived.where(F.col(name).isNotNull()).select(f"{name}.*"), batch)
-        headers, lines, futures = (table.read() for table in received.values())
-        refresh(headers, lines, futures, workspace, initial_history, options, run=batch)
-
-    streams = [
-        schedule.arrivals(workspace.spark, folder, SCHEMAS[name]).select(F.struct("*").alias(name))
-        for name, folder in folders.items()
-    ]
-    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        new_headers, lines, prices = (arrived.where(F.col(name).isNotNull()).select(f"{name}.*") for name in streams)
+        headers.append(new_headers.sortWithinPartitions("doc_no"), batch)
+        futures.append(prices, batch)
+        run_stages(partial(export_prices, new_headers, lines, batch), futures.read(), workspace, options, batch)
+
+    read = partial(schedule.arrivals, workspace.spark)
+    streams = {
+        "header": read(headers_folder, SCHEMAS["invoice_headers"]),
+        "line": read(lines_folder, SCHEMAS["invoice_lines"]).where(pricing.is_shipped()).select(PRICED_COLUMNS),
+        "price": read(futures_folder, SCHEMAS["futures_prices"]),
+    }
+    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     return schedule.start(arrivals, run, workspace, "refresh")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from comove.runtime import is_single_machine, materialize
+from comove.sources import folders
 from comove.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -51,6 +52,14 @@ class Schedule:
         return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), workspace, name)
 
 
+def files_of_batch(workspace: Workspace, name: str, batch: int) -> DataFrame:
+    """The ``path`` of every file in a micro-batch of the named stream, as its checkpoint records them."""
+    log = workspace.path(f"checkpoints/{name}/sources/0/{batch}")
+    log = log if folders.exists(workspace.spark, log) else f"{log}.compact"
+    entries = workspace.spark.read.schema("path string, batchId bigint").json(log)
+    return entries.where(entries.batchId == batch).select("path")
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings that a stream copies as it starts, where the session has none of its own.

@@ -273,7 +273,7 @@ _CSV_TEXTS = [
     "date,symbol,price\n",
     "Date,symbol, price\n2018-01-02,A,1\n",
     "date;symbol;price\n2018-01-02;A;1\n",
-    "The report is not ready.\n",
+    "The export is not ready.\n",
     "\N{BYTE ORDER MARK}\r\n\n",
     "",
     None,

@@ -6,6 +6,8 @@ import pytest
 from comove.cli import main
 from comove.operators.models import current_models
 from comove.operators.panel import PANEL_COLUMNS
+from comove.queries.panels import daily_panel
+from comove.sources.workspace import Workspace
 from tests.support.arrivals import land_files
 from tests.support.frames import day, run_sql, tuples
 
@@ -33,11 +35,11 @@ def test_from_invoices_to_a_forecast_one_job_at_a_time(odd_dir, futures_csv, wor
         "--align",
         "close",
     )
-    run("report", "--window", "4", "--max-lag", "1")
+    run("correlate", "--window", "4", "--max-lag", "1")
     run("train", "--symbols", "HOT", "--horizon", "2", "--lags", "3")
     run("predict")
 
-    assert set(tuples(workspace.table("report/crosscorr").read(), "lag")) == {(-1,), (0,), (1,)}
+    assert set(tuples(workspace.table("correlations/crosscorr").read(), "lag")) == {(-1,), (0,), (1,)}
     assert tuples(current_models(workspace.models.load()), "symbol", "lags", "steps") == [("HOT", 3, 2)]
     (forecast,) = workspace.table("forecasts").read().collect()
     assert (forecast.symbol, forecast.status, str(forecast.as_of)) == ("HOT", "ok", "2018-12-31")
@@ -55,6 +57,24 @@ def test_from_delivered_files_to_a_wide_panel_and_back(odd_dir, workspace, tmp_p
     assert tuples(workspace.table("panel").read(), *PANEL_COLUMNS) == prepared
 
 
+def test_a_panel_and_models_may_lie_outside_the_workspace(spark, odd_dir, workspace, tmp_path):
+    elsewhere = Workspace(spark, str(tmp_path / "elsewhere"))
+    elsewhere.panel.save(daily_panel(spark, odd_dir))
+
+    def run(*arguments: str) -> None:
+        main([*arguments, "--panel", elsewhere.path("panel"), "--output", workspace.root])
+
+    run("update-models", "--models", f"{odd_dir}/saved_models.parquet", "--symbols", "FOLLOWER", "--lags", "4")
+    assert workspace.models.load().count() == run_sql(odd_dir, "FROM saved_models").num_rows + 1
+    main(["predict", "--models", workspace.path("models"), "--symbols", "FOLLOWER", "--output", elsewhere.root])
+    assert tuples(elsewhere.table("forecasts").read()) == tuples(workspace.table("forecasts").read().dropna()) != []
+
+    run("train-requests", "--tables", odd_dir)
+    (request,), *_ = tuples(workspace.table("requested_models").read(), "request_id")
+    run("predict-requests", "--requests", str(request))
+    assert tuples(workspace.table("request_forecasts").read().dropna(), "request_id", "status") == [(request, "ok")]
+
+
 def test_a_job_needs_exactly_one_invoice_source(capsys):
     with pytest.raises(SystemExit):
         main(["export", "--output", "unused"])

@@ -12,7 +12,14 @@ from comove.operators.models import MODEL_COLUMNS, check_models, current_models
 from comove.operators.training import train_models
 from comove.plans.predict import predict
 from comove.plans.refresh import StageError, refresh
-from comove.plans.train import TrainingOptions, requested_features, resume_training, train_products, train_requests
+from comove.plans.train import (
+    TrainingOptions,
+    requested_features,
+    resume_training,
+    train_products,
+    train_requests,
+    update_models,
+)
 from comove.sources.tables import read_invoices, read_table
 from comove.sources.workspace import Workspace
 from tests.support.frames import assert_same, day, frame, returns_panel, tuples
@@ -112,6 +119,39 @@ def test_a_panel_of_one_date_trains_nothing(spark, workspace):
     assert train_products(planted_panel(spark, 1), workspace).count() == 0
 
 
+@pytest.mark.parametrize("dates", [1, 3, 4])
+def test_an_uneven_horizon_is_an_error_on_any_calendar(spark, workspace, dates):
+    with pytest.raises(ValueError, match="not a whole multiple"):
+        train_products(planted_panel(spark, dates), workspace, TrainingOptions(horizon="36h"))
+
+
+def test_routine_training_replaces_models_after_futures_or_settings_change(spark, workspace):
+    own, old, new = np.random.default_rng(3).normal(0, 0.01, (3, 60))
+    narrow, wide = (returns_panel(spark, {"P": own}, futures) for futures in ({"F": old}, {"F": old, "G": new}))
+    other = TrainingOptions(lags=10, horizon="2D")
+    runs = [
+        (narrow, TrainingOptions(), "no_model", (1, 5, 1)),
+        (wide, TrainingOptions(), "feature_mismatch", (2, 5, 1)),
+        (wide, other, "other_settings", (3, 10, 2)),
+        (wide, other, "ok", (3, 10, 2)),
+    ]
+    for panel, options, prior_status, stored in runs:
+        (outcome,) = update_models(panel, workspace, options).collect()
+        (model,) = current_models(workspace.models.load()).collect()
+        assert (outcome.prior_status, (model.model_id, model.lags, model.steps)) == (prior_status, stored)
+        assert outcome.train_rows + outcome.test_rows == model.n_seen
+        assert predict(panel, workspace.models.load(), workspace).first().predicted_next_return is not None
+
+
+def test_the_latest_row_is_found_behind_gaps_with_and_without_futures(spark):
+    products = {"ends": [1, 2, 3, 4, None, None, None], "full": range(7), "never": [1, None] * 3 + [1]}
+    for futures in ({}, {"F": [1, 2, 3, 4, 5, 6, None]}):
+        features = for_products(returns_panel(spark, products, futures), lags=2)
+        for labelled, rows in ((False, features.rows()), (True, features.labelled_rows())):
+            newest = {row[0]: row for row in tuples(rows, "symbol", "date", "features")}
+            assert tuples(features.latest_rows(labelled), "symbol", "date", "features") == list(newest.values())
+
+
 def test_resuming_after_a_stop_equals_training_in_one_go(spark, panel, workspace):
     assert tuples(
         resume_training(planted_panel(spark, 257), workspace), "symbol", "resumed", "n_seen"
@@ -179,7 +219,7 @@ def test_a_stopped_refresh_names_its_stage_and_a_restart_gives_the_same_rows(spa
     with stop_before_commit("panel") as stop:
         run(workspace)
     assert (stop.type, stop.value.stage) == (StageError, "prepare")
-    assert workspace.table("report/crosscorr").commit() is None
+    assert workspace.table("correlations/crosscorr").commit() is None
     with stop_before_commit("metrics") as stop:
         run(workspace)
     assert stop.value.stage == "train"

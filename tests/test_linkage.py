@@ -7,15 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from comove.operators import causality, correlation, pairs
+from comove.operators import causality, correlation
+from comove.operators.discoveries import with_q_values
 from comove.operators.moments import merge_moments, moment_correlation, pair_moments
 from comove.operators.pairs import PAIR, pair_returns
 from comove.operators.rolling import rolling_correlations, rolling_stats
-from comove.plans.report import write_report
+from comove.plans.correlate import write_suite
 from comove.queries import linkage_sql
 from comove.queries.panels import daily_panel
-from comove.sources.matrix_csv import read_matrix
+from comove.runtime import BROADCAST_LIMIT_SETTING
+from comove.sources.matrix_csv import read_matrix, write_matrices
 from tests.support.frames import assert_same, frame, returns_panel, run_sql, tuples
+from tests.support.session import settings
 
 
 @pytest.fixture(scope="module")
@@ -85,28 +88,46 @@ def test_merged_moments_give_the_overall_correlation(panel, odd_dir):
     assert_same(merged, run_sql(odd_dir, linkage_sql.PEARSON_CORRELATIONS))
 
 
-def test_pairs_are_whole_when_futures_are_too_many_to_list(panel, monkeypatch):
-    listed = causality.cointegration(panel).toArrow()
-    monkeypatch.setattr(pairs, "MAX_LISTED_FUTURES", 1)
-    assert_same(causality.cointegration(panel), listed)
+def test_pairs_are_whole_when_futures_are_too_many_to_broadcast(spark, panel):
+    broadcast = causality.cointegration(panel).toArrow()
+    listed = spark.createDataFrame(broadcast.select(PAIR))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 1}):
+        assert_same(causality.cointegration(panel), broadcast)
+        assert_same(causality.cointegration(panel, pairs=listed), broadcast)
 
 
-def test_report_files(spark, panel, odd_dir, workspace):
-    report = write_report(panel, workspace)
+def test_q_values_take_their_minimum_across_stretches_and_ties(spark):
+    p_values = [0.001, 0.02, 0.02, 0.02, 0.021, 0.022, 0.5, 0.9, 1.0]
+    expected = [min(9 * p / place for place, p in enumerate(p_values, 1) if place > i) for i in range(9)]
+    corrected = with_q_values(frame(spark, "p double", zip(p_values[::-1])), "p", stretch_rows=2)
+    assert [q for _, q in tuples(corrected)] == pytest.approx(expected)
+
+
+def test_a_sparse_matrix_omits_empty_lines_and_columns_and_needs_a_value(spark, workspace):
+    rows = [("A", "F", None, None), ("A", "G", None, None), ("B", "F", None, None), ("B", "G", 0.5, None)]
+    paths = {name: workspace.path(name) for name in ("some", "none")}
+    write_matrices(frame(spark, "chem string, future string, some double, none double", rows), "FG", paths, list(paths))
+    (part,) = Path(workspace.table("some").current_folder()).glob("part-*")
+    assert part.read_text() == "product,fut_G\nchem_B,0.5\n"
+    assert workspace.table("none").commit() is None
+
+
+def test_suite_files(spark, panel, odd_dir, workspace):
+    suite = write_suite(panel, workspace)
 
     def text(name: str) -> str:
-        return "".join(
-            part.read_text() for part in sorted(Path(workspace.table(f"report/{name}").current_folder()).glob("part-*"))
-        )
+        folder = Path(workspace.table(f"correlations/{name}").current_folder())
+        return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
     header, *lines = csv.reader(text("corr_spearman").splitlines(keepends=True))
     assert header == ["product", "fut_OIL", 'fut_gas.`2`, "wet" ', "fut_oil"]
     assert [line[0] for line in lines] == [f"chem_{symbol}" for (symbol,) in tuples(panel.symbols("chem"))]
     assert lines[0] == ["chem_0047", "", "", ""]
     for name, statistic in (("granger_minp", "granger_min_p"), ("cointegration_p", "coint_p")):
-        cells = read_matrix(spark, workspace.path(f"report/{name}"))
-        assert tuples(cells, "value") == tuples(report.pairs.select(statistic).dropna())
+        cells = read_matrix(spark, workspace.path(f"correlations/{name}"))
+        assert tuples(cells, "value") == tuples(suite.pairs.select(statistic).dropna())
 
     assert_same(run_sql(odd_dir, linkage_sql.TOP_PAIRS), json.loads(text("corr_summary"))["pearson_top_pairs"])
-    assert_same(report.rolling, run_sql(odd_dir, linkage_sql.ROLLING_TOP_CORRELATIONS))
+    assert_same(suite.rolling, run_sql(odd_dir, linkage_sql.ROLLING_TOP_CORRELATIONS))
+    assert_same(suite.cross, run_sql(odd_dir, linkage_sql.CROSS_CORRELATIONS))
     assert text("crosscorr").startswith("chem,future,lag,n,corr\n")

@@ -116,10 +116,21 @@ def test_first_update_worked_by_hand():
     assert (model.coef[0], model.intercept, model.n_updates) == pytest.approx((0.002, 0.001, 1))
 
 
+def test_models_in_lockstep_learn_what_each_would_alone():
+    generator = np.random.default_rng(9)
+    xs, batch_rows = [generator.normal(size=(rows, 3)) for rows in (2, 150, 263, 330)], [5, 1, 7, 250]
+    rows = [(x, x @ [slope, 0.0, 0.01]) for x, slope in zip(xs, (0.0, 0.5, 0.01, -0.3))]
+    for model, (x, y), size in zip(online.train_all([None] * 4, rows, batch_rows), rows, batch_rows):
+        expected, _ = brute_force.train(x, y, size)
+        assert model.n_updates == expected.updates
+        np.testing.assert_allclose(model.coef, expected.w, atol=1e-12)
+        assert model.coef.tolist() == online.train(None, x, y, size).coef.tolist()
+
+
 def test_warm_up_goes_on_while_the_loss_falls():
     x = np.random.default_rng(6).normal(size=(200, 3))
     y = x @ [1.0, -2.0, 0.5]
-    model, (expected, _) = online.warm_up(x, y), brute_force.train(x, y)
+    (model,), (expected, _) = online.warm_up([(x, y)]), brute_force.train(x, y)
     assert model.n_updates == expected.updates > 50 * 200
     np.testing.assert_allclose(model.coef, expected.w, rtol=1e-10)
 

@@ -135,7 +135,7 @@ def test_long_rule_tables_match_like_short_ones(spark, odd_dir):
     assert_same(with_gallons_from_table(lines, rules, inline_limit=2), with_gallons_from_table(lines, rules))
 
 
-def test_unusable_rules_are_reported(spark, odd_dir, workspace):
+def test_unusable_rules_are_listed(spark, odd_dir, workspace):
     export.price_with_rules(*read_invoices(spark, odd_dir), read_table(spark, odd_dir, "unit_rules"), workspace)
     problems = ["bad_gallons", "bad_gallons", "unknown_kind", "unknown_kind", "no_needle", "no_needle"]
     assert tuples(

@@ -121,7 +121,7 @@ def test_screening_changes_no_test_result(spark, odd_dir):
     assert_same(linkage.screen_then_test_pairs(spark, odd_dir), expected, LOOSE)
 
 
-def test_correlation_report(spark, odd_dir):
+def test_correlation_suite(spark, odd_dir):
     both = f"""SELECT chem, future, p.n, p.corr AS pearson, s.corr AS spearman
                FROM ({linkage_sql.PEARSON_CORRELATIONS}) p
                JOIN ({linkage_sql.SPEARMAN_CORRELATIONS}) s USING (chem, future)"""
@@ -130,7 +130,18 @@ def test_correlation_report(spark, odd_dir):
         row["granger_min_p"] = smallest_granger_p(*returns[row["chem"], row["future"]])
         if row["granger_min_p"] is not None:
             row["coint_p"] = brute_force.cointegration(*returns[row["chem"], row["future"]]).get("p_value")
-    assert_same(linkage.correlation_report(spark, odd_dir), expected, LOOSE)
+    assert_same(linkage.correlation_suite(spark, odd_dir), expected, LOOSE)
+
+
+def test_significant_links(spark, odd_dir):
+    smallest = {pair: smallest_granger_p(*series) for pair, series in pairs(odd_dir, "ret").items()}
+    ranked = sorted((min(5 * p, 1.0), pair) for pair, p in smallest.items() if p is not None)
+    bounds = [len(ranked) * p / place for place, (p, _) in enumerate(ranked, 1)]
+    expected = [
+        {"chem": chem, "future": future, "pair_p": p, "q_value": (q := min(bounds[i:])), "significant": q <= 0.05}
+        for i, (p, (chem, future)) in enumerate(ranked)
+    ]
+    assert_same(linkage.significant_links(spark, odd_dir), expected, LOOSE)
 
 
 def test_warmup_models(spark, odd_dir):
@@ -196,6 +207,43 @@ def test_resumed_training(spark, odd_dir):
     assert_same(forecasting.resume_model_training(spark, odd_dir), expected, LOOSE)
 
 
+def test_forecasts_of_requested_models(spark, odd_dir):
+    valid = f"SELECT request_id, symbol, lags, steps FROM ({features_sql.VALIDATED_REQUESTS}) WHERE status = 'ok'"
+    rows = brute_force.samples(run_sql(odd_dir, features_sql.feature_rows(valid)), "request_id")
+    trainable, expected = labelled(rows, 2), []
+    for request in run_sql(odd_dir, features_sql.VALIDATED_REQUESTS).to_pylist():
+        record = {name: request[name] for name in ("request_id", "symbol", "status")}
+        if (key := request["request_id"]) in trainable:
+            (_, x, y), (dates, features, _) = trainable[key], rows[key]
+            record |= {"lags": request["lags"], "steps": request["steps"], "n_seen": len(y), "as_of": dates[-1]}
+            record["predicted_next_return"] = brute_force.train(x, y, request["batch_rows"])[0].forecast(features[-1])
+        elif request["status"] == "ok":
+            record["status"] = "too_few_rows"
+        expected.append(record)
+    assert_same(forecasting.predict_requested_returns(spark, odd_dir), expected, LOOSE)
+
+
+def test_updated_model_store(spark, odd_dir):
+    checked = f"FROM saved_models JOIN (SELECT model_id, status FROM ({forecasting_sql.MODEL_CHECKS})) USING (model_id)"
+    current = {saved["symbol"]: saved for saved in run_sql(odd_dir, checked).to_pylist()}
+    rows, expected = all_rows(odd_dir), []
+    for symbol, (dates, x, y) in labelled(rows, 2).items():
+        saved = current.get(symbol, {"status": "no_model"})
+        differs = saved["status"] == "ok" and (saved["lags"], saved["steps"]) != (5, 1)
+        record = {"symbol": symbol, "prior_status": "other_settings" if differs else saved["status"]}
+        if record["prior_status"] == "ok":
+            new = dates > saved["last_date"]
+            model, last_date = brute_force.resume(saved, x[new], y[new]), max(dates[-1], saved["last_date"])
+            record |= {"new_rows": new.sum(), "n_seen": saved["n_seen"] + new.sum(), "last_date": last_date}
+        else:
+            model = brute_force.train(x, y)[0]
+            record |= {"new_rows": len(y), "n_seen": len(y), "last_date": dates[-1]}
+        metrics = brute_force.holdout(x, y)
+        record |= {"r2": metrics["r2"], "mae": metrics["mae"], "as_of": rows[symbol][0][-1]}
+        expected.append(record | {"predicted_next_return": model.forecast(rows[symbol][1][-1])})
+    assert_same(forecasting.update_model_store(spark, odd_dir), expected, LOOSE)
+
+
 def test_train_and_forecast(spark, odd_dir):
     rows, expected = all_rows(odd_dir), []
     for symbol, (dates, x, y) in labelled(rows, 2).items():

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from comove.functions.calendars import frequency_named
 from comove.functions.money import MONEY
-from comove.operators import correlation, pricing, training
+from comove.operators import correlation, prices, pricing, rolling, training
 from comove.operators.features import for_products
+from comove.operators.key_ranges import near_keys_of
 from comove.operators.numbering import number_sorted
-from comove.operators.panel import observations
+from comove.operators.pairs import pair_series
+from comove.operators.panel import build_panel, observations
 from comove.queries.panels import daily_panel
 from comove.runtime import BROADCAST_LIMIT_SETTING, ROWS_PER_TASK_SETTING, shared_folder
-from comove.sources.tables import read_invoices
-from tests.support.frames import assert_same, day, tuples
+from comove.sources.tables import read_feeds, read_invoices
+from tests.support.frames import assert_same, day, returns_panel, tuples
 from tests.support.odd_tables import BUSINESS_DAYS
 from tests.support.session import settings
 
@@ -69,6 +71,59 @@ def test_futures_too_large_to_broadcast_give_the_same_results(spark, panel, plan
         assert_same(shuffled, expected)
 
 
+def rows_scanned(result: DataFrame) -> int:
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_pairs_with_few_futures_spread_over_many_tasks_without_a_broadcast(spark):
+    panel = returns_panel(spark, {f"P{number}": [0.1, 0.2] for number in range(200)}, {"F": [1, 2], "G": [2, 1]})
+    with settings(spark, {BROADCAST_LIMIT_SETTING: 1, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        per_task = [count for (count,) in tuples(pair_series(panel).groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(per_task) == 400 and len(per_task) >= 5 and max(per_task) < 200
+
+
+def test_a_feed_is_read_once_however_often_its_panel_is_used(spark, odd_dir):
+    products, futures = read_feeds(spark, odd_dir)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    panel = build_panel(prices.from_feeds(products.mapInArrow(counting, products.schema), futures))
+    assert rolling.rolling_correlations(panel, pairs=correlation.top_pairs(correlation.pearson_pairs(panel))).count()
+    assert rows_read.value == products.count()
+
+
+def test_predicting_expands_no_product_over_all_dates(panel, plan):
+    features = for_products(panel).materialized()
+    assert "explode(sequence" in plan(features.rows()) and "explode(sequence" not in plan(features.latest_rows())
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, workspace):
+    table = workspace.table("quoted", "csv")
+    table.replace(spark.range(3000, numPartitions=1).withColumn("symbol", F.lit('a, "b"')))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        assert table.read().rdd.getNumPartitions() > 3
+        assert tuples(table.read()) == [(number, 'a, "b"') for number in range(3000)]
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('INV%07d', id)"])
+def test_a_small_batch_with_one_old_key_reads_few_stored_rows(spark, workspace, key):
+    stored = workspace.publish("keys", spark.range(400_000, numPartitions=20).selectExpr(f"{key} AS key"))
+    batch = spark.range(400_000).where("id = 12345 OR id >= 399900").selectExpr(f"{key} AS key")
+    near = stored.where(near_keys_of(batch, "key"))
+    assert near.count() == 101 and rows_scanned(near) <= 40_000
+    assert stored.where(near_keys_of(stored, "key")).count() == 400_000
+
+
+def test_a_panel_update_finds_the_last_date_without_reading_the_others(panel, workspace):
+    workspace.panel.save(panel, updatable=True)
+    assert rows_scanned(workspace.panel.table.read().where("newest")) == panel.extent.series_count
+
+
 def test_partitions_follow_the_filled_size_of_each_feed(spark, panel):
     with settings(spark, {ROWS_PER_TASK_SETTING: len(BUSINESS_DAYS)}):
         assert [panel.feed(feed).rdd.getNumPartitions() for feed in ("chem", "fut")] == [9, 3]

@@ -202,3 +202,31 @@ def test_repeated_refreshes_complete_a_cut_month_and_continue_the_models(sql, in
     assert later.n_updates - earlier.n_updates == later.n_seen - earlier.n_seen > 0
     trained = workspace.table("summary").read().where("mae IS NOT NULL")
     assert tuples(trained, "symbol") == tuples(current_models(workspace.models.load()), "symbol")
+
+
+def test_a_streamed_refresh_prices_invoices_however_late_they_come(spark, inbox, workspace):
+    def header(number: int, dated: str, posted: str | None) -> tuple:
+        return str(number), 3, day(dated), posted and time(posted)
+
+    def line(number: int) -> tuple:
+        return number, 3, str(number), "A", "N", "PAIL5", Decimal(1), Decimal(5 * number), None, None
+
+    def land(**tables: list[tuple]) -> None:
+        for name, rows in tables.items():
+            land_rows(frame(spark, name, rows).toArrow(), inbox / name)
+
+    def run() -> None:
+        folders = (str(inbox / name) for name in ("invoice_headers", "invoice_lines", "futures_prices"))
+        refresh.keep_refreshing(*folders, workspace).awaitTermination()
+
+    on_time = [header(1, "2024-01-10", "2024-01-10"), header(2, "2024-07-10", "2024-07-10")]
+    land(invoice_headers=on_time, invoice_lines=[line(1), line(2), line(3)], futures_prices=[])
+    run()
+    late = [header(3, "2024-01-20", "2024-07-20"), header(9, "2023-05-02", None)]
+    land(invoice_headers=late, invoice_lines=[line(9)])
+    with stop_before_commit("price_history"):
+        run()
+    run()
+    expected = [(day("2023-05-31"), "A", 9), (day("2024-01-31"), "A", 2), (day("2024-07-31"), "A", 2)]
+    assert tuples(workspace.history().table.read()) == expected
+    assert workspace.table("received/waiting_lines").read().count() == 0
