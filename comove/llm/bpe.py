@@ -14,13 +14,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from comove.functions.parsing import evaluated_once
-from comove.llm.arrays import flat_bytes, offsets_of, pack, ranges, unpack
+from comove.llm.arrays import flat_bytes, offsets_of, pack, ranges, struct, unpack
 from comove.llm.batches import BATCH_BYTES, use_small_batches
-from comove.llm.columns import text_or_empty
+from comove.llm.columns import text_or_empty, with_results
 from comove.llm.merges import TOKEN_ID, MergeTable
 from comove.llm.pieces import PieceFinder
 
@@ -32,10 +31,8 @@ def encode(docs: DataFrame, table: MergeTable) -> DataFrame:
     no tokens. Bytes that are not UTF-8 are read as U+FFFD.
     """
     use_small_batches(docs.sparkSession)
-    ids = F.arrow_udf(lambda texts: encode_texts(texts, table), "binary")(F.make_valid_utf8(text_or_empty()))
-    # Spark would otherwise encode again for each Python function that reads the ids.
-    encoded = docs.withColumn("token_ids", evaluated_once(ids))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    ids = F.arrow_udf(lambda texts: encode_texts(texts, table), "binary")(encodable_text())
+    return with_results(docs, docs, token_ids=ids, n_tokens=_token_count(ids))
 
 
 def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
@@ -47,6 +44,27 @@ def decode(encoded: DataFrame, table: MergeTable) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(lambda ids: decode_ids(ids, table), "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, table: MergeTable) -> DataFrame:
+    """``encode`` and then ``decode`` in one pass. If the two are chained, Spark encodes every text twice."""
+    use_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, table)
+        return struct(ids=ids, decoded=decode_ids(ids, table))
+
+    trip = there_and_back(encodable_text())
+    return with_results(docs, docs, token_ids=trip.ids, n_tokens=_token_count(trip.ids), decoded=trip.decoded)
+
+
+def encodable_text() -> Column:
+    return F.make_valid_utf8(text_or_empty())
+
+
+def _token_count(ids: Column) -> Column:
+    return (F.octet_length(ids) / 4).cast("long")
+
+
 class StreamEncoder:
     """Bytes in, stable ids out. Its only state is ``pending``, the unsettled end of the current piece."""
 

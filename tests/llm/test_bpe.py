@@ -61,6 +61,7 @@ def test_documents_make_the_round_trip(spark, rng, merge_table, library):
     for (_, text), row in zip(rows, result, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert (ids_of(row["token_ids"]), row["n_tokens"], row["decoded"]) == (ids, len(ids), text or "")
+    assert in_order(bpe.round_trip(documents(spark, rows), merge_table)) == result
     assert in_order(bpe.decode(bpe.encode(documents(spark, []), merge_table), merge_table)) == []
 
 
