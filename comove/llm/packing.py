@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from comove.llm.arrays import lists, offsets_of, owners, pack, ranges, unpack
 from comove.llm.batches import pools, use_small_batches
-from comove.llm.merges import TOKEN_ID
+from comove.llm.bpe import encodable_text, encode_texts
+from comove.llm.merges import TOKEN_ID, MergeTable
 
 _SEQUENCE = (
     "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
@@ -43,33 +44,38 @@ class Layout(NamedTuple):
         return unpack(column, self.dtype)[0].reshape(-1, self.length)
 
 
-def pack_sequences(encoded: DataFrame, layout: Layout, pool_tokens: int = 2_000_000) -> DataFrame:
-    """One row per sequence, from rows with ``doc_id`` and the ``token_ids`` that ``bpe.encode`` gives.
+def pack_sequences(
+    docs: DataFrame, layout: Layout, table: MergeTable | None = None, pool_tokens: int = 2_000_000
+) -> DataFrame:
+    """One row per sequence, from each ``doc_id``'s stored ``token_ids`` or, given a ``table``, from its text.
 
     ``input_ids`` and ``position_ids`` are rows of the id and position matrices; positions restart at each
     segment and are 0 in the padding after ``n_tokens``. ``cu_seqlens`` has 0 and the end of every segment.
     ``doc_ids`` and ``doc_offsets`` say from which document and token each segment comes, so every document
     can be put together again. ``sequence_id`` is unique but has gaps.
 
-    Null or no ids leave just the end token. Null and repeated document ids are packed and listed as they
-    are. Segments of equal length keep their input order. An id outside the vocabulary is an error.
+    A null or empty document leaves just the end token. Null and repeated document ids are packed and listed
+    as they are. Segments of equal length keep their input order. An id outside the vocabulary is an error.
     """
     if layout.length < 1 or not 0 <= layout.end_id < layout.vocabulary_size:
         raise ValueError("sequences need a length, and end_id must be in the vocabulary")
-    use_small_batches(encoded.sparkSession)
+    use_small_batches(docs.sparkSession)
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if table is not None:
+            batches = (batch.set_column(1, "content", encode_texts(batch["content"], table)) for batch in batches)
         return (_pack_pool(pool, layout) for pool in pools(batches, 4 * pool_tokens))
 
-    packed = encoded.select(F.col("doc_id").cast("long"), "token_ids").mapInArrow(pack_pools, _SEQUENCE)
+    content = F.col("token_ids") if table is None else encodable_text()
+    packed = docs.select(F.col("doc_id").cast("long"), content.alias("content")).mapInArrow(pack_pools, _SEQUENCE)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
-def write_sequences(encoded: DataFrame, layout: Layout, path: str) -> DataFrame:
+def write_sequences(docs: DataFrame, layout: Layout, path: str, table: MergeTable | None = None) -> DataFrame:
     """Write ``pack_sequences`` to a new Parquet folder, in row groups that a loader can hold, and read it back."""
-    packed = pack_sequences(encoded, layout)
+    packed = pack_sequences(docs, layout, table)
     packed.write.options(**{"parquet.block.size": 2**25, "parquet.enable.dictionary": False}).parquet(path)
-    return encoded.sparkSession.read.schema(packed.schema).parquet(path)
+    return docs.sparkSession.read.schema(packed.schema).parquet(path)
 
 
 class _RoomTree:
@@ -117,7 +123,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _pack_pool(pool: pa.Table, layout: Layout) -> pa.RecordBatch:
-    ids, bounds = unpack(pool["token_ids"], TOKEN_ID)
+    ids, bounds = unpack(pool["content"], TOKEN_ID)
     if ids.max(initial=0) >= layout.vocabulary_size:
         raise ValueError(f"token id {ids.max()} is outside the vocabulary")
     ids = np.insert(ids.astype(layout.dtype), bounds[1:], layout.end_id)

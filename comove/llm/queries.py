@@ -73,7 +73,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's token ids, with their digest and that of their decoded text."""
     table = MergeTable.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, table), table).select(
+    return bpe.round_trip(docs, table).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -103,7 +103,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """All documents as training sequences, written under the shared folder and read back."""
     table = MergeTable.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))
     layout = packing.Layout(SEQUENCE_LENGTH, len(table.tokens), table.specials[END_OF_TEXT])
-    return packing.write_sequences(bpe.encode(_texts(spark, data_dir), table), layout, run_folder(spark, "sequences"))
+    return packing.write_sequences(_texts(spark, data_dir), layout, run_folder(spark, "sequences"), table)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
