@@ -1,7 +1,7 @@
 """Sharding by vector bin packing (the dot-product rule of Panigrahy et al., 2011).
 
-An item is a group of equal texts, and its load is its share of all bytes, tokens and rows. From the
-largest down, each item goes to the shard whose remaining room has the highest dot product with its load.
+An item is a group of equal texts, and its load is its share of all bytes, tokens and rows. In turn,
+each item goes to the shard whose remaining room has the highest dot product with its load.
 That rule is sequential, so items are placed in *waves* of similar load. A wave is dealt into *lanes* of
 bounded length, which run in parallel and each fill an equal part of the room that earlier waves left.
 """
@@ -23,6 +23,10 @@ from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
 
 RECORD_OVERHEAD_BYTES = 16
 _LOADS = ("bytes", "tokens", "rows")
+# An item is large if fewer than this many like it would fill a lane's part of a shard.
+_LARGE_PER_SHARD = 16
+# One in so many other items is kept back to level the bytes.
+_CLOSING_EVERY = 8
 
 
 def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None, lane_items: int = 32_768) -> DataFrame:
@@ -111,16 +115,28 @@ def _exact_sums() -> list[Column]:
 
 def _pack_lanes(items: DataFrame, lanes: int, room: np.ndarray) -> DataFrame:
     def pack(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("bytes", "descending"), ("group", "ascending"), ("piece", "ascending")])
+        lane = lane.sort_by([("group", "ascending"), ("piece", "ascending")])
         loads = np.column_stack(numpy_columns(lane, *_LOADS))
+        order = _turns(loads, len(room))
         # Room that this lane cannot fill is kept back from every shard alike, so the lane ends level.
         spare = (room.sum(axis=0) - loads.sum(axis=0)) / len(room)
-        return lane.append_column("shard", [best_shards(loads, room - spare)])
+        return lane.take(order).append_column("shard", [best_shards(loads[order], room - spare)])
 
     dealt = items.select("group", "piece", *_LOADS, F.pmod(F.xxhash64("group", "piece"), F.lit(lanes)).alias("lane"))
     return dealt.groupBy("lane").applyInArrow(pack, dealt.withColumn("shard", F.lit(None).cast("int")).schema)
 
 
+def _turns(loads: np.ndarray, shards: int) -> np.ndarray:
+    """The order in which shuffled items are placed: the large ones, then most others as they come, then the rest.
+
+    Sorting all by size would leave only tiny texts to fill the last bytes, and pile their rows onto a few
+    shards. So only the first and the last stretch run from large to small.
+    """
+    large = (loads * shards * _LARGE_PER_SHARD > loads.sum(axis=0)).any(axis=1)
+    closing = ~large & (np.arange(len(loads)) % _CLOSING_EVERY == 0)
+    return np.lexsort((-loads[:, 0] * (large | closing), closing, ~large))
+
+
 def best_shards(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard for each load in turn: the best dot product among those with enough bytes, else the most bytes."""
     room = room.copy()

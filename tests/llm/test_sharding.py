@@ -30,6 +30,12 @@ def test_waves_and_lanes_balance_bytes_tokens_and_rows_alike_on_every_run(spark,
     assert in_order(assign_shards(docs.repartition(5), 4, lane_items=512)) == result
 
 
+def test_a_group_of_many_rows_does_not_make_its_shard_collect_the_tiny_texts(spark, rng):
+    texts = [f"{n} " + "word " * int(rng.lognormvariate(3, 1)) for n in range(3000)] + ["a copy"] * 150
+    shards = by_shard(in_order(assign_shards(documents(spark, enumerate(texts)), 10)))
+    assert max(map(len, shards.values())) < 1.1 * len(texts) / 10
+
+
 def test_only_a_group_too_large_for_a_shard_is_split(spark):
     texts = ["the same text again"] * 1500 + [f"text number {n // 2:07}" for n in range(3000)]
     result = in_order(assign_shards(documents(spark, enumerate(texts)), 10))
