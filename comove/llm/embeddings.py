@@ -27,6 +27,7 @@ from comove.llm.scratch import Scratch
 from comove.runtime import materialize
 
 _LIST = ["label", "dimensions", "list"]
+_TILE = [*_LIST, "member_part", "query_part"]
 # Covers the rounding of the index, which works in single precision.
 _DISTANCE_SLACK = 0.01
 
@@ -111,7 +112,8 @@ def _search(distinct: DataFrame, threshold: float, options: IndexOptions, scratc
     distinct = distinct.drop("digest")
     schema = f"{distinct.schema.toDDL()}, home long, code binary, error float, probes array<long>"
     indexed = scratch.table(distinct.mapInArrow(index, schema))
-    tiles = _tiles(indexed, options.tile_rows).groupBy(*_LIST, "member_part", "query_part")
+    # Spark would otherwise keep the join's partitions, and with them all tiles of a list in one task.
+    tiles = _tiles(indexed, options.tile_rows).repartition(*_TILE).groupBy(_TILE)
     return tiles.applyInArrow(link, "node long, root long, links long")
 
 
