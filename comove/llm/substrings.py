@@ -6,13 +6,14 @@ minimisers. Consecutive windows that share one form a *run*, the super-k-mer of
 sorted word by word and equal ones meet. Two steps keep the buckets small:
 
 - Minimisers are counted first, and a run stays home if no other document has its minimiser.
-- A crowded minimiser gets no bucket. Each task settles the copies of a run that it has sent before, and
-  scatters the other runs window by window as SHA-256 digests.
+- A crowded minimiser gets no bucket. Its runs are scattered window by window as SHA-256 digests, and each
+  task settles at once the runs and windows that it has already sent for an earlier document.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -51,6 +52,7 @@ _ROWS_PER_BATCH = 10_000
 # A document is known by its id's rank and a hash of its text, which tells apart rows that share an id.
 _DOCUMENT = ["rank", "text_hash"]
 _RUN = "rank long, text_hash long, start int, windows int"
+_SHIPMENT = "rank long, text_hash long, starts array<int>, windows int, bucket long, packed binary, crowded boolean"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 256) -> DataFrame:
@@ -81,7 +83,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 256
         requests = requests.agg(F.collect_set(F.struct("start", "windows", "minimiser", "crowded")).alias("runs"))
         repeated = scratch.table(
             texts.join(requests.hint("merge"), _DOCUMENT)
-            .mapInArrow(partial(_pack_runs, window), f"{_RUN}, bucket long, packed binary, crowded boolean")
+            .mapInArrow(partial(_pack_runs, window), _SHIPMENT)
             .repartition("bucket")
             .sortWithinPartitions("bucket", "packed", "rank")
             .mapInArrow(partial(_repeated_runs, window), _RUN)
@@ -123,7 +125,7 @@ def _run_rows(documents: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, w
 
 
 def _pack_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"rank": "int64", "text_hash": "int64", "start": "int32", "windows": "int32"}
+    types = {"rank": "int64", "text_hash": "int64", "starts": pa.list_(pa.int32()), "windows": "int32"}
     schema = pa.schema(types | {"bucket": "int64", "packed": "binary", "crowded": "bool"})
     for rows in batched(_shipments(window, batches), _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*rows)), schema)
@@ -140,17 +142,24 @@ def _shipments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple
         previous = identity
         if len(first_seen) > _REMEMBERED_RUNS:
             first_seen.clear()
-        words = document["text"].split()
+        words, scattered = document["text"].split(), defaultdict(list)
         for start, windows, minimiser, crowded in map(dict.values, document["runs"]):
             packed = b" ".join(words[start : start + windows + window - 1])
             if not crowded:
-                yield *identity, start, windows, minimiser, packed, False
+                yield *identity, [start], windows, minimiser, packed, False
             elif first_seen.setdefault(packed, rank) < rank:
-                yield *identity, start, windows, rank ^ text_hash, None, True
+                yield *identity, [start], windows, rank ^ text_hash, None, True
             else:
                 for position in range(start, start + windows):
-                    digest = hashlib.sha256(b" ".join(words[position : position + window])).digest()
-                    yield *identity, position, 1, int.from_bytes(digest[:8], signed=True), digest[8:], True
+                    scattered[hashlib.sha256(b" ".join(words[position : position + window])).digest()].append(position)
+        settled = []
+        for digest, starts in scattered.items():
+            if first_seen.setdefault(digest, rank) < rank:
+                settled += starts
+            else:
+                yield *identity, starts, 1, int.from_bytes(digest[:8], signed=True), digest[8:], True
+        if settled:
+            yield *identity, settled, 1, rank ^ text_hash, None, True
 
 
 def _repeated_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +168,9 @@ def _repeated_runs(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         arrived = pa.concat_batches([*held, batch])
         is_copy = _later_copies(arrived)
-        yield arrived.select([*_DOCUMENT, "start", "windows"]).filter(is_copy)
+        copies = arrived.filter(is_copy)
+        rows = pc.list_parent_indices(copies["starts"]).to_numpy()
+        yield _run_rows(copies, rows, copies["starts"].flatten().to_numpy(), copies["windows"].to_numpy()[rows])
         distinct = arrived.filter(~is_copy)
         unfinished = pc.equal(distinct["bucket"], arrived["bucket"][-1])
         yield _repeated_windows(window, distinct.filter(pc.invert(unfinished)))
@@ -184,7 +195,7 @@ def _repeated_windows(window: int, distinct: pa.RecordBatch) -> pa.RecordBatch:
     buckets, crowded = numpy_columns(distinct, "bucket", "crowded")
     _, sizes = runs(changes(buckets))
     distinct = distinct.filter(np.repeat(sizes > 1, sizes) & ~crowded)
-    ranks, starts = numpy_columns(distinct, "rank", "start")
+    ranks, starts = distinct["rank"].to_numpy(), distinct["starts"].flatten().to_numpy()
 
     words = Words(distinct["packed"])
     positions, per_run = words.windows(window)

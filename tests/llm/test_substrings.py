@@ -24,6 +24,7 @@ def test_shared_passages_copies_and_odd_rows(spark, rng, crowd):
     texts = [f"{prose(rng, rng.randrange(60))} {passage}\n{prose(rng, rng.randrange(60))}" for _ in range(40)]
     texts += [original] * 15 + [edited(rng, original, 3) for _ in range(10)] + [original.upper()]
     texts += [long, " ".join(words(long)[-400:]), "la " * 900, "la\n" * 60, *ODD_TEXTS, *ODD_TEXTS]
+    texts += [f"{prose(rng, 3)} {'tick tock ' * rng.randrange(20, 200)}" for _ in range(12)]
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts))
     alone = prose(rng, 80)
     rows += [rows[0], rows[45], (None, original), (None, alone), (None, alone), (rows[1][0], edited(rng, passage, 1))]
