@@ -30,7 +30,7 @@ def test_full_probing_matches_all_pairs_with_a_hot_cluster_and_odd_rows(spark):
     generator = np.random.default_rng(1)
     spread = unit(generator.normal(size=(80, 10)))
     cluster = at_cosine(generator, np.tile(spread[0], (90, 1)), 0.99)
-    vectors = np.concatenate([spread, at_cosine(generator, spread, 0.9801), at_cosine(generator, spread, 0.9799), cluster])
+    vectors = np.concatenate([spread, *(at_cosine(generator, spread, cosine) for cosine in (0.9801, 0.9799)), cluster])
     rows = [(int(i), vector, "a") for i, vector in zip(generator.permutation(len(vectors)), vectors.tolist())]
     first = rows[1][1]
     unusable = [None, [], [0.0] * 10, [None, *first[1:]], [math.nan, *first[1:]], [-math.inf, *first[1:]]]
@@ -43,8 +43,8 @@ def test_full_probing_matches_all_pairs_with_a_hot_cluster_and_odd_rows(spark):
     points = [unit(np.array(row[1]) / np.abs(row[1]).max()) if ok else None for row, ok in zip(rows, usable)]
 
     def linked(one: int, other: int) -> bool:
-        alike = usable[one] and usable[other] and (rows[one][2], len(points[one])) == (rows[other][2], len(points[other]))
-        return alike and points[one] @ points[other] >= 0.98
+        alike = usable[one] and usable[other] and rows[one][2] == rows[other][2]
+        return alike and len(points[one]) == len(points[other]) and points[one] @ points[other] >= 0.98
 
     result = judged(spark, rows, probe_deviations=math.inf, tile_rows=16, sample_rows=128)
     assert [(row["n_links"], row["component_id"]) for row in result] == link_classes([row[0] for row in rows], linked)

@@ -21,7 +21,10 @@ def texts(sample_dir) -> dict[int, str]:
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.substring_dedup, queries_sql.TEXTS_WITHOUT_REPEATS), (queries.jaccard_classes, queries_sql.SHINGLE_CLASSES)],
+    [
+        (queries.substring_dedup, queries_sql.TEXTS_WITHOUT_REPEATS),
+        (queries.jaccard_classes, queries_sql.SHINGLE_CLASSES),
+    ],
     ids=["substrings", "jaccard"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
@@ -44,6 +47,7 @@ def test_token_queries_cover_every_text(spark, sample_dir, texts, library):
 
 def test_quality_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
-    judged = tuples(queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id"), "kept", "good")
+    verdicts = queries.quality_verdicts(spark, sample_dir).where("NOT base_failed")
+    judged = tuples(verdicts.join(labels, "doc_id"), "kept", "good")
     assert {good for _, good in judged} == {True, False}
     assert np.mean([kept == good for kept, good in judged]) > 0.98
