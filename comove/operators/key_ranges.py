@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comove.runtime import materialize
+
 _MAX_RANGES = 32
 
 
@@ -17,11 +19,13 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     Keys that agree except in their last characters form one range, with as few characters disregarded as
     keeps the ranges few. So one old key adds a narrow range, not everything between it and the new ones.
     """
-    text, kind, disregarded = F.col(key).cast("string"), batch.schema[key].dataType, 4
+    ranges, kind = batch.select(key, key).toDF("low", "high"), batch.schema[key].dataType
+    low, high = (F.col(end).cast("string") for end in ranges.columns)
+    disregarded = 4
     while True:
-        stems = batch.groupBy(F.left(text, F.length(text) - disregarded))
-        ranges = stems.agg(F.min(key).cast("string"), F.max(key).cast("string")).take(_MAX_RANGES + 1)
-        if len(ranges) <= _MAX_RANGES:
-            within = (F.col(key).between(F.lit(low).cast(kind), F.lit(high).cast(kind)) for _, low, high in ranges)
+        stems = ranges.groupBy(F.left(low, F.length(low) - disregarded).alias("stem"))
+        ranges = materialize(stems.agg(F.min("low").alias("low"), F.max("high").alias("high")))
+        if len(found := ranges.select(low, high).take(_MAX_RANGES + 1)) <= _MAX_RANGES:
+            within = (F.col(key).between(*(F.lit(end).cast(kind) for end in ends)) for ends in found)
             return reduce(or_, within, F.lit(False))
         disregarded += disregarded // 4
