@@ -35,8 +35,8 @@ _DISTANCE_SLACK = 0.01
 class IndexOptions(NamedTuple):
     """The index is fitted on at most ``sample_rows`` vectors, chosen by hash, and then holds every vector.
 
-    It has ``lists`` lists, by default the square root of the vector count, but no more than a sixteenth
-    of the sample. A query probes the lists whose border is within ``probe_deviations`` standard deviations
+    It has about ``lists`` lists, by default the square root of the vector count, also if that exceeds
+    the sample. A query probes the lists whose border is within ``probe_deviations`` standard deviations
     of a neighbour's offset in a random direction; infinity probes all that can hold a neighbour, and then
     no link is missed. One side of a tile holds about ``tile_rows`` vectors.
     """
@@ -96,7 +96,7 @@ def _search(distinct: DataFrame, threshold: float, options: IndexOptions, scratc
         for batch in batches:
             points = _unit_points(batch["embedding"], quantiser.width)
             home, codes, errors = quantiser.encode(points)
-            rows, probed = quantiser.probes(points, home, margin)
+            rows, probed = quantiser.probes(points, margin)
             every_row = np.arange(len(points) + 1)
             entries = {
                 "home": home,
@@ -125,8 +125,7 @@ def _fit(distinct: DataFrame, options: IndexOptions) -> Quantiser:
     if not count:
         sample = pa.array([[1.0]])
     width = padded_width(int(np.median(pc.list_value_length(sample).to_numpy())))
-    wanted = min(options.lists or math.isqrt(count), len(sample) // 16)
-    return Quantiser.fit(_unit_points(sample, width), max(wanted, 1))
+    return Quantiser.fit(_unit_points(sample, width), max(options.lists or math.isqrt(count), 1))
 
 
 def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:

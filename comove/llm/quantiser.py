@@ -9,51 +9,62 @@ import numpy as np
 _SUBSPACE_WIDTH = 4
 _CODEWORDS = 256
 _CODEBOOK_ROWS = 32 * _CODEWORDS
+_ROWS_PER_CENTROID = 16
 _ITERATIONS = 6
 _ROWS_AT_A_TIME = 1024
 
 
 class Quantiser(NamedTuple):
-    """``centroids`` has a row per list, and ``codebooks`` a matrix of codewords per subspace."""
+    """A list's centre is the sum of one centroid from each of the ``levels``. ``codebooks`` has one per subspace."""
 
-    centroids: np.ndarray
+    levels: tuple[np.ndarray, ...]
     codebooks: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> Quantiser:
-        """From rows in random order, as wide as ``padded_width`` says."""
-        centroids = _k_means(sample, lists)
-        head = sample[:_CODEBOOK_ROWS]
-        residuals = _subspaces(head - centroids[_nearest(head, centroids)])
-        return cls(centroids, np.stack([_k_means(part, _CODEWORDS) for part in residuals]))
+        """About ``lists`` lists, from rows in random order that are as wide as ``padded_width`` says.
+
+        Where the sample is too small for so many centroids, further levels are fitted to the residuals of
+        the earlier ones. Each multiplies the lists, so a bounded sample serves a table of any size.
+        """
+        most = max(len(sample) // _ROWS_PER_CENTROID, 1)
+        levels, residuals = [], sample
+        while not levels or min(lists, most) > 1:
+            levels.append(_k_means(residuals, min(lists, most)))
+            residuals = residuals - levels[-1][_nearest(residuals, levels[-1])]
+            lists //= len(levels[-1])
+        codebooks = [_k_means(part, _CODEWORDS) for part in _subspaces(residuals[:_CODEBOOK_ROWS])]
+        return cls(tuple(levels), np.stack(codebooks))
 
     @property
     def width(self) -> int:
-        return self.centroids.shape[1]
+        return self.levels[0].shape[1]
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each point's list, its code, and the distance from the point to what the code stands for."""
-        home = _nearest(points, self.centroids)
-        residuals = _subspaces(points - self.centroids[home])
+        home = np.zeros(len(points), np.int64)
+        for centroids in self.levels:
+            nearest = _nearest(points, centroids)
+            home, points = home * len(centroids) + nearest, points - centroids[nearest]
+        residuals = _subspaces(points)
         codes = np.stack([_nearest(part, book) for part, book in zip(residuals, self.codebooks)])
         lost = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return home, codes.T.astype(np.uint8), np.sqrt((lost**2).sum(axis=(0, 2)))
 
-    def probes(self, points: np.ndarray, home: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-        """Points and lists such that the point is within ``margin`` of the border between its home and that list."""
-        norms = (self.centroids**2).sum(axis=1)
-        found = []
-        for start in range(0, len(points), _ROWS_AT_A_TIME):
-            some, homes = points[start : start + _ROWS_AT_A_TIME], home[start : start + _ROWS_AT_A_TIME]
-            distances = _distances(some, self.centroids)
-            excess = distances - np.take_along_axis(distances, homes[:, None], axis=1)
-            apart = np.sqrt(np.maximum(_distances(self.centroids[homes], self.centroids) + norms[homes, None], 0))
-            found.append(np.argwhere(excess <= 2 * margin * apart + 1e-3) + [start, 0])
-        return tuple(np.concatenate(found).T)
+    def probes(self, points: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+        """Points and lists such that, at every level, the point is in the list's cell or within ``margin`` of it."""
+        rows, lists = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for level, centroids in enumerate(self.levels, 1):
+            near, cells = _cells_within(points, centroids, margin)
+            rows, lists = rows[near], lists[near] * len(centroids) + cells
+            if level < len(self.levels):
+                points = points[near] - centroids[cells]
+        return rows, lists
 
     def table_distances(self, queries: np.ndarray, list_id: int, codes: np.ndarray) -> np.ndarray:
         """Distances from exact queries to the coded members of a list, by one table lookup per subspace."""
-        residuals = queries - self.centroids[list_id]
+        cells = np.unravel_index(list_id, [len(centroids) for centroids in self.levels])
+        residuals = queries - sum(centroids[cell] for centroids, cell in zip(self.levels, cells))
         squared = np.tile((residuals**2).sum(axis=1), (len(codes), 1))
         for part, book, code in zip(_subspaces(residuals), self.codebooks, codes.T):
             table = (book**2).sum(axis=1, keepdims=True) - 2 * book @ part.T
@@ -80,6 +91,19 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_distances(block, centres).argmin(axis=1) for block in blocks])
 
 
+def _cells_within(points: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """Points and cells such that the point is within ``margin`` of the border between its own cell and that one."""
+    norms = (centres**2).sum(axis=1)
+    found = []
+    for start in range(0, len(points), _ROWS_AT_A_TIME):
+        distances = _distances(points[start : start + _ROWS_AT_A_TIME], centres)
+        own = distances.argmin(axis=1)
+        excess = distances - distances.min(axis=1, keepdims=True)
+        apart = np.sqrt(np.maximum(_distances(centres[own], centres) + norms[own, None], 0))
+        found.append(np.argwhere(excess <= 2 * margin * apart + 1e-3) + [start, 0])
+    return tuple(np.concatenate(found).T)
+
+
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
     for _ in range(_ITERATIONS):

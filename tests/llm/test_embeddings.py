@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from comove.llm.embeddings import IndexOptions, near_duplicate_vectors
 from comove.llm.quantiser import Quantiser
@@ -26,7 +27,8 @@ def at_cosine(generator, vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside
 
 
-def test_full_probing_matches_all_pairs_with_a_hot_cluster_and_odd_rows(spark):
+@pytest.mark.parametrize("lists", [None, 8])
+def test_full_probing_matches_all_pairs_with_a_hot_cluster_and_odd_rows(spark, lists):
     generator = np.random.default_rng(1)
     spread = unit(generator.normal(size=(80, 10)))
     cluster = at_cosine(generator, np.tile(spread[0], (90, 1)), 0.99)
@@ -46,7 +48,7 @@ def test_full_probing_matches_all_pairs_with_a_hot_cluster_and_odd_rows(spark):
         alike = usable[one] and usable[other] and rows[one][2] == rows[other][2]
         return alike and len(points[one]) == len(points[other]) and points[one] @ points[other] >= 0.98
 
-    result = judged(spark, rows, probe_deviations=math.inf, tile_rows=16, sample_rows=128)
+    result = judged(spark, rows, probe_deviations=math.inf, tile_rows=16, sample_rows=128, lists=lists)
     assert [(row["n_links"], row["component_id"]) for row in result] == link_classes([row[0] for row in rows], linked)
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in result)
 
@@ -73,3 +75,21 @@ def test_table_distances_are_within_the_code_error_of_true_ones():
     true = np.linalg.norm(points[:50, None] - points[members], axis=2)
     assert (np.abs(quantiser.table_distances(points[:50], 3, codes[members]) - true) <= errors[members] + 1e-3).all()
     assert errors.mean() < 0.4
+
+
+def test_lists_outnumber_the_sample_and_still_hold_the_neighbours():
+    generator = np.random.default_rng(4)
+    points = unit(generator.normal(size=(3000, 32)))
+    points, neighbours = (side.astype(np.float32) for side in (points, at_cosine(generator, points, 0.98)))
+    quantiser = Quantiser.fit(points[:512], lists=1024)
+    home, codes, errors = quantiser.encode(neighbours)
+    assert len(np.unique(home)) > 512
+
+    def recall(margin: float) -> float:
+        rows, probed = quantiser.probes(points, margin)
+        return (probed == home[rows]).sum() / len(points)
+
+    assert recall(0.2) == 1
+    assert recall(0.2 * 3 / math.sqrt(32)) > 0.99
+    own_distances = [quantiser.table_distances(neighbours[[i]], home[i], codes[[i]]).item() for i in range(50)]
+    assert own_distances == pytest.approx(errors[:50], abs=1e-3)
