@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through a product-quantised index.
 
-Equal vectors collapse into one. Each distinct vector is a coded member of one inverted list, and a query
-of that list and of those whose border it is close to. Queries meet members in tiles of bounded size.
+Equal vectors collapse into one. Each distinct vector is a coded member of one inverted list, and a visitor
+of the later lists whose border it is close to, so a pair meets once, in the later of its lists.
+Members and visitors query a list's members in tiles of bounded size.
 There, table lookups rule out the pairs that are too far apart even allowing for the code's error, and
 the exact cosine decides the rest. Tiles emit link counts and spanning forests, never pairs.
 """
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comove.llm.arrays import lists, numpy_columns, offsets_of, owners, pack, ranges, unpack
@@ -28,6 +29,8 @@ from comove.runtime import materialize
 
 _LIST = ["label", "dimensions", "list"]
 _TILE = [*_LIST, "member_part", "query_part"]
+# The parts of a list's members count up from 0, and those of its visitors down from here.
+_FIRST_VISITORS = -1
 # Covers the rounding of the index, which works in single precision.
 _DISTANCE_SLACK = 0.01
 
@@ -97,19 +100,20 @@ def _search(distinct: DataFrame, threshold: float, options: IndexOptions, scratc
             points = _unit_points(batch["embedding"], quantiser.width)
             home, codes, errors = quantiser.encode(points)
             rows, probed = quantiser.probes(points, margin)
+            onward = probed >= home[rows]
             every_row = np.arange(len(points) + 1)
             entries = {
                 "home": home,
                 "code": pack(codes.ravel(), every_row * codes.shape[1]),
                 "error": errors,
-                "probes": lists(probed, np.searchsorted(rows, every_row)),
+                "probes": lists(probed[onward], np.searchsorted(rows[onward], every_row)),
             }
             yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | entries)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, quantiser, threshold, radius)
 
-    distinct = distinct.drop("digest")
+    distinct = distinct.drop("digest", "rank")
     schema = f"{distinct.schema.toDDL()}, home long, code binary, error float, probes array<long>"
     indexed = scratch.table(distinct.mapInArrow(index, schema))
     # Spark would otherwise keep the join's partitions, and with them all tiles of a list in one task.
@@ -129,37 +133,39 @@ def _fit(distinct: DataFrame, options: IndexOptions) -> Quantiser:
 
 
 def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut each list's members and queries into parts, and send every part to meet each of the other side."""
-    is_member = F.col("is_member")
+    """Cut each list's members and visitors into parts, and have every part of members meet each part once.
 
-    def role(list_id: Column, member: bool) -> Column:
-        return F.struct(list_id.alias("list"), F.lit(member).alias("is_member"))
-
-    roles = F.array_append(F.transform("probes", lambda probed: role(probed, False)), role(F.col("home"), True))
-    entries = indexed.select("*", F.inline(roles)).drop("home", "probes")
+    The first visitors join the tile where members meet themselves, so a short list is a single tile.
+    """
+    entries = indexed.withColumn("list", F.explode("probes"))
+    is_member, draw = F.col("list") == F.col("home"), F.xxhash64("node")
     sizes = entries.groupBy(_LIST).agg(
         F.ceil(F.count_if(is_member) / tile_rows).alias("member_parts"),
-        F.ceil(F.count_if(~is_member) / tile_rows).alias("query_parts"),
+        F.ceil(F.count_if(~is_member) / tile_rows).alias("visitor_parts"),
+    )
+    part = F.when(is_member, F.pmod(draw, "member_parts")).otherwise(_FIRST_VISITORS - F.pmod(draw, "visitor_parts"))
+    others = F.sequence(F.when(is_member, -F.col("visitor_parts")).otherwise(0), F.col("member_parts") - 1)
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    return (
+        entries.join(materialize(sizes.where("member_parts > 0")), _LIST)
+        .withColumn("part", part)
+        .withColumn("other", F.explode(F.array_remove(others, _FIRST_VISITORS)))
+        .withColumns({"member_part": high, "query_part": F.when(low == _FIRST_VISITORS, high).otherwise(low)})
+        .drop("home", "probes", "member_parts", "visitor_parts", "other")
     )
-    tiles = entries.join(materialize(sizes.where("member_parts > 0")), _LIST)
-    for side, on_side in (("member", is_member), ("query", ~is_member)):
-        parts = F.col(f"{side}_parts")
-        entered = F.when(on_side, F.array(F.pmod(F.xxhash64("node"), parts))).otherwise(F.sequence(F.lit(0), parts - 1))
-        tiles = tiles.withColumn(f"{side}_part", F.explode(entered)).drop(f"{side}_parts")
-    return tiles
 
 
 def _link_tile(tile: pa.Table, quantiser: Quantiser, threshold: float, radius: float) -> pa.Table:
-    node, rank, copies, error, is_member = numpy_columns(tile, "node", "rank", "copies", "error", "is_member")
-    queries, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
+    node, copies, error, part = numpy_columns(tile, "node", "copies", "error", "part")
+    member_part, query_part = (tile[side][0].as_py() for side in ("member_part", "query_part"))
+    is_member = part == member_part
+    queries, members = np.flatnonzero(~is_member | (query_part == member_part)), np.flatnonzero(is_member)
     codes = unpack(tile["code"], "u1")[0].reshape(len(node), -1)[members]
     points = _unit_points(tile["embedding"], quantiser.width)[queries]
     distances = quantiser.table_distances(points, tile["list"][0].as_py(), codes)
 
-    # A pair is judged once, in the list of its later vector.
-    turn = np.argsort(np.lexsort((node, rank)))
-    near = (distances <= radius + error[members] + _DISTANCE_SLACK) & (turn[queries, None] < turn[members])
-    near &= node[queries, None] != node[members]
+    near = distances <= radius + error[members] + _DISTANCE_SLACK
+    near &= ~is_member[queries, None] | (queries[:, None] < members)
     hopeful_queries, hopeful_members = near.any(axis=1), near.any(axis=0)
     queries, members = queries[hopeful_queries], members[hopeful_members]
 
@@ -169,7 +175,8 @@ def _link_tile(tile: pa.Table, quantiser: Quantiser, threshold: float, radius: f
     linked = near[np.ix_(hopeful_queries, hopeful_members)] & (cosines >= threshold)
 
     links = np.zeros(len(node), np.int64)
-    links[queries], links[members] = linked @ copies[members], copies[queries] @ linked
+    links[queries] += linked @ copies[members]
+    links[members] += copies[queries] @ linked
     rows, columns = np.nonzero(linked)
     roots = smallest_reachable(len(node), queries[rows], members[columns])
     return pa.table({"node": node, "root": node[roots], "links": links}).filter(links > 0)
