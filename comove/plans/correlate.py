@@ -12,7 +12,7 @@ from comove.operators.correlation import MAX_LAG, TOP_PAIRS, cross_correlations,
 from comove.operators.pairs import PAIR
 from comove.operators.panel import Panel
 from comove.operators.rolling import CORRELATION_WINDOW, rolling_correlations
-from comove.runtime import materialize
+from comove.runtime import materialize, together
 from comove.sources.matrix_csv import write_matrices
 from comove.sources.workspace import Workspace
 
@@ -45,11 +45,19 @@ def write_suite(
     """
     statistics = materialize(pair_statistics(panel, max_lag))
     pairs = workspace.publish("correlations/pair_statistics", statistics.drop("lags"))
-    cross = workspace.publish("correlations/crosscorr", statistics.select(*PAIR, F.inline("lags")), "csv")
     paths = {statistic: workspace.path(f"correlations/{name}") for name, statistic in _MATRICES.items()}
-    write_matrices(pairs, panel.futures, paths, sparse=("granger_min_p", "coint_p"))
-    strongest = write_summary(pairs.withColumnRenamed("pearson", "corr"), workspace, top)
-    rolling = workspace.publish("correlations/rolling_corr", rolling_correlations(panel, window, strongest), "csv")
+
+    def write_strongest() -> tuple[DataFrame, DataFrame]:
+        chosen = write_summary(pairs.withColumnRenamed("pearson", "corr"), workspace, top)
+        traced = rolling_correlations(panel, window, chosen)
+        return chosen, workspace.publish("correlations/rolling_corr", traced, "csv")
+
+    (strongest, rolling), cross, _ = together(
+        workspace.spark,
+        write_strongest,
+        lambda: workspace.publish("correlations/crosscorr", statistics.select(*PAIR, F.inline("lags")), "csv"),
+        lambda: write_matrices(pairs, panel.futures, paths, sparse=("granger_min_p", "coint_p")),
+    )
     return Suite(pairs, strongest, rolling, cross)
 
 

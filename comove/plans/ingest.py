@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from comove.operators import prices as tidy
 from comove.operators.deliveries import kept_records, rejected_files
+from comove.runtime import together
 from comove.sources.delivery_folder import listed_files, scan_lines, split_files, with_zero_byte_files
 from comove.sources.price_csv import read_feed_csv
 from comove.sources.workspace import Workspace
@@ -27,8 +28,11 @@ def load_feeds(
     products_csv: str, futures_csv: str, workspace: Workspace, formats: DateFormats = DateFormats()
 ) -> DataFrame:
     """The valid, tidy prices of two CSV feeds. What each feed lost is logged and written to ``feed_counts``."""
-    products = read_feed_csv(workspace.spark, products_csv, "product", formats.products)
-    futures = read_feed_csv(workspace.spark, futures_csv, "futures", formats.futures)
+    products, futures = together(
+        workspace.spark,
+        lambda: read_feed_csv(workspace.spark, products_csv, "product", formats.products),
+        lambda: read_feed_csv(workspace.spark, futures_csv, "futures", formats.futures),
+    )
     for counts in workspace.publish("feed_counts", tidy.feed_counts(products, futures), "json").collect():
         level = logging.WARNING if counts.bad_date or counts.bad_other else logging.INFO
         log.log(level, "feed %s: %d rows read, %d dropped for their date and %d for their symbol or price", *counts)

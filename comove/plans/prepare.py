@@ -11,7 +11,7 @@ from comove.functions.calendars import frequency_named
 from comove.operators.panel import Panel, build_panel, describe, panel_from_rows
 from comove.operators.wide import long_rows, wide_columns
 from comove.plans.ingest import DateFormats, load_feeds
-from comove.runtime import materialize
+from comove.runtime import materialize, together
 from comove.sources.wide_files import read_wide_files, write_wide_files
 from comove.sources.workspace import Workspace
 
@@ -44,8 +44,12 @@ def prepare(
 def write_metadata(panel: Panel, workspace: Workspace) -> DataFrame:
     """Describe the panel in one JSON record, and list its series in ``panel_symbols`` for jobs to join with."""
     log.info("the panel has %d series on %d dates", panel.extent.series_count, panel.calendar.length)
-    workspace.table("panel_symbols").replace(panel.extent.series)
-    return workspace.publish("panel_metadata", describe(panel), "json")
+    record, _ = together(
+        workspace.spark,
+        lambda: workspace.publish("panel_metadata", describe(panel), "json"),
+        lambda: workspace.table("panel_symbols").replace(panel.extent.series),
+    )
+    return record
 
 
 def export_wide(panel: Panel, workspace: Workspace) -> str:

@@ -1,4 +1,4 @@
-"""Cluster-facing helpers: shared scratch space, lineage cuts and size-checked broadcasts."""
+"""Cluster-facing helpers: shared scratch space, lineage cuts, concurrent steps and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +59,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, submitted at once so that one's small stages leave no executor idle.
+
+    They run in the caller's job group and scheduler pool. If any fail, the first of them raises its
+    error, but only after all have ended: a retry never meets a write that is still going on.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 

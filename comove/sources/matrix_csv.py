@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import materialize
+from comove.runtime import materialize, together
 from comove.sources.price_csv import in_file_order
 from comove.sources.versioned import VersionedTable, csv_reader
 
@@ -28,10 +29,11 @@ def write_matrices(
     lines = materialize(unsorted.orderBy("chem"))
     tested = [F.collect_set(F.when(F.col(name).isNotNull(), F.col("future"))).alias(name) for name in sparse]
     filled = pairs.agg(*tested).first().asDict() if sparse else {}
-    for statistic, path in paths.items():
+
+    def write(statistic: str, path: str) -> None:
         table, shown = VersionedTable(pairs.sparkSession, path, "csv"), sorted(filled.get(statistic, futures))
         if statistic in sparse and not shown and table.commit() is None:
-            continue
+            return
         values = [F.col("cells")[future][statistic] for future in shown]
         matrix = lines.where(F.coalesce(*values, F.lit(None)).isNotNull() | F.lit(statistic not in sparse)).select(
             F.concat(F.lit(f"{PRODUCT}_"), "chem").alias("product"),
@@ -39,6 +41,8 @@ def write_matrices(
         )
         table.replace(matrix)
 
+    together(pairs.sparkSession, *(partial(write, statistic, path) for statistic, path in paths.items()))
+
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Stack a matrix into ``(row_label, column_label, row_no, column_no, value)`` for its non-empty cells."""
