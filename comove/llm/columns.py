@@ -1,4 +1,4 @@
-"""Native column expressions, and joins that cannot clash with the caller's column names."""
+"""Native column expressions, and working columns that cannot clash with the caller's."""
 
 from __future__ import annotations
 
@@ -16,6 +16,10 @@ def word_count(text: Column | str = "text") -> Column:
     return F.regexp_count(text_or_empty(text), F.lit(r"\S+")).cast("long")
 
 
+def has_words(text: Column | str = "text") -> Column:
+    return text_or_empty(text).rlike(r"\S")
+
+
 def single_spaced(text: Column | str = "text") -> Column:
     """The words of a text joined by one space."""
     return F.trim(F.regexp_replace(text_or_empty(text), r"\s+", " "))
@@ -36,18 +40,6 @@ def spare_prefix(rows: DataFrame) -> str:
     return "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns))
 
 
-def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, Column]:
-    """Left join to the row of ``table`` whose named columns equal the given expressions over ``rows``.
-
-    Returns the joined rows and a struct of the table's other columns, null where nothing matched.
-    """
-    prefix = spare_prefix(rows)
-    found = F.struct(*(name for name in table.columns if name not in keys)).alias(prefix)
-    table = table.select(*(F.col(name).alias(prefix + name) for name in keys), found)
-    keyed = rows.withColumns({prefix + name: key for name, key in keys.items()})
-    return keyed.join(table, [prefix + name for name in keys], "left"), F.col(prefix)
-
-
 def with_results(worked: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
     """From ``worked``, the columns of ``original`` and the results, which replace columns of their name."""
     columns = {name.lower(): F.col("`" + name.replace("`", "``") + "`") for name in original.columns}

@@ -2,7 +2,7 @@
 
 Large-star and small-star steps (Kiveris et al., 2014) rewire the edges until each component is a star
 around its smallest node. Every step is an aggregate and a join, so no node's neighbours are ever gathered.
-Aggregates are stored before they are joined back, which lets adaptive execution split a busy key.
+Aggregates count their rows, so the centre of a large star is salted when they are joined back.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from comove.llm.arrays import numpy_columns
 from comove.llm.batches import pools
 from comove.llm.columns import LAST_RANK
+from comove.llm.joins import Spread, spread_join
 from comove.runtime import materialize
 
 _EDGES_PER_POOL = 500_000
@@ -31,8 +32,8 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     rooted = nodes.join(_stars(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     order = F.struct("rank", "digest")
-    leaders = materialize(rooted.groupBy("root").agg(F.min(order).alias("leader")))
-    return rooted.join(leaders, "root").select(
+    leaders = materialize(rooted.groupBy("root").agg(F.min(order).alias("leader"), F.count("*").alias("members")))
+    return spread_join(rooted, leaders, ["root"], Spread("members", "node")).select(
         *nodes.columns,
         F.nullif("leader.rank", F.lit(LAST_RANK)).alias("component_id"),
         (order == F.col("leader")).alias("leads"),
@@ -62,16 +63,17 @@ def _stars(edges: DataFrame) -> DataFrame:
         nearest = neighbours.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("degree"))
         if nearest.where("smallest < node AND degree > 1").count() == 0:
             return edges
-        lowered = edges.join(materialize(nearest).withColumnRenamed("node", "root"), "root")
+        nearest = materialize(nearest).withColumnRenamed("node", "root")
+        lowered = spread_join(edges, nearest, ["root"], Spread("degree", "node"))
         large_star = materialize(lowered.select("node", F.least("root", "smallest").alias("root")))
         edges = materialize(_small_star(large_star))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    nearest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
-    siblings = edges.join(nearest, "node").where("root != smallest").select("root", "smallest").distinct()
-    return nearest.union(siblings).toDF("node", "root")
+    nearest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("degree")))
+    siblings = spread_join(edges, nearest, ["node"], Spread("degree", "root")).where("root != smallest")
+    return nearest.drop("degree").union(siblings.select("root", "smallest").distinct()).toDF("node", "root")
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from comove.llm.arrays import lists, numpy_columns, offsets_of, owners, pack, ranges, unpack
 from comove.llm.batches import use_small_batches
-from comove.llm.columns import look_up, rank_of, with_results
+from comove.llm.columns import rank_of, with_results
 from comove.llm.components import label_components, smallest_reachable
+from comove.llm.joins import Spread, look_up
 from comove.llm.quantiser import Quantiser, padded_width
 from comove.llm.scratch import Scratch
 from comove.runtime import materialize
@@ -68,7 +69,9 @@ def near_duplicate_vectors(
     use_small_batches(vectors.sparkSession)
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    digest = F.array(*(F.xxhash64(F.lit(seed), usable, "label", "embedding") for seed in range(2)))
+    content = F.array(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in range(2)))
+    # Unusable rows match nothing, and their ids keep them from meeting in one task.
+    digest = F.when(usable, content).otherwise(F.array(rank_of("vec_id")))
 
     with Scratch(vectors.sparkSession, "embeddings") as scratch:
         distinct = scratch.table(
@@ -81,9 +84,9 @@ def near_duplicate_vectors(
         classes = label_components(distinct.select("node", "digest", "rank", "copies"), found)
         classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-        classes = materialize(classes.select("digest", "component_id", links.alias("n_links")))
+        classes = materialize(classes.select("digest", "copies", "component_id", links.alias("n_links")))
 
-    joined, own = look_up(vectors, classes.hint("merge"), digest=digest)
+    joined, own = look_up(vectors, classes, Spread("copies", "vec_id"), digest=digest)
     component = F.coalesce(own.component_id, F.col("vec_id").cast("long"))
     links, kept = F.coalesce(own.n_links, F.lit(0)), component.eqNullSafe(F.col("vec_id"))
     return with_results(joined, vectors, n_links=links, component_id=component, kept=kept)

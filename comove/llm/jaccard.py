@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from comove.llm.arrays import numpy_columns, offsets_of, ranges
 from comove.llm.batches import use_small_batches
-from comove.llm.columns import look_up, rank_of, spare_prefix, text_digest, text_or_empty, with_results
+from comove.llm.columns import has_words, rank_of, spare_prefix, text_digest, text_or_empty, with_results
 from comove.llm.components import label_components, smallest_reachable
+from comove.llm.joins import Spread, look_up, spread_join
 from comove.llm.scratch import Scratch
 from comove.llm.shingles import row_block, shared_shingles
 from comove.runtime import materialize
@@ -57,7 +58,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), c
     ``count_links`` adds ``n_links``, the other rows linked directly. That takes every pair of a group of
     near copies, whereas classes alone skip the pairs that are known to be connected.
     """
-    joined, text = look_up(docs, _classify_texts(docs, similarity, count_links), digest=text_digest())
+    classes = _classify_texts(docs, similarity, count_links)
+    joined, text = look_up(docs, classes, Spread("copies", "doc_id"), digest=text_digest())
     component = F.when(text.n_shingles > 0, text.component_id).otherwise(F.col("doc_id").cast("long"))
     links = {"n_links": F.when(text.n_shingles > 0, text.n_links).otherwise(0)} if count_links else {}
     return with_results(joined, docs, n_shingles=text.n_shingles, component_id=component, **links)
@@ -68,12 +70,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A digest decides between texts that share that id. Of rows that agree in id and text, one stays.
     """
-    own = spare_prefix(docs)
-    digest, rank = identity = [f"{own}digest", f"{own}rank"]
-    keyed = docs.withColumns({digest: text_digest(), rank: rank_of("doc_id")})
-    rows, text = look_up(keyed.select(identity), _classify_texts(docs, similarity, False), digest=F.col(digest))
-    staying = rows.where((text.n_shingles == 0) | (text.leads & (text["rank"] == F.col(rank)))).select(identity)
-    return with_results(keyed.join(staying.hint("merge"), identity, "semi").dropDuplicates(identity), docs)
+    identity = {"digest": text_digest(), "rank": rank_of("doc_id")}
+    leaders = _classify_texts(docs, similarity, False).where("leads").select(*identity, "leads")
+    joined, text = look_up(docs, leaders, **identity)
+    staying = joined.where(text.leads | ~has_words())
+    return with_results(staying.dropDuplicates([spare_prefix(docs) + name for name in identity]), docs)
 
 
 def _classify_texts(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
@@ -96,7 +97,7 @@ def _classify_texts(docs: DataFrame, similarity: Similarity, count_links: bool)
         if count_links:
             classes = classes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             classes = classes.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        return materialize(classes.drop("node", "copies", "links")).hint("merge")
+        return materialize(classes.drop("node", "links"))
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:
@@ -126,8 +127,8 @@ def _block_members(sets: DataFrame, scratch: Scratch) -> DataFrame:
     )
     leader = F.min(F.struct("own", "node")).node.alias("leader")
     leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("texts"))
-    leaders = materialize(leaders.where("texts > 1").drop("texts"))
-    return materialize(postings.join(leaders, "shingle").select("leader", "node", "weight").distinct())
+    led = spread_join(postings, materialize(leaders.where("texts > 1")), ["shingle"], Spread("texts", "node"))
+    return materialize(led.select("leader", "node", "weight").distinct())
 
 
 def _parts(weight: Column, similarity: Similarity) -> Column:
@@ -138,13 +139,18 @@ def _part(parts: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(parts))
 
 
+def _with_parts(members: DataFrame, condition: str, **parts: Column) -> DataFrame:
+    """The members of the blocks whose numbers of ``parts`` meet the ``condition``, with those numbers."""
+    blocks = members.groupBy("leader").agg(F.count("*").alias("members"), *(n.alias(name) for name, n in parts.items()))
+    return spread_join(members, materialize(blocks.where(condition)), ["leader"], Spread("members", "node"))
+
+
 def _attached(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of large blocks that are connected to their leader within one part of the block.
 
     This takes one tile per part, and leaves few members of a group of near copies to be compared in full.
     """
-    blocks = members.groupBy("leader").agg(_parts(F.col("weight"), similarity).alias("parts"))
-    large = members.join(materialize(blocks.where("parts > 1")), "leader")
+    large = _with_parts(members, "parts > 1", parts=_parts(F.col("weight"), similarity))
     parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1))
     part = F.col("part")
     tiles = large.withColumn("part", F.explode(parts.otherwise(F.array(_part("parts")))))
@@ -159,14 +165,11 @@ def _tiles(members: DataFrame, attached: DataFrame, similarity: Similarity) -> D
     """
     members = members.join(attached.withColumn("attached", F.lit(True)), ["leader", "node"], "left")
     loose, weight = F.col("attached").isNull(), F.col("weight")
-    blocks = members.groupBy("leader").agg(
-        _parts(F.when(loose, weight), similarity).alias("loose_parts"),
-        _parts(F.when(~loose, weight), similarity).alias("attached_parts"),
-    )
+    loose_parts, attached_parts = (_parts(F.when(kind, weight), similarity) for kind in (loose, ~loose))
     part = F.when(loose, _part("loose_parts")).otherwise(F.col("loose_parts") + _part("attached_parts"))
     partners = F.col("loose_parts") + F.when(loose, F.col("attached_parts")).otherwise(0)
     return (
-        members.join(materialize(blocks.where("loose_parts > 0")), "leader")
+        _with_parts(members, "loose_parts > 0", loose_parts=loose_parts, attached_parts=attached_parts)
         .select("leader", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     )

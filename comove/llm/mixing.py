@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comove.llm.columns import look_up, spare_prefix, with_results, word_count
+from comove.llm.columns import spare_prefix, with_results, word_count
+from comove.llm.joins import Spread, look_up
 from comove.llm.scratch import Scratch
-from comove.runtime import broadcast_if_small, materialize
+from comove.runtime import materialize
 
 type Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -65,7 +66,7 @@ def allocate_copies(
         targets = _with_targets(sources, total * (all_sizes or 0), max_copies)
         plan = materialize(_with_cutoffs(targets, draws, table_bytes or 0, scratch))
 
-    joined, own = look_up(sized, broadcast_if_small(plan, table_bytes or 0), source=source)
+    joined, own = look_up(sized, plan, Spread("documents", "doc_id", table_bytes or 0), source=source)
     rank = _pareto_rank(uniform, size, own)
     sampled = (rank < own.cutoff) | ((rank == own.cutoff) & own.takes_cutoff)
     copies = (own.certain + F.when(sampled, 1).otherwise(0)).cast("int")
@@ -135,7 +136,7 @@ def _with_cutoffs(sources: DataFrame, draws: DataFrame, table_bytes: int, scratc
     size = F.col("size")
 
     def draws_with(table: DataFrame) -> tuple[DataFrame, Column]:
-        return look_up(draws, broadcast_if_small(table, table_bytes), source=F.col("source"))
+        return look_up(draws, table, Spread("documents", "uniform", table_bytes), source=F.col("source"))
 
     # A decimal sum does not depend on the order of its terms, so reruns get the very same ranks.
     rows, own = draws_with(sources)

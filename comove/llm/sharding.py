@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.llm.arrays import numpy_columns
-from comove.llm.columns import look_up, spare_prefix, text_digest, text_or_empty, with_results, word_count
+from comove.llm.columns import spare_prefix, text_digest, text_or_empty, with_results, word_count
+from comove.llm.joins import Spread, look_up
 from comove.llm.scratch import Scratch
-from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
+from comove.runtime import ROW_OVERHEAD_BYTES, materialize
 
 RECORD_OVERHEAD_BYTES = 16
 _LOADS = ("bytes", "tokens", "rows")
@@ -56,19 +57,20 @@ def assign_shards(docs: DataFrame, shards: int, tokens: Column | None = None, la
         item = {"group": group, "piece": F.pmod(draw, _piece_count(rows, group, totals["bytes"] / shards))}
         items = rows.groupBy(*(key.alias(name) for name, key in item.items())).agg(*_sums())
         shares = items.withColumns({name: F.col(name) / total for name, total in totals.items()})
-        placed = materialize(_place(shares, shards, lane_items, scratch)).hint("merge")
+        placed = materialize(_place(shares, shards, lane_items, scratch))
+        by_draw = Spread(F.col("rows") * totals["rows"], draw)
 
         # Rows are numbered cell by cell, so that no task sorts a whole shard.
         cells = math.isqrt(totals["rows"] // shards) + 1
         cell = F.pmod(draw, F.lit(cells))
-        rows, found = look_up(rows, placed, **item)
+        rows, found = look_up(rows, placed, by_draw, **item)
         counts = rows.groupBy(found.shard.alias("shard"), cell.alias("cell")).count()
         earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
-        first_slots = materialize(counts.select("shard", "cell", earlier.alias("slot")))
+        first_slots = materialize(counts.withColumn("slot", earlier))
 
-    joined, found = look_up(keyed, placed, **item)
-    first_slots = broadcast_if_small(first_slots, shards * cells * ROW_OVERHEAD_BYTES)
-    joined, first = look_up(joined, first_slots, shard=found.shard, cell=cell)
+    joined, found = look_up(keyed, placed, by_draw, **item)
+    by_cell = Spread("count", draw, table_bytes=shards * cells * ROW_OVERHEAD_BYTES)
+    joined, first = look_up(joined, first_slots, by_cell, shard=found.shard, cell=cell)
     slot = first.slot + F.row_number().over(Window.partitionBy(found.shard, cell).orderBy(draw)) - 1
     return with_results(joined, docs, size=size, shard=found.shard, slot=slot)
 
@@ -91,7 +93,7 @@ def _piece_count(rows: DataFrame, group: Column, capacity: float) -> Column:
 
 
 def _place(items: DataFrame, shards: int, lane_items: int, scratch: Scratch) -> DataFrame:
-    """``group``, ``piece`` and ``shard`` of every item.
+    """``group``, ``piece``, share of the ``rows`` and ``shard`` of every item.
 
     The first wave holds the loads above ``1 / lane_items``. Each later wave reaches only so much lower that
     its largest item is still small beside a lane's part of a shard.
@@ -105,7 +107,7 @@ def _place(items: DataFrame, shards: int, lane_items: int, scratch: Scratch) ->
         waves.append(scratch.table(_pack_lanes(items.where(F.col("wave") == wave), lanes, room / lanes)))
         for shard, *load in waves[-1].groupBy("shard").agg(*_exact_sums()).collect():
             room[shard] -= np.array(load, float)
-    return reduce(DataFrame.union, (placed.select("group", "piece", "shard") for placed in waves))
+    return reduce(DataFrame.union, (placed.select("group", "piece", "rows", "shard") for placed in waves))
 
 
 def _exact_sums() -> list[Column]:

@@ -38,7 +38,8 @@ from comove.llm.arrays import (
     struct,
 )
 from comove.llm.batches import use_small_batches
-from comove.llm.columns import look_up, rank_of, with_results
+from comove.llm.columns import rank_of, with_results
+from comove.llm.joins import Spread, look_up, spread_join
 from comove.llm.scratch import Scratch
 from comove.llm.words import Words, gram_hashes
 from comove.runtime import materialize
@@ -76,11 +77,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 256
         all_runs = scratch.table(texts.mapInArrow(partial(_find_runs, window), f"{_RUN}, minimiser long"))
         shared = scratch.table(
             all_runs.groupBy("minimiser")
-            .agg((F.min("rank") < F.max("rank")).alias("shared"), (F.count("*") > crowd).alias("crowded"))
+            .agg((F.min("rank") < F.max("rank")).alias("shared"), F.count("*").alias("n_runs"))
             .where("shared")
         )
-        requests = all_runs.join(shared, "minimiser").groupBy(_DOCUMENT)
-        requests = requests.agg(F.collect_set(F.struct("start", "windows", "minimiser", "crowded")).alias("runs"))
+        request = F.struct("start", "windows", "minimiser", (F.col("n_runs") > crowd).alias("crowded"))
+        requests = spread_join(all_runs, shared, ["minimiser"], Spread("n_runs", "rank")).groupBy(_DOCUMENT)
+        requests = requests.agg(F.collect_set(request).alias("runs"))
         repeated = scratch.table(
             texts.join(requests.hint("merge"), _DOCUMENT)
             .mapInArrow(partial(_pack_runs, window), _SHIPMENT)
@@ -91,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 256
         span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("stop"))
         spans = materialize(repeated.groupBy(_DOCUMENT).agg(F.collect_set(span).alias("spans")))
 
-    joined, found = look_up(docs, spans.hint("merge"), **identity)
+    joined, found = look_up(docs, spans, **identity)
     schema = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
     cut = F.arrow_udf(_cut_spans, schema)("text", found.spans)
     return with_results(joined, docs, **{name: cut[name] for name in ("text", "n_words", "n_removed", "removed")})
