@@ -23,10 +23,10 @@ from comove.llm.arrays import lists, numpy_columns, offsets_of, owners, pack, ra
 from comove.llm.batches import use_small_batches
 from comove.llm.columns import rank_of, with_results
 from comove.llm.components import label_components, smallest_reachable
-from comove.llm.joins import Spread, look_up
+from comove.llm.joins import Spread, look_up, spread_join
 from comove.llm.quantiser import Quantiser, padded_width
 from comove.llm.scratch import Scratch
-from comove.runtime import materialize
+from comove.runtime import ROW_OVERHEAD_BYTES, materialize
 
 _LIST = ["label", "dimensions", "list"]
 _TILE = [*_LIST, "member_part", "query_part"]
@@ -119,9 +119,7 @@ def _search(distinct: DataFrame, threshold: float, options: IndexOptions, scratc
     distinct = distinct.drop("digest", "rank")
     schema = f"{distinct.schema.toDDL()}, home long, code binary, error float, probes array<long>"
     indexed = scratch.table(distinct.mapInArrow(index, schema))
-    # Spark would otherwise keep the join's partitions, and with them all tiles of a list in one task.
-    tiles = _tiles(indexed, options.tile_rows).repartition(*_TILE).groupBy(_TILE)
-    return tiles.applyInArrow(link, "node long, root long, links long")
+    return _tiles(indexed, options.tile_rows).groupBy(_TILE).applyInArrow(link, "node long, root long, links long")
 
 
 def _fit(distinct: DataFrame, options: IndexOptions) -> Quantiser:
@@ -143,18 +141,21 @@ def _tiles(indexed: DataFrame, tile_rows: int) -> DataFrame:
     entries = indexed.withColumn("list", F.explode("probes"))
     is_member, draw = F.col("list") == F.col("home"), F.xxhash64("node")
     sizes = entries.groupBy(_LIST).agg(
+        F.count("*").alias("entries"),
         F.ceil(F.count_if(is_member) / tile_rows).alias("member_parts"),
         F.ceil(F.count_if(~is_member) / tile_rows).alias("visitor_parts"),
     )
+    sizes = materialize(sizes.where("member_parts > 0"))
+    table_bytes = sizes.agg(F.sum(F.octet_length(F.col("label").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0]
     part = F.when(is_member, F.pmod(draw, "member_parts")).otherwise(_FIRST_VISITORS - F.pmod(draw, "visitor_parts"))
     others = F.sequence(F.when(is_member, -F.col("visitor_parts")).otherwise(0), F.col("member_parts") - 1)
     low, high = F.least("part", "other"), F.greatest("part", "other")
     return (
-        entries.join(materialize(sizes.where("member_parts > 0")), _LIST)
+        spread_join(entries, sizes, _LIST, Spread("entries", "node", table_bytes))
         .withColumn("part", part)
         .withColumn("other", F.explode(F.array_remove(others, _FIRST_VISITORS)))
         .withColumns({"member_part": high, "query_part": F.when(low == _FIRST_VISITORS, high).otherwise(low)})
-        .drop("home", "probes", "member_parts", "visitor_parts", "other")
+        .drop("home", "probes", "entries", "member_parts", "visitor_parts", "other")
     )
 
 
