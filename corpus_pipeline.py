@@ -6,11 +6,15 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comove.llm import jaccard, mixing, quality, queries, substrings
 from comove.llm.columns import spare_prefix
+from comove.llm.stages import run_stages, stage_result
 from comove.runtime import run_folder
 
 
@@ -58,12 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under the shared folder and read back."""
-    folder = run_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written under ``output`` and read back.
+
+    Given the ``output`` of a stopped run, it goes on after the last finished stage. The default is a new
+    folder under the shared one.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    return run_stages(docs, STAGES, sf_dir, output or run_folder(spark, "corpus"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where stages store their results; name it again to resume")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    run(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {stage_result(spark, options.output, name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

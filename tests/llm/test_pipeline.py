@@ -2,12 +2,12 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from comove.llm.stages import run_stages, stage_result
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -24,9 +24,8 @@ def run_on(spark, rows, folder: Path) -> tuple[list[list[dict]], list[dict]]:
     source = "element_at(array('web', 'books', NULL), place % 3 + 1) AS source"
     docs = documents(spark, rows).selectExpr("*", "string(NULL) AS lang", source, "bigint(length(text)) AS n_chars")
     docs.write.parquet(str(folder / "documents.parquet"))
-    result = corpus_pipeline.run(spark, str(folder))
-    written = Path(urlparse(result.inputFiles()[0]).path).parents[1]
-    stages = [spark.read.parquet(str(written / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    result = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
+    stages = [stage_result(spark, str(folder / "out"), name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     return list(map(in_order, stages)), result.toArrow().to_pylist()
 
@@ -55,5 +54,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rng, library, tmp_pa
     assert Counter(decoded) == Counter(pairs(mixed))
 
 
-def test_empty_table(spark, tmp_path):
+def test_empty_table(spark, tmp_path, capsys):
     assert run_on(spark, [], tmp_path) == ([[], [], [], []], [])
+    corpus_pipeline.main(["--tables", str(tmp_path), "--output", str(tmp_path / "out")])
+    assert capsys.readouterr().out.splitlines() == [f"{name}: 0 rows" for name, _ in corpus_pipeline.STAGES]
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    calls = []
+
+    def run(data_dir: str, **expressions: str) -> list[int]:
+        def stage(expression: str):
+            return lambda spark, docs, data_dir: calls.append(expression) or docs.selectExpr(f"{expression} AS id")
+
+        stages = [(name, stage(expression)) for name, expression in expressions.items()]
+        return sorted(row.id for row in run_stages(spark.range(3), stages, data_dir, str(tmp_path)).collect())
+
+    with pytest.raises(Exception, match="stopped"):
+        run("tables", first="id + 1", second="if(id = 3, raise_error('stopped'), id)")
+    with pytest.raises(FileNotFoundError):
+        stage_result(spark, str(tmp_path), "second")
+
+    calls.clear()
+    assert run("tables", first="id + 1", second="10 * id") == [10, 20, 30]
+    assert calls == ["10 * id"]
+    with pytest.raises(ValueError, match="was made from"):
+        run("other tables", first="id + 1", second="10 * id")
+    with pytest.raises(ValueError, match="was made from"):
+        run("tables", second="10 * id")
