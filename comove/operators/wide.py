@@ -37,15 +37,18 @@ def wide_columns(panel: Panel) -> DataFrame:
     return placed(PRODUCT).unionByName(placed(FUTURE)).select(F.col("history.date").alias("dates"), both)
 
 
-def long_rows(columns: DataFrame) -> DataFrame:
-    """Panel rows ``(feed, symbol, date, level, ret)`` from wide columns; other names are ignored."""
+def long_rows(columns: DataFrame, tasks: int) -> DataFrame:
+    """Panel rows ``(feed, symbol, date, level, ret)`` from wide columns; other names are ignored.
+
+    Each of the ``tasks`` holds the rows of its series in memory, so their number must follow the cells.
+    """
     level_prefix, feed, symbol = (F.regexp_extract("column_name", _COLUMN_NAME, group) for group in (1, 2, 3))
     named = columns.where(F.col("column_name").rlike(_COLUMN_NAME)).select(
         feed.alias("feed"), symbol.alias("symbol"), (level_prefix != "").alias("is_level"), "dates", "cells"
     )
     is_level, value = F.col("is_level"), F.col("value")
     return (
-        _cells(named.repartition("symbol"))
+        _cells(named.repartition(tasks, "symbol"))
         .groupBy(*SERIES, "date")
         .agg(F.max(F.when(is_level, value)).alias("level"), F.max(F.when(~is_level, value)).alias("ret"))
     )

@@ -11,8 +11,8 @@ from comove.functions.calendars import frequency_named
 from comove.operators.panel import Panel, build_panel, describe, panel_from_rows
 from comove.operators.wide import long_rows, wide_columns
 from comove.plans.ingest import DateFormats, load_feeds
-from comove.runtime import materialize, together
-from comove.sources.wide_files import read_wide_files, write_wide_files
+from comove.runtime import materialize, task_count, together
+from comove.sources.wide_files import measure_wide_files, read_wide_files, write_wide_files
 from comove.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -54,14 +54,16 @@ def write_metadata(panel: Panel, workspace: Workspace) -> DataFrame:
 
 def export_wide(panel: Panel, workspace: Workspace) -> str:
     """Replace ``wide_panel`` and return the folder that holds its Parquet files."""
-    return write_wide_files(wide_columns(panel), workspace.path("wide_panel"))
+    tasks = task_count(workspace.spark, panel.extent.series_count, panel.calendar.length)
+    return write_wide_files(wide_columns(panel), workspace.path("wide_panel"), tasks=tasks)
 
 
 def import_wide(path: str, workspace: Workspace, frequency: str = "B") -> Panel:
     """Replace ``panel`` and ``panel_metadata`` with the series found in wide Parquet files."""
     spark = workspace.spark
     _, date_type = spark.range(0).select(frequency_named(frequency).point(F.col("id"))).dtypes[0]
-    rows = materialize(long_rows(read_wide_files(spark, path, date_type)))
+    tasks = task_count(spark, *measure_wide_files(spark, path))
+    rows = materialize(long_rows(read_wide_files(spark, path, date_type), tasks))
     stored = workspace.panel.save(panel_from_rows(rows, frequency))
     write_metadata(stored, workspace)
     return stored

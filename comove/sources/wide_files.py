@@ -6,6 +6,7 @@ in one schema and would refuse symbols that differ only in case.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,13 +27,19 @@ COLUMNS_PER_FILE = 256
 _FIRST_COLUMN_KEY = b"first_column_no"
 
 
-def write_wide_files(columns: DataFrame, path: str, columns_per_file: int = COLUMNS_PER_FILE) -> str:
-    """Replace the wide panel at ``path`` with these columns and return the folder that holds the files."""
+def write_wide_files(
+    columns: DataFrame, path: str, columns_per_file: int = COLUMNS_PER_FILE, tasks: int | None = None
+) -> str:
+    """Replace the wide panel at ``path`` with these columns and return the folder that holds the files.
+
+    Without a number of ``tasks``, Spark chooses one from the columns' compressed size.
+    """
     spark = columns.sparkSession
+    numbered = columns.withColumn("file_no", F.floor((F.col("column_no") - 1) / columns_per_file))
+    files = (numbered.repartition(tasks, "file_no") if tasks else numbered).groupBy("file_no")
 
     def write_all(folder: str) -> None:
         target = folders.qualified(spark, folder)
-        files = columns.groupBy(F.floor((F.col("column_no") - 1) / columns_per_file))
         files.applyInArrow(lambda group: _write_file(group, target), "columns bigint").agg(F.sum("columns")).collect()
 
     table = VersionedTable(spark, path)
@@ -50,8 +57,26 @@ def read_wide_files(spark: SparkSession, path: str, date_type: str = "date") ->
             for uri in batch["uri"].to_pylist():
                 yield from _read_file(uri, arrow_schema)
 
+    return _file_uris(spark, path).mapInArrow(read, schema)
+
+
+def measure_wide_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many columns the files have together and their mean length, read from the footers alone."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_system, file in map(_open, batch["uri"].to_pylist()):
+                footer = pq.read_metadata(file, filesystem=file_system)
+                yield pa.record_batch({"width": [footer.num_columns], "cells": [footer.num_columns * footer.num_rows]})
+
+    sizes = _file_uris(spark, path).mapInArrow(measure, "width bigint, cells bigint")
+    columns, cells = sizes.agg(F.sum("width"), F.sum("cells")).first()
+    return (columns, math.ceil(cells / columns)) if columns else (0, 0)
+
+
+def _file_uris(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(current_files(spark, path))
-    return files.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(read, schema)
+    return files.select(F.col("_metadata.file_path").alias("uri"))
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
