@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comove.functions.calendars import Calendar
+from comove.functions.parsing import evaluated_once
 from comove.operators.panel import Panel
 from comove.operators.prices import FUTURE, PRODUCT
 from comove.runtime import ROW_OVERHEAD_BYTES, join_shared, materialize, task_count
@@ -62,13 +63,17 @@ class FeatureSet:
     market_bytes: int
     target_count: int
 
-    def rows(self) -> DataFrame:
-        """``(t, date, features, y)`` per target and date with complete features; ``y`` may be null."""
-        return self._assemble(_on_every_date(self.targets, self.panel.calendar))
+    def rows(self, by_date: bool = False) -> DataFrame:
+        """``(t, date, features, y)`` per target and date with complete features; ``y`` may be null.
 
-    def labelled_rows(self) -> DataFrame:
+        ``by_date`` is the order to store them in. A task's rows of one date then lie side by side,
+        where compression finds that they all have the same futures' part.
+        """
+        return self._assemble(_on_every_date(self.targets, self.panel.calendar), by_date)
+
+    def labelled_rows(self, by_date: bool = False) -> DataFrame:
         """The rows that can be learned from or scored, because their outcome is known."""
-        return self.rows().where(F.col("y").isNotNull())
+        return self.rows(by_date).where(F.col("y").isNotNull())
 
     def latest_rows(self, require_label: bool = False) -> DataFrame:
         """Each target's newest row, or its newest with a known outcome. No other row is built."""
@@ -94,7 +99,7 @@ class FeatureSet:
         market = None if self.market is None else materialize(self.market)
         return replace(self, targets=materialize(self.targets), market=market)
 
-    def _assemble(self, dated: DataFrame) -> DataFrame:
+    def _assemble(self, dated: DataFrame, by_date: bool = False) -> DataFrame:
         calendar = self.panel.calendar
         place = F.col("t") - calendar.first
         rows = (
@@ -105,6 +110,9 @@ class FeatureSet:
             .withColumn("date", calendar.frequency.point(F.col("t")))
             .drop("values", "reach")
         )
+        if by_date:
+            # The rows are sorted while they are narrow. Spark would drop a sort that leads straight into a join.
+            rows = rows.sortWithinPartitions("t", "symbol").withColumn("date", evaluated_once(F.col("date")))
         if self.market is None:
             return rows
         salts = self.panel.salts(calendar.length)

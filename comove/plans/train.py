@@ -17,8 +17,12 @@ from comove.operators.pooled import pooled_model
 from comove.operators.prices import PRODUCT
 from comove.operators.requests import DEFAULT_HORIZON, OK, horizon_steps, require_products, validate_requests
 from comove.runtime import materialize
+from comove.sources.versioned import VersionedTable
 from comove.sources.workspace import Workspace
 
+# Feature rows repeat long runs of values, which bit-packed dictionary codes would hide from the compressor.
+FEATURE_FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+
 
 @dataclass(frozen=True)
 class TrainingOptions:
@@ -147,10 +151,12 @@ def train_pooled(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, s
 
 def write_features(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
     """Write all products' labelled rows to ``features`` and each product's ordered names to ``feature_names``."""
-    rows = for_products(panel, lags, steps).labelled_rows()
+    rows = for_products(panel, lags, steps).labelled_rows(by_date=True)
     names = feature_names(F.col("symbol"), F.lit(lags), panel.futures)
     workspace.publish("feature_names", panel.symbols(PRODUCT).withColumn("feature_names", names))
-    return workspace.publish("features", rows.select("symbol", "date", "features", "y"))
+    table = VersionedTable(workspace.spark, workspace.path("features"), options=FEATURE_FILE_OPTIONS)
+    table.replace(rows.select("symbol", "date", "features", "y"))
+    return table.read()
 
 
 def requested_features(panel: Panel, requests: DataFrame, workspace: Workspace) -> DataFrame:
@@ -158,5 +164,5 @@ def requested_features(panel: Panel, requests: DataFrame, workspace: Workspace)
     validated = materialize(validate_requests(requests, panel))
     workspace.publish("rejected_requests", rejected(validated).select("request_id", "symbol", "status"), "json")
     settings = usable(validated).select("request_id", *training.SETTING)
-    rows = for_settings(panel, settings, spread_by=["request_id"]).labelled_rows()
+    rows = for_settings(panel, settings, spread_by=["request_id"]).labelled_rows(by_date=True)
     return rows.select("request_id", "symbol", "date", "features", "y")

@@ -8,7 +8,7 @@ version in one plan. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -48,14 +48,15 @@ class VersionedTable:
     """A folder of Parquet, CSV or JSON files with atomic replace, append and upsert.
 
     A write may carry a ``batch`` number, such as a micro-batch id. A batch that the table
-    already holds is skipped, so replaying it after a stop changes nothing. ``file_format`` and
-    ``partition_by`` matter for writing only.
+    already holds is skipped, so replaying it after a stop changes nothing. ``file_format``,
+    ``partition_by`` and the format's ``options`` matter for writing only.
     """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    options: Mapping[str, Any] = field(default_factory=dict)
     _last_written: int = field(default=0, init=False, repr=False)
 
     def commit(self, before: int | None = None) -> Commit | None:
@@ -159,7 +160,7 @@ class VersionedTable:
         versions = [*kept, self._next_version()]
         commit = Commit(versions, self.file_format, rows.schema.jsonValue(), keys, batch, properties)
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save(self.folder_of(commit))
+        writer.options(**self.options).partitionBy(*self.partition_by).save(self.folder_of(commit))
         self._publish(commit)
 
     def _next_version(self) -> str:
