@@ -148,7 +148,9 @@ def for_settings(panel: Panel, settings: DataFrame, spread_by: Sequence[str] = (
     """
     feasible = settings.where(F.col("lags") < panel.calendar.length)
     demand = dict(feasible.groupBy("lags").count().collect())
-    targets = panel.packed(PRODUCT).join(feasible.hint("merge"), "symbol")
+    # Settings that come from a join would impose its partitions, which are merged by their compressed size.
+    spread = feasible.repartition(task_count(panel.spark, panel.size(PRODUCT).series, panel.calendar.length), "symbol")
+    targets = panel.packed(PRODUCT).join(spread.hint("merge"), "symbol")
     if spread_by:
         tasks = task_count(panel.spark, sum(demand.values()), panel.calendar.length)
         targets = targets.repartition(tasks, *spread_by)
