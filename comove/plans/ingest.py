@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame
 
 from comove.operators import prices as tidy
 from comove.operators.deliveries import kept_records, rejected_files
-from comove.runtime import together
-from comove.sources.delivery_folder import listed_files, scan_lines, split_files, with_zero_byte_files
+from comove.runtime import default_settings, together
+from comove.sources.delivery_folder import (
+    SMALL_FILE_SETTINGS,
+    listed_files,
+    scan_lines,
+    split_files,
+    with_zero_byte_files,
+)
 from comove.sources.price_csv import read_feed_csv
 from comove.sources.workspace import Workspace
 
@@ -53,6 +59,7 @@ def ingest_deliveries(folder: str, workspace: Workspace) -> DataFrame:
     Files that cannot be loaded are listed in ``rejected_files`` and do not stop the others.
     """
     spark = workspace.spark
-    files, records = split_files(scan_lines(spark.read, folder))
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        files, records = split_files(scan_lines(spark.read, folder))
     workspace.publish("rejected_files", rejected_files(with_zero_byte_files(files, listed_files(spark, folder))))
     return workspace.publish("delivered_prices", kept_records(records))

@@ -14,6 +14,10 @@ from pyspark.sql.streaming import DataStreamReader
 from comove.operators.deliveries import column_positions
 from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, materialize
 
+# Spark counts 4 MB for opening a file, so it would start a task for every 32 deliveries, however small.
+# Nor is it worth asking where the blocks of each one lie.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k", "spark.sql.sources.ignoreDataLocality": "true"}
+
 _LOCATION = r"/([^/]+)/(-?\d+)_([^/]*)\z"
 _SPLIT = ["path", "split"]
 

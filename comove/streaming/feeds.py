@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from comove.operators import prices as tidy
 from comove.operators.deliveries import kept_records, latest_delivered, rejected_files
 from comove.operators.prices import SERIES
-from comove.sources.delivery_folder import scan_lines, split_files, with_zero_byte_files
+from comove.sources.delivery_folder import SMALL_FILE_SETTINGS, scan_lines, split_files, with_zero_byte_files
 from comove.sources.tables import SCHEMAS
 from comove.sources.workspace import Workspace
 from comove.streaming.runner import Schedule, files_of_batch
@@ -35,7 +35,8 @@ def watch_deliveries(folder: str, workspace: Workspace, schedule: Schedule = Sch
         winners = contested.where(F.col("rival").isNull() | (F.col("file_id") > F.col("rival")))
         latest.upsert(winners.select(*key, "price", "file_id"), key, batch)
 
-    return schedule.start(scan_lines(schedule.reader(workspace.spark), folder), load, workspace, "deliveries")
+    arrivals = schedule.source(workspace.spark, lambda reader: scan_lines(reader, folder), SMALL_FILE_SETTINGS)
+    return schedule.start(arrivals, load, workspace, "deliveries")
 
 
 def keep_panel_current(

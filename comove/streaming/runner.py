@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from comove.runtime import is_single_machine, materialize
+from comove.runtime import default_settings, is_single_machine, materialize
 from comove.sources import folders
 from comove.sources.workspace import Workspace
 
@@ -36,7 +37,30 @@ class Schedule:
 
     def arrivals(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """The rows of the Parquet files that arrive anywhere under ``folder``."""
-        return self.reader(spark).schema(schema).parquet(folder)
+        return self.source(spark, lambda reader: reader.schema(schema).parquet(folder))
+
+    def source(
+        self,
+        spark: SparkSession,
+        read: Callable[[DataStreamReader], DataFrame],
+        defaults: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """The stream of files that ``read`` opens, with ``defaults`` where the session has no settings of its own.
+
+        New files are listed in a number of tasks that follows the cores, not in one each. A file source asks
+        the session that opened it for such settings at every micro-batch, so it is opened in one of its own.
+        """
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_stream_tasks(spark))}
+        own = spark.newSession()
+        for name, value in {**listing, **(defaults or {}), **spark.conf.getAll}.items():
+            if own.conf.get(name, None) != value:
+                own.conf.set(name, value)
+        view = f"arrivals_{uuid.uuid4().hex}"
+        read(self.reader(own)).createGlobalTempView(view)
+        try:
+            return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
     def start(self, stream: DataFrame, handle: BatchHandler, workspace: Workspace, name: str) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch of new or changed rows and its id."""
@@ -60,28 +84,21 @@ def files_of_batch(workspace: Workspace, name: str, batch: int) -> DataFrame:
     return entries.where(entries.batchId == batch).select("path")
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings that a stream copies as it starts, where the session has none of its own.
 
     State grows with the data, so it is kept off the heap and a commit saves only its changes.
     The number of state partitions can never be adapted later, so it follows the cores, with
-    Spark's default as the floor on a cluster that may still grow. New files are listed in as
-    many tasks, not in one each.
+    Spark's default as the floor on a cluster that may still grow.
     """
-    cores = spark.sparkContext.defaultParallelism
-    tasks = str(cores if is_single_machine(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS))
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": tasks,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.shuffle.partitions": str(_stream_tasks(spark)),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, defaults)
+
+
+def _stream_tasks(spark: SparkSession) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
