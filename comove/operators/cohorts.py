@@ -44,6 +44,11 @@ class Sample(NamedTuple):
 Fit = Callable[[list[Sample]], list[dict]]
 
 
+def cohort_size(rows: int, width: int) -> int:
+    """How many models with up to so many ``rows`` of ``width`` features are held at a time."""
+    return max(1, _COHORT_CELLS // (rows * width))
+
+
 def fit_cohorts(features: FeatureSet, keys: list[str], fit: Fit, fields: str, min_rows: int = 1) -> DataFrame:
     """Call ``fit`` on lists of samples with the same lags and at least ``min_rows`` rows each.
 
@@ -58,7 +63,7 @@ def fit_cohorts(features: FeatureSet, keys: list[str], fit: Fit, fields: str, mi
         for lags, alike in _by_lags(rows):
             if market is not None and lags not in market:
                 continue
-            for cohort in alike.to_batches(max(1, _COHORT_CELLS // (dates * feature_count(lags, futures)))):
+            for cohort in alike.to_batches(cohort_size(dates, feature_count(lags, futures))):
                 samples = [sample for sample in _samples(cohort, first, market) if len(sample.y) >= min_rows]
                 records = [sample.target | record for sample, record in zip(samples, fit(samples)) if record]
                 yield pa.RecordBatch.from_pylist(records, arrow_schema)

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from comove.numerics import online
 from comove.numerics.online import BATCH_ROWS
 from comove.operators.features import DEFAULT_LAGS, feature_count, feature_names
-from comove.operators.training import WEIGHT_FIELDS, WEIGHT_NAMES, model_from_record, model_to_record
+from comove.operators.learners import advance_learners, no_learners
+from comove.runtime import materialize
 from comove.sources.workspace import Workspace
 from comove.streaming.runner import Schedule
 
 FEATURE_SCHEMA = "symbol string, date date, features array<double>, y double"
 
-# Waiting rows are stored as the bytes of a matrix whose columns are the day, the label and the features.
-_STATE = f"waiting binary, last_day int, {WEIGHT_FIELDS}"
-_PROGRESS = f"symbol string, learned boolean, pending_rows bigint, last_day int, {WEIGHT_FIELDS}"
-
 
 def keep_learning(
     features_folder: str,
@@ -40,47 +32,21 @@ def keep_learning(
     A product waits for its warm-up rows and then for each full batch, so its model does not
     depend on how the stream is cut. A row no newer than the product's newest is ignored.
     Changed models become current in ``models``; ``training_progress`` also counts the waiting rows.
+
+    The state is kept in ``learners``: with Spark's own state, models could only learn one at a time.
     """
-    progress = workspace.table("training_progress")
+    learners, progress = workspace.table("learners"), workspace.table("training_progress")
     names = feature_names(F.col("symbol"), F.lit(lags), futures)
     settings = {"lags": F.lit(lags), "steps": F.lit(steps), "feature_names": names}
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def learn(rows: DataFrame, batch: int) -> None:
+        earlier = learners.read_or(no_learners(workspace.spark), before=batch)
+        changed = materialize(advance_learners(earlier, rows, lags, feature_count(lags, len(futures)), batch_rows))
+        learners.upsert(changed, ["symbol"], batch)
         changed = changed.withColumn("last_date", F.date_from_unix_date("last_day"))
         workspace.models.add(changed.where("learned").withColumns(settings), batch)
         standing = changed.select("symbol", "n_seen", "pending_rows", "last_date", "intercept", "coef")
         progress.upsert(standing, ["symbol"], batch)
 
-    learn = partial(_learn, width=feature_count(lags, len(futures)), batch_rows=batch_rows)
-    updates = (
-        schedule.arrivals(workspace.spark, features_folder, FEATURE_SCHEMA)
-        .select("symbol", F.unix_date("date").alias("day"), "y", "features")
-        .groupBy("symbol")
-        .applyInPandasWithState(learn, _PROGRESS, _STATE, "update", GroupStateTimeout.NoTimeout)
-    )
-    return schedule.start_stateful(updates, store, workspace, "learning")
-
-
-def _learn(
-    key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState, width: int, batch_rows: int
-) -> Iterator[pd.DataFrame]:
-    stored_rows, last_day, *stored_weights = state.get if state.exists else (b"", None, *[None] * len(WEIGHT_NAMES))
-    weights = dict(zip(WEIGHT_NAMES, stored_weights))
-    waiting = np.frombuffer(stored_rows).reshape(-1, 2 + width)
-
-    arrived = pd.concat(chunks).drop_duplicates("day").sort_values("day")
-    newest = waiting[-1, 0] if len(waiting) else last_day
-    if newest is not None:
-        arrived = arrived[arrived["day"] > newest]
-    features = np.array(arrived["features"].tolist()).reshape(len(arrived), width)
-    waiting = np.vstack([waiting, np.column_stack([arrived["day"], arrived["y"], features])])
-
-    model = None if last_day is None else model_from_record(weights)
-    ready = len(waiting) - len(waiting) % batch_rows if model else online.rows_in_full_batches(len(waiting), batch_rows)
-    if ready:
-        weights = model_to_record(online.train(model, waiting[:ready, 2:], waiting[:ready, 1], batch_rows))
-        last_day, waiting = int(waiting[ready - 1, 0]), waiting[ready:]
-
-    state.update((waiting.tobytes(), last_day, *(weights[name] for name in WEIGHT_NAMES)))
-    standing = {"symbol": key[0], "learned": ready > 0, "pending_rows": len(waiting), "last_day": last_day}
-    yield pd.DataFrame([standing | weights | {"n_seen": weights["n_seen"] or 0}])
+    arrivals = schedule.arrivals(workspace.spark, features_folder, FEATURE_SCHEMA)
+    return schedule.start(arrivals, learn, workspace, "learning")

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from comove.runtime import default_settings, is_single_machine, materialize
+from comove.runtime import default_settings, is_single_machine
 from comove.sources import folders
 from comove.sources.workspace import Workspace
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SPARK_DEFAULT_PARTITIONS = 200
 
 
@@ -66,15 +64,10 @@ class Schedule:
         """Start calling ``handle`` with each micro-batch of new or changed rows and its id."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with _stream_defaults(stream.sparkSession):
+        spark = stream.sparkSession
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(_stream_tasks(spark))}):
             return writer.option("checkpointLocation", workspace.path(f"checkpoints/{name}")).start()
 
-    def start_stateful(
-        self, stream: DataFrame, handle: BatchHandler, workspace: Workspace, name: str
-    ) -> StreamingQuery:
-        """Like `start` for a stream with state, which must advance exactly once however often ``handle`` reads."""
-        return self.start(stream, lambda rows, batch: handle(materialize(rows), batch), workspace, name)
-
 
 def files_of_batch(workspace: Workspace, name: str, batch: int) -> DataFrame:
     """The ``path`` of every file in a micro-batch of the named stream, as its checkpoint records them."""
@@ -84,21 +77,7 @@ def files_of_batch(workspace: Workspace, name: str, batch: int) -> DataFrame:
     return entries.where(entries.batchId == batch).select("path")
 
 
-def _stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings that a stream copies as it starts, where the session has none of its own.
-
-    State grows with the data, so it is kept off the heap and a commit saves only its changes.
-    The number of state partitions can never be adapted later, so it follows the cores, with
-    Spark's default as the floor on a cluster that may still grow.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(_stream_tasks(spark)),
-    }
-    return default_settings(spark, defaults)
-
-
 def _stream_tasks(spark: SparkSession) -> int:
+    """As many as there are cores, with Spark's default as the floor on a cluster that may still grow."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_single_machine(spark) else max(cores, _SPARK_DEFAULT_PARTITIONS)
