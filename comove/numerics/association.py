@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -65,7 +66,15 @@ def rank_correlation(y_grades: np.ndarray, x_grades: np.ndarray) -> list[dict]:
 
 def exact_ranks(returns: np.ndarray) -> np.ndarray:
     """Ranks of complete returns, those that agree to twelve decimals sharing their mean rank."""
-    return _mid_ranks(np.unique(np.rint(returns * 1e12), return_inverse=True)[1])
+    return _ranks_of_keys(np.rint(returns * 1e12, dtype=float).tobytes())
+
+
+@lru_cache(maxsize=64)
+def _ranks_of_keys(keys: bytes) -> np.ndarray:
+    """Consecutive pairs mostly share a series and its dates, so the latest rankings are kept."""
+    ranks = _mid_ranks(np.unique(np.frombuffer(keys), return_inverse=True)[1])
+    ranks.flags.writeable = False
+    return ranks
 
 
 def bucketed_rank_correlation(y: np.ndarray, x: np.ndarray, tolerance: float) -> list[dict]:

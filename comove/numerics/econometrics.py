@@ -2,15 +2,17 @@
 
 Both compare nested least-squares fits. The triangular QR factor of ``[regressors, target]``
 holds all of them at once: the squares in its last column are what each regressor explains
-beyond those before it, and the final one is the residual sum of squares.
+beyond those before it, and the final one is the residual sum of squares. Where the columns are far from
+dependent, the Cholesky factor of their cross products is the same matrix at a fraction of the cost.
 """
 
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided
 
 from comove.numerics.arrays import common_rows
 from comove.numerics.distributions import engle_granger_p_value, f_upper_tail
@@ -21,6 +23,8 @@ _COLLINEAR_R_SQUARED = 0.9999985
 
 # A column counts as a combination of earlier ones if less than this share of its length is new.
 _DEPENDENT = 1e-10
+# Cross products square the rounding error, so they serve only if at least this share of every column is new.
+_WELL_APART = 0.1
 
 
 def granger(y: np.ndarray, x: np.ndarray, max_lag: int) -> list[dict]:
@@ -30,13 +34,16 @@ def granger(y: np.ndarray, x: np.ndarray, max_lag: int) -> list[dict]:
     if n <= 3 * max_lag + 1:
         return []
     records = []
-    for lag in range(1, max_lag + 1):
-        own, other = _recent(y, lag), _recent(x, lag)
-        factor = _triangular_factor(np.ones(n - lag), own[:, 1:], other[:, 1:], own[:, 0])
-        if factor is None:
-            return []
-        squares, df = factor[:, -1] ** 2, n - 3 * lag - 1
-        f_stat = float(squares[1 + lag : -1].sum() / lag / (squares[-1] / df))
+    for lag, ratio in enumerate(_gain_ratios(y, x, max_lag), 1):
+        if math.isnan(ratio):
+            own, other = _recent(y, lag), _recent(x, lag)
+            factor = _triangular_factor(np.ones(n - lag), own[:, 1:], other[:, 1:], own[:, 0])
+            if factor is None:
+                return []
+            squares = factor[:, -1] ** 2
+            ratio = float(squares[1 + lag : -1].sum() / squares[-1])
+        df = n - 3 * lag - 1
+        f_stat = ratio * df / lag
         records.append({"lag": lag, "n": n, "df": df, "f_stat": f_stat, "p_value": f_upper_tail(f_stat, lag, df)})
     return records
 
@@ -81,9 +88,31 @@ def _dickey_fuller(series: np.ndarray) -> tuple[int, float] | None:
     return k, float(np.sign(factor[k, k]) * factor[k, -1] / noise)
 
 
+def _gain_ratios(y: np.ndarray, x: np.ndarray, max_lag: int) -> list[float]:
+    """Per lag, the squares that past ``x`` explains over those left; NaN where cross products cannot tell."""
+    terms = np.zeros((2 * max_lag + 2, len(y)))
+    terms[0], terms[-1] = 1.0, y
+    for back in range(1, max_lag + 1):
+        terms[back, back:], terms[max_lag + back, back:] = y[:-back], x[:-back]
+    early, late = terms[:, :max_lag], terms[:, max_lag:]
+    places, used, padding = _granger_layout(max_lag)
+    factors = _cholesky_factors(np.where(used, late @ late.T + (early * places) @ early.T, padding))
+    squares = factors[..., -1] ** 2
+    return (squares[:, 1 + max_lag : -1].sum(axis=1) / squares[:, -1]).tolist()
+
+
+@cache
+def _granger_layout(max_lag: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per lag, the early places and the cross products that its fit uses, and what stands in for the others."""
+    lags = np.arange(1, max_lag + 1)
+    back, lag = np.r_[0, lags, lags, 0], lags[:, None, None]
+    return np.arange(max_lag) >= lag, np.maximum.outer(back, back) <= lag, np.eye(len(back))
+
+
 def _recent(series: np.ndarray, lags: int) -> np.ndarray:
     """A matrix whose columns hold the series 0, 1, ... ``lags`` places back."""
-    return sliding_window_view(series, lags + 1)[:, ::-1]
+    (step,) = series.strides
+    return as_strided(series[lags:], (len(series) - lags, lags + 1), (step, -step), writeable=False)
 
 
 def _triangular_factor(*columns: np.ndarray) -> np.ndarray | None:
@@ -91,6 +120,19 @@ def _triangular_factor(*columns: np.ndarray) -> np.ndarray | None:
     matrix = np.vstack([column.T for column in columns]).T
     if matrix.shape[0] < matrix.shape[1]:
         return None
+    factor = _cholesky_factors(matrix.T @ matrix)
+    if not math.isnan(factor[-1, -1]):
+        return factor
     factor = np.linalg.qr(matrix, mode="r")
     independent = np.abs(np.diag(factor)) > _DEPENDENT * np.linalg.norm(factor, axis=0)
     return factor if independent.all() else None
+
+
+def _cholesky_factors(products: np.ndarray) -> np.ndarray:
+    """R from each matrix of cross ``products``; NaN where the columns are too close for it to be accurate."""
+    try:
+        factors = np.linalg.cholesky(products, upper=True)
+    except np.linalg.LinAlgError:
+        return np.full_like(products, np.nan)
+    new, whole = factors.diagonal(0, -2, -1), np.sqrt(products.diagonal(0, -2, -1))
+    return np.where((new > _WELL_APART * whole).all(axis=-1)[..., None, None], factors, np.nan)

@@ -8,7 +8,7 @@ was quoted, so windows and arrays per series are bounded and evenly sized.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -55,12 +55,13 @@ class Panel:
     """One row per series and calendar date, and the measured extent that sizes the plans built on it.
 
     ``source`` holds the rows themselves, or sparse observations that ``expand`` fills out once
-    they are partitioned by symbol.
+    they are partitioned by symbol. ``packed_returns`` holds, per feed, what `prepacked` stored.
     """
 
     source: DataFrame
     extent: Extent
     expand: Callable[[DataFrame], DataFrame] | None = None
+    packed_returns: Mapping[str, DataFrame] | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -98,14 +99,21 @@ class Panel:
 
     def packed(self, feed: str, value: Column | str = "ret", only: DataFrame | None = None) -> DataFrame:
         """One row per symbol, or per symbol in ``only``, with ``values``: ``value`` on each date, NaN for null."""
-        source = self.source.where(F.col("feed") == feed)
+        is_stored = self.packed_returns is not None and isinstance(value, str) and value == "ret"
+        source = self.packed_returns[feed] if is_stored else self.source.where(F.col("feed") == feed)
         if only is not None:
             source = source.join(only, "symbol", "semi")
+        if is_stored:
+            return source.repartition(task_count(self.spark, self.size(feed).series, self.calendar.length), "symbol")
         rows = self._by_symbol(source, self.size(feed).series)
         dated = rows.select("symbol", "t", value).toDF("symbol", "t", "value")
         cell = F.struct("t", F.coalesce(F.col("value").cast("double"), F.lit(float("nan"))).alias("value"))
         return dated.groupBy("symbol").agg(F.sort_array(F.collect_list(cell))["value"].alias("values"))
 
+    def prepacked(self) -> Panel:
+        """The same panel for several passes over its `packed` returns, which are gathered once and stored."""
+        return replace(self, packed_returns={feed: materialize(self.packed(feed)) for feed in (PRODUCT, FUTURE)})
+
     def _by_symbol(self, source: DataFrame, series: int) -> DataFrame:
         """Each feed gets as many partitions as its own size calls for, so the few futures get few."""
         spread = source.repartition(task_count(self.spark, series, self.calendar.length), "symbol")

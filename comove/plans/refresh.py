@@ -77,7 +77,7 @@ def run_stages(
         export = export_prices()
     with _stage("prepare"):
         prices = tidy.from_monthly_prices(export.prices, futures).where(tidy.is_valid_price())
-        panel = prepare(prices, workspace, options.frequency, options.fill, options.align)
+        panel = prepare(prices, workspace, options.frequency, options.fill, options.align).prepacked()
     with _stage("correlate"):
         suite = write_suite(panel, workspace)
     with _stage("train"):
