@@ -21,11 +21,13 @@ from comove.functions.calendars import Calendar
 from comove.functions.parsing import evaluated_once
 from comove.operators.panel import Panel
 from comove.operators.prices import FUTURE, PRODUCT
-from comove.runtime import ROW_OVERHEAD_BYTES, join_shared, materialize, task_count
+from comove.runtime import ROW_OVERHEAD_BYTES, broadcast_if_small, join_shared, materialize, task_count
 
 DEFAULT_LAGS = 5
 # The rolling deviation spans the lags and needs two returns.
 MIN_LAGS = 2
+# Larger bundles of targets would hardly compress better, and would load the tasks less evenly.
+_BUNDLE_TARGETS = 32
 
 
 def feature_count(lags: Column | int, futures: int) -> Column | int:
@@ -63,17 +65,19 @@ class FeatureSet:
     market_bytes: int
     target_count: int
 
-    def rows(self, by_date: bool = False) -> DataFrame:
+    def rows(self, by_date: bool = False, alike: Column | None = None) -> DataFrame:
         """``(t, date, features, y)`` per target and date with complete features; ``y`` may be null.
 
         ``by_date`` is the order to store them in. A task's rows of one date then lie side by side,
-        where compression finds that they all have the same futures' part.
+        where compression finds that they all have the same futures' part. If only targets with
+        the same value of ``alike`` will have a part in common, those are put side by side instead.
         """
-        return self._assemble(_on_every_date(self.targets, self.panel.calendar), by_date)
+        dated = _on_every_date(self.targets, self.panel.calendar) if alike is None else self._side_by_side(alike)
+        return self._assemble(dated, by_date)
 
-    def labelled_rows(self, by_date: bool = False) -> DataFrame:
+    def labelled_rows(self, by_date: bool = False, alike: Column | None = None) -> DataFrame:
         """The rows that can be learned from or scored, because their outcome is known."""
-        return self.rows(by_date).where(F.col("y").isNotNull())
+        return self.rows(by_date, alike).where(F.col("y").isNotNull())
 
     def latest_rows(self, require_label: bool = False) -> DataFrame:
         """Each target's newest row, or its newest with a known outcome. No other row is built."""
@@ -99,6 +103,26 @@ class FeatureSet:
         market = None if self.market is None else materialize(self.market)
         return replace(self, targets=materialize(self.targets), market=market)
 
+    def _side_by_side(self, alike: Column) -> DataFrame:
+        """Each target on every date, in bundles of one kind that go through the calendar together.
+
+        Only the packed targets are shuffled and no row is sorted. A frequent kind is dealt into many bundles.
+        """
+        calendar = self.panel.calendar
+        tasks = task_count(self.panel.spark, self.target_count, calendar.length)
+        size = max(1, min(_BUNDLE_TARGETS, self.target_count // tasks))
+        targets = materialize(self.targets.withColumn("kind", F.xxhash64("lags", alike)))
+        counts = targets.groupBy("kind").agg(F.ceil(F.count("*") / size).alias("bundles"))
+        frequent, most = counts.where(F.col("bundles") > 1), self.target_count // size
+        bundles = (
+            targets.join(broadcast_if_small(frequent, most * ROW_OVERHEAD_BYTES), "kind", "left")
+            .withColumn("bundle", F.pmod(F.xxhash64("symbol"), F.coalesce("bundles", F.lit(1))))
+            .repartition(tasks, "kind", "bundle")
+            .groupBy("kind", "bundle", "reach")
+            .agg(F.collect_list(F.struct(*self.targets.drop("reach").columns)).alias("members"))
+        )
+        return _on_every_date(bundles, calendar).select(F.inline("members"), "reach", "t")
+
     def _assemble(self, dated: DataFrame, by_date: bool = False) -> DataFrame:
         calendar = self.panel.calendar
         place = F.col("t") - calendar.first

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comove.numerics.huber import CONSTANT_BELOW
 from comove.numerics.online import BATCH_ROWS, warmup_size
+from comove.operators.features import FeatureSet
 
 # The oldest rows train and the rest test.
 TRAIN_PERCENT = 80
@@ -61,17 +64,35 @@ def scaling_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def standardize(rows: DataFrame) -> DataFrame:
-    """Add ``is_test`` and the z-scores ``z``, scaled by the symbol's training rows so that tests stay unseen."""
+def standardize(rows: DataFrame | FeatureSet) -> DataFrame:
+    """Add ``is_test`` and the z-scores ``z``, scaled by the symbol's training rows so that tests stay unseen.
+
+    A `FeatureSet` stands for its labelled rows, which then come in the order to store them in.
+    """
+    is_packed = isinstance(rows, FeatureSet)
+    labelled = rows.labelled_rows() if is_packed else rows
     scaler = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale")))
     scalers = (
-        scaling_stats(rows)
+        scaling_stats(labelled)
         .groupBy("symbol", "trained_through")
         .agg(scaler["mean"].alias("mean"), scaler["scale"].alias("scale"))
+        .hint("shuffle_hash")
     )
+    fitted = _rows_by_scaler(rows, scalers) if is_packed else rows.join(scalers, "symbol")
     centred = F.zip_with("features", "mean", lambda value, mean: value - mean)
-    return rows.join(scalers.hint("shuffle_hash"), "symbol").select(
-        *rows.columns,
+    return fitted.select(
+        *labelled.columns,
         (F.col("date") > F.col("trained_through")).alias("is_test"),
         F.zip_with(centred, "scale", lambda value, scale: value / scale).alias("z"),
     )
+
+
+def _rows_by_scaler(features: FeatureSet, scalers: DataFrame) -> DataFrame:
+    """The labelled rows with their symbol's scaler.
+
+    Products that train on the same dates scale the futures' features alike, and so share most of
+    a date's z-scores. Their rows are put side by side, where compression finds that.
+    """
+    fitted = replace(features, targets=features.targets.join(scalers, "symbol"))
+    of_futures = (F.slice(name, F.col("lags") + 1, F.size(name)) for name in ("mean", "scale"))
+    return fitted.labelled_rows(alike=F.concat(*of_futures))

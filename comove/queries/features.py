@@ -43,8 +43,8 @@ def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows split by time and standardized with statistics of the training rows only."""
-    rows = for_products(daily_panel(spark, data_dir)).labelled_rows()
-    return splits.standardize(rows).select("symbol", "date", "is_test", "z", "y")
+    features = for_products(daily_panel(spark, data_dir))
+    return splits.standardize(features).select("symbol", "date", "is_test", "z", "y")
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
