@@ -103,6 +103,12 @@ class FeatureSet:
         market = None if self.market is None else materialize(self.market)
         return replace(self, targets=materialize(self.targets), market=market)
 
+    def declared_complete(self) -> FeatureSet:
+        """The same features, with a schema which says that none of them is null."""
+        if self.market is None:
+            return self
+        return replace(self, market=self.market.withColumn("market", F.array_compact("market")))
+
     def _side_by_side(self, alike: Column) -> DataFrame:
         """Each target on every date, in bundles of one kind that go through the calendar together.
 

@@ -16,12 +16,14 @@ from comove.operators.panel import Panel
 from comove.operators.pooled import pooled_model
 from comove.operators.prices import PRODUCT
 from comove.operators.requests import DEFAULT_HORIZON, OK, horizon_steps, require_products, validate_requests
-from comove.runtime import materialize
+from comove.runtime import default_settings, materialize
 from comove.sources.versioned import VersionedTable
 from comove.sources.workspace import Workspace
 
 # Feature rows repeat long runs of values, which bit-packed dictionary codes would hide from the compressor.
 FEATURE_FILE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# An array that cannot hold nulls is then a two-level list, which spares the writer a group around every value.
+FEATURE_WRITE_SETTINGS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
 
 @dataclass(frozen=True)
@@ -151,11 +153,12 @@ def train_pooled(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, s
 
 def write_features(panel: Panel, workspace: Workspace, lags: int = DEFAULT_LAGS, steps: int = 1) -> DataFrame:
     """Write all products' labelled rows to ``features`` and each product's ordered names to ``feature_names``."""
-    rows = for_products(panel, lags, steps).labelled_rows(by_date=True)
+    rows = for_products(panel, lags, steps).declared_complete().labelled_rows(by_date=True)
     names = feature_names(F.col("symbol"), F.lit(lags), panel.futures)
     workspace.publish("feature_names", panel.symbols(PRODUCT).withColumn("feature_names", names))
     table = VersionedTable(workspace.spark, workspace.path("features"), options=FEATURE_FILE_OPTIONS)
-    table.replace(rows.select("symbol", "date", "features", "y"))
+    with default_settings(workspace.spark, FEATURE_WRITE_SETTINGS):
+        table.replace(rows.select("symbol", "date", "features", "y"))
     return table.read()
 
 

@@ -1,14 +1,19 @@
-"""The feature table does not pay for the futures' features once per product."""
+"""The feature table does not pay for the futures' features once per product, nor for nesting every value."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from comove.operators.features import for_products
+from comove.operators.panel import build_panel
 from comove.plans.train import write_features
-from tests.support.frames import assert_same, returns_panel
+from tests.support.frames import assert_same, returns_panel, tidy_prices
 
 
 def test_a_stored_row_takes_little_more_than_its_own_returns(spark, workspace):
@@ -19,3 +24,26 @@ def test_a_stored_row_takes_little_more_than_its_own_returns(spark, workspace):
     assert_same(stored, for_products(panel).labelled_rows().select(stored.columns), 0)
     size = sum(file.stat().st_size for file in Path(workspace.path("features")).rglob("*.parquet"))
     assert size / stored.count() < 45
+
+
+@pytest.mark.parametrize("futures", [{}, {"F": [0.1, 0.1, 0.1, 0.4, None, 0.6, 0.7, 0.8, 0.9, 1.0]}])
+def test_features_are_stored_as_two_level_lists_that_other_tools_read(spark, workspace, futures):
+    panel = returns_panel(spark, {"A": range(10), "GAP": [1, None, *range(8)], "NONE": [None] * 10}, futures)
+    stored = write_features(panel, workspace, lags=2)
+    expected = for_products(panel, lags=2).labelled_rows().select(stored.columns)
+    assert_same(stored, expected, 0)
+    files = [str(file) for file in Path(workspace.path("features")).rglob("*.parquet")]
+    assert {pq.ParquetFile(file).schema.column(2).path for file in files} == {"features.array"}
+    assert_same(pq.read_table(files, partitioning=None), expected, 0)
+    assert_same(pa.table(duckdb.read_parquet(files, hive_partitioning=False)), expected, 0)
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+
+
+@pytest.mark.parametrize("symbols", [[], ["A", "A", None]])
+def test_no_prices_repeated_prices_and_a_null_symbol_are_stored_as_they_are_built(spark, workspace, symbols):
+    series = [*(("chem", symbol) for symbol in symbols), ("fut", "F")]
+    quotes = [(*one, f"2024-01-0{number}", float(number)) for one in series for number in range(1, 9) if symbols]
+    panel = build_panel(tidy_prices(spark, quotes), "D")
+    stored = write_features(panel, workspace, lags=2)
+    assert stored.count() == 4 * len(set(symbols))
+    assert_same(stored, for_products(panel, lags=2).labelled_rows().select(stored.columns), 0)
