@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from comove.numerics.huber import CONSTANT_BELOW
 from comove.numerics.online import BATCH_ROWS, warmup_size
 from comove.operators.features import FeatureSet
+from comove.runtime import materialize_partitioned
 
 # The oldest rows train and the rest test.
 TRAIN_PERCENT = 80
@@ -70,6 +71,9 @@ def standardize(rows: DataFrame | FeatureSet) -> DataFrame:
     A `FeatureSet` stands for its labelled rows, which then come in the order to store them in.
     """
     is_packed = isinstance(rows, FeatureSet)
+    if is_packed:
+        # Fitting and scaling both start from the packed returns, which are gathered once and stay grouped by symbol.
+        rows = replace(rows, targets=materialize_partitioned(rows.targets))
     labelled = rows.labelled_rows() if is_packed else rows
     scaler = F.sort_array(F.collect_list(F.struct("feature_no", "mean", "scale")))
     scalers = (

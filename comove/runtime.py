@@ -27,6 +27,8 @@ DEFAULT_ROWS_PER_TASK = 500_000
 # Beyond this many partitions, scheduling and shuffle blocks cost more than spilling in larger tasks.
 _MAX_TASKS = 200_000
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -73,6 +75,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_partitioned(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but later steps know how the rows are partitioned and need not shuffle them again.
+
+    An adaptive plan does not tell its partitioning, so ``frame`` runs as planned and should size its own shuffles.
+    """
+    # The checkpoint would lose track of a column that was last aliased to its own name.
+    renamed = frame.toDF(*(f"_{name}" for name in frame.columns))
+    conf = frame.sparkSession.conf
+    adaptive = conf.get(_ADAPTIVE_SETTING)
+    conf.set(_ADAPTIVE_SETTING, "false")
+    try:
+        return materialize(renamed).toDF(*frame.columns)
+    finally:
+        conf.set(_ADAPTIVE_SETTING, adaptive)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, submitted at once so that one's small stages leave no executor idle.
 

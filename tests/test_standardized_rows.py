@@ -7,10 +7,12 @@ import pytest
 
 from comove.operators import splits
 from comove.operators.features import for_products
+from comove.operators.panel import build_panel
 from comove.queries.features import standardize_features
 from comove.runtime import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
-from tests.support.frames import assert_same, day, frame, returns_panel
+from tests.support.frames import assert_same, day, frame, returns_panel, tidy_prices
 from tests.support.session import settings
+from tests.support.shuffles import rows_shuffled
 
 
 def test_stored_rows_take_a_fraction_of_their_z_scores(spark, tmp_path):
@@ -41,3 +43,24 @@ def test_a_feature_set_is_standardized_like_its_rows(spark, futures, limit):
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
         features = for_products(returns_panel(spark, products, market))
         assert_same(splits.standardize(features), splits.standardize(features.labelled_rows()), 0)
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_fitting_and_scaling_gather_the_products_once(spark, adaptive):
+    random = np.random.default_rng(2)
+    products = {f"P{number}": random.normal(size=50).tolist() for number in range(100)}
+    features = for_products(returns_panel(spark, products, {"F": random.normal(size=50).tolist()}))
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        shuffled = rows_shuffled(spark, lambda: splits.standardize(features).collect())
+        assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+    assert 100 * 50 <= shuffled.written <= shuffled.read < 1.2 * 100 * 50
+
+
+@pytest.mark.parametrize("symbols", [[], ["A", "A", None]])
+def test_no_prices_repeated_prices_and_a_null_symbol_are_standardized_like_rows(spark, symbols):
+    series = [*(("chem", symbol) for symbol in symbols), ("fut", "F")]
+    quotes = [(*one, f"2024-01-0{number}", float(number)) for one in series for number in range(1, 9) if symbols]
+    features = for_products(build_panel(tidy_prices(spark, quotes), "D"), lags=2)
+    standardized = splits.standardize(features)
+    assert standardized.count() == 4 * ("A" in symbols)
+    assert_same(standardized, splits.standardize(features.labelled_rows()), 0)
