fill_method_sensitivity: reduce and gather the prices once for all methods

Symptom: fill_method_sensitivity wrote 173 MB of shuffle and read 238 MB for 18 MB of input at ten times sf0.1.
Evidence: The feeds were scanned and reduced once per alignment (58 and 56 MB), each result was shuffled by symbol (32 and 23 MB), and the exact one was read three times.
Fix: One reduction finds both the exact and the as-of price of each date. It is shuffled by symbol once and stored with that partitioning, and all four methods start from there. The correlations are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1275 -> 963 s, shuffle 1.86 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 508 -> 508 MB; at 6 GB of input CPU 5455 -> 4634 s, shuffle 12.13 -> 7.31 GB, spill 2.93 -> 0.00 GB, read 2.86 -> 1.43 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 1110 -> 922 s, shuffle 1.58 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.24 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 491 -> 491 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from comove.functions.statistics import pearson, strength, tie_key
 from comove.numerics.association import bucketed_rank_correlation, rank_correlation, shifted_correlations
 from comove.operators.pairs import PAIR, lagged_pair_returns, map_pairs, pair_returns, pair_series
-from comove.operators.panel import Panel, build_panel, refilled
+from comove.operators.panel import Panel, exact_and_asof_panels, refilled
 
 # How many of the strongest pairs the suite follows, and the furthest lead or lag it tries.
 TOP_PAIRS = 6
@@ -102,11 +102,11 @@ def shortlist(correlations: DataFrame, per_product: int = 3) -> DataFrame:
 
 def fill_sensitivity(prices: DataFrame, frequency: str = "B") -> DataFrame:
     """Each pair's correlation with gaps filled forward, backward, as of each date and not at all."""
-    forward = build_panel(prices, frequency)
+    forward, asof = exact_and_asof_panels(prices, frequency)
     panels = {
         "forward": forward,
         "backward": refilled(forward, "bfill"),
-        "asof": build_panel(prices, frequency, align="asof"),
+        "asof": asof,
         "unfilled": refilled(forward, "none"),
     }
     results = [pearson_pairs(panel).withColumn("method", F.lit(method)) for method, panel in panels.items()]

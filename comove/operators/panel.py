@@ -8,7 +8,7 @@ was quoted, so windows and arrays per series are bounded and evenly sized.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from comove.functions.calendars import Calendar, Frequency, frequency_named
 from comove.functions.statistics import log_return
 from comove.operators.prices import FUTURE, PRODUCT, SERIES
-from comove.runtime import materialize, task_count
+from comove.runtime import materialize, materialize_partitioned, task_count
 
 FILLS = ("ffill", "bfill", "none")
 ALIGNMENTS = ("exact", "asof", "close")
@@ -120,7 +120,9 @@ class Panel:
         return self.expand(spread) if self.expand else spread
 
 
-def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", align: str = "exact") -> Panel:
+def build_panel(
+    prices: DataFrame, frequency: str = "B", fill: str = "ffill", align: str = "exact", also: Sequence[Column] = ()
+) -> Panel:
     """Put tidy prices on the calendar that spans all of them.
 
     ``align`` says which price a calendar date takes:
@@ -133,15 +135,39 @@ def build_panel(prices: DataFrame, frequency: str = "B", fill: str = "ffill", al
     one (``bfill``) or nothing (``none``). Returns are taken after filling. The rows also tell
     when their level was ``observed_at`` and, unless it was filled, its ``seq``.
 
-    The prices are read once, here. All later work starts from their stored reduction.
+    The prices are read once, here. All later work starts from their stored reduction, the
+    panel's ``source``, which ``also`` holds any further aggregates of each date's prices.
     """
     if align not in ALIGNMENTS:
         raise ValueError(f"align must be one of {ALIGNMENTS}, not {align!r}")
     grid = frequency_named(frequency)
-    observed = materialize(observations(prices, grid, align))
+    observed = materialize(observations(prices, grid, align, also))
     return refilled(Panel(observed.drop("earliest", "latest"), measure(observed, grid, align)), fill)
 
 
+def exact_and_asof_panels(prices: DataFrame, frequency: str = "B") -> tuple[Panel, Panel]:
+    """`build_panel` in both alignments, for several passes. Their rows tell no ``observed_at`` or ``seq``.
+
+    A price stamped exactly on a date also competes for that date as of then, so one reduction finds
+    both winners. It is stored grouped by symbol, and no pass shuffles the products again.
+    """
+    grid, ts = frequency_named(frequency), F.col("ts")
+    on_grid = grid.floor(ts) == grid.ceil(ts)
+    exact_price = F.max_by("price", F.when(on_grid, F.col("seq"))).alias("exact_price")
+    panel = build_panel(prices, frequency, align="asof", also=[exact_price])
+
+    winners = panel.source.select(*SERIES, "t", "price", "exact_price", on_grid.alias("is_exact"))
+    # A row without a date keeps each series in the exact panel, even if none of its prices is on the grid.
+    placeholders = panel.extent.series.withColumns({"is_exact": F.lit(True), "is_placeholder": F.lit(True)})
+    tasks = task_count(panel.spark, panel.size(PRODUCT).series, panel.calendar.length)
+    grouped = winners.unionByName(placeholders, allowMissingColumns=True).repartition(tasks, "symbol")
+    untold = {name: F.lit(None).cast(panel.source.schema[name].dataType) for name in ("ts", "seq")}
+    stored = materialize_partitioned(grouped).withColumns(untold)
+    exact = stored.where("is_exact").withColumn("price", F.col("exact_price"))
+    asof = stored.where(F.col("is_placeholder").isNull())
+    return replace(panel, source=exact), replace(panel, source=asof)
+
+
 def refilled(panel: Panel, fill: str) -> Panel:
     """The result of `build_panel` with its gaps filled in another way."""
     if fill not in FILLS:
@@ -173,8 +199,8 @@ def measure(observed: DataFrame, grid: Frequency, align: str = "exact") -> Exten
     return _summarize(observed, grid, first, last)[0]
 
 
-def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> DataFrame:
-    """The winning price per series and calendar row: ``(feed, symbol, t, ts, seq, price)``.
+def observations(prices: DataFrame, grid: Frequency, align: str = "exact", also: Sequence[Column] = ()) -> DataFrame:
+    """The winning price per series and calendar row: ``(feed, symbol, t, ts, seq, price)`` and the aggregates ``also``.
 
     ``earliest`` and ``latest`` bound the times of all prices that competed. A series' off-grid
     prices collapse into one row without a winner, which keeps the series and its span known.
@@ -184,11 +210,12 @@ def observations(prices: DataFrame, grid: Frequency, align: str = "exact") -> Da
     if align == "exact":
         slots = prices.withColumn("t", F.when(grid.floor(ts) == grid.ceil(ts), grid.floor(ts))).groupBy(*SERIES, "t")
         seq = F.when(F.col("t").isNotNull(), F.col("seq"))
-        winners = slots.agg(F.max(seq).alias("seq"), F.max_by("price", seq).alias("price"), *span)
+        winners = slots.agg(F.max(seq).alias("seq"), F.max_by("price", seq).alias("price"), *span, *also)
         return winners.withColumn("ts", grid.point(F.col("t")).cast("timestamp_ntz"))
     t = grid.ceil(ts) if align == "asof" else grid.period(ts)
-    winners = prices.groupBy(*SERIES, t.alias("t")).agg(F.max(F.struct("ts", "seq", "price")).alias("winner"), *span)
-    return winners.select(*SERIES, "t", "winner.*", "earliest", "latest")
+    winner = F.max(F.struct("ts", "seq", "price")).alias("winner")
+    winners = prices.groupBy(*SERIES, t.alias("t")).agg(winner, *span, *also)
+    return winners.select(*SERIES, "t", "winner.*", *winners.drop(*SERIES, "t", "winner").columns)
 
 
 def describe(panel: Panel) -> DataFrame:
